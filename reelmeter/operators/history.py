@@ -83,7 +83,7 @@ def title_moves_between_providers(listings: DataFrame, providers: DataFrame) ->
 
     Only providers that were crawled in that week and the one before can lose or gain a url.
     """
-    this_and_next_week = "inline(array((week, 1), (date_add(week, 7), -1))) as (week, change)"
+    this_and_next_week = "stack(2, week, 1, date_add(week, 7), -1) as (week, change)"
 
     def changes(columns: list[str]) -> DataFrame:
         """`change` is 1 for what is new in a week, -1 for what is gone and 0 for what stayed."""

@@ -30,8 +30,9 @@ def stripped(text: str) -> str:
 API_VALUES = """(
     select item_id, nullif(provider_id, '') as provider_id, nullif(category, '') as category,
         nullif(title, '') as title, release_year,
-        trunc(nullif(runtime_min, 'nan')) as runtime_min, nullif(rating, 'nan') as rating,
-        trunc(nullif(votes, 'nan')) as votes, nullif(age_rating, '') as age_rating,
+        if(isnan(runtime_min), null, trunc(runtime_min)) as runtime_min,
+        if(isnan(rating), null, rating) as rating,
+        if(isnan(votes), null, trunc(votes)) as votes, nullif(age_rating, '') as age_rating,
         nullif(synopsis, '') as synopsis, nullif(url, '') as url, fetched_at
     from api_items
 )"""

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from reelmeter.session import get_session
+from tests.odd_data import odd_tables
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,23 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A small data folder full of nulls, ties, repeats, limits and broken records."""
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes a Spark setting until the end of the test."""

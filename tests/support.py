@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,8 +16,8 @@ from reelmeter import schemas
 def arrow_table(schema: str, rows) -> pa.Table:
     """A table from tuples, or from dicts whose missing columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, arrow_schema)
+    dicts = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(dicts, arrow_schema)
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -34,6 +36,17 @@ def listings(spark, rows) -> DataFrame:
     return frame(spark, schemas.LISTINGS, listing_rows(rows))
 
 
+def write_data_folder(folder: Path, tables: dict[str, list]) -> str:
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def records(data_dir: str, name: str) -> list[dict]:
+    """The rows of a data folder's table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the data folder."""
     connection = duckdb.connect()

@@ -19,9 +19,7 @@ def _stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-@pytest.mark.parametrize("folder", ["data_dir"])
-def test_query_matches_its_statement(spark, request, folder, query, sql):
-    data_dir = request.getfixturevalue(folder)
-    actual, expected = query(spark, data_dir), duck(data_dir).sql(sql)
+def test_query_matches_its_statement(spark, any_dir, query, sql):
+    actual, expected = query(spark, any_dir), duck(any_dir).sql(sql)
     assert actual.columns == expected.columns
     assert_same_rows(actual, expected.fetchall())
