@@ -5,8 +5,20 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Holds every digit that a rating prints as; sums of it don't depend on the order of the rows.
-EXACT_RATING = "decimal(24,16)"
+
+def exact_sum(number: str) -> Column:
+    """The decimal sum of a double SQL expression, each value taken as the decimal it prints as.
+
+    Unlike a sum of doubles, it doesn't depend on the order of the rows. Decimals are slow, so the
+    values are added up as whole ten-thousandths, and only the rare one with more digits than that
+    goes through a decimal for its remainder.
+    """
+    units = f"try_cast(rint({number} * 1e4D) as bigint)"
+    remainder = f"double(try_cast({number} as decimal(31,16)) - {units} * 0.0001)"
+    return F.expr(
+        f"sum({units}) * 0.0001"
+        f" + cast(sum(if({units} / 1e4D = {number}, 0D, {remainder})) as decimal(31,16))"
+    )
 
 
 def rounded_ratio(numerator: str, denominator: str, digits: int) -> Column:

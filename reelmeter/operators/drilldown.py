@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import EXACT_RATING
+from reelmeter.functions.arithmetic import exact_sum
 from reelmeter.functions.times import week_of
 from reelmeter.operators.long_form import with_shares
 from reelmeter.operators.newest import LISTING_ORDER, OFFER_KEY, newest
@@ -14,7 +14,7 @@ from reelmeter.schemas import CATEGORIES
 
 def _rating_totals(rules: Rules) -> list[Column]:
     return [
-        F.expr(f"sum(try_cast({rules.voted_rating} as {EXACT_RATING})) as rating_sum"),
+        exact_sum(rules.voted_rating).alias("rating_sum"),
         F.expr(f"count({rules.voted_rating}) as n_rated"),
     ]
 
@@ -106,11 +106,10 @@ def current_catalog_comparison(
         )
         .selectExpr("*", "count(*) over (partition by url) = 1 as is_exclusive")
     )
-    rating_sum = f"double(sum(try_cast(rating as {EXACT_RATING})))"
     totals = offers.groupBy("provider_id").agg(
         F.expr("sum(n_listings) as n_listings"),
         F.expr("count(*) as n_titles"),
-        F.expr(f"try_divide({rating_sum}, count(rating)) as avg_rating"),
+        F.try_divide(exact_sum("rating").cast("double"), F.count("rating")).alias("avg_rating"),
         F.expr("count_if(is_exclusive) as n_exclusive"),
     )
     return join_providers(totals, providers).selectExpr(

@@ -10,10 +10,10 @@ listings through `latest_listings` first.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import EXACT_RATING, percent, rounded_ratio
+from reelmeter.functions.arithmetic import exact_sum, percent, rounded_ratio
 from reelmeter.operators.exclusivity import exclusive_counts
 from reelmeter.operators.providers import join_providers
 from reelmeter.schemas import MOVIES, SERIES
@@ -65,7 +65,8 @@ class Rules:
         return f"release_year >= {year} - {years:d}"
 
 
-def _tallies(rules: Rules) -> list[Column]:
+def tally_listings(listings: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The tallies per `provider_id` of a table or a stream of listings."""
     movie, series = f"category = '{MOVIES}'", f"category = '{SERIES}'"
     conditions = {
         "n_movies": movie,
@@ -91,18 +92,10 @@ def _tallies(rules: Rules) -> list[Column]:
         "n_timed_series": f"count(runtime_min) filter (where {series})",
         "episode_minutes": f"sum(runtime_min) filter (where {series})",
     }
-    return [F.expr(f"{sql} as {name}") for name, sql in tallies.items()]
-
-
-def partial_tallies(listings: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Tallies per `provider_id` and rating, for `add_tallies` to finish.
-
-    Ratings take few values. Grouping by them keeps slow decimal arithmetic off the listings while
-    the sum of ratings stays exact.
-    """
-    grouped = listings.groupBy("provider_id", F.expr(f"{rules.voted_rating} as voted_rating"))
-    rating_sum = F.expr(f"try_cast(voted_rating as {EXACT_RATING}) * cast(n_rated as decimal(13,0))")
-    return grouped.agg(*_tallies(rules)).withColumn("rating_sum", rating_sum).drop("voted_rating")
+    return listings.groupBy("provider_id").agg(
+        *(F.expr(f"{sql} as {name}") for name, sql in tallies.items()),
+        exact_sum(rules.voted_rating).alias("rating_sum"),
+    )
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
@@ -111,16 +104,10 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("provider_id").agg(*(F.expr(f"sum({m}) as {m}") for m in measures))
 
 
-def streaming_tallies(listings: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Finished tallies in a single aggregation, which is all that a stream may have."""
-    rating_sum = F.expr(f"sum(try_cast({rules.voted_rating} as {EXACT_RATING})) as rating_sum")
-    return listings.groupBy("provider_id").agg(*_tallies(rules), rating_sum)
-
-
 def figures_from_tallies(
     tallies: DataFrame, providers: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
-    """Join finished tallies to the price list and derive the means, percentages and costs."""
+    """Join tallies to the price list and derive the means, percentages and costs."""
     derived = {
         "pct_movies": percent("n_movies", "total_titles"),
         "pct_series": percent("n_series", "total_titles"),
@@ -143,8 +130,8 @@ def figures_from_tallies(
 def provider_figures(
     listings: DataFrame, providers: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
-    """The profile without exclusivity: one scan, and only a few rows per provider are shuffled."""
-    return figures_from_tallies(add_tallies(partial_tallies(listings, rules)), providers, rules)
+    """The profile without exclusivity: one scan, of which each task shuffles one row per provider."""
+    return figures_from_tallies(tally_listings(listings, rules), providers, rules)
 
 
 def provider_profile(

@@ -12,7 +12,7 @@ from reelmeter.operators.profile import (
     Rules,
     add_tallies,
     figures_from_tallies,
-    partial_tallies,
+    tally_listings,
 )
 from reelmeter.sources.folders import Folder
 from reelmeter.sources.tables import read_listings
@@ -29,7 +29,7 @@ class RunningFigures:
         self.rules = rules
         self._folder = Folder(spark, path)
         no_listings = spark.createDataFrame([], schemas.LISTINGS)
-        self._schema = add_tallies(self._tallies_of(no_listings)).schema.toDDL()
+        self._schema = self._tallies_of(no_listings).schema.toDDL()
 
     def weeks(self) -> list[date]:
         """The weeks whose increments are merged, oldest first."""
@@ -46,9 +46,9 @@ class RunningFigures:
                 raise ValueError(f"the figures are past {week}; add its listings to the next week")
             latest = self._folder / f"through_week={done[-1]}"
             so_far = self.spark.read.schema(self._schema).parquet(latest.path)
-            tallies = tallies.unionByName(so_far.withColumn("n_added", F.lit(0)))
+            tallies = add_tallies(tallies.unionByName(so_far.withColumn("n_added", F.lit(0))))
         with self._folder.publishing(f"through_week={week}") as path:
-            add_tallies(tallies).write.parquet(path)
+            tallies.write.parquet(path)
 
     def catch_up(self, increments_path: str) -> None:
         """Merge, in order, the `week=<monday>` folders of listings that aren't merged yet."""
@@ -63,7 +63,7 @@ class RunningFigures:
         return figures_from_tallies(reader.parquet(self._folder.path), providers, self.rules)
 
     def _tallies_of(self, increment: DataFrame) -> DataFrame:
-        return partial_tallies(increment, self.rules).selectExpr("*", "total_titles as n_added")
+        return tally_listings(increment, self.rules).selectExpr("*", "total_titles as n_added")
 
 
 def write_weekly_increments(history: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmeter.operators.newest import LISTING_ORDER, OFFER_KEY
-from reelmeter.operators.profile import Rules, figures_from_tallies, streaming_tallies
+from reelmeter.operators.profile import Rules, figures_from_tallies, tally_listings
 from reelmeter.streaming.runtime import LiveTable
 
 
@@ -16,7 +16,7 @@ def live_figures(
     listings: DataFrame, providers: DataFrame, folder: str, rules: Rules = Rules()
 ) -> LiveTable:
     """The provider figures, from which every report but exclusivity can be drawn."""
-    return LiveTable(figures_from_tallies(streaming_tallies(listings, rules), providers, rules), folder)
+    return LiveTable(figures_from_tallies(tally_listings(listings, rules), providers, rules), folder)
 
 
 def live_latest_listings(listings: DataFrame, folder: str) -> LiveTable:

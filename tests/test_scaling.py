@@ -1,5 +1,6 @@
 """The shape of the plans, and results when one key holds a third of the rows."""
 
+import math
 import re
 from collections import Counter
 
@@ -104,7 +105,8 @@ def test_only_the_hot_key_is_split(skewed):
     rows, lookup = skew.salt_hot_keys(*skewed, ["key"], rows_per_slice=200)
     assert rows.groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] <= 600
     copies = Counter(row.key for row in lookup.collect())
-    assert copies.pop(0) == 15 and set(copies.values()) == {1}
+    assert copies.pop(0) == math.ceil(rows.where("key = 0").count() / 200)
+    assert set(copies.values()) == {1}
 
 
 @pytest.mark.parametrize(
