@@ -1 +1,5 @@
-"""Column expressions, and the markup scanner that the page extractors run in their tasks."""
+"""Column expressions, and the markup scanner that the page extractors run in their tasks.
+
+The expressions take column names or SQL expressions. Each is handed to Spark as one piece of SQL,
+which is far cheaper to build than a tree of `Column` calls; streams rebuild them for every batch.
+"""

@@ -37,14 +37,15 @@ def percent(part: str, whole: str) -> Column:
     return rounded_ratio(f"100 * {part}", whole, 1)
 
 
-def nan_to_null(number: Column) -> Column:
+def nan_to_null(number: str) -> Column:
     """Null instead of NaN, which Spark would count as greater than every number."""
-    return F.nanvl(number, F.lit(None).cast("double"))
+    return F.expr(f"if(isnan({number}), null, {number})")
 
 
-def truncate(number: Column) -> Column:
-    """A double's whole part as a bigint; null for NaN.
+def truncate(number: str) -> Column:
+    """A number's whole part as a bigint; null for NaN.
 
     Values beyond 64 bits stop at the nearest bigint, so validation still finds them too large.
     """
-    return F.when(number < 0, F.ceil(number)).when(~F.isnan(number), F.floor(number))
+    value = f"double({number})"
+    return F.expr(f"if({value} < 0, ceil({value}), if(isnan({value}), null, floor({value})))")

@@ -10,35 +10,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def value_at(document: Column | str, path: str) -> Column:
-    """The JSON value at the path, JSON null included; SQL null if it is missing."""
-    return F.try_variant_get(document, path, "variant")
+def _holds_object(document: str, path: str) -> str:
+    return f"isnotnull(try_variant_get({document}, {path}, 'struct<>'))"
 
 
-def is_object(document: Column | str, path: str = "$") -> Column:
+def is_object(document: str, path: str = "$") -> Column:
     """Whether an object stands at the path. Never null."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+    return F.expr(_holds_object(document, f"'{path}'"))
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: str) -> Column:
     """The decoded text of a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.expr(f"if(schema_of_variant({value}) = 'STRING', string({value}), null)")
 
 
-def as_number(value: Column, sql_type: str = "double") -> Column:
+def as_number(value: str, sql_type: str = "double") -> Column:
     """A JSON number as `sql_type`; null for any other type or if it doesn't fit."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
+    converts_too = f"schema_of_variant({value}) in ('STRING', 'BOOLEAN')"
+    return F.expr(f"if({converts_too}, null, try_cast({value} as {sql_type}))")
 
 
-def first_non_object(document: Column | str, keys: Sequence[str]) -> Column:
+def first_non_object(document: str, keys: Sequence[str]) -> Column:
     """Walk down nested `keys` and name the first that is present but holds no object.
 
-    The root is named `$`. A missing key ends the walk, and the result is null.
+    The root is named `$`, also if there is no document at all. A missing key ends the walk, and
+    the result is null. Documents that have an object at the last key skip the walk.
     """
-    levels = {".".join(["$", *keys[:depth]]): key for depth, key in enumerate(["$", *keys])}
-    return F.coalesce(
-        *(
-            F.when(~is_object(document, path) & value_at(document, path).isNotNull(), key)
-            for path, key in levels.items()
-        )
+    names = ["$", *keys]
+    paths = [f"'{'.'.join(names[: depth + 1])}'" for depth in range(len(names))]
+    is_faulty = f"not {_holds_object(document, 'at')} and isnotnull(try_variant_get({document}, at))"
+    first_faulty = f"get(filter(array({', '.join(paths)}), at -> {is_faulty}), 0)"
+    return F.expr(
+        f"case when {document} is null then '$' when not {_holds_object(document, paths[-1])}"
+        f" then substring_index({first_faulty}, '.', -1) end"
     )

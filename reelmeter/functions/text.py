@@ -13,22 +13,22 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> Column:
     """The text without surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(F.expr(text), F.lit(WHITE_SPACE))
 
 
-def empty_to_null(text: Column | str) -> Column:
+def empty_to_null(text: str) -> Column:
     """Null instead of the empty string. Nothing is trimmed, so a blank stays."""
-    return F.nullif(text, F.lit(""))
+    return F.expr(f"nullif({text}, '')")
 
 
-def name_key(title: Column | str) -> Column:
+def name_key(title: str) -> Column:
     """The title without case, accents, spaces and punctuation: `Pabeção 2!` gives `pabecao2`.
 
     Spark has no Unicode normalisation, so this runs in Python. Apply it to distinct titles.
     """
-    return F.arrow_udf(_name_keys, "string")(title)
+    return F.arrow_udf(_name_keys, "string")(F.expr(title))
 
 
 def _name_keys(titles: pa.Array) -> pa.Array:

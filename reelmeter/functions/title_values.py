@@ -12,65 +12,66 @@ HOURS_AND_MINUTES = r"(?U)(?<![0-9])([0-9]+)h\s*([0-9]*)min"
 MINUTES_ONLY = r"(?<![0-9])([0-9]+)min"
 HOURS_ONLY = r"\A([0-9]+)h\z"
 
-# `2016`, `6.4` before any space, and `552`, `5.6k` or `1.2m`. Decimals after the sixth are less
-# than one vote.
+# The forms of its numbers: `2016`, and `6.4 (552)`, `6.4 (5.6k)` or `6.4 (1.2m)`. Decimals after
+# the sixth are less than one vote.
 YEAR = r"\A([0-9]+)\z"
 RATING = r"\A([0-9]+(?:\.[0-9]+)?)(?: |\z)"
+FIRST_PARENTHESES = r"\A[^(]*\(([^)]*)\)"
 VOTE_COUNT = r"\A([0-9]++(?:\.[0-9]{1,6})?)[0-9]*+[kKmM]?\z"
 
 
-def _number(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("double")
+def _found(text: str, pattern: str, group: int = 1) -> str:
+    return f"nullif(regexp_extract({text}, r'{pattern}', {group}), '')"
 
 
-def format_runtime(minutes: Column) -> Column:
+def format_runtime(minutes: str) -> Column:
     """Whole minutes as `2h 30min`, `2h`, `45min` or `0min`.
 
     Hours are floored and only positive parts are shown, so -5 gives `55min`.
     """
-    rest = F.pmod(minutes, F.lit(60))
-    hours_text = F.concat(F.floor(minutes / 60).cast("string"), F.lit("h"))
-    rest_text = F.concat(rest.cast("string"), F.lit("min"))
-    return (
-        F.when(minutes < 60, rest_text)
-        .when(rest == 0, hours_text)
-        .otherwise(F.concat(hours_text, F.lit(" "), rest_text))
+    hours, rest = f"string({minutes} div 60) || 'h'", f"string(pmod({minutes}, 60)) || 'min'"
+    return F.expr(
+        f"case when {minutes} < 60 then {rest} when {minutes} % 60 = 0 then {hours}"
+        f" else {hours} || ' ' || {rest} end"
     )
 
 
-def parse_runtime(text: Column, *, bare_hours: bool = True) -> Column:
+def parse_runtime(text: str, *, bare_hours: bool = True) -> Column:
     """The minutes in a text like `1h 37min` or `45min`, and with `bare_hours` also `2h`."""
-    hours, minutes = (_number(text, HOURS_AND_MINUTES, group) for group in (1, 2))
-    forms = [hours * 60 + F.coalesce(minutes, F.lit(0)), _number(text, MINUTES_ONLY)]
+    hours, minutes = (_found(text, HOURS_AND_MINUTES, group) for group in (1, 2))
+    forms = [
+        f"60 * double({hours}) + coalesce(double({minutes}), 0)",
+        f"double({_found(text, MINUTES_ONLY)})",
+    ]
     if bare_hours:
-        forms.append(_number(text, HOURS_ONLY) * 60)
-    return F.floor(F.coalesce(*forms))
+        forms.append(f"60 * double({_found(text, HOURS_ONLY)})")
+    return F.expr(f"floor(coalesce({', '.join(forms)}))")
 
 
-def parse_year(text: Column) -> Column:
+def parse_year(text: str) -> Column:
     """The year in a text like `(2016)`."""
-    return F.floor(_number(F.translate(text, "()", ""), YEAR))
+    bare = f"replace(replace({text}, '('), ')')"
+    return F.expr(f"floor(double({_found(bare, YEAR)}))")
 
 
-def parse_rating(text: Column) -> Column:
+def parse_rating(text: str) -> Column:
     """The rating in a text like `6.4 (5.6k)`."""
-    return _number(text, RATING)
+    return F.expr(f"double({_found(text, RATING)})")
 
 
-def votes_text(text: Column) -> Column:
+def votes_text(text: str) -> Column:
     """The first parenthesised part of a text like `6.4 (5.6k)`; null if there is none."""
-    inside = F.regexp_extract(text, r"\A[^(]*\(([^)]*)\)", 1)
-    return F.when(text.rlike(r"\A[^(]*\([^)]*\)"), inside)
+    return F.expr(f"get(regexp_extract_all({text}, r'{FIRST_PARENTHESES}', 1), 0)")
 
 
-def parse_vote_count(text: Column, *, exact: bool = True) -> Column:
+def parse_vote_count(text: str, *, exact: bool = True) -> Column:
     """The whole votes in a text like `552`, `5.6k` or `1.2M`.
 
     The suffix is read as a decimal exponent, so `32.3k` is 32300. Without `exact` it is
     multiplied in binary floating point, which gives 32299.
     """
-    digits = F.regexp_extract(text, VOTE_COUNT, 1)
-    exponent = F.when(text.rlike("[kK]"), "e3").when(text.rlike("[mM]"), "e6").otherwise("e0")
+    digits, suffix = _found(text, VOTE_COUNT), f"right({text}, 1)"
+    exponent = f"if({suffix} in ('k', 'K'), 'e3', if({suffix} in ('m', 'M'), 'e6', ''))"
     if exact:
-        return F.floor(F.concat(digits, exponent).try_cast("double"))
-    return F.floor(digits.try_cast("double") * F.concat(F.lit("1"), exponent).cast("double"))
+        return F.expr(f"floor(double({digits} || {exponent}))")
+    return F.expr(f"floor(double({digits}) * double('1' || {exponent}))")

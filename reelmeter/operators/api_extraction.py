@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.json_values import as_number, as_string, first_non_object, value_at
+from reelmeter.functions.json_values import as_number, as_string, first_non_object
 from reelmeter.schemas import SITE_ORIGIN
 
 # The shape of the API's answers: the nested objects of each kind, and the places of the values.
@@ -17,17 +17,22 @@ LEVELS = {
     "list": ("data", "popularTitles"),
     "detail": ("data", "urlV2", "node", "content", "scoring"),
 }
-EDGES = "$.data.popularTitles.edges"
-EDGE_TYPE = "struct<node: struct<content: struct<fullPath: variant>>>"
-TITLE = "$.data.urlV2"
+EDGES_PATH = "$.data.popularTitles.edges"
+EDGES_TYPE = "array<struct<node struct<content struct<fullPath variant>>>>"
+DETAILS_PATH = "$.data.urlV2"
+DETAILS_TYPE = (
+    "struct<heading1 variant, node struct<content struct<originalReleaseYear variant,"
+    " runtime variant, ageCertification variant, shortDescription variant,"
+    " scoring struct<imdbScore variant, imdbVotes variant>>>>"
+)
 DETAIL_FIELDS = {
-    "title": f"{TITLE}.heading1",
-    "release_year": f"{TITLE}.node.content.originalReleaseYear",
-    "runtime_min": f"{TITLE}.node.content.runtime",
-    "rating": f"{TITLE}.node.content.scoring.imdbScore",
-    "votes": f"{TITLE}.node.content.scoring.imdbVotes",
-    "age_rating": f"{TITLE}.node.content.ageCertification",
-    "synopsis": f"{TITLE}.node.content.shortDescription",
+    "title": "heading1",
+    "release_year": "node.content.originalReleaseYear",
+    "runtime_min": "node.content.runtime",
+    "rating": "node.content.scoring.imdbScore",
+    "votes": "node.content.scoring.imdbVotes",
+    "age_rating": "node.content.ageCertification",
+    "synopsis": "node.content.shortDescription",
 }
 
 _END_MARK = "end of the body, 5f0c9a7e"
@@ -39,42 +44,38 @@ def with_document(responses: DataFrame) -> DataFrame:
     Spark stops reading after the first value and would overlook any text behind it. So the body
     is parsed inside an array, where a mark has to follow it directly.
     """
-    return responses.selectExpr(
-        "*", f"""try_parse_json(concat('[', body, ',"{_END_MARK}"]')) as _marked"""
-    ).selectExpr(
-        *responses.columns,
-        f"if(try_variant_get(_marked, '$[1]', 'string') = '{_END_MARK}',"
-        " try_variant_get(_marked, '$[0]'), null) as document",
+    marked = f"""try_parse_json(concat('[', body, ',"{_END_MARK}"]')) as _marked"""
+    is_whole = f"try_variant_get(_marked, '$[1]', 'string') = '{_END_MARK}'"
+    return responses.selectExpr("*", marked).selectExpr(
+        "* except (_marked)", f"if({is_whole}, try_variant_get(_marked, '$[0]'), null) as document"
     )
 
 
-def fault_location(kind: str) -> Column:
-    """Where the `document` of a `list` or `detail` response has its fault; null if nowhere."""
-    return F.when(F.isnull("document"), "$").otherwise(first_non_object("document", LEVELS[kind]))
+def with_fault(responses: DataFrame, kind: str) -> DataFrame:
+    """Add `document`, and the `location` of a `list` or `detail` response's fault, else null."""
+    location = first_non_object("document", LEVELS[kind])
+    return with_document(responses).withColumn("location", location)
 
 
-def _fault_reason() -> Column:
+def _reason() -> Column:
     return F.expr("if(document is null, 'invalid_json', 'not_object')")
 
 
-def edges() -> Column:
-    """The elements of a list response's `document`, bad ones too; null if it holds no array."""
-    return F.try_variant_get("document", EDGES, f"array<{EDGE_TYPE}>")
+def _select_where(rows: DataFrame, condition: str, columns: Sequence[Column | str]) -> DataFrame:
+    """Like `where` and `select`, but Spark can't push it down and repeat the parsing."""
+    return rows.select(F.inline(F.when(F.expr(condition), F.array(F.struct(*columns)))))
 
 
-def listed_path(edge: Column) -> Column:
-    """The path that one of `edges` lists; null or empty if it lists none."""
-    return as_string(edge["node"]["content"]["fullPath"])
-
-
-def title_url(path: Column | str, origin: str = SITE_ORIGIN) -> Column:
-    """The address of the title at this path."""
-    return F.concat(F.lit(origin), path)
+def rejected_responses(responses: DataFrame, kind: str) -> DataFrame:
+    """The `list` or `detail` responses with a fault, once each, with `reason` and `location`."""
+    columns = [F.lit(kind).alias("kind"), *responses.columns, _reason().alias("reason"), "location"]
+    return _select_where(with_fault(responses, kind), "location is not null", columns).distinct()
 
 
-def _select_where(rows: DataFrame, condition: Column, columns: Sequence[Column | str]) -> DataFrame:
-    """Like `where` and `select`, but Spark can't push it down and repeat the parsing in a filter."""
-    return rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+def edge_paths() -> Column:
+    """What each element of a list's `document` has as its path; null if there is no array."""
+    edges = f"try_variant_get(document, '{EDGES_PATH}', '{EDGES_TYPE}')"
+    return F.expr(f"{edges}.node.content.fullPath")
 
 
 def explode_title_list(list_responses: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def explode_title_list(list_responses: DataFrame) -> DataFrame:
     context = [name for name in list_responses.columns if name != "body"]
     return (
         with_document(list_responses)
-        .select(*context, F.posexplode(edges()).alias("pos", "edge"))
-        .select(*context, "pos", listed_path(F.col("edge")).alias("path"))
+        .select(*context, F.posexplode(edge_paths()).alias("pos", "path"))
+        .withColumn("path", as_string("path"))
         .where("path != ''")
     )
 
@@ -96,38 +97,31 @@ def listed_titles(list_responses: DataFrame) -> DataFrame:
     return explode_title_list(list_responses).selectExpr("*", "page_offset + pos + 1 as list_rank")
 
 
-def _detail_values(whole_number_type: str) -> list[Column]:
-    numbers = {
-        "release_year": whole_number_type,
+def title_url(path: str, origin: str = SITE_ORIGIN) -> Column:
+    """The address of the title at this path."""
+    return F.concat(F.lit(origin), path)
+
+
+def _with_item(detail_responses: DataFrame, origin: str, whole_numbers: str) -> DataFrame:
+    types = {
+        "release_year": whole_numbers,
         "runtime_min": "double",
         "rating": "double",
-        "votes": whole_number_type,
+        "votes": whole_numbers,
     }
-    return [
-        (as_number(F.col(name), numbers[name]) if name in numbers else as_string(F.col(name))).alias(
-            name
-        )
-        for name in DETAIL_FIELDS
-    ]
-
-
-def _untyped_details(detail_responses: DataFrame) -> DataFrame:
-    values = {name: value_at("document", path) for name, path in DETAIL_FIELDS.items()}
-    return with_document(detail_responses).withColumns(
-        {"location": fault_location("detail"), "reason": _fault_reason(), **values}
-    )
+    values = {"url": title_url("path", origin)}
+    for name, key in DETAIL_FIELDS.items():
+        value = f"details.{key}"
+        values[name] = as_number(value, types[name]) if name in types else as_string(value)
+    details = F.try_variant_get("document", DETAILS_PATH, DETAILS_TYPE)
+    return with_fault(detail_responses, "detail").withColumn("details", details).withColumns(values)
 
 
 def flatten_title_details(detail_responses: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """One raw item per response without a fault. Missing and wrongly typed values are null."""
-    columns = [
-        "response_id",
-        "provider_id",
-        "category",
-        *_detail_values("bigint"),
-        title_url("path", origin).alias("url"),
-    ]
-    return _select_where(_untyped_details(detail_responses), F.isnull("location"), columns)
+    items = _with_item(detail_responses, origin, whole_numbers="bigint")
+    columns = ["response_id", "provider_id", "category", *DETAIL_FIELDS, "url"]
+    return _select_where(items, "location is null", columns)
 
 
 def detail_items(detail_responses: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
@@ -135,17 +129,8 @@ def detail_items(detail_responses: DataFrame, origin: str = SITE_ORIGIN) -> Data
 
     This is the form for loading. All numbers are doubles, so that none is too large to be seen.
     """
-    return _untyped_details(detail_responses).select(
-        *detail_responses.columns,
-        *_detail_values("double"),
-        title_url("path", origin).alias("url"),
-        F.expr("concat(reason, ' at ', location) as fault"),
+    return (
+        _with_item(detail_responses, origin, whole_numbers="double")
+        .withColumn("fault", F.concat(_reason(), F.lit(" at "), "location"))
+        .drop("document", "details", "location")
     )
-
-
-def rejected_responses(responses: DataFrame, kind: str) -> DataFrame:
-    """The `list` or `detail` responses that have a fault, once each, with `reason` and `location`."""
-    located = with_document(responses).withColumn("location", fault_location(kind))
-    columns = [F.lit(kind).alias("kind"), *responses.columns, _fault_reason().alias("reason")]
-    faulty = _select_where(located, F.isnotnull("location"), [*columns, "location"])
-    return faulty.distinct()

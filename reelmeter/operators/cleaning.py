@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmeter.functions import title_values
 from reelmeter.functions.arithmetic import nan_to_null, truncate
@@ -22,7 +21,7 @@ def null_missing_values(items: DataFrame) -> DataFrame:
     """Replace the API's two stand-ins for a missing value, `""` and NaN, in every column."""
     cleaners = {"string": empty_to_null, "double": nan_to_null}
     return items.withColumns(
-        {name: cleaners[kind](F.col(name)) for name, kind in items.dtypes if kind in cleaners}
+        {name: cleaners[kind](name) for name, kind in items.dtypes if kind in cleaners}
     )
 
 
@@ -38,11 +37,11 @@ def stamp_extraction(items: DataFrame, loaded_at: datetime | None = None) -> Dat
 
 def clean_api_items(items: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Null the missing values, cut numbers to whole ones and spell out the runtime."""
-    whole = {name: truncate(F.col(name).cast("double")) for name in LISTING_INTEGERS}
+    whole = {name: truncate(name) for name in LISTING_INTEGERS}
     return (
         null_missing_values(items)
         .withColumns(whole)
-        .withColumn("runtime_text", title_values.format_runtime(F.col("runtime_min")))
+        .withColumn("runtime_text", title_values.format_runtime("runtime_min"))
         .transform(stamp_extraction, loaded_at)
     )
 
@@ -56,14 +55,13 @@ def parse_html_values(items: DataFrame, *, legacy: bool = False) -> DataFrame:
     texts = strip_text(items)
     if legacy:
         texts = texts.replace("None", None, [name for name in TITLE_FIELDS if name in items.columns])
-    rating_text = F.col("rating_text")
     values = {
-        "release_year": title_values.parse_year(F.col("year_text")),
-        "runtime_min": title_values.parse_runtime(F.col("runtime_text"), bare_hours=not legacy),
-        "rating": title_values.parse_rating(rating_text),
-        "votes": title_values.parse_vote_count(F.col("votes_text"), exact=not legacy),
+        "release_year": title_values.parse_year("year_text"),
+        "runtime_min": title_values.parse_runtime("runtime_text", bare_hours=not legacy),
+        "rating": title_values.parse_rating("rating_text"),
+        "votes": title_values.parse_vote_count("votes_text", exact=not legacy),
     }
-    return texts.withColumn("votes_text", title_values.votes_text(rating_text)).withColumns(values)
+    return texts.withColumn("votes_text", title_values.votes_text("rating_text")).withColumns(values)
 
 
 def clean_html_items(

@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.json_values import is_object, value_at
+from reelmeter.functions.json_values import is_object
 from reelmeter.functions.markup import TITLE_FIELDS
 from reelmeter.operators import api_extraction as api
 from reelmeter.operators.html_extraction import extract_detail_fields, extract_grid_links
 from reelmeter.operators.newest import newest
-from reelmeter.operators.skew import salted_join
+from reelmeter.operators.skew import join_summary
 from reelmeter.schemas import CATEGORIES, PAGE_SIZE
 
 RUN = ("crawl_id", "provider_id", "category")
@@ -46,17 +46,17 @@ def listing_coverage(
     A run is `closed` once a page came back without titles; otherwise it resumes at `next_offset`.
     A provider and category that no run has visited gets one row with a null `crawl_id`.
     """
-    no_titles = F.coalesce(F.is_variant_null(value_at("document", api.EDGES)), F.lit(False))
-    pages = api.with_document(list_responses).withColumn("edges", api.edges()).select(
-        *RUN,
-        "page_offset",
-        "fetched_at",
-        "response_id",
-        api.fault_location("list").isNull().alias("usable"),
-        F.array_size(F.filter("edges", lambda edge: api.listed_path(edge) != "")).alias("n_titles"),
-        (no_titles | value_at("document", api.EDGES).isNull() | (F.array_size("edges") == 0)).alias(
-            "closes"
-        ),
+    is_listed = "schema_of_variant(path) = 'STRING' and string(path) != ''"
+    edges = f"try_variant_get(document, '{api.EDGES_PATH}')"
+    pages = (
+        api.with_fault(list_responses, "list")
+        .withColumn("paths", api.edge_paths())
+        .selectExpr(
+            "*",
+            "location is null as usable",
+            f"array_size(filter(paths, path -> {is_listed})) as n_titles",
+            f"coalesce(array_size(paths) = 0, isnull({edges}) or is_variant_null({edges})) as closes",
+        )
     )
     runs = (
         newest(pages, [*RUN, "page_offset"], ["usable", "fetched_at", "response_id"])
@@ -83,10 +83,10 @@ def listing_coverage(
 def missing_list_pages(list_responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The offsets, up to the greatest that landed for a run, that have no usable page."""
     attempts = (
-        api.with_document(list_responses)
-        .withColumn("usable", api.fault_location("list").isNull())
+        api.with_fault(list_responses, "list")
+        .selectExpr(*RUN, "page_offset", "response_id", "location is null as usable")
         .groupBy(*RUN, "page_offset")
-        .agg(F.countDistinct("response_id").alias("n_attempts"), F.bool_or("usable").alias("usable"))
+        .agg(F.expr("count(distinct response_id) as n_attempts"), F.expr("max(usable) as usable"))
     )
     step = _STRETCH * page_size
     expected = (
@@ -133,13 +133,11 @@ def _unanswered(requests: DataFrame, attempts: DataFrame, keys: Sequence[str]) -
 def pending_detail_requests(list_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """The paths that a run listed and has no readable answer for, with their failed attempts."""
     keys = [*RUN, "path"]
-    attempts = api.with_document(detail_responses).select(
-        *keys,
-        F.col("response_id").alias("attempt_id"),
-        "fetched_at",
-        api.fault_location("detail").isNull().alias("readable"),
+    requests = api.listed_titles(list_responses).select(*keys, "list_rank")
+    attempts = api.with_fault(detail_responses, "detail").selectExpr(
+        *keys, "response_id as attempt_id", "fetched_at", "location is null as readable"
     )
-    return _unanswered(api.listed_titles(list_responses).select(*keys, "list_rank"), attempts, keys)
+    return _unanswered(requests, attempts, keys)
 
 
 def pending_page_requests(grid_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
@@ -167,7 +165,7 @@ def popularity_rank_moves(list_responses: DataFrame) -> DataFrame:
     The window holds one row per run, however often the runs repeat the path.
     """
     starts = list_responses.groupBy(*RUN).agg(F.min("fetched_at").alias("started_at"))
-    pages = salted_join(list_responses.select(*RUN, "page_offset", "body"), starts, RUN)
+    pages = join_summary(list_responses.select(*RUN, "page_offset", "body"), starts, RUN)
     ranks = (
         api.listed_titles(pages)
         .groupBy(*RUN, "started_at", "path")

@@ -88,22 +88,29 @@ def unparsed_html_values(html_items: DataFrame) -> DataFrame:
 
 
 def listing_completeness(listings: DataFrame) -> DataFrame:
-    """Per provider and optional column: how many values are null, blank and distinct."""
-    always_filled = ("listing_id", *schemas.LISTING_REQUIRED)
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr("count(*) as n_rows"),
-            F.expr(f"count(*) - count({name}) as n_null"),
-            F.count_if(strip(name) == "" if kind == "string" else F.lit(False)).alias("n_blank"),
-            F.expr(f"count(distinct {name}) as n_distinct"),
+    """Per provider and optional column: how many values are null, blank and distinct.
+
+    Each column is counted by an aggregation of its own, which reads just that column. A single
+    one with ten distinct counts would copy every row ten times.
+    """
+
+    def value_counts(name: str, kind: str) -> DataFrame:
+        is_blank = strip(name) == "" if kind == "string" else F.lit(False)
+        counts = listings.groupBy("provider_id", name).count().withColumn("is_blank", is_blank)
+        return counts.selectExpr(
+            "provider_id", f"'{name}' as column_name", f"{name} is null as is_null", "is_blank", "count"
         )
-        for name, kind in listings.dtypes
-        if name not in always_filled
-    ]
+
+    always_filled = ("listing_id", *schemas.LISTING_REQUIRED)
+    columns = [value_counts(*column) for column in listings.dtypes if column[0] not in always_filled]
     return (
-        listings.groupBy("provider_id")
-        .agg(F.array(*profiles).alias("columns"))
-        .selectExpr("provider_id", "inline(columns)")
+        reduce(DataFrame.union, columns)
+        .groupBy("provider_id", "column_name")
+        .agg(
+            F.expr("sum(count) as n_rows"),
+            F.expr("sum(if(is_null, count, 0)) as n_null"),
+            F.expr("sum(if(is_blank, count, 0)) as n_blank"),
+            F.expr("count_if(not is_null) as n_distinct"),
+        )
         .selectExpr("*", "(n_rows - n_null - n_blank) / n_rows as filled_share")
     )

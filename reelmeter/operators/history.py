@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 from reelmeter.functions.times import seconds_of, week_of
 from reelmeter.operators.newest import newest
 from reelmeter.operators.providers import join_providers
-from reelmeter.operators.skew import salted_join
+from reelmeter.operators.skew import join_summary
 
 # A provider's movies and its series are crawled separately.
 CATALOG = ("provider_id", "category")
 _BY_CATALOG = f"partition by {', '.join(CATALOG)}"
+_BY_URL = f"partition by url, {', '.join(CATALOG)}"
+_DATED = "url is not null and extracted_at is not null"
 
 
 def _weekly(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct `columns` of each week, among listings that have a url and a time."""
-    dated = listings.where("url is not null and extracted_at is not null")
-    return dated.select(*columns, week_of("extracted_at").alias("week")).distinct()
+    return listings.where(_DATED).select(*columns, week_of("extracted_at").alias("week")).distinct()
+
+
+def _weeks_seen(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same as one row per `columns` with the set of its `weeks`, partitioned by `columns`."""
+    weeks = F.collect_set(week_of("extracted_at")).alias("weeks")
+    return listings.where(_DATED).groupBy(*columns).agg(weeks)
 
 
 def _presence(listings: DataFrame) -> DataFrame:
@@ -36,8 +43,9 @@ def _presence(listings: DataFrame) -> DataFrame:
         f"row_number() over ({_BY_CATALOG} order by week) as crawl",
         f"count(*) over ({_BY_CATALOG}) as n_crawls",
     )
-    present = _weekly(listings, [*CATALOG, "url"]).join(calendar, [*CATALOG, "week"])
-    return present.selectExpr("*", f"lag(crawl) over ({_BY_CATALOG}, url order by crawl) as seen_before")
+    seen = _weeks_seen(listings, ["url", *CATALOG]).selectExpr("*", "explode(weeks) as week")
+    present = join_summary(seen, calendar, [*CATALOG, "week"])
+    return present.selectExpr("*", f"lag(crawl) over ({_BY_URL} order by crawl) as seen_before")
 
 
 def weekly_catalog_churn(listings: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def weekly_catalog_churn(listings: DataFrame) -> DataFrame:
 
 def availability_spells(listings: DataFrame) -> DataFrame:
     """The unbroken stretches of crawled weeks in which a url was in a catalog."""
-    n_missed = f"crawl - row_number() over ({_BY_CATALOG}, url order by crawl) as n_missed"
+    n_missed = f"crawl - row_number() over ({_BY_URL} order by crawl) as n_missed"
     return (
         _presence(listings)
         .selectExpr("*", n_missed)
@@ -83,22 +91,22 @@ def title_moves_between_providers(listings: DataFrame, providers: DataFrame) ->
 
     Only providers that were crawled in that week and the one before can lose or gain a url.
     """
-    this_and_next_week = "stack(2, week, 1, date_add(week, 7), -1) as (week, change)"
-
-    def changes(columns: list[str]) -> DataFrame:
-        """`change` is 1 for what is new in a week, -1 for what is gone and 0 for what stayed."""
-        signed = _weekly(listings, columns).selectExpr(*columns, this_and_next_week)
-        return signed.groupBy(*columns, "week").agg(F.sum("change").alias("change"))
-
-    comparable = join_providers(changes(["provider_id"]).where("change = 0"), providers)
+    weeks_after = "transform(weeks, week -> date_add(week, 7))"
+    comparable = join_providers(_weeks_seen(listings, ["provider_id"]), providers).selectExpr(
+        "provider_id", "provider", f"explode(array_intersect(weeks, {weeks_after})) as week"
+    )
+    turns = f"array_except(weeks, {weeks_after}) || array_except({weeks_after}, weeks)"
+    changes = (
+        _weeks_seen(listings, ["url", "provider_id"])
+        .selectExpr("*", f"explode({turns}) as week")
+        .selectExpr("url", "provider_id", "week", "array_contains(weeks, week) as joined")
+    )
     return (
-        changes(["provider_id", "url"])
-        .where("change != 0")
-        .join(comparable.select("provider_id", "week", "provider"), ["provider_id", "week"])
+        join_summary(changes, comparable, ["provider_id", "week"])
         .groupBy("url", "week")
         .agg(
-            F.expr("sort_array(collect_set(if(change < 0, provider, null))) as losers"),
-            F.expr("sort_array(collect_set(if(change > 0, provider, null))) as gainers"),
+            F.expr("sort_array(collect_set(if(joined, null, provider))) as losers"),
+            F.expr("sort_array(collect_set(if(joined, provider, null))) as gainers"),
         )
         .groupBy("week", "losers", "gainers")
         .count()
@@ -148,7 +156,7 @@ def crawl_sessions(listings: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
         .selectExpr(*slot_keys, f"max(start) {in_order} as started_at")
     )
     return (
-        salted_join(sightings, slots, slot_keys)
+        join_summary(sightings, slots, slot_keys)
         .groupBy(*CATALOG, "started_at")
         .agg(
             F.expr("max(extracted_at) as ended_at"),

@@ -20,64 +20,73 @@ def title_identity_clusters(listings: DataFrame) -> DataFrame:
         listings.where("url is not null")
         .select("url", "provider_id", "category", "release_year", "title")
         .distinct()
-        .withColumn("title", name_key("title"))
     )
-    n_sightings = sightings.count()
     links = (
-        sightings.where("title != '' and release_year is not null")
-        .selectExpr("url as node", "concat_ws(' ', title, release_year, category) as link")
+        sightings.where("title is not null and release_year is not null")
+        .drop("provider_id")
         .distinct()
+        .withColumn("name", name_key("title"))
+        .selectExpr("url as node", "struct(name, release_year, category) as link")
     )
-    components = connected_components(links, max_rows=n_sightings).toDF("url", "work")
-    offers = materialize(
-        sightings.select("url", "provider_id")
-        .distinct()
-        .join(components, "url", "left")
-        .withColumn("work", F.coalesce("work", "url"))
-    )
-    works = offers.groupBy("work").agg(
+    labels = connected_components(materialize(links).where("link.name != ''"))
+    works = materialize(labels.toDF("url", "work"))
+    n_linked = works.count()
+
+    # Most urls are a work of their own and need no second aggregation.
+    offers = sightings.select("url", "provider_id")
+    linked = salted_join(offers, works, ["url"], lookup_rows=n_linked)
+    totals = linked.groupBy("work").agg(
         F.expr("min(url) as work_url"),
         F.expr("count(distinct url) as n_urls"),
         F.expr("count(distinct provider_id) as n_providers"),
     )
-    members = offers.select("url", "work").distinct()
-    return salted_join(members, works, ["work"], max_rows=n_sightings).drop("work")
+    members = salted_join(works, totals, ["work"], lookup_rows=n_linked // 2)
+    return (
+        offers.groupBy("url")
+        .agg(F.countDistinct("provider_id").alias("n_own_providers"))
+        .join(members, "url", "left")
+        .selectExpr(
+            "url",
+            "coalesce(work_url, url) as work_url",
+            "coalesce(n_urls, 1) as n_urls",
+            "coalesce(n_providers, n_own_providers) as n_providers",
+        )
+    )
 
 
-def connected_components(links: DataFrame, *, max_rows: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """A `label` per component for each `node` that shares a `link` with another node.
 
-    `links` are distinct rows of `node` and `link`, no more than `max_rows` if that is known. Nodes
-    are never paired, so a placeholder title with a million urls costs a million rows.
+    Nodes are never paired, so a placeholder title with a million urls costs a million rows.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
     the name of its first neighbour in a fresh pseudo-random order, and links with only one name
     left are finished. Chains of any length need a logarithmic number of ever smaller passes.
     """
-    renamings = []
+    renamings, n_links = [], links.count()
     for seed in count():
         leaders = (
             links.groupBy("link")
-            .agg(_first("node", seed).alias("leader"), F.count("*").alias("n_nodes"))
-            .where("n_nodes > 1")
-            .drop("n_nodes")
+            .agg(_first("node", seed).alias("leader"), F.expr("min(node) < max(node) as is_shared"))
+            .where("is_shared")
+            .drop("is_shared")
         )
-        shared = materialize(salted_join(links, leaders, ["link"], max_rows=max_rows))
-        max_rows = shared.count()
-        if max_rows == 0:
+        shared = materialize(salted_join(links, leaders, ["link"], lookup_rows=n_links // 2))
+        n_links = shared.count()
+        if n_links == 0:
             break
         renaming = shared.groupBy("node").agg(_first("leader", seed).alias("label"))
-        renamings.append((renaming, max_rows))
-        renamed = salted_join(shared, renaming, ["node"], max_rows=max_rows)
-        links = renamed.selectExpr("label as node", "link").distinct()
+        renamings.append((renaming, n_links))
+        renamed = salted_join(shared, renaming, ["node"], lookup_rows=n_links)
+        links = renamed.selectExpr("label as node", "link")
 
     if not renamings:
         return shared.selectExpr("node", "leader as label")
-    labels, _ = renamings.pop()
-    for renaming, n_rows in reversed(renamings):
+    labels, n_labels = renamings.pop()
+    for renaming, n_renamed in reversed(renamings):
         later = labels.toDF("label", "final")
-        followed = salted_join(renaming, later, ["label"], "left", max_rows=n_rows)
-        labels = followed.selectExpr("node", "coalesce(final, label) as label")
+        followed = salted_join(renaming, later, ["label"], "left", lookup_rows=n_labels)
+        labels, n_labels = followed.selectExpr("node", "coalesce(final, label) as label"), n_renamed
     return labels
 
 

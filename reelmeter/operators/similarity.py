@@ -4,21 +4,20 @@ Titles are compared only if they share a signature, and two kinds of signature e
 pair within two edits:
 
 * Segments (Li, Deng, Wang and Feng, "Pass-Join", 2011). Two edits leave one of a title's three
-  segments intact. That takes about 15 signatures per title, but stock phrases crowd them.
+  segments intact. That takes a dozen signatures per title, but stock phrases crowd them.
 * Deletions (Bocek, Hunt and Stiller, "FastSS", 2007). Such titles are equal after deleting up to
-  two characters from each. That takes about 200 signatures, which only near-equal titles share.
+  two characters from each. That takes some 200 signatures, which only near-equal titles share.
 
 Segments are used first. Titles in a crowded segment are matched by deletions instead.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelmeter.operators.skew import salted_join
+from reelmeter.operators.skew import join_summary
 from reelmeter.sources.folders import materialize
 
 MAX_DISTANCE = 2
-_TITLE = ("category", "release_year", "title", "folded")
+_TITLE = ("category", "release_year", "title", "folded", "width", "parity")
 
 # Where a segment of the shorter title can stand in one that is `extra` characters longer: every
 # edit before the segment may shift it by one, and at most `segment` edits come before it.
@@ -30,9 +29,16 @@ _PLACEMENTS = [
     if abs(extra - shift) <= MAX_DISTANCE - segment
 ]
 
+# Each character flips one of 64 bits, so an edit changes at most two. Comparing these bits rules
+# out most candidates for a fraction of the cost of their edit distance.
+_PARITY = (
+    "aggregate(regexp_extract_all(folded, '(?s).', 0), 0L,"
+    " (bits, letter) -> bits ^ shiftleft(1L, hash(letter)))"
+)
 
-def similar_title_pairs(listings: DataFrame, min_length: int = 8, crowded: int = 200) -> DataFrame:
-    """All pairs of titles of one category and year whose lower-case forms are two edits apart.
+
+def similar_title_pairs(listings: DataFrame, min_length: int = 8, crowded: int = 1000) -> DataFrame:
+    """All pairs of titles of one category and year that are at most two edits apart in lower case.
 
     `crowded` is the number of titles above which a segment is left to deletions. It trades
     comparisons against signatures and never changes the result.
@@ -42,65 +48,59 @@ def similar_title_pairs(listings: DataFrame, min_length: int = 8, crowded: int =
         .select("category", "release_year", "title")
         .distinct()
         .selectExpr("*", "lower(title) as folded")
+        .selectExpr("*", "length(folded) as width", f"{_PARITY} as parity")
     )
     segments = _segment_signatures(titles)
-    crowded_segments = segments.groupBy("signature").count().where(f"count > {crowded:d}")
-    segments = materialize(salted_join(segments, crowded_segments, ["signature"], "left"))
+    crowds = segments.groupBy("signature").count().where(f"count > {crowded:d}")
+    segments = join_summary(segments, crowds, ["signature"], "left")
 
     sparse = segments.where("count is null")
-    by_segments = _as_shorter(sparse.where("is_own")).join(_as_longer(sparse), _MATCH)
-    deletions = _deletion_signatures(segments.where("count is not null").select(*_TITLE).distinct())
-    by_deletions = _as_shorter(deletions).join(_as_longer(deletions), _MATCH)
-    return _verified(by_segments.unionByName(by_deletions))
-
-
-_MATCH = ["signature", "category", "release_year"]
-
-
-def _as_shorter(signed: DataFrame) -> DataFrame:
-    return signed.select(*_MATCH, "title", "folded")
-
-
-def _as_longer(signed: DataFrame) -> DataFrame:
-    return signed.selectExpr(*_MATCH, "title as other_title", "folded as other_folded")
+    deletions = _deletion_signatures(segments.where("count > 0").select(*_TITLE).distinct())
+    pairs = _close_pairs(sparse.where("is_own"), sparse).union(_close_pairs(deletions, deletions))
+    return pairs.distinct()
 
 
 def _segment_signatures(titles: DataFrame) -> DataFrame:
     """A title's own three segments, and each piece of it that may be a segment of another."""
-    placements = ", ".join(map(str, _PLACEMENTS))
-    start = "int(segment * (length(folded) - extra) div 3)"
-    end = "int((segment + 1) * (length(folded) - extra) div 3)"
+    placements = f"inline(array({', '.join(map(str, _PLACEMENTS))})) as (extra, segment, shift)"
+    start = "int(segment * (width - extra) div 3)"
+    end = "int((segment + 1) * (width - extra) div 3)"
     piece = f"substr(folded, {start} + shift + 1, {end} - {start})"
-    return titles.selectExpr("*", f"inline(array({placements})) as (extra, segment, shift)").selectExpr(
+    return titles.selectExpr("*", placements).selectExpr(
         *_TITLE,
         "extra = 0 and shift = 0 as is_own",
-        f"xxhash64(category, release_year, length(folded) - extra, segment, {piece}) as signature",
+        f"xxhash64(category, release_year, width - extra, segment, {piece}) as signature",
     )
 
 
 def _deletion_signatures(titles: DataFrame) -> DataFrame:
     """Each distinct text that remains of a title when up to two characters are deleted."""
-    without_one = "overlay(folded, '', i, 1)"
-    without_two = f"overlay({without_one}, '', j, 1)"
-    end = "length(folded) + 1"
+    remainder = "overlay(overlay(folded, '', i, 1), '', j, 1)"
     signatures = (
-        f"flatten(transform(sequence(1, {end}), i -> transform(sequence(i, {end}),"
-        f" j -> xxhash64(category, release_year, {without_two}))))"
+        "flatten(transform(sequence(1, width + 1), i -> transform(sequence(i, width + 1),"
+        f" j -> xxhash64(category, release_year, {remainder}))))"
     )
     return titles.selectExpr(*_TITLE, f"explode(array_distinct({signatures})) as signature")
 
 
-def _verified(candidates: DataFrame) -> DataFrame:
-    in_order = "(length(folded), title) < (length(other_folded), other_title)"
+def _close_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    """The titles that share a signature and are close enough, once per shared signature."""
+    worth_measuring = (
+        f"bit_count(a.parity ^ b.parity) <= {2 * MAX_DISTANCE}"
+        " and (a.width < b.width or a.width = b.width and a.title < b.title)"
+    )
+    # Spark sizes these sides by their titles, not their signatures, and might broadcast one.
+    matched = shorter.alias("a").hint("merge").join(
+        longer.alias("b"), ["signature", "category", "release_year"]
+    )
     return (
-        candidates.where(in_order)
+        matched.where(worth_measuring)
         .selectExpr(
             "category",
             "release_year",
-            "least(title, other_title) as title_a",
-            "greatest(title, other_title) as title_b",
-            f"levenshtein(folded, other_folded, {MAX_DISTANCE}) as distance",
+            "least(a.title, b.title) as title_a",
+            "greatest(a.title, b.title) as title_b",
+            f"levenshtein(a.folded, b.folded, {MAX_DISTANCE}) as distance",
         )
         .where("distance >= 0")
-        .distinct()
     )

@@ -9,13 +9,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmeter.sources.folders import materialize
+
 SLICE = "_slice"
 ROWS_PER_SLICE = 50_000
 
-# The broadcast list of hot keys never has more rows than this. Any further key holds less than
-# one row in this many and is joined like all others, without salt.
-_MAX_HOT_KEYS = 50_000
-_MAX_SLICES = 100_000
+# No table is broadcast unless it is known to have at most this many rows.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The hashes of the keys that need more than one slice, each with its number of `_slices`.
+
+    A key beyond the limit holds less than one row in `MAX_BROADCAST_ROWS` and is joined like all
+    others, unsalted. Slices grow when there would be more than that many in all.
+    """
+    hottest = (
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        .count()
+        .where(f"count > {rows_per_slice}")
+        .orderBy(F.desc("count"), "_key")
+        .limit(MAX_BROADCAST_ROWS)
+    )
+    slice_size = f"greatest({rows_per_slice}, sum(count) / {MAX_BROADCAST_ROWS}) as slice_size"
+    return (
+        hottest.selectExpr("collect_list(struct(_key, count)) as hottest", slice_size)
+        .selectExpr("inline(hottest)", "slice_size")
+        .selectExpr("_key", "ceil(count / slice_size) as _slices")
+    )
 
 
 def salt_hot_keys(
@@ -27,26 +48,15 @@ def salt_hot_keys(
     Other keys have the single slice 0. The salt depends only on a row's values and its input
     partition, so a task that is run again sends every row to the same place.
     """
-    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
-    key_hash = F.xxhash64(*keys).alias("_key")
-    hot_keys = (
-        rows.groupBy(key_hash)
-        .count()
-        .where(f"count > {rows_per_slice}")
-        .orderBy(F.desc("count"), "_key")
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr("_key", f"least(ceil(count / {rows_per_slice}), {_MAX_SLICES}) as _slices")
-    )
+    hot_keys = F.broadcast(_hot_keys(rows, keys, rows_per_slice or ROWS_PER_SLICE))
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+    def with_slice(side: DataFrame, slice_sql: str) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
+        return marked.selectExpr("* except (_key, _slices)", f"{slice_sql} as {SLICE}")
 
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_slices")
-    one_slice = F.when(F.isnull("_slices"), 0).otherwise(salt)
-    every_slice = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
     return (
-        with_slices(rows).select(*rows.columns, one_slice.alias(SLICE)),
-        with_slices(lookup).select(*lookup.columns, every_slice.alias(SLICE)),
+        with_slice(rows, "if(_slices is null, 0, pmod(xxhash64(spark_partition_id(), *), _slices))"),
+        with_slice(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))"),
     )
 
 
@@ -56,16 +66,27 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    max_rows: int | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
 
-    Both sides must give `keys` the same types. A caller that has counted `rows` passes that as
-    `max_rows`, which spares small inputs the search for hot keys.
+    A caller that has counted the lookup, or knows a bound, passes that as `lookup_rows`. A small
+    lookup is then broadcast, and `rows` aren't shuffled at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
-    if max_rows is not None and max_rows <= ROWS_PER_SLICE:
-        return rows.join(lookup, list(keys), how)
+    if lookup_rows is not None and lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     rows, lookup = salt_hot_keys(rows, lookup, keys)
     return rows.join(lookup, [*keys, SLICE], how).drop(SLICE)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a summary that is usually small: it is computed and counted first.
+
+    Left to itself, Spark would learn the summary's size only after shuffling `rows`.
+    """
+    summary = materialize(summary)
+    return salted_join(rows, summary, keys, how, lookup_rows=summary.count())

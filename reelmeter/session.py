@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Spark settings. The command line starts its session here; the library works with any."""
 
 from collections.abc import Mapping
 
@@ -26,3 +26,9 @@ def get_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle that Spark won't adapt: as configured, or else one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)

@@ -17,7 +17,7 @@ def live_crawl_health(detail_responses: DataFrame, folder: str) -> LiveTable:
         "response_id",
         "provider_id",
         hour_of("fetched_at").alias("hour_start"),
-        is_object("document", api.TITLE).alias("succeeded"),
+        is_object("document", api.DETAILS_PATH).alias("succeeded"),
     )
     hours = (
         outcomes.dropDuplicates(["response_id"])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelmeter.session import shuffle_width
 from reelmeter.sources.versions import SnapshotTable, UpsertTable
 
 
@@ -25,7 +26,7 @@ def start_stream(
         f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
         # A stream's partitions are fixed at its first start; Spark can't coalesce them later.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -68,8 +68,8 @@ def test_runtimes_are_spelled_out(spark):
 
 
 def test_parsing_a_runtime_undoes_spelling_it_out(spark):
-    parsed = title_values.parse_runtime(title_values.format_runtime(F.col("id")))
-    assert spark.range(2000).where(~parsed.eqNullSafe(F.col("id"))).isEmpty()
+    spelled = spark.range(2000).withColumn("text", title_values.format_runtime("id"))
+    assert spelled.where(~title_values.parse_runtime("text").eqNullSafe(F.col("id"))).isEmpty()
 
 
 def test_numbers_beyond_64_bits_are_rejected_and_not_lost(spark):
