@@ -24,8 +24,8 @@ def exact_sum(number: str) -> Column:
 def rounded_ratio(numerator: str, denominator: str, digits: int) -> Column:
     """The quotient of two integer or decimal SQL expressions, rounded half away from zero.
 
-    The result is a double, null if the denominator is 0. Decimal division would round once by
-    itself, which can lift 7.1249996 to 7.13. Truncating to one extra digit first is exact.
+    The result is a double, null if the denominator is 0. A decimal division is itself rounded,
+    which can lift 7.1249996 to 7.13. Truncating to one extra digit first is exact.
     """
     scale = 10 ** (digits + 1)
     step = Decimal(1) / scale

@@ -38,7 +38,8 @@ def first_non_object(document: str, keys: Sequence[str]) -> Column:
     """
     names = ["$", *keys]
     paths = [f"'{'.'.join(names[: depth + 1])}'" for depth in range(len(names))]
-    is_faulty = f"not {_holds_object(document, 'at')} and isnotnull(try_variant_get({document}, at))"
+    is_present = f"isnotnull(try_variant_get({document}, at))"
+    is_faulty = f"not {_holds_object(document, 'at')} and {is_present}"
     first_faulty = f"get(filter(array({', '.join(paths)}), at -> {is_faulty}), 0)"
     return F.expr(
         f"case when {document} is null then '$' when not {_holds_object(document, paths[-1])}"

@@ -17,7 +17,9 @@ def week_of(time: str) -> Column:
 
 def hour_of(time: str) -> Column:
     """The whole hour at or before the time."""
-    return F.expr(f"cast(cast({time} as date) as timestamp_ntz) + make_dt_interval(0, hour({time}))")
+    return F.expr(
+        f"cast(cast({time} as date) as timestamp_ntz) + make_dt_interval(0, hour({time}))"
+    )
 
 
 def seconds_of(time: str) -> Column:

@@ -33,7 +33,9 @@ def predict_age_ratings(listings: DataFrame, vocabulary_size: int = 1 << 16) ->
     commonest = F.lit(labels[0] if labels else AGE_RATINGS[0])
 
     if len(labels) > 1:
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
+        vectorizer = CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=vocabulary_size
+        )
         features = vectorizer.fit(train).transform(titles)
         numbered = features.where("split = 'train'").withColumn(
             "number", F.array_position(F.lit(labels), F.col("label")) - 1

@@ -16,7 +16,9 @@ class Predictions(NamedTuple):
 
 def holdout_split(label: str) -> Column:
     """`predict` where the label is unknown; of the rest, one in five is `test` and four `train`."""
-    return F.expr(f"if({label} is null, 'predict', if(listing_id % 5 = 0, 'test', 'train')) as split")
+    return F.expr(
+        f"if({label} is null, 'predict', if(listing_id % 5 = 0, 'test', 'train')) as split"
+    )
 
 
 def synopsis_words() -> Column:

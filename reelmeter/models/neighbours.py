@@ -3,72 +3,84 @@
 The points are cut at quantiles, one dimension after another, into cells of bounded size. A point
 first searches its home cells. That gives a radius within which its neighbours must lie, and it
 then visits only the other cells which that radius reaches. Cuts and cells are DataFrames, so
-nothing that grows with the points is collected or broadcast.
+nothing that grows with the points is collected.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.operators.skew import SLICE, salt_hot_keys, salted_join
+from reelmeter.operators import skew
 from reelmeter.sources.folders import materialize
 
 # Every coordinate is moved by up to this much, by a hash of the point's id. That breaks ties, and
 # lets the cuts divide even a mass of identical points.
 JITTER = 1e-6
-_PROBES_PER_BLOCK = 128
+_PROBES_PER_BLOCK = 64
 
+# Points without a group are cut into cells of their own. Anyone may use them, so they give a tight
+# radius even to a point that is surrounded by its own group.
+_UNGROUPED, _GROUPED = "0L", "1L"
 
-def nearest_in_other_groups(points: DataFrame, k: int, cell_size: int = 2000) -> DataFrame:
+
+class _Level(NamedTuple):
+    """The cells that are divided along one `axis`, each with its `cuts`, and their number."""
+
+    axis: int
+    divided: DataFrame
+    n_cells: int
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        if self.n_cells > skew.MAX_BROADCAST_ROWS:
+            rows = materialize(rows)
+        return skew.salted_join(rows, self.divided, ["cell"], "left", lookup_rows=self.n_cells)
+
+
+def nearest_in_other_groups(points: DataFrame, k: int, cell_size: int = 4000) -> DataFrame:
     """For each point that has a group, the `k` nearest points outside that group.
 
     `points` has a unique string `id`, a `group` (null if the point belongs to none) and `point`,
     an array of doubles. The result has `id`, `rank`, `neighbour` and the Euclidean `distance`.
     """
     offset = f"pmod(xxhash64(id, axis), {2**32}) * {JITTER / 2**32!r}D"
-    # Points without a group get cells of their own. Anyone may use them, so they give a tight
-    # radius even to a point that is surrounded by its own group.
     points = materialize(
         points.selectExpr(
             "id",
             "xxhash64(group) as group",
             f"transform(point, (x, axis) -> x + {offset}) as point",
-            "if(group is null, 0L, 1L) as cell",
+            f"if(group is null, {_UNGROUPED}, {_GROUPED}) as cell",
         )
     )
-    n_points, n_axes = points.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
-    cells, levels = _cut_into_cells(points, n_points, n_axes, cell_size)
+    cells, levels = _cut_into_cells(points, cell_size)
 
-    askers = points.where("cell = 1").drop("cell")
-    home = _reachable_cells(askers.withColumn("radius", F.lit(0.0)), levels, 2 * n_points)
-    found = _best(_search(home, cells, k), k)
+    askers = points.where(f"cell = {_GROUPED}").drop("cell")
+    home = _reachable_cells(askers.withColumn("radius", F.lit(0.0)), levels)
+    found = _best(_search(home.withColumn("radius", F.lit(math.inf)), cells, k), k)
     if not levels:
         return found
     found = materialize(found)
-    radii = found.where(F.col("rank") == k).selectExpr("id", "distance as radius")
+    radii = found.where(f"rank = {k:d}").selectExpr("id", "distance as radius")
     askers = askers.join(radii, "id", "left").fillna(math.inf, ["radius"])
-    further = _reachable_cells(askers, levels, 2 * n_points).where("gap > 0")
+    further = _reachable_cells(askers, levels).where("gap > 0")
     return _best(found.drop("rank").unionByName(_search(further, cells, k)), k)
 
 
-def _child(position: str) -> str:
-    return f"xxhash64(cell, {position})"
+def _child(part: str) -> str:
+    return f"if(cuts is null, cell, xxhash64(cell, {part})) as cell"
 
 
-def _cut_into_cells(
-    points: DataFrame, n_points: int, n_axes: int, cell_size: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The points in their final cells, and per axis the `cuts` of the cells divided along it."""
-    parts = max(4, math.ceil((n_points / cell_size) ** (1 / n_axes)))
+def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[_Level]]:
+    """The points in their final cells, and the levels of cuts that lead there."""
+    n_points, n_axes = points.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
+    parts = max(2, math.ceil((n_points / cell_size) ** (1 / n_axes)))
     quantiles = ", ".join(f"{part / parts!r}D" for part in range(1, parts))
     levels = []
     for axis in range(n_axes):
-        if n_points <= cell_size * parts**axis:
-            break
-        level = materialize(
+        divided = materialize(
             points.groupBy("cell")
             .agg(
                 F.expr("count(*) as size"),
@@ -77,87 +89,82 @@ def _cut_into_cells(
             )
             .where(f"size > {cell_size:d}")
         )
-        levels.append(level)
-        child = _child(f"size(filter(cuts, cut -> cut < point[{axis}]))")
-        points = materialize(
-            salted_join(points, level, ["cell"], "left", max_rows=n_points).selectExpr(
-                "id", "group", "point", f"if(cuts is null, cell, {child}) as cell"
-            )
-        )
+        n_cells, largest = divided.selectExpr("count(*)", "coalesce(max(size), 0)").first()
+        if n_cells:
+            levels.append(_Level(axis, divided, n_cells))
+            child = _child(f"size(filter(cuts, cut -> cut < point[{axis}]))")
+            points = levels[-1].attach(points).selectExpr("id", "group", "point", child)
+        if largest <= cell_size * parts:
+            break
     return points, levels
 
 
-def _reachable_cells(askers: DataFrame, levels: list[DataFrame], max_rows: int) -> DataFrame:
+def _reachable_cells(askers: DataFrame, levels: list[_Level]) -> DataFrame:
     """One probe per asker and cell within its `radius`; `gap` is the distance to that cell."""
-    columns = askers.columns
-    probes = askers.selectExpr("*", "explode(array(0L, 1L)) as cell", "0D as gap")
-    for axis, level in enumerate(levels):
-        if axis:
-            probes = materialize(probes)
-            max_rows = probes.count()
-        x = f"point[{axis}]"
+    roots = f"explode(array({_UNGROUPED}, {_GROUPED})) as cell"
+    probes = askers.selectExpr("*", roots, "0D as gap")
+    for level in levels:
+        x = f"point[{level.axis}]"
         outside = f"greatest(0D, get(cuts, part - 1) - {x}, {x} - get(cuts, part))"
         probes = (
-            salted_join(probes, level, ["cell"], "left", max_rows=max_rows)
+            level.attach(probes)
             .where("sole_group is distinct from group")
             .selectExpr("*", "explode(sequence(0, coalesce(array_size(cuts), 0))) as part")
-            .selectExpr(
-                *columns,
-                f"if(cuts is null, cell, {_child('part')}) as cell",
-                f"hypot(gap, {outside}) as gap",
-            )
+            .selectExpr(*askers.columns, _child("part"), f"hypot(gap, {outside}) as gap")
             .where("gap <= radius")
         )
     return probes
 
 
 def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """Each probe's `k` nearest points of other groups in its cell."""
+    """Each probe's `k` nearest points of other groups in its cell, within its `radius`."""
 
     def search(asking: pa.Table, cell: pa.Table) -> pa.Table:
         askers, members, distances = _nearest(asking, cell, k)
-        return pa.table(
-            {
-                "id": asking["id"].take(askers),
-                "neighbour": cell["id"].take(members),
-                "distance": distances,
-            }
-        )
+        ids, neighbours = asking["id"].take(askers), cell["id"].take(members)
+        return pa.table({"id": ids, "neighbour": neighbours, "distance": distances})
 
     # Both sides descend from the same points; new column identities let Spark tell them apart.
-    sides = salt_hot_keys(probes.select(cells.columns), cells, ["cell"])
-    probes, cells = (side.toDF(*side.columns) for side in sides)
-    pairs = probes.groupBy("cell", SLICE).cogroup(cells.groupBy("cell", SLICE))
-    return pairs.applyInArrow(search, "id string, neighbour string, distance double")
+    probes, cells = (
+        side.toDF(*side.columns).groupBy("cell", skew.SLICE)
+        for side in skew.salt_hot_keys(probes.drop("gap"), cells, ["cell"])
+    )
+    schema = "id string, neighbour string, distance double"
+    return probes.cogroup(cells).applyInArrow(search, schema)
 
 
 def _nearest(asking: pa.Table, cell: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     """Row numbers of askers, row numbers of their nearest members of `cell`, and the distances."""
+    askers, members = [np.empty(0, int)], [np.empty(0, int)]
     if not asking.num_rows or not cell.num_rows:
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
+        return askers[0], members[0], np.empty(0)
     origins, targets = (
         rows["point"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
         for rows in (asking, cell)
     )
     origins, targets = origins - targets[0], targets - targets[0]
     own_groups, groups = asking["group"].to_numpy(), cell["group"].to_numpy()
-    half_norms = (targets**2).sum(axis=1) / 2
-    askers, members = [], []
+
+    # A score is the squared distance less the asker's squared length: one matrix product.
+    weights = np.vstack([-2 * targets.T, (targets**2).sum(axis=1)])
+    padded = np.column_stack([origins, np.ones(len(origins))])
+    limits = asking["radius"].to_numpy() ** 2 - (origins**2).sum(axis=1)
     for start in range(0, len(origins), _PROBES_PER_BLOCK):
-        block = slice(start, start + _PROBES_PER_BLOCK)
-        remoteness = half_norms - origins[block] @ targets.T
-        remoteness[own_groups[block, None] == groups] = np.inf
-        rows = np.arange(len(remoteness))
+        rows = np.arange(start, min(start + _PROBES_PER_BLOCK, len(origins)))
+        scores = padded[rows] @ weights
+        in_reach = scores.min(axis=1) < limits[rows]
+        rows, scores = rows[in_reach], scores[in_reach]
+        scores[own_groups[rows, None] == groups] = np.inf
         for _ in range(k):
-            best = remoteness.argmin(axis=1)
-            usable = np.isfinite(remoteness[rows, best])
-            askers.append(start + rows[usable])
-            members.append(best[usable])
-            remoteness[rows, best] = np.inf
+            best = np.arange(len(rows)), scores.argmin(axis=1)
+            usable = scores[best] < limits[rows]
+            askers.append(rows[usable])
+            members.append(best[1][usable])
+            scores[best] = np.inf
     askers, members = np.concatenate(askers), np.concatenate(members)
     return askers, members, np.linalg.norm(origins[askers] - targets[members], axis=1)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    rank = F.expr("row_number() over (partition by id order by distance, neighbour)")
-    return found.select("id", rank.alias("rank"), "neighbour", "distance").where(f"rank <= {k:d}")
+    rank = "row_number() over (partition by id order by distance, neighbour) as rank"
+    return found.selectExpr("id", rank, "neighbour", "distance").where(f"rank <= {k:d}")

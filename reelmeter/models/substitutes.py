@@ -40,9 +40,12 @@ def recommend_similar_titles(
     points = title_points(titles, n_topics, vocabulary_size).selectExpr(
         "url as id", "if(size(offered_by) = 1, offered_by[0], null) as group", "point"
     )
-    nearest = nearest_in_other_groups(points, top).toDF("url", "position", "substitute_url", "distance")
+    neighbours = nearest_in_other_groups(points, top)
+    nearest = neighbours.toDF("url", "position", "substitute_url", "distance")
     exclusives = titles.selectExpr("url", "title", "offered_by[0] as provider")
-    substitutes = titles.selectExpr("url as substitute_url", "title as substitute_title", "offered_by")
+    substitutes = titles.selectExpr(
+        "url as substitute_url", "title as substitute_title", "offered_by"
+    )
     return (
         salted_join(materialize(nearest.join(exclusives, "url")), substitutes, ["substitute_url"])
         .withColumn("substitute_provider", F.expr("get(array_remove(offered_by, provider), 0)"))
@@ -88,7 +91,8 @@ def title_points(titles: DataFrame, n_topics: int = 5, vocabulary_size: int = 25
     if vocabulary is None or len(vocabulary.vocabulary) < n_topics:
         return titles.withColumn("point", standardised(titles, _MEASURES))
 
-    weighted = Normalizer(inputCol="counts", outputCol="weights").transform(vocabulary.transform(titles))
+    counted = vocabulary.transform(titles)
+    weighted = Normalizer(inputCol="counts", outputCol="weights").transform(counted)
     topics = PCA(k=n_topics, inputCol="weights", outputCol="topics").fit(weighted)
     described = topics.transform(weighted).select(
         *titles.columns, vector_to_array(F.col("topics")).alias("topics")

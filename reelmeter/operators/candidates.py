@@ -20,13 +20,16 @@ from reelmeter.operators.providers import slugs_to_codes
 from reelmeter.operators.skew import salted_join
 from reelmeter.operators.validation import validate_listings
 from reelmeter.schemas import SITE_ORIGIN
+from reelmeter.sources.folders import materialize
 
 RESPONSE_RECORD = ("crawl_id", "path", "body", "fetched_at")
 PAGE_RECORD = (*TITLE_FIELDS, "fetched_at")
 
 
 def _with_source(items: DataFrame, source_id: str, record: Sequence[str]) -> DataFrame:
-    return items.selectExpr("*", f"{source_id} as source_id", f"struct({', '.join(record)}) as record")
+    return items.selectExpr(
+        "*", f"{source_id} as source_id", f"struct({', '.join(record)}) as record"
+    )
 
 
 def from_api_items(
@@ -76,7 +79,7 @@ def attach_details(
     """
     answers = detail_responses.select(F.col("response_id").alias("detail_id"), *RESPONSE_RECORD)
     items = detail_items(newest(answers, ["path"], ["fetched_at", "detail_id"]), origin)
-    return salted_join(listed, items, ["path"], "left")
+    return salted_join(materialize(listed), items, ["path"], "left")
 
 
 def attach_pages(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
@@ -85,4 +88,5 @@ def attach_pages(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
     Pages are reduced to their texts first, so that no markup is shuffled.
     """
     items = extract_detail_fields(detail_pages.select("page_id", "url", "html", "fetched_at"))
-    return salted_join(links, newest(items, ["url"], ["fetched_at", "page_id"]), ["url"], "left")
+    latest = newest(items, ["url"], ["fetched_at", "page_id"])
+    return salted_join(materialize(links), latest, ["url"], "left")

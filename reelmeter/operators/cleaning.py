@@ -54,14 +54,17 @@ def parse_html_values(items: DataFrame, *, legacy: bool = False) -> DataFrame:
     """
     texts = strip_text(items)
     if legacy:
-        texts = texts.replace("None", None, [name for name in TITLE_FIELDS if name in items.columns])
+        texts = texts.replace(
+            "None", None, [name for name in TITLE_FIELDS if name in items.columns]
+        )
+    texts = texts.withColumn("votes_text", title_values.votes_text("rating_text"))
     values = {
         "release_year": title_values.parse_year("year_text"),
         "runtime_min": title_values.parse_runtime("runtime_text", bare_hours=not legacy),
         "rating": title_values.parse_rating("rating_text"),
         "votes": title_values.parse_vote_count("votes_text", exact=not legacy),
     }
-    return texts.withColumn("votes_text", title_values.votes_text("rating_text")).withColumns(values)
+    return texts.withColumns(values)
 
 
 def clean_html_items(

@@ -48,6 +48,7 @@ def listing_coverage(
     """
     is_listed = "schema_of_variant(path) = 'STRING' and string(path) != ''"
     edges = f"try_variant_get(document, '{api.EDGES_PATH}')"
+    no_edges = f"isnull({edges}) or is_variant_null({edges})"
     pages = (
         api.with_fault(list_responses, "list")
         .withColumn("paths", api.edge_paths())
@@ -55,7 +56,7 @@ def listing_coverage(
             "*",
             "location is null as usable",
             f"array_size(filter(paths, path -> {is_listed})) as n_titles",
-            f"coalesce(array_size(paths) = 0, isnull({edges}) or is_variant_null({edges})) as closes",
+            f"coalesce(array_size(paths) = 0, {no_edges}) as closes",
         )
     )
     runs = (

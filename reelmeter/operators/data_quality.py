@@ -98,11 +98,17 @@ def listing_completeness(listings: DataFrame) -> DataFrame:
         is_blank = strip(name) == "" if kind == "string" else F.lit(False)
         counts = listings.groupBy("provider_id", name).count().withColumn("is_blank", is_blank)
         return counts.selectExpr(
-            "provider_id", f"'{name}' as column_name", f"{name} is null as is_null", "is_blank", "count"
+            "provider_id",
+            f"'{name}' as column_name",
+            f"{name} is null as is_null",
+            "is_blank",
+            "count",
         )
 
     always_filled = ("listing_id", *schemas.LISTING_REQUIRED)
-    columns = [value_counts(*column) for column in listings.dtypes if column[0] not in always_filled]
+    columns = [
+        value_counts(*column) for column in listings.dtypes if column[0] not in always_filled
+    ]
     return (
         reduce(DataFrame.union, columns)
         .groupBy("provider_id", "column_name")

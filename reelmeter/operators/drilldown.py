@@ -1,5 +1,7 @@
 """Views that go below the provider: by age rating, category, decade, week and title."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from reelmeter.functions.times import week_of
 from reelmeter.operators.long_form import with_shares
 from reelmeter.operators.newest import LISTING_ORDER, OFFER_KEY, newest
 from reelmeter.operators.profile import DECADES, Rules
-from reelmeter.operators.providers import join_providers, resolve_provider_ids
+from reelmeter.operators.providers import attach_providers, join_providers, resolve_provider_ids
 from reelmeter.schemas import CATEGORIES
 
 
@@ -33,21 +35,40 @@ def age_rating_distribution(listings: DataFrame, providers: DataFrame) -> DataFr
 def catalog_cube(listings: DataFrame, providers: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Size and quality by provider, category and decade. Null marks a summed-over dimension.
 
-    The cube copies each row eight times, so repeated sightings of a url are merged before it.
+    A cube with a distinct count would shuffle every url eight times. Instead, urls that lie in the
+    same cells are counted together, and each such set of cells is rolled up once.
     """
+    dimensions = ["provider", "category", "decade"]
     labels = " ".join(f"when {years} then '{label}'" for _, label, years in DECADES)
-    decade = F.expr(f"case {labels} else 'Unknown' end as decade")
-    per_url = listings.groupBy("provider_id", "category", decade, "url").agg(
-        F.count("*").alias("n_listings"), *_rating_totals(rules)
+    rows = attach_providers(listings, providers).selectExpr(
+        "*", f"case {labels} else 'Unknown' end as decade"
     )
-    return (
-        join_providers(per_url, providers)
-        .cube("provider", "category", "decade")
-        .agg(
-            F.expr("sum(n_listings) as n_listings"),
-            F.expr("count(distinct url) as n_urls"),
-            _mean_of_totals(),
-        )
+    measures = (
+        rows.groupBy(dimensions)
+        .agg(F.count("*").alias("n_listings"), *_rating_totals(rules))
+        .cube(dimensions)
+        .agg(F.sum("n_listings").alias("n_listings"), _mean_of_totals())
+        .withColumn("cell", F.struct(dimensions))
+    )
+    subtotals = ", ".join(
+        f"struct({', '.join(fields)})"
+        for fields in product(*((f"cell.{name}", f"string(null) as {name}") for name in dimensions))
+    )
+    rolled_up = f"array_distinct(flatten(transform(cells, cell -> array({subtotals}))))"
+    url_counts = (
+        rows.where("url is not null")
+        .select("url", *dimensions)
+        .distinct()
+        .groupBy("url")
+        .agg(F.sort_array(F.collect_list(F.struct(dimensions))).alias("cells"))
+        .groupBy("cells")
+        .count()
+        .selectExpr(f"explode({rolled_up}) as cell", "count")
+        .groupBy("cell")
+        .agg(F.sum("count").alias("n_urls"))
+    )
+    return measures.join(url_counts, "cell", "left").selectExpr(
+        *dimensions, "n_listings", "coalesce(n_urls, 0) as n_urls", "avg_rating"
     )
 
 

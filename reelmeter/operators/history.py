@@ -130,9 +130,14 @@ def weekly_cost_at_fee_in_force(listings: DataFrame, price_sheets: DataFrame) ->
         "lead(valid_from) over (partition by provider_id order by valid_from) as replaced_on",
         "monthly_fee",
     )
-    in_force = "provider_id = priced_id and valid_from <= week and (week < replaced_on) is not false"
-    return weeks.join(periods, F.expr(in_force), "left").selectExpr(
-        *weeks.columns, "valid_from", "monthly_fee", "double(monthly_fee) / n_urls as cost_per_title"
+    in_force = F.expr(
+        "provider_id = priced_id and valid_from <= week and (week < replaced_on) is not false"
+    )
+    return weeks.join(periods, in_force, "left").selectExpr(
+        *weeks.columns,
+        "valid_from",
+        "monthly_fee",
+        "double(monthly_fee) / n_urls as cost_per_title",
     )
 
 

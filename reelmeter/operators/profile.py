@@ -130,7 +130,7 @@ def figures_from_tallies(
 def provider_figures(
     listings: DataFrame, providers: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
-    """The profile without exclusivity: one scan, of which each task shuffles one row per provider."""
+    """The profile without exclusivity: one scan, whose tasks shuffle one row per provider."""
     return figures_from_tallies(tally_listings(listings, rules), providers, rules)
 
 

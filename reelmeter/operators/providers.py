@@ -1,14 +1,12 @@
-"""Relating rows to the price list.
-
-No join here forces a broadcast. Spark broadcasts the price list after checking its size, and
-would otherwise shuffle. Reports aggregate by provider before they join.
-"""
+"""Relating rows to the price list."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmeter.operators.skew import salted_join
+
 # Providers picked by slug, by a condition on the report's columns, or (None) all of them.
 Choice = Iterable[str] | Column | None
 
@@ -16,9 +14,14 @@ Choice = Iterable[str] | Column | None
 DISPLAY_NAME = "coalesce(display_name, provider)"
 
 
-def join_providers(rows: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add slug, fee and display name. Rows whose `provider_id` is no known code drop out."""
-    return rows.join(providers, "provider_id")
+def join_providers(totals: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add slug, fee and display name to aggregated rows. Unknown codes drop out."""
+    return totals.join(providers, "provider_id")
+
+
+def attach_providers(rows: DataFrame, providers: DataFrame, how: str = "inner") -> DataFrame:
+    """The same for any number of rows. The price list is counted, and broadcast if it is small."""
+    return salted_join(rows, providers, ["provider_id"], how, lookup_rows=providers.count())
 
 
 def resolve_provider_ids(rows: DataFrame, providers: DataFrame) -> DataFrame:
@@ -27,25 +30,26 @@ def resolve_provider_ids(rows: DataFrame, providers: DataFrame) -> DataFrame:
     Adds the `original_id` and its `resolution`: `code`, `slug` or `unknown`. A value that is both
     a code and another provider's slug is taken as the code.
     """
-    codes = providers.selectExpr("provider_id as original_id", "true as _is_code")
-    slugs = providers.selectExpr("provider as original_id", "provider_id as _code")
-    matched = (
-        rows.withColumn("original_id", F.col("provider_id"))
-        .join(codes, "original_id", "left")
-        .join(slugs, "original_id", "left")
+    codes = providers.selectExpr("provider_id", "provider_id as _code", "'code' as _kind")
+    slugs = providers.selectExpr("provider", "provider_id", "'slug'").toDF(*codes.columns)
+    spellings = codes.union(slugs.join(providers, "provider_id", "left_anti"))
+    matched = salted_join(
+        rows, spellings, ["provider_id"], "left", lookup_rows=2 * providers.count()
     )
     resolved = {
-        "provider_id": F.expr("if(_is_code, original_id, coalesce(_code, original_id))"),
-        "resolution": F.expr("if(_is_code, 'code', if(_code is null, 'unknown', 'slug'))"),
+        "provider_id": F.expr("coalesce(_code, provider_id)"),
+        "original_id": F.expr("provider_id"),
+        "resolution": F.expr("coalesce(_kind, 'unknown')"),
     }
-    return matched.withColumns(resolved).select(*rows.columns, "original_id", "resolution")
+    return matched.withColumns(resolved).select(*dict.fromkeys([*rows.columns, *resolved]))
 
 
 def slugs_to_codes(rows: DataFrame, providers: DataFrame) -> DataFrame:
     """Give rows of the web feed, which names providers by slug, their codes. Unknown slugs stay."""
-    slugs = providers.selectExpr("provider as provider_id", "provider_id as _code")
-    matched = rows.join(slugs, "provider_id", "left")
-    return matched.withColumn("provider_id", F.coalesce("_code", "provider_id")).select(rows.columns)
+    slugs = providers.select("provider", "provider_id").toDF("provider_id", "_code")
+    matched = attach_providers(rows, slugs, "left")
+    coded = matched.withColumn("provider_id", F.expr("coalesce(_code, provider_id)"))
+    return coded.selectExpr(*rows.columns)
 
 
 def with_display_names(report: DataFrame, providers: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ _PARITY = (
 )
 
 
-def similar_title_pairs(listings: DataFrame, min_length: int = 8, crowded: int = 1000) -> DataFrame:
+def similar_title_pairs(listings: DataFrame, min_length: int = 8, crowded: int = 500) -> DataFrame:
     """All pairs of titles of one category and year that are at most two edits apart in lower case.
 
     `crowded` is the number of titles above which a segment is left to deletions. It trades
@@ -89,18 +89,17 @@ def _close_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
         f"bit_count(a.parity ^ b.parity) <= {2 * MAX_DISTANCE}"
         " and (a.width < b.width or a.width = b.width and a.title < b.title)"
     )
+    distance = f"if({worth_measuring}, levenshtein(a.folded, b.folded, {MAX_DISTANCE}), -1)"
     # Spark sizes these sides by their titles, not their signatures, and might broadcast one.
-    matched = shorter.alias("a").hint("merge").join(
-        longer.alias("b"), ["signature", "category", "release_year"]
-    )
     return (
-        matched.where(worth_measuring)
+        shorter.alias("a")
+        .join(longer.alias("b").hint("merge"), ["signature", "category", "release_year"])
         .selectExpr(
             "category",
             "release_year",
             "least(a.title, b.title) as title_a",
             "greatest(a.title, b.title) as title_b",
-            f"levenshtein(a.folded, b.folded, {MAX_DISTANCE}) as distance",
+            f"{distance} as distance",
         )
         .where("distance >= 0")
     )

@@ -1,11 +1,12 @@
-"""Joins that stay balanced when a few keys hold most of the rows.
+"""Keeping shuffles balanced when a few keys hold most of the rows.
 
 Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregated
 side doesn't. These helpers salt the hot keys themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +55,9 @@ def salt_hot_keys(
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
         return marked.selectExpr("* except (_key, _slices)", f"{slice_sql} as {SLICE}")
 
-    return (
-        with_slice(rows, "if(_slices is null, 0, pmod(xxhash64(spark_partition_id(), *), _slices))"),
-        with_slice(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))"),
-    )
+    one_slice = "if(_slices is null, 0, pmod(xxhash64(spark_partition_id(), *), _slices))"
+    every_slice = "explode(sequence(0L, coalesce(_slices, 1) - 1))"
+    return with_slice(rows, one_slice), with_slice(lookup, every_slice)
 
 
 def salted_join(
@@ -71,7 +71,8 @@ def salted_join(
     """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
 
     A caller that has counted the lookup, or knows a bound, passes that as `lookup_rows`. A small
-    lookup is then broadcast, and `rows` aren't shuffled at all.
+    lookup is then broadcast, and `rows` aren't shuffled at all. Otherwise they are read twice,
+    once to find the hot keys, so materialize them if they are costly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
@@ -90,3 +91,18 @@ def join_summary(
     """
     summary = materialize(summary)
     return salted_join(rows, summary, keys, how, lookup_rows=summary.count())
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop equal rows within each Arrow batch, without a shuffle.
+
+    A stream's `dropDuplicates` does nothing before its shuffle. With this in front, a record that
+    is delivered a million times doesn't land in one task a million times.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

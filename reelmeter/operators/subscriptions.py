@@ -5,19 +5,21 @@ patterns, each a set of providers with its number of urls, and combinations are
 patterns alone. Every array holds providers of the price list, never listings or urls.
 """
 
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmeter.operators.profile import Rules
-from reelmeter.operators.providers import join_providers
+from reelmeter.operators.providers import attach_providers, join_providers
+from reelmeter.operators.skew import salted_join
 from reelmeter.sources.folders import materialize
 
 
 def offer_patterns(listings: DataFrame, providers: DataFrame) -> DataFrame:
     """`n_urls` for each sorted array of slugs, `offered_by`, that offers exactly those urls."""
-    offers = join_providers(listings.where("url is not null"), providers)
+    offers = attach_providers(listings.select("provider_id", "url").dropna(), providers)
     return (
         offers.select("url", "provider")
         .distinct()
@@ -51,7 +53,7 @@ def _shared_counts(patterns: DataFrame, max_size: int) -> DataFrame:
 
 
 def provider_overlap(listings: DataFrame, providers: DataFrame) -> DataFrame:
-    """For every two providers with titles: both catalog sizes, the shared urls and their Jaccard."""
+    """For every two providers with titles: their sizes, shared urls and Jaccard similarity."""
     counts = _shared_counts(materialize(offer_patterns(listings, providers)), 2)
     own_size = "max(if(size(members) = 1, n_shared, null))"
     return (
@@ -105,28 +107,54 @@ def best_subscription_bundles(
 def greedy_subscription_order(listings: DataFrame, providers: DataFrame) -> DataFrame:
     """The order of subscribing in which each step adds the most urls; ties go to the cheaper.
 
-    The listings are read once. Each step is one aggregation of the patterns that are still
-    uncovered, and brings back only its winner.
+    Instead of a job per step, each job checks a guess at the whole order. That settles all steps
+    up to and including the first wrong one and improves the guess for the rest, so a few suffice.
     """
-    patterns = offer_patterns(listings, providers).selectExpr("*", "explode(offered_by) as provider")
-    offers = materialize(patterns.join(providers.select("provider", "monthly_fee"), "provider"))
-    uncovered, steps, n_covered, total_fee = offers, [], 0, Decimal(0)
-    while best := (
-        uncovered.groupBy("provider", "monthly_fee")
-        .agg(F.sum("n_urls").alias("n_new"))
-        .orderBy(F.desc("n_new"), F.asc_nulls_last("monthly_fee"), "provider")
-        .first()
-    ):
-        n_covered += best.n_new
-        total_fee += best.monthly_fee or 0
-        steps.append((len(steps) + 1, best.provider, best.n_new, n_covered, total_fee))
-        picked = F.lit([provider for _, provider, *_ in steps])
-        uncovered = offers.where(~F.arrays_overlap("offered_by", picked))
+    patterns = offer_patterns(listings, providers)
+    offers = patterns.selectExpr("*", "explode(offered_by) as provider")
+    offers = materialize(offers.join(providers.select("provider", "monthly_fee"), "provider"))
+    guess, order = None, []
+    while order != guess:
+        guess = order
+        picks = _picks(offers, guess)
+        order = [slug for slug, _, _ in picks]
+
+    steps, n_covered, total_fee = [], 0, Decimal(0)
+    for slug, fee, n_new in picks:
+        if n_new:
+            n_covered += n_new
+            total_fee += fee or 0
+            steps.append((len(steps) + 1, slug, n_new, n_covered, total_fee))
     return listings.sparkSession.createDataFrame(
         steps, "step int, provider string, n_new bigint, n_covered bigint, total_fee decimal(12,2)"
     )
 
 
+def _picks(offers: DataFrame, guess: list[str]) -> list[tuple[str, Decimal | None, int]]:
+    """The slug, fee and gain of each step's best provider, if the steps before were as guessed.
+
+    This collects one number per provider and step.
+    """
+    steps = "transform(offered_by, slug -> array_position(guess, slug) - 1)"
+    counts = (
+        offers.withColumn("guess", F.lit(guess).cast("array<string>"))
+        .groupBy("provider", "monthly_fee", F.expr(f"array_min({steps}) as covered_in"))
+        .sum("n_urls")
+        .collect()
+    )
+    fees = {slug: fee for slug, fee, _, _ in counts}
+    left = sorted(fees, key=lambda slug: (fees[slug] is None, fees[slug], slug))
+    picks = []
+    for step in range(len(fees)):
+        gains = Counter()
+        for slug, _, covered_in, n_urls in counts:
+            gains[slug] += 0 if 0 <= covered_in < step else n_urls
+        best = max(left, key=gains.get)
+        left.remove(best)
+        picks.append((best, fees[best], gains[best]))
+    return picks
+
+
 def cheapest_provider_per_title(
     listings: DataFrame, providers: DataFrame, max_age_hours: int = 168
 ) -> DataFrame:
@@ -139,10 +167,9 @@ def cheapest_provider_per_title(
         dated.groupBy("provider_id").agg(F.max("extracted_at").alias("last_crawl")),
         providers.where("monthly_fee is not null"),
     )
+    offers = dated.groupBy("provider_id", "url").agg(F.max("extracted_at").alias("last_seen"))
     return (
-        dated.groupBy("provider_id", "url")
-        .agg(F.max("extracted_at").alias("last_seen"))
-        .join(last_crawls, "provider_id")
+        salted_join(offers, last_crawls, ["provider_id"], lookup_rows=providers.count())
         .where(f"last_seen >= last_crawl - interval {max_age_hours:d} hours")
         .groupBy("url")
         .agg(

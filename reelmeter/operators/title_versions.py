@@ -78,6 +78,6 @@ def _number_edge_runs(edges: DataFrame) -> DataFrame:
     """Give edge runs their version. A run that continues across chunks keeps its number."""
     in_order = "over (partition by url order by chunk, run)"
     step = f"if(run > 1, run - 1, if(state is distinct from lag(state) {in_order}, 1, 0))"
-    return edges.withColumns(
-        {"step": F.expr(step), "valid_to": F.expr(f"coalesce(valid_to, lead(valid_from) {in_order})")}
-    ).withColumn("version", F.expr(f"sum(step) {in_order}"))
+    valid_to = f"coalesce(valid_to, lead(valid_from) {in_order})"
+    stepped = edges.withColumns({"step": F.expr(step), "valid_to": F.expr(valid_to)})
+    return stepped.withColumn("version", F.expr(f"sum(step) {in_order}"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from reelmeter.operators import candidates
 from reelmeter.operators.api_extraction import listed_titles
 from reelmeter.operators.html_extraction import extract_grid_links
-from reelmeter.schemas import SITE_ORIGIN
+from reelmeter.schemas import LISTING_COLUMNS, SITE_ORIGIN
 from reelmeter.sources.folders import materialize
 from reelmeter.sources.store import CatalogStore
 
@@ -65,16 +65,14 @@ def ingest_api_crawl(
     Returns the manifest: every listed title with its `status`, which is `loaded`, `rejected` or
     `unanswered`.
     """
-    listed = materialize(
-        listed_titles(list_responses).select("provider_id", "category", "path", "list_rank")
-    )
-    items = materialize(candidates.attach_details(listed, detail_responses, origin))
+    listed = listed_titles(list_responses).select("provider_id", "category", "path", "list_rank")
+    items = candidates.attach_details(listed, detail_responses, origin)
     checked = candidates.from_api_items(items, loaded_at, "detail_id", candidates.RESPONSE_RECORD)
-    store.append(checked.where("detail_id is not null"), load)
-    return checked.selectExpr(
+    return _append_answered(store, checked, load, "path", "list_rank").selectExpr(
         *listed.columns,
-        "detail_id",
-        "if(detail_id is null, 'unanswered', if(violations is null, 'loaded', 'rejected')) as status",
+        "source_id as detail_id",
+        "case when source_id is null then 'unanswered' when violations is null then 'loaded'"
+        " else 'rejected' end as status",
         "if(violations is null, title, null) as title",
     )
 
@@ -90,12 +88,26 @@ def ingest_html_crawl(
 
     Returns the manifest: every link with the `page_id` and `title` that it led to, if any.
     """
-    links = materialize(
-        extract_grid_links(grid_pages.select("provider_id", "category", "url", "html"))
-    )
-    items = materialize(candidates.attach_pages(links, detail_pages))
+    links = extract_grid_links(grid_pages.select("provider_id", "category", "url", "html"))
+    items = candidates.attach_pages(links, detail_pages)
     checked = candidates.from_html_items(
         items, store.providers(), loaded_at, "page_id", candidates.PAGE_RECORD
     )
-    store.append(checked.where("page_id is not null"), load)
-    return checked.select("provider_id", "category", "url", "page_id", "title")
+    return _append_answered(store, checked, load).selectExpr(
+        "provider_id", "category", "url", "source_id as page_id", "title"
+    )
+
+
+def _append_answered(store: CatalogStore, checked: DataFrame, load: str, *extra: str) -> DataFrame:
+    """Append the candidates that have a source. Returns all of them, computed only once."""
+    rows = materialize(
+        checked.selectExpr(
+            *LISTING_COLUMNS[1:],
+            *extra,
+            "source_id",
+            "violations",
+            "if(violations is null, null, record) as record",
+        )
+    )
+    store.append(rows.where("source_id is not null"), load)
+    return rows

@@ -51,11 +51,12 @@ def _judged_lines(price_sheets: DataFrame, providers: DataFrame) -> DataFrame:
     A new code can't have a slug that is in use or that another new code wants too.
     """
     checked = validate_price_sheets(price_sheets)
-    winners = newest(checked.where("violations is null"), ["provider_id"], ["valid_from"]).join(
-        providers.selectExpr("provider_id", "true as is_known"), "provider_id", "left"
-    )
-    claims = winners.where("is_known is null").select("provider").union(providers.select("provider"))
-    winners = winners.join(claims.groupBy("provider").count(), "provider", "left").withColumn(
+    known = providers.selectExpr("provider_id", "true as is_known")
+    latest = newest(checked.where("violations is null"), ["provider_id"], ["valid_from"])
+    winners = latest.join(known, "provider_id", "left")
+    new_slugs = winners.where("is_known is null").select("provider")
+    claims = new_slugs.union(providers.select("provider")).groupBy("provider").count()
+    judged = winners.join(claims, "provider", "left").withColumn(
         "violations", F.expr("if(is_known is null and count > 1, array('provider_taken'), null)")
     )
-    return checked.where("violations is not null").unionByName(winners.select(checked.columns))
+    return checked.where("violations is not null").unionByName(judged.select(checked.columns))

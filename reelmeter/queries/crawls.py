@@ -27,7 +27,9 @@ def flatten_title_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity lists with the raw values of each title's newest answer, to preview a load."""
     lists, details = _api_crawl(spark, data_dir)
-    listed = api_extraction.listed_titles(lists).select("provider_id", "category", "path", "list_rank")
+    listed = api_extraction.listed_titles(lists).select(
+        "provider_id", "category", "path", "list_rank"
+    )
     return candidates.attach_details(listed, details).select(
         *listed.columns, "detail_id", "fault", *api_extraction.DETAIL_FIELDS
     )
@@ -76,7 +78,9 @@ def pending_detail_requests(
     return SnapshotTable(spark, output_path(spark, output)).replace(pending)
 
 
-def pending_page_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pending_page_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write and return the web crawler's queue: linked titles without a usable page."""
     pending = crawl_audit.pending_page_requests(
         read_landed(spark, data_dir, "grid_pages"), read_landed(spark, data_dir, "detail_pages")

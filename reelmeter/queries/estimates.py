@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def approx_distinct_titles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch per provider and week. Returns the titles they estimate, weekly and to date."""
+    """Store a sketch per provider and week. Returns its titles, for the week and to date."""
     weekly = sketches.weekly_url_sketches(read_table(spark, data_dir, "listings"))
     stored = SnapshotTable(spark, output_path(spark, output)).replace(weekly)
     return sketches.distinct_titles_from_sketches(stored)
@@ -64,9 +64,10 @@ def title_segments(spark: SparkSession, data_dir: str, output: str | None = None
     """Each title's segment, of eight. Stores the segments' `profiles` and `provider_shares`."""
     listings = read_table(spark, data_dir, "listings")
     titles = segments.title_segments(listings)
+    shares = segments.provider_segment_shares(listings, titles)
     with SnapshotTable(spark, output_path(spark, output)).replacing() as folder:
         segments.segment_profiles(titles).write.parquet(f"{folder}/profiles")
-        segments.provider_segment_shares(listings, titles).write.parquet(f"{folder}/provider_shares")
+        shares.write.parquet(f"{folder}/provider_shares")
     return titles.select("url", "segment")
 
 

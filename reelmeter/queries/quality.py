@@ -11,13 +11,17 @@ from reelmeter.sources.tables import read_table
 from reelmeter.sources.versions import SnapshotTable
 
 
-def clean_api_items(spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT) -> DataFrame:
+def clean_api_items(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
+) -> DataFrame:
     """Every API item as it would be loaded, before validation."""
     cleaned = cleaning.clean_api_items(read_table(spark, data_dir, "api_items"), loaded_at)
     return cleaned.select("item_id", *LISTING_COLUMNS[1:])
 
 
-def clean_html_items(spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT) -> DataFrame:
+def clean_html_items(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
+) -> DataFrame:
     """Every web item with its texts parsed, before validation."""
     cleaned = cleaning.clean_html_items(read_table(spark, data_dir, "html_items"), loaded_at)
     return cleaned.select("item_id", *LISTING_COLUMNS[1:])
@@ -48,7 +52,9 @@ def validate_price_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.selectExpr("line_id", "explode(violations) as violation", "valid_from")
 
 
-def resolve_provider_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resolve_provider_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the listings with codes in place of slugs. Returns how each id was resolved."""
     resolved = providers.resolve_provider_ids(*catalog(spark, data_dir))
     repaired = SnapshotTable(spark, output_path(spark, output)).replace(resolved)

@@ -59,7 +59,8 @@ def runtime_profile(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
 def exclusivity(spark: SparkSession, data_dir: str, key: str = "title") -> DataFrame:
     """The share of each catalog that no other provider offers, matching titles by `key`."""
     listings, price_list = catalog(spark, data_dir)
-    return reports.exclusivity(providers.join_providers(exclusive_counts(listings, key), price_list))
+    counts = exclusive_counts(listings, key)
+    return reports.exclusivity(providers.join_providers(counts, price_list))
 
 
 def provider_profile(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
@@ -94,7 +95,7 @@ def publish_dashboard_pages(
 def distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display names of the providers that the reports cover, for the selector."""
     listings, price_list = catalog(spark, data_dir)
-    covered = providers.distinct_providers(providers.join_providers(listings, price_list))
+    covered = providers.distinct_providers(profile.provider_figures(listings, price_list))
     return providers.with_display_names(covered, price_list)
 
 

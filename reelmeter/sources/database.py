@@ -8,6 +8,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeter import schemas
-from reelmeter.sources.folders import runs_in_one_process, scratch_path
+from reelmeter.sources.folders import Folder, runs_in_one_process, scratch_path
 
 URL_SETTING = "spark.reelmeter.database.url"
 
@@ -42,15 +43,42 @@ PROVIDER_NAMES = {
     "display_name": "nome_exibicao",
 }
 
-_LISTING_CONSTRAINTS = {
-    "listing_id": "generated by default as identity primary key",
-    **dict.fromkeys(schemas.LISTING_REQUIRED, "not null"),
-}
-_PROVIDER_CONSTRAINTS = {"provider_id": "primary key", "provider": "not null unique"}
 _SQL_TYPES = {"double": "double precision", "timestamp_ntz": "timestamp"}
 _IDS_PER_TASK = 25_000
 
 
+class _Layout(NamedTuple):
+    """How one of our tables is laid out in the database."""
+
+    schema: str
+    names: Mapping[str, str]
+    max_lengths: Mapping[str, int]
+    constraints: Mapping[str, str]
+
+    def under_our_names(self, stored: DataFrame) -> DataFrame:
+        columns = schemas.column_types(self.schema).items()
+        return stored.selectExpr(
+            *(f"cast({self.names[c]} as {kind}) as {c}" for c, kind in columns)
+        )
+
+
+_LISTINGS = _Layout(
+    schemas.LISTINGS,
+    LISTING_NAMES,
+    schemas.LISTING_MAX_LENGTHS,
+    constraints={
+        "listing_id": "generated by default as identity primary key",
+        **dict.fromkeys(schemas.LISTING_REQUIRED, "not null"),
+    },
+)
+_PROVIDERS = _Layout(
+    schemas.PROVIDERS,
+    PROVIDER_NAMES,
+    schemas.PROVIDER_MAX_LENGTHS,
+    constraints={"provider_id": "primary key", "provider": "not null unique"},
+)
+
+
 class DatabaseError(RuntimeError):
     """The database refused a request. The message holds no connection details."""
 
@@ -86,7 +114,11 @@ class Database:
             folder = urlsplit(scratch_path(spark, "database"))
             if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
                 raise DatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
-            url = f"jdbc:derby:{folder.path};create=true"
+            url = f"jdbc:derby:{folder.path}/catalog;create=true"
+            # Derby would otherwise write its log into the working directory.
+            Folder(spark, folder.geturl()).create()
+            settings = spark._jvm.java.lang.System.getProperties()
+            settings.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
         return cls(spark, url)
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
@@ -112,34 +144,26 @@ class Database:
 
     def read_listings(self, table: str = "listings") -> DataFrame:
         stored = self.read_table(table, split_by=LISTING_NAMES["listing_id"])
-        return _under_our_names(stored, schemas.LISTINGS, LISTING_NAMES)
+        return _LISTINGS.under_our_names(stored)
 
     def read_providers(self, table: str = "providers") -> DataFrame:
         """The price list. A table without display names gives null ones."""
         stored = self.read_table(table)
         if PROVIDER_NAMES["display_name"] not in map(str.lower, stored.columns):
             stored = stored.selectExpr("*", f"null as {PROVIDER_NAMES['display_name']}")
-        return _under_our_names(stored, schemas.PROVIDERS, PROVIDER_NAMES)
+        return _PROVIDERS.under_our_names(stored)
 
     def append_listings(
         self, listings: DataFrame, table: str = "listings", batch_size: int = 100
     ) -> None:
         """Insert listings, `batch_size` at a time, creating the table if absent. It assigns ids."""
-        self._create_if_absent(
-            table, schemas.LISTINGS, LISTING_NAMES, schemas.LISTING_MAX_LENGTHS, _LISTING_CONSTRAINTS
-        )
+        self._create_if_absent(table, _LISTINGS)
         sent = {ours: theirs for ours, theirs in LISTING_NAMES.items() if ours != "listing_id"}
         self._append(listings, table, sent, batch_size)
 
     def append_providers(self, providers: DataFrame, table: str = "providers") -> None:
         """Insert providers, creating the table if absent. It refuses repeated codes and slugs."""
-        self._create_if_absent(
-            table,
-            schemas.PROVIDERS,
-            PROVIDER_NAMES,
-            schemas.PROVIDER_MAX_LENGTHS,
-            _PROVIDER_CONSTRAINTS,
-        )
+        self._create_if_absent(table, _PROVIDERS)
         self._append(providers, table, PROVIDER_NAMES, batch_size=100)
 
     def _read(self, **options) -> DataFrame:
@@ -149,25 +173,21 @@ class Database:
         with self._hiding_secrets():
             return reader.options(fetchsize=10_000, **options).load()
 
-    def _append(self, rows: DataFrame, table: str, names: Mapping[str, str], batch_size: int) -> None:
+    def _append(
+        self, rows: DataFrame, table: str, names: Mapping[str, str], batch_size: int
+    ) -> None:
         writer = rows.select(*names).toDF(*names.values()).write.format("jdbc").mode("append")
         writer = writer.options(url=self._url, dbtable=table, **self._properties)
         with self._hiding_secrets():
             writer.options(batchsize=batch_size, numPartitions=self.max_connections).save()
 
-    def _create_if_absent(
-        self,
-        table: str,
-        schema: str,
-        names: Mapping[str, str],
-        max_lengths: Mapping[str, int],
-        constraints: Mapping[str, str],
-    ) -> None:
+    def _create_if_absent(self, table: str, layout: _Layout) -> None:
         columns = []
-        for name, kind in schemas.column_types(schema).items():
+        for name, kind in schemas.column_types(layout.schema).items():
+            constraint = layout.constraints.get(name, "")
             if kind == "string":
-                kind = self._text_type(max_lengths.get(name), required=name in constraints)
-            columns.append(f'"{names[name]}" {_SQL_TYPES.get(kind, kind)} {constraints.get(name, "")}')
+                kind = self._text_type(layout.max_lengths.get(name), required=bool(constraint))
+            columns.append(f'"{layout.names[name]}" {_SQL_TYPES.get(kind, kind)} {constraint}')
         with self._statement() as statement:
             try:
                 statement.execute(f"select 1 from {table} where 1 = 0")
@@ -204,8 +224,3 @@ class Database:
             for password in filter(None, [*passwords, self._properties.get("password")]):
                 message = message.replace(password, "<password>")
             raise DatabaseError(message) from None
-
-
-def _under_our_names(stored: DataFrame, schema: str, names: Mapping[str, str]) -> DataFrame:
-    columns = schemas.column_types(schema).items()
-    return stored.selectExpr(*(f"cast({names[name]} as {kind}) as {name}" for name, kind in columns))

@@ -39,7 +39,9 @@ class LandingFolder:
             return records
         size = Folder(spark, self.path).size()
         tasks = min(cores, size // _BYTES_PER_TASK)
-        return records.repartition(tasks) if size <= _UNSPLIT_BYTES and tasks > len(files) else records
+        if size <= _UNSPLIT_BYTES and tasks > len(files):
+            return records.repartition(tasks)
+        return records
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream that picks up each file once, however late it lands."""
@@ -62,16 +64,15 @@ def replay(
     """Land an archived table again, unchanged, to backfill a job that reads a landing folder.
 
     The files go to the subfolder `name`, unless an earlier call has put them there. A stream takes
-    them in about `batches` batches, each with work for all cores.
+    them in about `batches` batches.
     """
     spark = archive.sparkSession
     parent = Folder(spark, folder)
     target = parent / name
     if not target.exists():
-        wanted_files = batches * spark.sparkContext.defaultParallelism
-        rows_per_file = max(1, math.ceil(archive.count() / wanted_files))
+        rows_per_file = math.ceil(archive.count() / batches) if batches > 1 else 0
         with parent.publishing(name) as path:
             archive.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(path)
     landing = LandingFolder(target.path, archive.schema.toDDL(), file_format)
-    n_files = len(landing.read(spark).inputFiles())
+    n_files = len(target.names())
     return replace(landing, files_per_batch=max(1, math.ceil(n_files / batches)))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmeter.functions.json_values import is_object
 from reelmeter.functions.times import hour_of, seconds_of
 from reelmeter.operators import api_extraction as api
-from reelmeter.operators.skew import salted_join
+from reelmeter.operators.skew import drop_nearby_copies, salted_join
 from reelmeter.streaming.runtime import LiveTable, start_stream
 
 
@@ -20,7 +20,8 @@ def live_crawl_health(detail_responses: DataFrame, folder: str) -> LiveTable:
         is_object("document", api.DETAILS_PATH).alias("succeeded"),
     )
     hours = (
-        outcomes.dropDuplicates(["response_id"])
+        drop_nearby_copies(outcomes)
+        .dropDuplicates(["response_id"])
         .groupBy("provider_id", "hour_start")
         .agg(F.expr("count(*) as n_responses"), F.expr("count_if(not succeeded) as n_failed"))
         .selectExpr("*", "n_failed / n_responses as failure_rate")
@@ -40,7 +41,11 @@ class DetailLatency:
     _KEYS = ["crawl_id", "path", "listed"]
 
     def __init__(
-        self, list_responses: DataFrame, detail_responses: DataFrame, folder: str, timeout: int = 600
+        self,
+        list_responses: DataFrame,
+        detail_responses: DataFrame,
+        folder: str,
+        timeout: int = 600,
     ):
         self._folder = folder
         self._requests = api.explode_title_list(list_responses).select(

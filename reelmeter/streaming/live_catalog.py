@@ -16,7 +16,8 @@ def live_figures(
     listings: DataFrame, providers: DataFrame, folder: str, rules: Rules = Rules()
 ) -> LiveTable:
     """The provider figures, from which every report but exclusivity can be drawn."""
-    return LiveTable(figures_from_tallies(tally_listings(listings, rules), providers, rules), folder)
+    tallies = tally_listings(listings, rules)
+    return LiveTable(figures_from_tallies(tallies, providers, rules), folder)
 
 
 def live_latest_listings(listings: DataFrame, folder: str) -> LiveTable:

@@ -57,8 +57,12 @@ def _is(element, tag, name):
 
 def links(grid):
     page = Page(grid["html"])
-    items = [element for element, _ in page.elements if _is(element, "div", "title-list-grid__item")]
-    anchors = [(a, {e["<number>"] for e in above}) for a, above in page.elements if a["<tag>"] == "a"]
+    items = [
+        element for element, _ in page.elements if _is(element, "div", "title-list-grid__item")
+    ]
+    anchors = [
+        (a, {e["<number>"] for e in above}) for a, above in page.elements if a["<tag>"] == "a"
+    ]
     for position, item in enumerate(items):
         first = next((a for a, above in anchors if item["<number>"] in above), {})
         if first.get("href"):
@@ -67,7 +71,9 @@ def links(grid):
 
 def page_item(landed):
     page, box = Page(landed["html"]), "title-detail-hero-details__item"
-    around_popover = [e for x, up in page.elements if x.get("id") == "age-rating-popover" for e in up]
+    around_popover = [
+        e for x, up in page.elements if x.get("id") == "age-rating-popover" for e in up
+    ]
 
     def first(wanted, texts=page.texts):
         return next((text for text, parent, above in texts if wanted(parent, above)), None)
@@ -116,7 +122,9 @@ def api_listing(item):
     if row["runtime_min"] is None:
         return _checked(row, runtime_text=None)
     parts = zip(divmod(row["runtime_min"], 60), ("h", "min"))
-    return _checked(row, runtime_text=" ".join(f"{n}{unit}" for n, unit in parts if n > 0) or "0min")
+    return _checked(
+        row, runtime_text=" ".join(f"{n}{unit}" for n, unit in parts if n > 0) or "0min"
+    )
 
 
 def response_listing(response):

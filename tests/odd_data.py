@@ -45,9 +45,9 @@ RUNTIME_TEXTS = [
     *("3 temporadas", "cerca de 37min", "5min ou 1h 2min", "0min"),
 ]
 RATING_TEXTS = [
-    *(None, "", "6.4 (5.6k)", f"{EM_SPACE}8.1 (1.2M) ", "6.2 (552)", "7 (32.3k)", "7.8", "6,4 (5k)"),
-    *("6.4 (2 mil)", "nan (3k)", "6.4\xa0(3k)", "6.4 ()", "6.4 (1.234) (novo)", "6. (.5k)", "5 (3k"),
-    *("1e1 (1e3)", "(4.1m)", "6 ((7))"),
+    *(None, "", "6.4 (5.6k)", f"{EM_SPACE}8.1 (1.2M) ", "6.2 (552)", "7 (32.3k)", "7.8"),
+    *("6.4 (2 mil)", "nan (3k)", "6.4\xa0(3k)", "6.4 ()", "6.4 (1.234) (novo)", "6. (.5k)"),
+    *("6,4 (5k)", "5 (3k", "1e1 (1e3)", "(4.1m)", "6 ((7))"),
 ]
 BROKEN_BODIES = [
     *(None, "", " ", "null", "7", "[]", '[{"data":{}}]', '{"data":', "<html>busy</html>"),
@@ -142,7 +142,9 @@ def odd_tables(seed: int) -> dict[str, list]:
         return pick([1, 2, 3]), pick(["aaa", "bbb", "zzz"]), pick(["filmes", "series"])
 
     def item_url():
-        return mostly(ORIGIN + pick(PATHS), None, "", ORIGIN + "/" + "x" * 477, f"/own/{pick(PATHS)}")
+        return mostly(
+            ORIGIN + pick(PATHS), None, "", ORIGIN + "/" + "x" * 477, f"/own/{pick(PATHS)}"
+        )
 
     def listing(number):
         path = mostly(pick(PATHS), "/t/0", "/t/0")
@@ -163,7 +165,9 @@ def odd_tables(seed: int) -> dict[str, list]:
         )
 
     def price_line(number):
-        code, slug, fee, _ = pick([*PROVIDERS, *((f"n{n}", f"new-{n % 5}", 1, None) for n in range(8))])
+        code, slug, fee, _ = pick(
+            [*PROVIDERS, *((f"n{n}", f"new-{n % 5}", 1, None) for n in range(8))]
+        )
         return (
             number,
             date(2025, 3, 3) + timedelta(days=pick([1, 7, 8, 14, 21, 30, 40, 50, 60, 70])),
@@ -191,7 +195,9 @@ def odd_tables(seed: int) -> dict[str, list]:
                 mostly(run()[2], None, "", "x" * 21),
                 mostly(pick(TITLES[:8]), "x" * 201),
                 pick([None, 2016]),
-                mostly(pick([None, NAN, 0.0, 45.0, 120.0, 150.9]), -5.0, -0.5, -60.0, -(2.0**31) - 1),
+                mostly(
+                    pick([None, NAN, 0.0, 45.0, 120.0, 150.9]), -5.0, -0.5, -60.0, -(2.0**31) - 1
+                ),
                 pick([None, NAN, 6.4]),
                 mostly(pick([None, NAN, 713.9]), 2.0**31 - 0.5, 2.0**31),
                 mostly(pick(AGE_RATINGS), "x" * 21),

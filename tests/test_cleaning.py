@@ -19,15 +19,25 @@ from tests.support import assert_same_rows, frame, records
 
 def cleaned_html(spark, column, texts, result, **options):
     items = frame(spark, schemas.HTML_ITEMS, [{column: text} for text in texts])
-    return dict(zip(texts, (row[result] for row in cleaning.clean_html_items(items, **options).collect())))
+    return dict(
+        zip(texts, (row[result] for row in cleaning.clean_html_items(items, **options).collect()))
+    )
 
 
 @pytest.mark.parametrize(
     ("column", "result", "expected"),
     [
         ("title", "title", {"\n Up\xa0": "Up", "  ": "", "None": "None", None: None}),
-        ("year_text", "release_year", {"(2019)": 2019, "2019": 2019, "()": None, "(2019-21)": None}),
-        ("rating_text", "rating", {"7.8 (12k)": 7.8, "7": 7, "7,8 (12k)": None, "nan": None, "1d": None}),
+        (
+            "year_text",
+            "release_year",
+            {"(2019)": 2019, "2019": 2019, "()": None, "(2019-21)": None},
+        ),
+        (
+            "rating_text",
+            "rating",
+            {"7.8 (12k)": 7.8, "7": 7, "7,8 (12k)": None, "nan": None, "1d": None},
+        ),
         (
             "rating_text",
             "votes",
@@ -74,10 +84,14 @@ def test_parsing_a_runtime_undoes_spelling_it_out(spark):
 
 def test_numbers_beyond_64_bits_are_rejected_and_not_lost(spark):
     known = {"provider_id": "aaa", "category": "filmes"}
-    web = {"year_text": "9" * 400, "runtime_text": "9" * 30 + "h", "rating_text": f"7 ({'9' * 30}m)"}
+    web = {
+        "year_text": "9" * 400, "runtime_text": "9" * 30 + "h", "rating_text": f"7 ({'9' * 30}m)"
+    }
     api = {"runtime_min": float("-inf"), "votes": 1e300}
     checked = (
-        validate_listings(cleaning.clean_html_items(frame(spark, schemas.HTML_ITEMS, [known | web]))),
+        validate_listings(
+            cleaning.clean_html_items(frame(spark, schemas.HTML_ITEMS, [known | web]))
+        ),
         validate_listings(cleaning.clean_api_items(frame(spark, schemas.API_ITEMS, [known | api]))),
     )
     assert [rows.first().violations for rows in checked] == [

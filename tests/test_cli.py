@@ -13,7 +13,9 @@ from tests.support import assert_same_rows
 
 def test_a_store_is_created_loaded_and_published(spark, odd_dir, tmp_path, capsys):
     root = str(tmp_path / "store")
-    api = replay(read_table(spark, odd_dir, "detail_responses"), tmp_path, "api", file_format="json")
+    api = replay(
+        read_table(spark, odd_dir, "detail_responses"), tmp_path, "api", file_format="json"
+    )
     html = replay(read_table(spark, odd_dir, "detail_pages"), tmp_path, "html")
     tables = [f"--providers={odd_dir}/providers.parquet", f"--history={odd_dir}/listings.parquet"]
     main(["init", root, *tables])
@@ -34,7 +36,9 @@ def test_a_store_is_created_loaded_and_published(spark, odd_dir, tmp_path, capsy
 
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     main(["query", "catalog_size", odd_dir, "--to", str(tmp_path / "result")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), reports.catalog_size(spark, odd_dir))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "result")), reports.catalog_size(spark, odd_dir)
+    )
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -22,7 +22,9 @@ def test_every_value_survives_the_trip(spark, any_dir):
 def test_appends_add_to_a_table_under_the_databases_names_and_ids(spark):
     database = Database.configured(spark)
     for title in ("first", "second"):
-        database.append_listings(listings(spark, [{"listing_id": 99, "title": title}]), batch_size=1)
+        database.append_listings(
+            listings(spark, [{"listing_id": 99, "title": title}]), batch_size=1
+        )
     assert database.read_table("listings").columns == list(LISTING_NAMES.values())
     found = database.read_query('select "id", "titulo" from listings')
     assert_same_rows(found, [(1, "first"), (2, "second")])

@@ -77,7 +77,8 @@ def test_held_out_labels_change_no_prediction(spark, data_dir, predict, column,
     held_out = F.col("listing_id") % 5 == 0
     relabelled = listings.withColumn(column, F.when(held_out, other_value).otherwise(F.col(column)))
     before, after = (
-        {row.url: row[-1] for row in predict(rows).titles.collect()} for rows in (listings, relabelled)
+        {row.url: row[-1] for row in predict(rows).titles.collect()}
+        for rows in (listings, relabelled)
     )
     assert after == pytest.approx(before)
 

@@ -14,7 +14,7 @@ def _stated_queries():
     for name in sorted(name for name in names if f"{name}_sql" in names):
         module = importlib.import_module(f"{queries.__name__}.{name}")
         for constant, sql in vars(importlib.import_module(f"{module.__name__}_sql")).items():
-            if constant.isupper() and not constant.startswith("_") and hasattr(module, constant.lower()):
+            if constant[0].isupper() and hasattr(module, constant.lower()):
                 yield pytest.param(getattr(module, constant.lower()), sql, id=constant.lower())
 
 

@@ -59,7 +59,9 @@ EXPECTED = {
         (PRV, PRV_FEE, 3, 6.63, 1, 19.9, 6.63, None),
         (MXX, MXX_FEE, 1, 29.9, 0, None, None, 29.9),
     ],
-    "runtime_profile": [(PRV, 80, None, 1, 1, 0), (MXX, None, 30, 0, 0, 0), (NFX, 105, 45, 1, 2, 1)],
+    "runtime_profile": [
+        (PRV, 80, None, 1, 1, 0), (MXX, None, 30, 0, 0, 0), (NFX, 105, 45, 1, 2, 1)
+    ],
     "exclusivity": [(MXX, 1, 1, 100.0), (PRV, 2, 3, 66.7), (NFX, 3, 5, 60.0)],
 }
 
@@ -107,7 +109,9 @@ def test_choosing_providers_by_slug(profile, chosen, count):
 def test_rules_change_the_measures(catalog):
     figures = provider_figures(*catalog, Rules(as_of_year=2001, min_votes=5, cost_digits=4))
     found = {row.provider: row for row in figures.collect()}
-    assert (found[MXX].avg_rating, found[MXX].n_last_2y, found[NFX].cost_per_title) == (9.5, 1, 3.4833)
+    assert (found[MXX].avg_rating, found[MXX].n_last_2y, found[NFX].cost_per_title) == (
+        9.5, 1, 3.4833
+    )
 
 
 def test_recency_counts_from_the_current_year_by_default(spark):
@@ -123,7 +127,9 @@ def test_remakes_are_exclusive_by_url_but_not_by_title(spark):
 
 
 def test_charts_take_labels_in_any_language(profile):
-    chart = long_form.to_long(profile, value={"Filmes": "cost_per_movie", "Séries": "cost_per_series"})
+    chart = long_form.to_long(
+        profile, value={"Filmes": "cost_per_movie", "Séries": "cost_per_series"}
+    )
     assert tuples(select_providers(chart, MXX)) == [(MXX, "Filmes", None), (MXX, "Séries", 29.9)]
 
 

@@ -34,7 +34,9 @@ LAZY_QUERIES = [
 
 @pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda query: query.__name__)
 def test_no_python_and_no_product_of_tables(spark, data_dir, query):
-    assert not re.search("Python|InArrow|Cartesian|NestedLoop", physical_plan(query(spark, data_dir)))
+    assert not re.search(
+        "Python|InArrow|Cartesian|NestedLoop", physical_plan(query(spark, data_dir))
+    )
 
 
 @pytest.mark.parametrize(
@@ -84,13 +86,17 @@ def test_groups_are_cut_down_before_they_are_shuffled(spark, data_dir, query):
 
 def test_keeping_the_latest_listings_twice_changes_nothing(spark, odd_dir):
     stored = read_table(spark, odd_dir, "listings")
-    assert_same_rows(latest_listings(latest_listings(stored.repartition(5))), latest_listings(stored))
+    assert_same_rows(
+        latest_listings(latest_listings(stored.repartition(5))), latest_listings(stored)
+    )
 
 
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third are exact copies, and a lookup that lacks some of their keys."""
-    rows = spark.range(9000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 1)) as key")
+    rows = spark.range(9000, numPartitions=30).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id % 50, 1)) as key"
+    )
     return rows, spark.range(0, 60, 2).selectExpr("id as key", "-id as value")
 
 

@@ -49,7 +49,9 @@ def test_sketches_of_separate_loads_combine(large_history):
 
 def test_overlap_of_all_providers(spark, any_dir):
     exact = duck(any_dir).sql(titles_sql.PROVIDER_OVERLAP).fetchall()
-    found = {row[:2]: row[2:] for row in estimates.approx_provider_overlap(spark, any_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in estimates.approx_provider_overlap(spark, any_dir).collect()
+    }
     assert len(found) == len(exact)
     for a, b, n_a, n_b, n_shared, _ in exact:
         n_either = n_a + n_b - n_shared
@@ -90,7 +92,9 @@ def assert_heavy_hitters(found, counts, one_in):
 
 def test_most_refetched_urls(spark, any_dir):
     counts = Counter(row["url"] for row in records(any_dir, "listings") if row["url"] is not None)
-    assert_heavy_hitters(estimates.approx_most_refetched_urls(spark, any_dir).collect(), counts, 1000)
+    assert_heavy_hitters(
+        estimates.approx_most_refetched_urls(spark, any_dir).collect(), counts, 1000
+    )
 
 
 def test_a_url_that_is_rare_in_most_batches_is_still_found(spark, settings):

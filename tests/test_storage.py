@@ -117,7 +117,9 @@ def test_a_reader_keeps_its_snapshot(spark, tmp_path):
 def test_upserts_and_withdrawals_survive_compaction(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, "key string, value int", ["key"], compact_after=2)
     expected = {}
-    for changes in [{"a": 1, "b": 1}, {"a": 2}, {"b": None, "c": 3}, {"c": None}, {"b": 5}, {"a": 6}]:
+    for changes in [
+        {"a": 1, "b": 1}, {"a": 2}, {"b": None, "c": 3}, {"c": None}, {"b": 5}, {"a": 6}
+    ]:
         table.upsert(frame(spark, table.schema, changes.items()), withdraw=F.isnull("value"))
         expected |= changes
         assert_same_rows(table.read(), [row for row in expected.items() if row[1] is not None])
@@ -157,7 +159,8 @@ def test_merging_the_same_sheets_again_changes_nothing(spark, tmp_path):
     store.bootstrap()
     changed = price_list.upsert_provider_fees(store, sheets).where("action != 'unchanged'")
     assert_same_rows(
-        changed, [("nfx", "netflix", None, "Netflix", "updated"), ("new", "newcomer", 5, None, "inserted")]
+        changed,
+        [("nfx", "netflix", None, "Netflix", "updated"), ("new", "newcomer", 5, None, "inserted")],
     )
     before = files_under(tmp_path / "providers")
     assert price_list.upsert_provider_fees(store, sheets).where("action != 'unchanged'").isEmpty()
@@ -181,19 +184,25 @@ def test_running_figures_take_each_week_once_and_in_order(spark, tmp_path, monke
         restarted.add(week, increment)
     with pytest.raises(ValueError, match="next week"):
         restarted.add(weeks[0], increment)
-    figures = restarted.read(load_providers(spark)).select("through_week", "n_added", "total_titles")
+    figures = restarted.read(load_providers(spark)).select(
+        "through_week", "n_added", "total_titles"
+    )
     assert_same_rows(figures, [(weeks[1], 2, 2), (weeks[2], 2, 4)])
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_replay_lands_every_record_unchanged(spark, odd_dir, tmp_path, file_format):
-    landing = replay(read_table(spark, odd_dir, "detail_responses"), tmp_path, file_format=file_format)
+    landing = replay(
+        read_table(spark, odd_dir, "detail_responses"), tmp_path, file_format=file_format
+    )
     assert_same_rows(landing.read(spark), map(dict.values, records(odd_dir, "detail_responses")))
 
 
 def test_a_torn_line_in_a_landed_file_becomes_a_reject(spark, tmp_path):
     # The second line is cut off on purpose.
-    lines = ['{"response_id":1,"provider_id":"a","category":"b","path":"/c","body":"{}"}', '{"respo']
+    lines = [
+        '{"response_id":1,"provider_id":"a","category":"b","path":"/c","body":"{}"}', '{"respo'
+    ]
     (tmp_path / "responses.json").write_text("\n".join(lines))
     landed = LandingFolder(str(tmp_path), schemas.DETAIL_RESPONSES, "json").read(spark)
     checked = candidates.from_responses(landed).selectExpr("source_id", "violations is null")
