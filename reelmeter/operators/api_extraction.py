@@ -4,12 +4,11 @@ Each body is parsed once, in the JVM. A response has a fault if it isn't JSON, o
 other than an object stands where one belongs. A missing key is no fault; it only gives nulls.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmeter.functions.json_values import as_number, as_string, first_non_object
+from reelmeter.operators.filters import select_where
 from reelmeter.schemas import SITE_ORIGIN
 
 # The shape of the API's answers: the nested objects of each kind, and the places of the values.
@@ -36,6 +35,7 @@ DETAIL_FIELDS = {
 }
 
 _END_MARK = "end of the body, 5f0c9a7e"
+_REASON = "if(document is null, 'invalid_json', 'not_object')"
 
 
 def with_document(responses: DataFrame) -> DataFrame:
@@ -57,19 +57,10 @@ def with_fault(responses: DataFrame, kind: str) -> DataFrame:
     return with_document(responses).withColumn("location", location)
 
 
-def _reason() -> Column:
-    return F.expr("if(document is null, 'invalid_json', 'not_object')")
-
-
-def _select_where(rows: DataFrame, condition: str, columns: Sequence[Column | str]) -> DataFrame:
-    """Like `where` and `select`, but Spark can't push it down and repeat the parsing."""
-    return rows.select(F.inline(F.when(F.expr(condition), F.array(F.struct(*columns)))))
-
-
 def rejected_responses(responses: DataFrame, kind: str) -> DataFrame:
     """The `list` or `detail` responses with a fault, once each, with `reason` and `location`."""
-    columns = [F.lit(kind).alias("kind"), *responses.columns, _reason().alias("reason"), "location"]
-    return _select_where(with_fault(responses, kind), "location is not null", columns).distinct()
+    columns = [f"'{kind}' as kind", *responses.columns, f"{_REASON} as reason", "location"]
+    return select_where(with_fault(responses, kind), "location is not null", *columns).distinct()
 
 
 def edge_paths() -> Column:
@@ -121,7 +112,7 @@ def flatten_title_details(detail_responses: DataFrame, origin: str = SITE_ORIGIN
     """One raw item per response without a fault. Missing and wrongly typed values are null."""
     items = _with_item(detail_responses, origin, whole_numbers="bigint")
     columns = ["response_id", "provider_id", "category", *DETAIL_FIELDS, "url"]
-    return _select_where(items, "location is null", columns)
+    return select_where(items, "location is null", *columns)
 
 
 def detail_items(detail_responses: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
@@ -131,6 +122,6 @@ def detail_items(detail_responses: DataFrame, origin: str = SITE_ORIGIN) -> Data
     """
     return (
         _with_item(detail_responses, origin, whole_numbers="double")
-        .withColumn("fault", F.concat(_reason(), F.lit(" at "), "location"))
+        .withColumn("fault", F.expr(f"{_REASON} || ' at ' || location"))
         .drop("document", "details", "location")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmeter.functions.markup import TITLE_FIELDS
 from reelmeter.operators.api_extraction import detail_items
 from reelmeter.operators.cleaning import clean_api_items, clean_html_items
+from reelmeter.operators.filters import select_where
 from reelmeter.operators.html_extraction import extract_detail_fields
 from reelmeter.operators.newest import newest
 from reelmeter.operators.providers import slugs_to_codes
@@ -70,6 +71,11 @@ def from_pages(
     return from_html_items(items, providers, loaded_at, "page_id", PAGE_RECORD)
 
 
+def offending_records(candidates: DataFrame) -> DataFrame:
+    """The records that a load would reject, once each, with their `violations`."""
+    return select_where(candidates, "violations is not null", "record.*", "violations").distinct()
+
+
 def attach_details(
     listed: DataFrame, detail_responses: DataFrame, origin: str = SITE_ORIGIN
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from reelmeter.operators.profile import Rules
 from reelmeter.operators.providers import attach_providers, join_providers
 from reelmeter.operators.skew import salted_join
 from reelmeter.sources.folders import materialize
+from reelmeter.sources.tables import literal_table
 
 
 def offer_patterns(listings: DataFrame, providers: DataFrame) -> DataFrame:
@@ -125,9 +126,8 @@ def greedy_subscription_order(listings: DataFrame, providers: DataFrame) -> Data
             n_covered += n_new
             total_fee += fee or 0
             steps.append((len(steps) + 1, slug, n_new, n_covered, total_fee))
-    return listings.sparkSession.createDataFrame(
-        steps, "step int, provider string, n_new bigint, n_covered bigint, total_fee decimal(12,2)"
-    )
+    schema = "step int, provider string, n_new bigint, n_covered bigint, total_fee decimal(12,2)"
+    return literal_table(listings.sparkSession, schema, steps)
 
 
 def _picks(offers: DataFrame, guess: list[str]) -> list[tuple[str, Decimal | None, int]]:

@@ -15,7 +15,7 @@ from reelmeter.operators.profile import (
     tally_listings,
 )
 from reelmeter.sources.folders import Folder
-from reelmeter.sources.tables import read_listings
+from reelmeter.sources.tables import literal_table, read_listings
 
 
 class RunningFigures:
@@ -28,7 +28,7 @@ class RunningFigures:
         self.spark = spark
         self.rules = rules
         self._folder = Folder(spark, path)
-        no_listings = spark.createDataFrame([], schemas.LISTINGS)
+        no_listings = literal_table(spark, schemas.LISTINGS)
         self._schema = self._tallies_of(no_listings).schema.toDDL()
 
     def weeks(self) -> list[date]:

@@ -29,7 +29,7 @@ def clean_html_items(
 
 def _store_offenders(checked: DataFrame, output: str | None) -> DataFrame:
     spark = checked.sparkSession
-    offenders = checked.where("violations is not null").select("record.*", "violations").distinct()
+    offenders = candidates.offending_records(checked)
     rejects = SnapshotTable(spark, output_path(spark, output)).replace(offenders)
     return rejects.select("item_id", "violations")
 

@@ -1,8 +1,11 @@
 """Plain Parquet tables, and data folders that hold one `<name>.parquet` per table."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelmeter import schemas
 from reelmeter.sources.landing import LandingFolder
@@ -34,8 +37,15 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LISTINGS).parquet(path).select(*schemas.LISTING_COLUMNS)
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few rows, or none, as part of the plan. Unlike a list, Arrow needs no Python workers."""
+    names = StructType.fromDDL(schema).names
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def load_providers(spark: SparkSession, path: str | None = None) -> DataFrame:
     """The price list in the Parquet files at `path`, or else the default one."""
     if path is None:
-        return spark.createDataFrame(list(DEFAULT_PROVIDERS), schemas.PROVIDERS)
+        return literal_table(spark, schemas.PROVIDERS, DEFAULT_PROVIDERS)
     return spark.read.schema(schemas.PROVIDERS).parquet(path)

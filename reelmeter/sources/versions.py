@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from reelmeter.operators.newest import newest
 from reelmeter.sources.folders import Folder
+from reelmeter.sources.tables import literal_table
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -117,7 +118,7 @@ class UpsertTable(_Versions):
         _, live = self._split()
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _withdrawn boolean")
         if not live:
-            return self.spark.createDataFrame([], self.schema)
+            return literal_table(self.spark, self.schema)
         full = reader.parquet(live.pop(0)) if live[0].endswith(_FULL) else None
         if not live:
             return full.select(self._columns)

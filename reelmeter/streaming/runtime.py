@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmeter.session import shuffle_width
+from reelmeter.sources.tables import literal_table
 from reelmeter.sources.versions import SnapshotTable, UpsertTable
 
 
@@ -76,7 +77,7 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         if self.table.version() < 0:
-            return self._aggregation.sparkSession.createDataFrame([], self._aggregation.schema)
+            return literal_table(self.table.spark, self._aggregation.schema.toDDL())
         return self.table.read()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
