@@ -16,12 +16,14 @@ from reelmeter.functions.markup import TITLE_FIELDS
 from reelmeter.operators import api_extraction as api
 from reelmeter.operators.html_extraction import extract_detail_fields, extract_grid_links
 from reelmeter.operators.newest import newest
-from reelmeter.operators.skew import join_summary
+from reelmeter.operators.skew import in_ordered_chunks, join_summary
 from reelmeter.schemas import CATEGORIES, PAGE_SIZE
 
 RUN = ("crawl_id", "provider_id", "category")
 
-# Missing pages are looked for in stretches of this many offsets, one group of pages each.
+_WHOLE_FRAME = "rows between unbounded preceding and unbounded following"
+
+# The offsets that a long run should have are spelled out in parallel, this many at a time.
 _STRETCH = 1000
 
 # One step through a type as `schema_of_variant` prints it: a key and its type, or a closing `>`.
@@ -94,6 +96,7 @@ def missing_list_pages(list_responses: DataFrame, page_size: int = PAGE_SIZE) ->
         list_responses.groupBy(*RUN)
         .agg(F.expr("bigint(max(page_offset)) as last"))
         .selectExpr(*RUN, "last", f"explode(sequence(0L, last, {step})) as first")
+        .repartition(*RUN, "first")
         .selectExpr(
             *RUN, f"explode(sequence(first, least(last, first + {step - 1}), {page_size})) as at"
         )
@@ -163,24 +166,30 @@ def pending_page_requests(grid_pages: DataFrame, detail_pages: DataFrame) -> Dat
 def popularity_rank_moves(list_responses: DataFrame) -> DataFrame:
     """Each path's best rank in a run, against that in the latest earlier run that listed it.
 
-    The window holds one row per run, however often the runs repeat the path.
+    A promoted path is in every run, so the runs are cut into chunks. Ranks are compared within a
+    chunk, and only its first rank is compared with the last one of an earlier chunk.
     """
     starts = list_responses.groupBy(*RUN).agg(F.min("fetched_at").alias("started_at"))
-    pages = join_summary(list_responses.select(*RUN, "page_offset", "body"), starts, RUN)
-    ranks = (
+    runs = in_ordered_chunks(starts, ["provider_id", "category"], ["started_at", "crawl_id"])
+    pages = join_summary(list_responses.select(*RUN, "page_offset", "body"), runs, RUN)
+    by_path = "partition by path, provider_id, category"
+    in_chunk = f"{by_path}, chunk order by started_at, crawl_id"
+    among_firsts = f"{by_path}, if(before is null, null, chunk) order by chunk"
+    return (
         api.listed_titles(pages)
-        .groupBy(*RUN, "started_at", "path")
+        .groupBy(*RUN, "started_at", "chunk", "path")
         .agg(F.min("list_rank").alias("list_rank"))
+        .selectExpr(
+            "*",
+            f"lag(list_rank) over ({in_chunk}) as before",
+            f"last(list_rank) over ({in_chunk} {_WHOLE_FRAME}) as last_rank",
+        )
+        .selectExpr(
+            *("provider_id", "category", "crawl_id", "path", "list_rank"),
+            f"coalesce(before, lag(last_rank) over ({among_firsts})) as previous_rank",
+        )
+        .selectExpr("*", "previous_rank - list_rank as places_gained")
     )
-    return ranks.selectExpr(
-        "provider_id",
-        "category",
-        "crawl_id",
-        "path",
-        "list_rank",
-        "lag(list_rank) over (partition by path, provider_id, category"
-        " order by started_at, crawl_id) as previous_rank",
-    ).selectExpr("*", "previous_rank - list_rank as places_gained")
 
 
 def payload_schema_drift(responses: DataFrame) -> DataFrame:

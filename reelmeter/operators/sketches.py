@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmeter.functions.times import week_of
@@ -17,11 +17,23 @@ _HLL_BITS = 14
 _THETA_BITS = 15
 
 
+def _merge_group() -> Column:
+    """Every task yields a sketch per key. Merging them in groups first spreads that work."""
+    return F.expr("spark_partition_id() div 1000 as merge_group")
+
+
+def _merge_weeks(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("provider_id", "week").agg(
+        F.sum("n_listings").alias("n_listings"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def weekly_url_sketches(listings: DataFrame) -> DataFrame:
     """A HyperLogLog `sketch` of the urls, and `n_listings`, per provider and week."""
-    return (
+    return _merge_weeks(
         listings.where("url is not null and extracted_at is not null")
-        .groupBy("provider_id", week_of("extracted_at").alias("week"))
+        .select("provider_id", week_of("extracted_at").alias("week"), "url", _merge_group())
+        .groupBy("provider_id", "week", "merge_group")
         .agg(
             F.count("*").alias("n_listings"),
             F.hll_sketch_agg(F.xxhash64("url"), _HLL_BITS).alias("sketch"),
@@ -31,11 +43,8 @@ def weekly_url_sketches(listings: DataFrame) -> DataFrame:
 
 def distinct_titles_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated distinct urls in each week and up to it. A week may have sketches of many loads."""
-    weeks = sketches.groupBy("provider_id", "week").agg(
-        F.sum("n_listings").alias("n_listings"), F.hll_union_agg("sketch").alias("sketch")
-    )
     to_date = "hll_union_agg(sketch) over (partition by provider_id order by week)"
-    return weeks.selectExpr(
+    return _merge_weeks(sketches).selectExpr(
         "provider_id",
         "week",
         "n_listings",
@@ -48,8 +57,11 @@ def approx_provider_overlap(listings: DataFrame, providers: DataFrame) -> DataFr
     """Estimated urls on either and on both of every two providers, from one theta sketch each."""
     per_provider = (
         listings.where("url is not null")
-        .groupBy("provider_id")
+        .select("provider_id", "url", _merge_group())
+        .groupBy("provider_id", "merge_group")
         .agg(F.theta_sketch_agg(F.xxhash64("url"), _THETA_BITS).alias("sketch"))
+        .groupBy("provider_id")
+        .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
     )
     sketches = materialize(join_providers(per_provider, providers).select("provider", "sketch"))
     slugs = sketches.selectExpr("sort_array(collect_set(provider)) as slugs")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmeter.operators.newest import LISTING_ORDER
-from reelmeter.session import shuffle_width
+from reelmeter.operators.skew import in_ordered_chunks
 from reelmeter.sources.folders import materialize
 
 TRACKED = ("title", "release_year", "rating")
@@ -44,15 +44,9 @@ def title_change_history(listings: DataFrame, tracked: Sequence[str] = TRACKED)
 
 def _runs_per_chunk(listings: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """The runs of each url and chunk, counted from 1. The last has a null `valid_to`."""
-    # The number is fixed because a hot url compresses so well that Spark would merge its chunks.
-    n_chunks = shuffle_width(listings.sparkSession)
-    sightings = (
-        listings.where("url is not null and extracted_at is not null")
-        .select("url", *LISTING_ORDER, F.struct(*tracked).alias("state"))
-        .repartitionByRange(n_chunks, F.xxhash64("url"), *LISTING_ORDER)
-        .withColumn("chunk", F.spark_partition_id())
-        .repartitionById(n_chunks, "chunk")
-    )
+    dated = listings.where("url is not null and extracted_at is not null")
+    states = dated.select("url", *LISTING_ORDER, F.struct(*tracked).alias("state"))
+    sightings = in_ordered_chunks(states, ["url"], LISTING_ORDER)
     in_order = f"over (partition by url, chunk order by {', '.join(LISTING_ORDER)})"
     return (
         sightings.selectExpr(

@@ -111,14 +111,15 @@ class Database:
         """
         url = url or spark.conf.get(URL_SETTING, None)
         if url is None:
-            folder = urlsplit(scratch_path(spark, "database"))
-            if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
+            folder = Folder(spark, scratch_path(spark, "database"))
+            if not runs_in_one_process(spark) or not folder.is_mounted():
                 raise DatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
-            url = f"jdbc:derby:{folder.path}/catalog;create=true"
+            folder.create()
+            directory = urlsplit(folder.path).path
+            url = f"jdbc:derby:{directory}/catalog;create=true"
             # Derby would otherwise write its log into the working directory.
-            Folder(spark, folder.geturl()).create()
             settings = spark._jvm.java.lang.System.getProperties()
-            settings.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+            settings.putIfAbsent("derby.stream.error.file", f"{directory}/derby.log")
         return cls(spark, url)
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:

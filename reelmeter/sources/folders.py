@@ -23,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary path of the operating system."""
+        return self._files.getScheme() == "file"
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 

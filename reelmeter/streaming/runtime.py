@@ -10,25 +10,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmeter.session import shuffle_width
+from reelmeter.sources.folders import Folder
 from reelmeter.sources.tables import literal_table
 from reelmeter.sources.versions import SnapshotTable, UpsertTable
 
+# No row is dropped for being late, so state grows with the keys and belongs on disk.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted folder a plain rename is atomic, and Spark's default way starts processes for it.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start_stream(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start `writer`, with settings that suit large state wherever the session has chosen none."""
-    state_store = "spark.sql.streaming.stateStore"
-    defaults = {
-        # No row is dropped for being late, so state grows with the keys and belongs on disk.
-        f"{state_store}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
-        # A stream's partitions are fixed at its first start; Spark can't coalesce them later.
-        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
-    }
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    if Folder(spark, checkpoint).is_mounted():
+        defaults |= _MOUNTED_CHECKPOINT_SETTINGS
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:

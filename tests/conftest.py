@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         # The sample history spans a daylight-saving change of this zone. No result may notice.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = get_session("local[4]", settings)
+    session = get_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

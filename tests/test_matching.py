@@ -83,6 +83,7 @@ def test_works_of_a_whole_catalog(spark, any_dir):
 
 def test_components_of_a_long_chain_and_a_crowded_link(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 200)
     groups = [{f"chain {n:03}", f"chain {n + 1:03}"} for n in range(300) if n != 200]
     groups += [{f"crowd {n}" for n in range(500)}, {"crowd 7", "chain 300"}, {"alone"}]
     links = [(node, link) for link, group in enumerate(groups) for node in group]

@@ -120,6 +120,7 @@ def test_segments_are_compact_and_described(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("cell_size", [12, 10_000])
 def test_neighbours_are_exact(spark, monkeypatch, cell_size):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 150)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     rng = np.random.default_rng(5)
     points = np.round(rng.normal(size=(600, 3)), 1)
     groups = rng.choice(["a", "b", "c", ""], size=600)

@@ -5,12 +5,25 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelmeter.operators import candidates, skew
 from reelmeter.operators.newest import latest_listings
-from reelmeter.queries import crawls, history, history_sql, quality, reports, titles, titles_sql
+from reelmeter.queries import (
+    crawls,
+    crawls_sql,
+    history,
+    history_sql,
+    quality,
+    quality_sql,
+    reports,
+    titles,
+    titles_sql,
+)
+from reelmeter.sources.store import CatalogStore
 from reelmeter.sources.tables import read_table
+from tests.by_hand import LOADED_AT
 from tests.support import assert_same_rows, duck, physical_plan
 
 LAZY_QUERIES = [
@@ -121,6 +134,11 @@ def test_only_the_hot_key_is_split(skewed):
         (history.title_change_history, history_sql.TITLE_CHANGE_HISTORY),
         (history.crawl_sessions, history_sql.CRAWL_SESSIONS),
         (history.availability_spells, history_sql.AVAILABILITY_SPELLS),
+        (history.title_moves_between_providers, history_sql.TITLE_MOVES_BETWEEN_PROVIDERS),
+        (crawls.popularity_rank_moves, crawls_sql.POPULARITY_RANK_MOVES),
+        (crawls.attach_details, crawls_sql.ATTACH_DETAILS),
+        (quality.resolve_provider_ids, quality_sql.RESOLVE_PROVIDER_IDS),
+        (titles.cheapest_provider_per_title, titles_sql.CHEAPEST_PROVIDER_PER_TITLE),
         (titles.listings_with_provider_count, titles_sql.LISTINGS_WITH_PROVIDER_COUNT),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -129,7 +147,26 @@ def test_results_hold_when_groups_are_cut_small_and_nothing_is_broadcast(
     spark, any_dir, settings, monkeypatch, query, sql
 ):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 6)
     settings("spark.sql.shuffle.partitions", "61")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_same_rows(query(spark, any_dir), duck(any_dir).sql(sql).fetchall())
+
+
+def test_a_load_is_whole_when_its_tasks_die_halfway(spark, odd_dir, tmp_path, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+
+    def die_on_the_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost")
+            yield batch
+
+    responses = read_table(spark, odd_dir, "detail_responses").repartition(3)
+    store = CatalogStore(spark, tmp_path)
+    shaky = responses.mapInArrow(die_on_the_first_attempt, responses.schema)
+    store.append(candidates.from_responses(shaky, LOADED_AT), "shaky")
+    store.append(candidates.from_responses(responses, LOADED_AT), "steady")
+    assert_same_rows(*(store.listings(load).drop("listing_id") for load in store.loads()))
+    assert store.listings().select("listing_id").distinct().count() == store.listings().count()
