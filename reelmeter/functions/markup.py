@@ -8,7 +8,8 @@ regular expression splits a page into tags and texts. That is several times fast
 import re
 from collections.abc import Iterator
 from html import unescape
-from urllib.parse import urljoin
+
+from reelmeter.functions.urls import resolve
 
 # Class names and ids under which the site shows its data.
 GRID_ITEM_CLASS = "title-list-grid__item"
@@ -110,14 +111,7 @@ def grid_links(html: str | None, page_url: str) -> Iterator[tuple[int, str]]:
     items = (element for element in elements if element.is_a("div", GRID_ITEM_CLASS))
     for position, item in enumerate(items):
         if item in first_link and (href := first_link[item].get("href")):
-            yield position, _resolve(page_url, href)
-
-
-def _resolve(page_url: str, href: str) -> str:
-    try:
-        return urljoin(page_url, href)
-    except ValueError:
-        return href
+            yield position, resolve(page_url, href)
 
 
 def title_fields(html: str | None) -> list[str | None]:

@@ -4,38 +4,24 @@ A run is one pass through the list pages of a provider and category. Responses a
 few small columns before any shuffle, and records that were delivered again change no result.
 """
 
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.json_values import is_object
 from reelmeter.functions.markup import TITLE_FIELDS
 from reelmeter.operators import api_extraction as api
 from reelmeter.operators.html_extraction import extract_detail_fields, extract_grid_links
 from reelmeter.operators.newest import newest
-from reelmeter.operators.skew import in_ordered_chunks, join_summary
+from reelmeter.operators.providers import attach_providers
 from reelmeter.schemas import CATEGORIES, PAGE_SIZE
+from reelmeter.session import shuffle_width
 
 RUN = ("crawl_id", "provider_id", "category")
 
-_WHOLE_FRAME = "rows between unbounded preceding and unbounded following"
-
 # The offsets that a long run should have are spelled out in parallel, this many at a time.
 _STRETCH = 1000
 
-# One step through a type as `schema_of_variant` prints it: a key and its type, or a closing `>`.
-_TYPE_TOKEN = re.compile(r"(?:(`(?:[^`]|``)*`|\w+): )?([A-Z]+)(<?)|>")
-_JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
-
 
 def listing_coverage(
     list_responses: DataFrame,
@@ -72,7 +58,10 @@ def listing_coverage(
         )
     )
     wanted = providers.select("provider_id", F.explode(F.lit(list(categories))).alias("category"))
-    return wanted.join(runs, ["provider_id", "category"], "left").selectExpr(
+    landed = list_responses.select(wanted.columns).distinct()
+    unvisited = wanted.join(landed, wanted.columns, "left_anti")
+    visited = attach_providers(runs.where(runs.category.isin(*categories)), providers, "left_semi")
+    return visited.unionByName(unvisited, allowMissingColumns=True).selectExpr(
         "provider_id",
         "category",
         "crawl_id",
@@ -96,7 +85,7 @@ def missing_list_pages(list_responses: DataFrame, page_size: int = PAGE_SIZE) ->
         list_responses.groupBy(*RUN)
         .agg(F.expr("bigint(max(page_offset)) as last"))
         .selectExpr(*RUN, "last", f"explode(sequence(0L, last, {step})) as first")
-        .repartition(*RUN, "first")
+        .repartition(shuffle_width(list_responses.sparkSession), *RUN, "first")
         .selectExpr(
             *RUN, f"explode(sequence(first, least(last, first + {step - 1}), {page_size})) as at"
         )
@@ -161,89 +150,3 @@ def pending_page_requests(grid_pages: DataFrame, detail_pages: DataFrame) -> Dat
         ),
         ["url"],
     )
-
-
-def popularity_rank_moves(list_responses: DataFrame) -> DataFrame:
-    """Each path's best rank in a run, against that in the latest earlier run that listed it.
-
-    A promoted path is in every run, so the runs are cut into chunks. Ranks are compared within a
-    chunk, and only its first rank is compared with the last one of an earlier chunk.
-    """
-    starts = list_responses.groupBy(*RUN).agg(F.min("fetched_at").alias("started_at"))
-    runs = in_ordered_chunks(starts, ["provider_id", "category"], ["started_at", "crawl_id"])
-    pages = join_summary(list_responses.select(*RUN, "page_offset", "body"), runs, RUN)
-    by_path = "partition by path, provider_id, category"
-    in_chunk = f"{by_path}, chunk order by started_at, crawl_id"
-    among_firsts = f"{by_path}, if(before is null, null, chunk) order by chunk"
-    return (
-        api.listed_titles(pages)
-        .groupBy(*RUN, "started_at", "chunk", "path")
-        .agg(F.min("list_rank").alias("list_rank"))
-        .selectExpr(
-            "*",
-            f"lag(list_rank) over ({in_chunk}) as before",
-            f"last(list_rank) over ({in_chunk} {_WHOLE_FRAME}) as last_rank",
-        )
-        .selectExpr(
-            *("provider_id", "category", "crawl_id", "path", "list_rank"),
-            f"coalesce(before, lag(last_rank) over ({among_firsts})) as previous_rank",
-        )
-        .selectExpr("*", "previous_rank - list_rank as places_gained")
-    )
-
-
-def payload_schema_drift(responses: DataFrame) -> DataFrame:
-    """Per day, how many bodies hold each key with each type of value. Arrays are not entered.
-
-    Spark reduces every body to its type, and counts those. Only the few distinct types of a day
-    are then taken apart into keys.
-    """
-    shapes = (
-        api.with_document(responses)
-        .select(
-            "response_id",
-            "fetched_at",
-            F.when(is_object("document"), F.schema_of_variant("document")).alias("shape"),
-        )
-        .distinct()
-        .groupBy(F.expr("cast(fetched_at as date) as fetch_date"), "shape")
-        .agg(F.count("shape").alias("n"), F.min("fetched_at").alias("first_seen_at"))
-    )
-
-    @F.arrow_udf("array<struct<key_path: string, json_type: string>>")
-    def keys_of(shapes: pa.Array) -> pa.Array:
-        key = pa.struct({"key_path": pa.string(), "json_type": pa.string()})
-        return pa.array(map(_typed_keys, shapes.to_pylist()), pa.list_(key))
-
-    keys = (
-        shapes.select("fetch_date", "n", "first_seen_at", F.inline(keys_of("shape")))
-        .groupBy("fetch_date", "key_path", "json_type")
-        .agg(F.sum("n").alias("n_responses"), F.min("first_seen_at").alias("first_seen_at"))
-    )
-    n_bodies = "max(if(key_path is null, n_responses, null)) over (partition by fetch_date)"
-    return keys.selectExpr(
-        "fetch_date",
-        "key_path",
-        "json_type",
-        "n_responses",
-        f"n_responses / {n_bodies} as share",
-        "min(first_seen_at) over (partition by key_path, json_type) as first_seen_at",
-    ).where("key_path is not null")
-
-
-def _typed_keys(shape: str | None) -> list[tuple[str | None, str]]:
-    """The dotted path and JSON type of every key in a printed type. The root's path is None."""
-    found, open_keys, open_kinds = set(), [], []
-    for key, kind, opens in _TYPE_TOKEN.findall(shape or ""):
-        if not kind:
-            open_keys.pop()
-            open_kinds.pop()
-            continue
-        key = key[1:-1].replace("``", "`") if key.startswith("`") else key
-        if "ARRAY" not in open_kinds:
-            path = ".".join([*open_keys[1:], key]) if open_keys else None
-            found.add((path, _JSON_TYPES.get(kind, "number")))
-        if opens:
-            open_keys.append(key)
-            open_kinds.append(kind)
-    return list(found)

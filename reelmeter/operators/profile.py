@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import exact_sum, percent, rounded_ratio
+from reelmeter.functions.arithmetic import exact_sum, rounded_ratio
 from reelmeter.operators.exclusivity import exclusive_counts
 from reelmeter.operators.providers import join_providers
 from reelmeter.schemas import MOVIES, SERIES
@@ -107,22 +107,27 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
 def figures_from_tallies(
     tallies: DataFrame, providers: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
-    """Join tallies to the price list and derive the means, percentages and costs."""
+    """Join tallies to the price list, and derive each ratio whose denominator they hold."""
+    ratios = {
+        "pct_movies": ("100 * n_movies", "total_titles", 1),
+        "pct_series": ("100 * n_series", "total_titles", 1),
+        "avg_rating": ("rating_sum", "n_rated", 2),
+        "pct_7plus": ("100 * n_7plus", "n_voted", 1),
+        "pct_8plus": ("100 * n_8plus", "n_voted", 1),
+        "avg_release_year": ("year_sum", "n_dated", 1),
+        "pct_last_5y": ("100 * n_last_5y", "n_dated", 1),
+        "pct_last_2y": ("100 * n_last_2y", "n_dated", 1),
+        "avg_movie_min": ("movie_minutes", "n_timed_movies", 0),
+        "avg_episode_min": ("episode_minutes", "n_timed_series", 0),
+        "cost_per_title": ("monthly_fee", "total_titles", rules.cost_digits),
+        "cost_per_7plus": ("monthly_fee", "n_7plus", rules.cost_digits),
+        "cost_per_movie": ("monthly_fee", "n_movies", rules.cost_digits),
+        "cost_per_series": ("monthly_fee", "n_series", rules.cost_digits),
+    }
     derived = {
-        "pct_movies": percent("n_movies", "total_titles"),
-        "pct_series": percent("n_series", "total_titles"),
-        "avg_rating": rounded_ratio("rating_sum", "n_rated", 2),
-        "pct_7plus": percent("n_7plus", "n_voted"),
-        "pct_8plus": percent("n_8plus", "n_voted"),
-        "avg_release_year": rounded_ratio("year_sum", "n_dated", 1),
-        "pct_last_5y": percent("n_last_5y", "n_dated"),
-        "pct_last_2y": percent("n_last_2y", "n_dated"),
-        "avg_movie_min": rounded_ratio("movie_minutes", "n_timed_movies", 0),
-        "avg_episode_min": rounded_ratio("episode_minutes", "n_timed_series", 0),
-        "cost_per_title": rounded_ratio("monthly_fee", "total_titles", rules.cost_digits),
-        "cost_per_7plus": rounded_ratio("monthly_fee", "n_7plus", rules.cost_digits),
-        "cost_per_movie": rounded_ratio("monthly_fee", "n_movies", rules.cost_digits),
-        "cost_per_series": rounded_ratio("monthly_fee", "n_series", rules.cost_digits),
+        name: rounded_ratio(numerator, denominator, digits)
+        for name, (numerator, denominator, digits) in ratios.items()
+        if denominator in tallies.columns
     }
     return join_providers(tallies, providers).withColumns(derived)
 

@@ -90,6 +90,7 @@ def best_subscription_bundles(
             F.expr("sum(if(size(members) % 2 = 1, n_shared, -n_shared)) as n_titles"),
         )
     )
+    # The window sees one row per distinct price, however many bundles or listings there are.
     cheaper = "order by total_fee rows between unbounded preceding and 1 preceding"
     best_per_fee = (
         bundles.groupBy("total_fee")

@@ -1,21 +1,21 @@
-"""Provider figures that grow with each weekly crawl, without reading the earlier ones again."""
+"""Size and quality figures that grow with each weekly crawl, without rereading earlier ones."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmeter import schemas
 from reelmeter.functions.times import week_of
-from reelmeter.operators.profile import (
-    TALLIED_COLUMNS,
-    Rules,
-    add_tallies,
-    figures_from_tallies,
-    tally_listings,
-)
+from reelmeter.operators.profile import Rules, add_tallies, figures_from_tallies, tally_listings
 from reelmeter.sources.folders import Folder
-from reelmeter.sources.tables import literal_table, read_listings
+from reelmeter.sources.tables import conform, read_listings
+
+# The tallies behind the size and quality reports, and the listing columns that they count.
+_SCHEMA = (
+    "provider_id string, n_added bigint, total_titles bigint, n_movies bigint, n_series bigint, "
+    "n_voted bigint, n_7plus bigint, n_8plus bigint, n_rated bigint, rating_sum decimal(38,16)"
+)
+_COUNTED = ("provider_id", "category", "rating", "votes")
 
 
 class RunningFigures:
@@ -28,8 +28,6 @@ class RunningFigures:
         self.spark = spark
         self.rules = rules
         self._folder = Folder(spark, path)
-        no_listings = literal_table(spark, schemas.LISTINGS)
-        self._schema = self._tallies_of(no_listings).schema.toDDL()
 
     def weeks(self) -> list[date]:
         """The weeks whose increments are merged, oldest first."""
@@ -40,12 +38,13 @@ class RunningFigures:
         done = self.weeks()
         if week in done:
             return
-        tallies = self._tallies_of(increment)
+        added = tally_listings(increment, self.rules).selectExpr("*", "total_titles as n_added")
+        tallies = conform(added, _SCHEMA)
         if done:
             if week < done[-1]:
                 raise ValueError(f"the figures are past {week}; add its listings to the next week")
             latest = self._folder / f"through_week={done[-1]}"
-            so_far = self.spark.read.schema(self._schema).parquet(latest.path)
+            so_far = self.spark.read.schema(_SCHEMA).parquet(latest.path)
             tallies = add_tallies(tallies.unionByName(so_far.withColumn("n_added", F.lit(0))))
         with self._folder.publishing(f"through_week={week}") as path:
             tallies.write.parquet(path)
@@ -59,12 +58,9 @@ class RunningFigures:
     def read(self, providers: DataFrame) -> DataFrame:
         """Each provider's figures as they stood after each week, and `n_added` in that week."""
         self._folder.create()
-        reader = self.spark.read.schema(f"{self._schema}, through_week date")
+        reader = self.spark.read.schema(f"{_SCHEMA}, through_week date")
         return figures_from_tallies(reader.parquet(self._folder.path), providers, self.rules)
 
-    def _tallies_of(self, increment: DataFrame) -> DataFrame:
-        return tally_listings(increment, self.rules).selectExpr("*", "total_titles as n_added")
-
 
 def write_weekly_increments(history: DataFrame, path: str) -> None:
     """Split a history into increments, in one pass, to backfill the figures of its weeks.
@@ -73,7 +69,7 @@ def write_weekly_increments(history: DataFrame, path: str) -> None:
     """
     first_week = history.select(F.min(week_of("extracted_at"))).scalar()
     week = F.coalesce(week_of("extracted_at"), first_week).alias("week")
-    increments = history.select(*TALLIED_COLUMNS, week).where("week is not null")
+    increments = history.select(*_COUNTED, week).where("week is not null")
     increments.write.partitionBy("week").parquet(path)
 
 

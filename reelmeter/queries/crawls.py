@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeter.functions.markup import TITLE_FIELDS
-from reelmeter.operators import api_extraction, candidates, crawl_audit, html_extraction
+from reelmeter.operators import (
+    api_extraction,
+    candidates,
+    crawl_audit,
+    html_extraction,
+    popularity,
+    schema_drift,
+)
 from reelmeter.queries.inputs import output_path
 from reelmeter.sources.tables import read_landed, read_table
 from reelmeter.sources.versions import SnapshotTable
@@ -90,9 +97,9 @@ def pending_page_requests(
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types of the detail bodies per day, to catch changes of the API."""
-    return crawl_audit.payload_schema_drift(read_landed(spark, data_dir, "detail_responses"))
+    return schema_drift.payload_schema_drift(read_landed(spark, data_dir, "detail_responses"))
 
 
 def popularity_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each title's place in a provider's popularity list moves from run to run."""
-    return crawl_audit.popularity_rank_moves(read_landed(spark, data_dir, "list_responses"))
+    return popularity.popularity_rank_moves(read_landed(spark, data_dir, "list_responses"))

@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -115,7 +114,7 @@ class Database:
             if not runs_in_one_process(spark) or not folder.is_mounted():
                 raise DatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
             folder.create()
-            directory = urlsplit(folder.path).path
+            directory = folder.path.removeprefix("file:")
             url = f"jdbc:derby:{directory}/catalog;create=true"
             # Derby would otherwise write its log into the working directory.
             settings = spark._jvm.java.lang.System.getProperties()

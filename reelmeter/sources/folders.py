@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A path on any file system that Spark can read."""
+    """A path on any file system that Spark can read. `path` is its absolute form."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._files.makeQualified(given)
+        self.path = self._location.toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

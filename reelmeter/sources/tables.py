@@ -37,6 +37,12 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LISTINGS).parquet(path).select(*schemas.LISTING_COLUMNS)
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of `schema`, found by name, in its order and with its types."""
+    columns = schemas.column_types(schema).items()
+    return rows.selectExpr(*(f"cast({name} as {sql_type}) as {name}" for name, sql_type in columns))
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few rows, or none, as part of the plan. Unlike a list, Arrow needs no Python workers."""
     names = StructType.fromDDL(schema).names

@@ -1,5 +1,6 @@
 """Stored tables stay whole when a job stops, and don't change when it runs again."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -55,7 +56,7 @@ def test_a_second_bootstrap_touches_no_file(spark, odd_dir, tmp_path):
 
 
 def test_sql_sees_every_load_and_the_newest_price_list(spark, tmp_path):
-    store = CatalogStore(spark, tmp_path / "it's here", database="seen_by_sql")
+    store = CatalogStore(spark, os.path.relpath(tmp_path / "it's here"), database="seen_by_sql")
     store.bootstrap()
     assert spark.table("seen_by_sql.listings").count() == 0
     store.append(items(spark, "A", "B"), "first")
