@@ -46,18 +46,28 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_size: int = 4000) ->
     `points` has a unique string `id`, a `group` (null if the point belongs to none) and `point`,
     an array of doubles. The result has `id`, `rank`, `neighbour` and the Euclidean `distance`.
     """
+    points = materialize(points.select("id", "group", "point"))
+    # Copies of a point in one group have the same neighbours, and no one can use more than `k` of
+    # them. So only the first asks, only the first `k` are searched, and all get the answer.
+    copy = "row_number() over (partition by group, point order by id) as copy"
+    firsts = materialize(points.selectExpr("*", copy).where(f"copy <= {k:d}"))
+    n_firsts, n_axes = firsts.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
+    found = _find_neighbours(firsts, n_firsts, n_axes, k, cell_size)
+    found = materialize(found.join(firsts, "id").drop("id", "copy"))
+    answered = skew.salted_join(points, found, ["group", "point"], lookup_rows=k * n_firsts)
+    return answered.select("id", "rank", "neighbour", "distance")
+
+
+def _find_neighbours(
+    points: DataFrame, n_points: int, n_axes: int, k: int, cell_size: int
+) -> DataFrame:
     offset = f"pmod(xxhash64(id, axis), {2**32}) * {JITTER / 2**32!r}D"
-    points = materialize(
-        points.selectExpr(
-            "id",
-            "xxhash64(group) as group",
-            f"transform(point, (x, axis) -> x + {offset}) as point",
-            f"if(group is null, {_UNGROUPED}, {_GROUPED}) as cell",
-        )
-    )
-    cells, levels = _cut_into_cells(points, cell_size)
+    jittered = f"transform(point, (x, axis) -> x + {offset}) as point"
+    columns = ["id", "xxhash64(group) as group", jittered]
+    roots = points.selectExpr(*columns, f"if(group is null, {_UNGROUPED}, {_GROUPED}) as cell")
+    cells, levels = _cut_into_cells(roots, n_points, n_axes, cell_size)
 
-    askers = points.where(f"cell = {_GROUPED}").drop("cell")
+    askers = points.where("group is not null and copy = 1").selectExpr(*columns)
     home = _reachable_cells(askers.withColumn("radius", F.lit(0.0)), levels)
     found = _best(_search(home.withColumn("radius", F.lit(math.inf)), cells, k), k)
     if not levels:
@@ -73,9 +83,10 @@ def _child(part: str) -> str:
     return f"if(cuts is null, cell, xxhash64(cell, {part})) as cell"
 
 
-def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[_Level]]:
+def _cut_into_cells(points: DataFrame, n_points: int, n_axes: int, cell_size: int) -> tuple[
+    DataFrame, list[_Level]
+]:
     """The points in their final cells, and the levels of cuts that lead there."""
-    n_points, n_axes = points.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
     parts = max(2, math.ceil((n_points / cell_size) ** (1 / n_axes)))
     quantiles = ", ".join(f"{part / parts!r}D" for part in range(1, parts))
     levels = []

@@ -46,8 +46,9 @@ def recommend_similar_titles(
     substitutes = titles.selectExpr(
         "url as substitute_url", "title as substitute_title", "offered_by"
     )
+    suggested = nearest.join(exclusives, "url")
     return (
-        salted_join(materialize(nearest.join(exclusives, "url")), substitutes, ["substitute_url"])
+        salted_join(suggested, substitutes, ["substitute_url"], lookup_rows=titles.count())
         .withColumn("substitute_provider", F.expr("get(array_remove(offered_by, provider), 0)"))
         .selectExpr(
             "url",

@@ -14,6 +14,7 @@ Segments are used first. Titles in a crowded segment are matched by deletions in
 from pyspark.sql import DataFrame
 
 from reelmeter.operators.skew import join_summary
+from reelmeter.session import shuffle_width
 from reelmeter.sources.folders import materialize
 
 MAX_DISTANCE = 2
@@ -55,7 +56,11 @@ def similar_title_pairs(listings: DataFrame, min_length: int = 8, crowded: int =
     segments = join_summary(segments, crowds, ["signature"], "left")
 
     sparse = segments.where("count is null")
-    deletions = _deletion_signatures(segments.where("count > 0").select(*_TITLE).distinct())
+    in_crowds = segments.where("count > 0").select(*_TITLE).distinct()
+    # Spark would gather these few rows in one task, not knowing how they are about to multiply.
+    deletions = _deletion_signatures(
+        in_crowds.repartition(shuffle_width(titles.sparkSession), "title")
+    )
     pairs = _close_pairs(sparse.where("is_own"), sparse).union(_close_pairs(deletions, deletions))
     return pairs.distinct()
 
