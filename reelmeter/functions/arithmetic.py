@@ -21,6 +21,11 @@ def exact_sum(number: str) -> Column:
     )
 
 
+def exact_mean(number: str) -> Column:
+    """The unrounded mean of the non-null values, from their `exact_sum`; null if there are none."""
+    return F.try_divide(exact_sum(number).cast("double"), F.expr(f"count({number})"))
+
+
 def rounded_ratio(numerator: str, denominator: str, digits: int) -> Column:
     """The quotient of two integer or decimal SQL expressions, rounded half away from zero.
 

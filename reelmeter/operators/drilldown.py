@@ -2,10 +2,10 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import exact_sum
+from reelmeter.functions.arithmetic import exact_mean, exact_sum
 from reelmeter.functions.times import week_of
 from reelmeter.operators.long_form import with_shares
 from reelmeter.operators.newest import LISTING_ORDER, OFFER_KEY, newest
@@ -14,17 +14,6 @@ from reelmeter.operators.providers import attach_providers, join_providers, reso
 from reelmeter.schemas import CATEGORIES
 
 
-def _rating_totals(rules: Rules) -> list[Column]:
-    return [
-        exact_sum(rules.voted_rating).alias("rating_sum"),
-        F.expr(f"count({rules.voted_rating}) as n_rated"),
-    ]
-
-
-def _mean_of_totals() -> Column:
-    return F.expr("try_divide(double(sum(rating_sum)), sum(n_rated)) as avg_rating")
-
-
 def age_rating_distribution(listings: DataFrame, providers: DataFrame) -> DataFrame:
     """Each provider's listings by age rating as spelled, null included, with their shares."""
     counts = listings.groupBy("provider_id", "age_rating").agg(F.count("*").alias("n_listings"))
@@ -45,9 +34,16 @@ def catalog_cube(listings: DataFrame, providers: DataFrame, rules: Rules = Rules
     )
     measures = (
         rows.groupBy(dimensions)
-        .agg(F.count("*").alias("n_listings"), *_rating_totals(rules))
+        .agg(
+            F.expr("count(*) as n_listings"),
+            F.expr(f"count({rules.voted_rating}) as n_rated"),
+            exact_sum(rules.voted_rating).alias("rating_sum"),
+        )
         .cube(dimensions)
-        .agg(F.sum("n_listings").alias("n_listings"), _mean_of_totals())
+        .agg(
+            F.expr("sum(n_listings) as n_listings"),
+            F.expr("try_divide(double(sum(rating_sum)), sum(n_rated)) as avg_rating"),
+        )
         .withColumn("cell", F.struct(dimensions))
     )
     subtotals = ", ".join(
@@ -76,13 +72,13 @@ def weekly_provider_trends(
     listings: DataFrame, providers: DataFrame, rules: Rules = Rules()
 ) -> DataFrame:
     """Each provider's distinct urls and mean rating per week, with its change and its rank."""
-    per_url = (
+    weeks = (
         listings.where("extracted_at is not null")
-        .groupBy("provider_id", week_of("extracted_at").alias("week"), "url")
-        .agg(*_rating_totals(rules))
-    )
-    weeks = per_url.groupBy("provider_id", "week").agg(
-        F.count("url").alias("n_urls"), _mean_of_totals()
+        .groupBy("provider_id", week_of("extracted_at").alias("week"))
+        .agg(
+            F.countDistinct("url").alias("n_urls"),
+            exact_mean(rules.voted_rating).alias("avg_rating"),
+        )
     )
     return join_providers(weeks, providers).selectExpr(
         "provider",
@@ -130,7 +126,7 @@ def current_catalog_comparison(
     totals = offers.groupBy("provider_id").agg(
         F.expr("sum(n_listings) as n_listings"),
         F.expr("count(*) as n_titles"),
-        F.try_divide(exact_sum("rating").cast("double"), F.count("rating")).alias("avg_rating"),
+        exact_mean("rating").alias("avg_rating"),
         F.expr("count_if(is_exclusive) as n_exclusive"),
     )
     return join_providers(totals, providers).selectExpr(

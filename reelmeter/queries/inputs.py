@@ -1,13 +1,17 @@
 """What the queries share: their default parameters, their main tables and their output folder."""
 
+import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmeter import schemas
 from reelmeter.operators.profile import Rules
 from reelmeter.sources.folders import scratch_path
+from reelmeter.sources.landing import LandingFolder, replay
 from reelmeter.sources.store import CatalogStore
-from reelmeter.sources.tables import read_table
+from reelmeter.sources.tables import read_landed, read_table, table_path
 
 # A data folder is an archive, so the queries run on a fixed clock and give repeatable results.
 LOADED_AT = datetime(2025, 5, 1)
@@ -23,6 +27,28 @@ def output_path(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
+def landing_of(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    output: str,
+    columns: Sequence[str] | None = None,
+    batches: int = 3,
+) -> LandingFolder:
+    """A table as a landing folder that a stream takes in about `batches` batches.
+
+    A table of many files is read where it lies. Otherwise it is first split into files under
+    `output`, with only the `columns` that the stream needs if those are given.
+    """
+    table = read_table(spark, data_dir, name)
+    n_files = len(table.inputFiles())
+    if n_files > batches:
+        path, per_batch = table_path(data_dir, name), math.ceil(n_files / batches)
+        return LandingFolder(path, schemas.TABLES[name], files_per_batch=per_batch)
+    archive = table.select(*columns) if columns else read_landed(spark, data_dir, name)
+    return replay(archive, f"{output}/landing", name, batches=batches)
+
+
 def new_store(spark: SparkSession, data_dir: str, output: str | None) -> CatalogStore:
     """A store under `output` that has the data folder's price list."""
     store = CatalogStore(spark, output_path(spark, output))

@@ -22,14 +22,19 @@ DEFAULT_PROVIDERS = (
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file, or folder of files, that holds a table of a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, under its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A data folder's table of responses or pages, ready to be parsed on all cores."""
-    return LandingFolder(f"{data_dir}/{name}.parquet", schemas.TABLES[name]).read(spark)
+    return LandingFolder(table_path(data_dir, name), schemas.TABLES[name]).read(spark)
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import rounded_ratio
+from reelmeter.functions.arithmetic import exact_sum, rounded_ratio
 from reelmeter.operators import long_form, reports, scores
 from reelmeter.operators.exclusivity import exclusive_counts
 from reelmeter.operators.profile import Rules, provider_figures, provider_profile
@@ -153,6 +153,12 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark, numerator, denominato
     assert row.select(rounded_ratio("a", "b", 2)).first()[0] == expected
 
 
+def test_doubles_add_up_as_the_decimals_they_print_as(spark):
+    values = [0.1, 0.2, 7.12345, 6.933333333333334, -1e-7, 123456.5]
+    rows = frame(spark, "x double", zip([*values, None]))
+    assert rows.select(exact_sum("x")).first()[0] == sum(Decimal(repr(x)) for x in values)
+
+
 def test_a_refresh_publishes_whole_reports_and_replaces_the_earlier_ones(spark, catalog, tmp_path):
     everything, providers = catalog
     dashboard = Dashboard(spark, tmp_path)

@@ -12,6 +12,7 @@ from reelmeter import schemas
 from reelmeter.queries import streams, streams_sql
 from reelmeter.sources.landing import LandingFolder
 from reelmeter.sources.store import CatalogStore
+from reelmeter.sources.tables import read_table
 from reelmeter.streaming import crawl_monitor, live_catalog
 from reelmeter.streaming.ingest import stream_api_ingest
 from reelmeter.streaming.runtime import LiveTable
@@ -131,6 +132,15 @@ def test_a_late_answer_corrects_a_timeout(spark, tmp_path):
     assert tuples(latency.catch_up()) == [(1, "/a", noon, 600, False)]
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
+    split = read_table(spark, odd_dir, "listings").repartition(7)
+    split.write.parquet(str(tmp_path / "data" / "listings.parquet"))
+    found = streams.stream_exclusivity(spark, str(tmp_path / "data"), str(tmp_path / "output"))
+    assert_same_rows(found, duck(odd_dir).sql(streams_sql.STREAM_EXCLUSIVITY).fetchall())
+    assert not (tmp_path / "output" / "landing").exists()
+    assert len(list((tmp_path / "output" / "table").iterdir())) == 3
+
+
 def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, odd_dir):
     before = spark.conf.getAll
     streams.stream_exclusivity(spark, odd_dir)
