@@ -4,7 +4,9 @@ Every stream takes an `interval` such as `"1 minute"` to keep running. Without o
 the files that have landed, in as many batches as they need, and stops.
 """
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +31,7 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start_stream(
@@ -38,15 +41,23 @@ def start_stream(
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     if Folder(spark, checkpoint).is_mounted():
         defaults |= _MOUNTED_CHECKPOINT_SETTINGS
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with _where_unset(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+
+@contextmanager
+def _where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment, one thread at a time. A stream copies them when it starts."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class LiveTable:

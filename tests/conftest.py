@@ -12,8 +12,6 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
-        # The jobs here are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,8 +19,24 @@ def _stated_queries():
                 yield pytest.param(getattr(module, constant.lower()), sql, id=constant.lower())
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, any_dir, request):
+    """The future columns and rows of the selected queries. Their small jobs run side by side."""
+
+    def run(query):
+        result = query(spark, any_dir)
+        return result.columns, result.collect()
+
+    cases = (item for item in request.session.items if item.path == request.path)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in cases)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_its_statement(spark, any_dir, query, sql):
-    actual, expected = query(spark, any_dir), duck(any_dir).sql(sql)
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+def test_query_matches_its_statement(any_dir, outcomes, query, sql):
+    columns, rows = outcomes[query].result()
+    expected = duck(any_dir).sql(sql)
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
