@@ -18,7 +18,7 @@ from reelmeter.operators import skew
 from reelmeter.sources.folders import materialize
 
 # Every coordinate is moved by up to this much, by a hash of the point's id. That breaks ties, and
-# lets the cuts divide even a mass of identical points.
+# lets a cut divide the points even where most of them have the same value.
 JITTER = 1e-6
 _PROBES_PER_BLOCK = 64
 
@@ -61,6 +61,7 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_size: int = 4000) ->
 def _find_neighbours(
     points: DataFrame, n_points: int, n_axes: int, k: int, cell_size: int
 ) -> DataFrame:
+    """The neighbours of every first `copy`: from its home cells, then from those within reach."""
     offset = f"pmod(xxhash64(id, axis), {2**32}) * {JITTER / 2**32!r}D"
     jittered = f"transform(point, (x, axis) -> x + {offset}) as point"
     columns = ["id", "xxhash64(group) as group", jittered]
