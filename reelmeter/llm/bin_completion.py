@@ -6,9 +6,14 @@ sums are the bits of an integer.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 Bin = tuple[int, ...]
 
+# Exact fillings can use up the short items too early. A search that runs out of steps is restarted,
+# and then first tries a single item if that leaves at most this share of the bin empty.
+_TOLERANCES = (0, 1 / 128, 1 / 16)
+
 
 def pack(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     """Bins that hold all `lengths`, each from 1 to `capacity`.
@@ -16,7 +21,13 @@ def pack(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     The result is optimal if the search ends within `max_steps`. Otherwise it is the best one found,
     which never has more bins than best fit.
     """
-    return _Search(lengths, capacity, max_steps).run()
+    incumbent = best_fit(lengths, capacity)
+    for share in _TOLERANCES:
+        search = _Search(incumbent, capacity, int(share * capacity), max_steps // len(_TOLERANCES))
+        incumbent = search.run()
+        if search.steps_left > 0:
+            break
+    return incumbent
 
 
 def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
@@ -53,12 +64,13 @@ def least_waste(counts: Sequence[int]) -> int:
 class _Search:
     """Depth-first branch and bound. Each level completes the bin of the longest item left."""
 
-    def __init__(self, lengths: Sequence[int], capacity: int, max_steps: int):
-        self.capacity, self.steps_left, self.total = capacity, max_steps, sum(lengths)
+    def __init__(self, incumbent: list[Bin], capacity: int, tolerance: int, max_steps: int):
+        self.incumbent, self.capacity = incumbent, capacity
+        self.tolerance, self.steps_left = tolerance, max_steps
         self.counts, self.present = [0] * (capacity + 1), 0
-        for length in lengths:
+        for length in chain.from_iterable(incumbent):
             self._put_back(length)
-        self.incumbent = best_fit(lengths, capacity)
+        self.total = sum(map(sum, incumbent))
         self.fewest = -(-(self.total + least_waste(self.counts)) // capacity)
 
     def run(self) -> list[Bin]:
@@ -99,22 +111,30 @@ class _Search:
         longest = self.present.bit_length() - 1
         room = self.capacity - longest
         self._take(longest)
-        if self.counts[room]:
-            # A single item that fills the bin dominates every other filling.
-            self._take(room)
-            yield (longest, room), waste
-            self._put_back(room)
-        else:
-            sums = self._reachable_sums(room)
-            for filled in _descending(sums):
-                slack = room - filled
-                if waste + slack > self._allowed_waste():
-                    break
-                for filling in self._fillings(filled, room, sums):
-                    if not self._is_dominated(filling, slack):
-                        yield (longest, *filling), waste + slack
+        for filling in self._fillings_in_order(room, waste):
+            slack = room - sum(filling)
+            if waste + slack <= self._allowed_waste() and not self._is_dominated(filling, slack):
+                yield (longest, *filling), waste + slack
         self._put_back(longest)
 
+    def _fillings_in_order(self, room: int, waste: int) -> Iterator[Bin]:
+        single = (self.present & ((2 << room) - 1)).bit_length() - 1
+        goes_first = single > 0 and room - single <= self.tolerance
+        if goes_first:
+            self._take(single)
+            yield (single,)
+            self._put_back(single)
+        # A single item that fills the bin dominates every other filling.
+        if single == room:
+            return
+        sums = self._reachable_sums(room)
+        for filled in _descending(sums):
+            if waste + room - filled > self._allowed_waste():
+                return
+            for filling in self._fillings(filled, room, sums):
+                if not goes_first or filling != (single,):
+                    yield filling
+
     def _reachable_sums(self, room: int) -> int:
         sums, in_room = 1, (2 << room) - 1
         for length in _descending(self.present & in_room):

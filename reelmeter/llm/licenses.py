@@ -142,11 +142,12 @@ class _Scanner:
     def _closest(self, folded: str, index: int, origin: int) -> tuple[int, int, int] | None:
         """The best match near `origin`. With n edits, its ends are within n of the phrase's own."""
         phrase = self._phrases[index]
+        numbers = set(_NUMBER.findall(phrase))
         for edits, pattern in enumerate(self._patterns[index]):
             for before in _spaces_near(folded, origin - 1, edits):
                 for end in _spaces_near(folded, origin + len(phrase), edits):
                     span = folded[before + 1 : end]
-                    if pattern.fullmatch(span) and _NUMBER.findall(span) == _NUMBER.findall(phrase):
+                    if pattern.fullmatch(span) and numbers.issubset(_NUMBER.findall(span)):
                         return edits, before + 1, end
         return None
 

@@ -40,7 +40,7 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, group_size: int = 20_000, steps_per_piece: int = 100
+    pieces: DataFrame, capacity: int, group_size: int = 20_000, steps_per_piece: int = 40
 ) -> DataFrame:
     """Add a `sequence_id` and a gapless `offset` to rows with a `length` from 1 to `capacity`.
 

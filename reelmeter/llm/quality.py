@@ -119,6 +119,7 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
     """The counts, in terms of a text's `body`, `words` and `lines`."""
     listed = ", ".join(map(quoted, sorted(stop_words))) or "null"
     is_stop_word = f"lower(trim(trailing '.,;:!?' from word)) in ({listed})"
+    trails_off = r"trim(trailing ' \t\r' from line) like any ('%...', '%…')"
     return {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -130,7 +131,7 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
         "n_stop_words": f"size(filter(words, word -> {is_stop_word}))",
         "n_lines": "size(lines)",
         "n_bullet_lines": r"size(filter(lines, line -> line rlike r'^\s*[-*•‣◦]'))",
-        "n_ellipsis_lines": "size(filter(lines, line -> rtrim(line) like any ('%...', '%…')))",
+        "n_ellipsis_lines": f"size(filter(lines, line -> {trails_off}))",
     }
 
 

@@ -22,7 +22,7 @@ from reelmeter.sources.folders import materialize
 _SIZES = ("size", "n_tokens", "n_rows")
 # A group is heavy beyond this share of a shard in any size, which bounds how many there are.
 _HEAVY_SHARE = 1 / 256
-# A lot is placed in rounds of about this many groups per shard.
+# Light groups are placed in rounds of about this many per shard.
 _GROUPS_PER_ROUND = 64
 _PLACES = "key bigint, slice bigint, shard int, size bigint, n_tokens bigint, n_rows bigint"
 
@@ -42,8 +42,10 @@ def assign_shards(
     by `doc_id` with nulls first.
 
     Documents with an equal `group`, by default the text, share a shard. Only a group with more
-    bytes than a whole shard is split, since no balance could be kept otherwise. Carry the text and
-    write the result with `partitionBy("shard")` to store the shards.
+    bytes than a whole shard is split, since no balance could be kept otherwise. Where large groups
+    keep the three sizes from all being even, bytes come first.
+
+    To store the shards, carry the text and write the result with `partitionBy("shard")`.
     """
     if n_shards < 1:
         raise ValueError("there is at least one shard")
@@ -96,58 +98,49 @@ def _place_groups(
     unit = np.where(capacity > 0, capacity, 1)
     is_heavy = F.greatest(*(F.col(name) / size for name, size in zip(_SIZES, unit))) > _HEAVY_SHARE
 
-    def in_lots(some: DataFrame, n_lots: int, place) -> DataFrame:
-        def place_lot(lot: pa.Table) -> pa.Table:
-            lot = lot.sort_by([("size", "descending"), ("key", "ascending"), ("slice", "ascending")])
+    def in_lots(some: DataFrame, n_lots: int, room: np.ndarray, round_size: float) -> DataFrame:
+        def place(lot: pa.Table) -> pa.Table:
+            lot = lot.sort_by([(name, "descending") for name in ("size", "key", "slice")])
             sizes = np.column_stack([lot[name].to_numpy() for name in _SIZES]) / unit
-            shards = pa.array(place(sizes, lot["lot"][0].as_py()), pa.int32())
-            return lot.drop_columns("lot").append_column("shard", shards)
+            # Lots break ties differently, or their small errors would add up in the same shards.
+            shards = np.roll(np.arange(n_shards, dtype=np.int32), lot["lot"][0].as_py())
+            placed = shards[place_by_dot_product(sizes, room[shards], round_size)]
+            return lot.drop_columns("lot").append_column("shard", pa.array(placed))
 
         return (
             some.withColumn("lot", F.expr(f"pmod(xxhash64(key, slice), {n_lots})"))
             .repartition(shuffle_width(groups.sparkSession), "lot")
             .groupBy("lot")
-            .applyInArrow(place_lot, _PLACES)
+            .applyInArrow(place, _PLACES)
         )
 
     empty = np.ones((n_shards, len(_SIZES)))
-    heavy = materialize(
-        in_lots(groups.where(is_heavy), 1, lambda sizes, _: place_by_dot_product(sizes, empty.copy()))
-    )
+    heavy = materialize(in_lots(groups.where(is_heavy), 1, empty, math.inf))
     room = empty.copy()
     for shard, *taken in heavy.groupBy("shard").agg(*_sums()).collect():
         room[shard] -= np.array(taken) / unit
     n_lots = max(1, math.ceil(capacity[-1] * n_shards / lot_size))
-    light = in_lots(groups.where(~is_heavy), n_lots, lambda sizes, lot: _fill(sizes, room, lot))
-    return heavy.union(light)
-
-
-def place_by_dot_product(sizes: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The bin for each row of `sizes`, in order. Each is taken from its bin's `residual` capacity.
-
-    Ties go to the first bin.
-    """
-    bins = np.empty(len(sizes), np.int32)
-    for index, size in enumerate(sizes):
-        bins[index] = best = (residual @ size).argmax()
-        residual[best] -= size
-    return bins
+    return heavy.union(in_lots(groups.where(~is_heavy), n_lots, room, _GROUPS_PER_ROUND * n_shards))
 
 
-def _fill(sizes: np.ndarray, room: np.ndarray, lot: int) -> np.ndarray:
-    """Place a lot, sorted by size, so that each shard gets its share of the `room` in every size.
+def place_by_dot_product(sizes: np.ndarray, room: np.ndarray, round_size: float) -> np.ndarray:
+    """The bin for each row of `sizes`, largest first, so that bins fill in proportion to `room`.
 
-    Each round takes groups of all sizes and adds their share to the residual capacities. What a
-    shard falls short of in one round thus draws the right kind of group in the next.
+    Rows are placed in rounds, each with rows of all sizes. A round adds its share to the residual
+    capacities, so what a bin falls short of in one round draws the right kind of row in the next.
+    The first size is binding: only bins with space for it compete, or else those with the most.
     """
-    # Lots break ties differently, or their small errors would add up in the same shards.
-    shards = np.roll(np.arange(len(room)), lot)
-    shares = np.maximum(room[shards], 1e-12)
+    shares = np.maximum(room, 1e-12)
     shares /= shares.sum(axis=0)
-    residual = np.zeros_like(shares)
-    placed = np.empty(len(sizes), np.int32)
-    n_rounds = math.ceil(len(sizes) / (_GROUPS_PER_ROUND * len(room)))
+    residual, space = np.zeros_like(shares), shares[:, 0] * sizes[:, 0].sum()
+    bins = np.empty(len(sizes), np.int32)
+    n_rounds = max(1, math.ceil(len(sizes) / round_size))
     for first in range(n_rounds):
         residual += shares * sizes[first::n_rounds].sum(axis=0)
-        placed[first::n_rounds] = shards[place_by_dot_product(sizes[first::n_rounds], residual)]
-    return placed
+        for index in range(first, len(sizes), n_rounds):
+            size = sizes[index]
+            fits = space >= min(size[0], space.max())
+            bins[index] = best = np.where(fits, residual @ size, -np.inf).argmax()
+            residual[best] -= size
+            space[best] -= size[0]
+    return bins
