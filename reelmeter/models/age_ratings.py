@@ -1,54 +1,72 @@
 """Learning age ratings from the words of synopses."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmeter.models.features import Predictions, holdout_split, synopsis_words
 from reelmeter.operators.newest import latest_titles
+from reelmeter.operators.skew import salted_join
 from reelmeter.sources.folders import materialize
 
 # Brazil's age ratings; `L` is for all ages. Other spellings count as unknown.
 AGE_RATINGS = ("L", "10", "12", "14", "16", "18")
 
 
-def predict_age_ratings(listings: DataFrame, vocabulary_size: int = 1 << 16) -> Predictions:
+def predict_age_ratings(listings: DataFrame) -> Predictions:
     """A `predicted_label` for the newest listing of every url, by naive Bayes.
 
-    The model is a table of word counts, so training is an aggregation and needs no iterations.
+    The model is a DataFrame with the counts of every word, so training is an aggregation,
+    predicting is a join, and the vocabulary may be of any size.
     The evaluation has its `accuracy` on the test titles and the `baseline_accuracy` of always
     answering with the commonest label.
     """
     label = F.when(F.col("age_rating").isin(*AGE_RATINGS), F.col("age_rating"))
     words = F.array_append(synopsis_words(), F.concat(F.lit("category:"), "category"))
+    words = F.transform(words, lambda word: F.xxhash64(word))
     titles = materialize(
         latest_titles(listings)
         .withColumn("label", label)
         .select("url", holdout_split("label"), "label", words.alias("words"))
     )
     train = titles.where("split = 'train'")
-    counts = train.groupBy("label").count().collect()
-    labels = [row.label for row in sorted(counts, key=lambda row: (-row["count"], row.label))]
-    commonest = F.lit(labels[0] if labels else AGE_RATINGS[0])
+    counts = dict(train.groupBy("label").count().collect()) or {AGE_RATINGS[0]: 1}
+    labels = sorted(counts, key=lambda label: (-counts[label], label))
+    commonest = F.lit(labels[0])
 
-    if len(labels) > 1:
-        vectorizer = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=vocabulary_size
-        )
-        features = vectorizer.fit(train).transform(titles)
-        numbered = features.where("split = 'train'").withColumn(
-            "number", F.array_position(F.lit(labels), F.col("label")) - 1
+    # Ties go to the commoner label.
+    scores = F.array(
+        *(
+            F.expr(f"{math.log(counts[label])!r}D + coalesce(evidence_{label}, 0)")
+            for label in labels
         )
-        scored = NaiveBayes(labelCol="number").fit(numbered).transform(features)
-        answer = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    else:
-        scored, answer = titles, commonest
-
-    predicted = scored.select("url", "split", "label", answer.alias("predicted_label"))
+    )
+    answer = F.element_at(F.lit(labels), F.array_position(scores, F.array_max(scores)).cast("int"))
+    predicted = titles.join(_evidence(titles, labels), "url", "left").select(
+        "url", "split", "label", answer.alias("predicted_label")
+    )
     evaluation = predicted.where("split = 'test'").withColumn("baseline", commonest).selectExpr(
         "count(*) as n_test",
         "avg(int(predicted_label = label)) as accuracy",
         "avg(int(baseline = label)) as baseline_accuracy",
     )
     return Predictions(predicted, evaluation)
+
+
+def _evidence(titles: DataFrame, labels: list[str]) -> DataFrame:
+    """Per url and label, the log likelihood of the words that any training title has."""
+    mentions = titles.selectExpr("url", "split", "label", "explode(words) as word")
+    by_word = materialize(
+        mentions.where("split = 'train'")
+        .groupBy("word")
+        .agg(*(F.expr(f"count_if(label = '{label}') + 1 as n_{label}") for label in labels))
+    )
+    totals = (f"coalesce(sum(n_{label}), 1)" for label in labels)
+    n_words, *totals = by_word.selectExpr("count(*)", *totals).first()
+    likelihoods = (
+        F.expr(f"sum(ln(n_{label} / {total})) as evidence_{label}")
+        for label, total in zip(labels, totals)
+    )
+    known = salted_join(mentions, by_word, ["word"], lookup_rows=n_words)
+    return known.groupBy("url").agg(*likelihoods)

@@ -1,182 +1,123 @@
-"""Exact nearest neighbours in a few dimensions, without comparing all points.
+"""Near neighbours by words and a few numbers, with a fixed amount of work per word of an item.
 
-The points are cut at quantiles, one dimension after another, into cells of bounded size. A point
-first searches its home cells. That gives a radius within which its neighbours must lie, and it
-then visits only the other cells which that radius reaches. Cuts and cells are DataFrames, so
-nothing that grows with the points is collected.
+Items that share a word are lined up along a Z-order curve through their points, which is shifted
+differently for every word (Liao, Lopez and Leutenegger, 2001). An item meets only those just before
+and after it. A rare word thus brings all its items together, and a common one those that are also
+close in their numbers. The most promising of the items met are then measured exactly.
 """
 
-import math
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmeter.operators import skew
+from reelmeter.operators.skew import in_ordered_chunks, salted_join
 from reelmeter.sources.folders import materialize
 
-# Every coordinate is moved by up to this much, by a hash of the point's id. That breaks ties, and
-# lets a cut divide the points even where most of them have the same value.
-JITTER = 1e-6
-_PROBES_PER_BLOCK = 64
-
-# Points without a group are cut into cells of their own. Anyone may use them, so they give a tight
-# radius even to a point that is surrounded by its own group.
-_UNGROUPED, _GROUPED = "0L", "1L"
+# Lines that hold every item, for those whose nearest neighbours share no word with them.
+_COMMON_LINES = 2
+# The curve takes this many bits of each coordinate, and runs through this many units on each axis.
+_CURVE_BITS = 10
+_CURVE_UNITS = 32
+# For each neighbour that is asked for, this many of the items met are measured exactly.
+_SHORTLIST = 3
 
 
-class _Level(NamedTuple):
-    """The cells that are divided along one `axis`, each with its `cuts`, and their number."""
+def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 8) -> DataFrame:
+    """For each item that has a group, `k` near items outside that group, or all there are.
 
-    axis: int
-    divided: DataFrame
-    n_cells: int
+    `items` has a unique `id`, a `group` (null if the item belongs to none), a `point` (an array of
+    up to five doubles of about unit spread) and `terms` (a map from bigint to weight). The result
+    has `id`, `rank`, `neighbour` and the Euclidean `distance` over point and terms together.
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        if self.n_cells > skew.MAX_BROADCAST_ROWS:
-            rows = materialize(rows)
-        return skew.salted_join(rows, self.divided, ["cell"], "left", lookup_rows=self.n_cells)
+    The search is approximate; a longer `reach` along the lines finds more of the very nearest.
+    """
+    items = materialize(
+        items.selectExpr(
+            "*",
+            "monotonically_increasing_id() as number",
+            "if(group is null, null, xxhash64(group)) as side",
+            "aggregate(map_values(terms), 0D, (sum, weight) -> sum + weight * weight) as square",
+        )
+    )
+    (n_axes,) = items.selectExpr("coalesce(max(size(point)), 1)").first()
+    met = meetings(items, n_axes, reach)
+    shortlist = _best(met, "estimate", _SHORTLIST * k).select("number", "other")
+    candidates = materialize(shortlist.union(_stand_ins(items, k)).distinct())
+
+    own, others = (
+        items.selectExpr(f"number as {key}", f"struct(id, point, terms, square) as {name}")
+        for key, name in (("number", "a"), ("other", "b"))
+    )
+    products = "map_values(map_zip_with(a.terms, b.terms, (term, x, y) -> coalesce(x * y, 0D)))"
+    dot = f"aggregate({products}, 0D, (sum, product) -> sum + product)"
+    distance = f"sqrt(greatest({_gap(n_axes)} + a.square + b.square - 2 * {dot}, 0D))"
+    measured = (
+        salted_join(candidates, others, ["other"])
+        .join(own, "number")
+        .selectExpr("number", "a.id", "b.id as other", f"{distance} as distance")
+    )
+    return _best(measured, "distance", k).selectExpr("id", "rank", "other as neighbour", "distance")
 
 
-def nearest_in_other_groups(points: DataFrame, k: int, cell_size: int = 4000) -> DataFrame:
-    """For each point that has a group, the `k` nearest points outside that group.
+def meetings(items: DataFrame, n_axes: int, reach: int) -> DataFrame:
+    """Each `other` item that an item's `number` meets, and an `estimate` that orders them.
 
-    `points` has a unique string `id`, a `group` (null if the point belongs to none) and `point`,
-    an array of doubles. The result has `id`, `rank`, `neighbour` and the Euclidean `distance`.
+    It is their squared distance less a constant, counting only the words on whose lines they met.
     """
-    points = materialize(points.select("id", "group", "point"))
-    # Copies of a point in one group have the same neighbours, and no one can use more than `k` of
-    # them. So only the first asks, only the first `k` are searched, and all get the answer.
-    copy = "row_number() over (partition by group, point order by id) as copy"
-    firsts = materialize(points.selectExpr("*", copy).where(f"copy <= {k:d}"))
-    n_firsts, n_axes = firsts.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
-    found = _find_neighbours(firsts, n_firsts, n_axes, k, cell_size)
-    found = materialize(found.join(firsts, "id").drop("id", "copy"))
-    answered = skew.salted_join(points, found, ["group", "point"], lookup_rows=k * n_firsts)
-    return answered.select("id", "rank", "neighbour", "distance")
-
-
-def _find_neighbours(
-    points: DataFrame, n_points: int, n_axes: int, k: int, cell_size: int
-) -> DataFrame:
-    """The neighbours of every first `copy`: from its home cells, then from those within reach."""
-    offset = f"pmod(xxhash64(id, axis), {2**32}) * {JITTER / 2**32!r}D"
-    jittered = f"transform(point, (x, axis) -> x + {offset}) as point"
-    columns = ["id", "xxhash64(group) as group", jittered]
-    roots = points.selectExpr(*columns, f"if(group is null, {_UNGROUPED}, {_GROUPED}) as cell")
-    cells, levels = _cut_into_cells(roots, n_points, n_axes, cell_size)
-
-    askers = points.where("group is not null and copy = 1").selectExpr(*columns)
-    home = _reachable_cells(askers.withColumn("radius", F.lit(0.0)), levels)
-    found = _best(_search(home.withColumn("radius", F.lit(math.inf)), cells, k), k)
-    if not levels:
-        return found
-    found = materialize(found)
-    radii = found.where(f"rank = {k:d}").selectExpr("id", "distance as radius")
-    askers = askers.join(radii, "id", "left").fillna(math.inf, ["radius"])
-    further = _reachable_cells(askers, levels).where("gap > 0")
-    return _best(found.drop("rank").unionByName(_search(further, cells, k)), k)
-
-
-def _child(part: str) -> str:
-    return f"if(cuts is null, cell, xxhash64(cell, {part})) as cell"
-
-
-def _cut_into_cells(points: DataFrame, n_points: int, n_axes: int, cell_size: int) -> tuple[
-    DataFrame, list[_Level]
-]:
-    """The points in their final cells, and the levels of cuts that lead there."""
-    parts = max(2, math.ceil((n_points / cell_size) ** (1 / n_axes)))
-    quantiles = ", ".join(f"{part / parts!r}D" for part in range(1, parts))
-    levels = []
-    for axis in range(n_axes):
-        divided = materialize(
-            points.groupBy("cell")
-            .agg(
-                F.expr("count(*) as size"),
-                F.expr(f"approx_percentile(point[{axis}], array({quantiles}), 1000) as cuts"),
-                F.expr("if(min(group) = max(group), min(group), null) as sole_group"),
-            )
-            .where(f"size > {cell_size:d}")
-        )
-        n_cells, largest = divided.selectExpr("count(*)", "coalesce(max(size), 0)").first()
-        if n_cells:
-            levels.append(_Level(axis, divided, n_cells))
-            child = _child(f"size(filter(cuts, cut -> cut < point[{axis}]))")
-            points = levels[-1].attach(points).selectExpr("id", "group", "point", child)
-        if largest <= cell_size * parts:
-            break
-    return points, levels
-
-
-def _reachable_cells(askers: DataFrame, levels: list[_Level]) -> DataFrame:
-    """One probe per asker and cell within its `radius`; `gap` is the distance to that cell."""
-    roots = f"explode(array({_UNGROUPED}, {_GROUPED})) as cell"
-    probes = askers.selectExpr("*", roots, "0D as gap")
-    for level in levels:
-        x = f"point[{level.axis}]"
-        outside = f"greatest(0D, get(cuts, part - 1) - {x}, {x} - get(cuts, part))"
-        probes = (
-            level.attach(probes)
-            .where("sole_group is distinct from group")
-            .selectExpr("*", "explode(sequence(0, coalesce(array_size(cuts), 0))) as part")
-            .selectExpr(*askers.columns, _child("part"), f"hypot(gap, {outside}) as gap")
-            .where("gap <= radius")
-        )
-    return probes
+    common = (f"struct(xxhash64({line}) as key, 0D as value)" for line in range(_COMMON_LINES))
+    lines = f"concat(map_entries(terms), array({', '.join(common)}))"
+    entries = items.selectExpr("*", f"inline({lines}) as (line, weight)").selectExpr(
+        "line",
+        f"{_curve(n_axes)} as place",
+        "xxhash64(id, line) as tie",
+        "struct(number, side, point, square, weight) as a",
+    )
+    nearby = Window.partitionBy("chunk", "line").orderBy("place", "tie").rowsBetween(-reach, reach)
+    return (
+        in_ordered_chunks(entries, ["line"], ["place", "tie"])
+        .select("a", F.collect_list("a").over(nearby).alias("nearby"))
+        .where("a.side is not null")
+        .selectExpr("a", "explode(nearby) as b")
+        .where("a.side is distinct from b.side")
+        .groupBy(F.col("a.number").alias("number"), F.col("b.number").alias("other"))
+        .agg(F.expr(f"min({_gap(n_axes)} + b.square) - 2 * sum(a.weight * b.weight) as estimate"))
+    )
 
 
-def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """Each probe's `k` nearest points of other groups in its cell, within its `radius`."""
+def _gap(n_axes: int) -> str:
+    """The squared distance between the points of `a` and `b`."""
+    return " + ".join(f"power(a.point[{axis}] - b.point[{axis}], 2)" for axis in range(n_axes))
 
-    def search(asking: pa.Table, cell: pa.Table) -> pa.Table:
-        askers, members, distances = _nearest(asking, cell, k)
-        ids, neighbours = asking["id"].take(askers), cell["id"].take(members)
-        return pa.table({"id": ids, "neighbour": neighbours, "distance": distances})
 
-    # Both sides descend from the same points; new column identities let Spark tell them apart.
-    probes, cells = (
-        side.toDF(*side.columns).groupBy("cell", skew.SLICE)
-        for side in skew.salt_hot_keys(probes.drop("gap"), cells, ["cell"])
+def _curve(n_axes: int) -> str:
+    """The place of `point` on the Z-order curve of `line`."""
+    half, steps = _CURVE_UNITS // 4, 2**_CURVE_BITS // _CURVE_UNITS
+    cells = (
+        f"bigint((least(greatest(point[{axis}], -{half}), {half}) + {half}) * {steps})"
+        f" + pmod(xxhash64(line, {axis}), {2 ** (_CURVE_BITS - 1)})"
+        for axis in range(n_axes)
     )
-    schema = "id string, neighbour string, distance double"
-    return probes.cogroup(cells).applyInArrow(search, schema)
-
-
-def _nearest(asking: pa.Table, cell: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """Row numbers of askers, row numbers of their nearest members of `cell`, and the distances."""
-    askers, members = [np.empty(0, int)], [np.empty(0, int)]
-    if not asking.num_rows or not cell.num_rows:
-        return askers[0], members[0], np.empty(0)
-    origins, targets = (
-        rows["point"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-        for rows in (asking, cell)
+    # Reading a number's binary digits in base 2 ** n spreads them n bits apart.
+    spread = (f"bigint(conv(bin({cell}), {2**n_axes}, 10))" for cell in cells)
+    return " | ".join(f"shiftleft({bits}, {axis})" for axis, bits in enumerate(spread))
+
+
+def _stand_ins(items: DataFrame, k: int) -> DataFrame:
+    """Some `other` items for every item, in case it meets too few outside its group.
+
+    Of any `2 * k` items with at most `k` from each group, `k` lie outside a given group.
+    """
+    turn = F.expr("row_number() over (partition by side order by id)")
+    few = items.withColumn("turn", turn).where(f"turn <= {k:d}").orderBy("turn", "id").limit(2 * k)
+    listed = few.select(F.collect_list(F.struct("number", "side"))).scalar()
+    return (
+        items.where("side is not null")
+        .select("number", "side", listed.alias("few"))
+        .selectExpr("number", "side", "explode(few) as other")
+        .where("side is distinct from other.side")
+        .selectExpr("number", "other.number as other")
     )
-    origins, targets = origins - targets[0], targets - targets[0]
-    own_groups, groups = asking["group"].to_numpy(), cell["group"].to_numpy()
-
-    # A score is the squared distance less the asker's squared length: one matrix product.
-    weights = np.vstack([-2 * targets.T, (targets**2).sum(axis=1)])
-    padded = np.column_stack([origins, np.ones(len(origins))])
-    limits = asking["radius"].to_numpy() ** 2 - (origins**2).sum(axis=1)
-    for start in range(0, len(origins), _PROBES_PER_BLOCK):
-        rows = np.arange(start, min(start + _PROBES_PER_BLOCK, len(origins)))
-        scores = padded[rows] @ weights
-        in_reach = scores.min(axis=1) < limits[rows]
-        rows, scores = rows[in_reach], scores[in_reach]
-        scores[own_groups[rows, None] == groups] = np.inf
-        for _ in range(k):
-            best = np.arange(len(rows)), scores.argmin(axis=1)
-            usable = scores[best] < limits[rows]
-            askers.append(rows[usable])
-            members.append(best[1][usable])
-            scores[best] = np.inf
-    askers, members = np.concatenate(askers), np.concatenate(members)
-    return askers, members, np.linalg.norm(origins[askers] - targets[members], axis=1)
-
-
-def _best(found: DataFrame, k: int) -> DataFrame:
-    rank = "row_number() over (partition by id order by distance, neighbour) as rank"
-    return found.selectExpr("id", rank, "neighbour", "distance").where(f"rank <= {k:d}")
+
+
+def _best(pairs: DataFrame, measure: str, k: int) -> DataFrame:
+    rank = f"row_number() over (partition by number order by {measure}, other) as rank"
+    return pairs.selectExpr("*", rank).where(f"rank <= {k:d}")

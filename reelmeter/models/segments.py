@@ -1,5 +1,7 @@
 """Grouping titles by age, length, rating and fame, to see how varied each catalog is."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,9 @@ from reelmeter.operators.long_form import with_shares
 from reelmeter.operators.newest import latest_titles
 from reelmeter.sources.folders import materialize
 
+log = logging.getLogger(__name__)
+
+_MAX_PASSES = 50
 _MEASURES = ("release_year", "runtime_min", "rating", "votes")
 _COORDINATES = {"release_year": 1, "runtime_min": 1, "rating": 1, "ln(votes)": 1}
 
@@ -21,8 +26,11 @@ def title_segments(listings: DataFrame, n_segments: int = 8, seed: int = 1) -> D
     if titles.isEmpty():
         return titles.withColumn("segment", F.lit(0))
     points = titles.withColumn("features", array_to_vector(standardised(titles, _COORDINATES)))
-    k_means = KMeans(k=n_segments, seed=seed, tol=0.02, maxIter=50, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=n_segments, seed=seed, tol=0.02, maxIter=_MAX_PASSES)
+    model = k_means.setPredictionCol("segment").fit(points)
+    if model.summary.numIter >= _MAX_PASSES:
+        log.warning("The segments were still moving after %d passes", _MAX_PASSES)
+    return model.transform(points).drop("features")
 
 
 def segment_profiles(segments: DataFrame) -> DataFrame:

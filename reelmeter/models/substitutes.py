@@ -1,7 +1,5 @@
 """What to watch instead of an exclusive title, without subscribing to its provider."""
 
-from pyspark.ml.feature import PCA, CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,31 +14,20 @@ from reelmeter.sources.folders import materialize
 _MEASURES = {
     "if(release_year between 1880 and 2200, release_year, null)": 1.0,
     "if(runtime_min > 0, ln(runtime_min), null)": 1.0,
-    "rating": 1.0,
+    "if(rating between 0 and 10, rating, null)": 1.0,
 }
-# Together the topics of the synopsis weigh as much as the three measures.
+# The words of the synopsis weigh as much as the three measures together.
 _SYNOPSIS_WEIGHT = 3**0.5
-# Words in more than this share of the synopses say nothing about any of them.
-_STOP_WORD_SHARE = 0.05
 
 
-def recommend_similar_titles(
-    listings: DataFrame,
-    providers: DataFrame,
-    top: int = 3,
-    n_topics: int = 5,
-    vocabulary_size: int = 256,
-) -> DataFrame:
-    """For every url that only one provider lists, the `top` nearest urls that others list.
+def recommend_similar_titles(listings: DataFrame, providers: DataFrame, top: int = 3) -> DataFrame:
+    """For every url that only one provider lists, `top` near urls that others list.
 
-    Titles are points (see `title_points`), and the search is exact. `substitute_provider` is the
-    cheapest other provider of the substitute. Rows stored under a provider's slug count for it.
+    Nearness goes by `title_vectors`. `substitute_provider` is the cheapest other provider of the
+    substitute. Rows stored under a provider's slug count for it.
     """
-    titles = materialize(_offered_titles(listings, providers))
-    points = title_points(titles, n_topics, vocabulary_size).selectExpr(
-        "url as id", "if(size(offered_by) = 1, offered_by[0], null) as group", "point"
-    )
-    neighbours = nearest_in_other_groups(points, top)
+    titles = materialize(offered_titles(listings, providers))
+    neighbours = nearest_in_other_groups(title_vectors(titles), top)
     nearest = neighbours.toDF("url", "position", "substitute_url", "distance")
     exclusives = titles.selectExpr("url", "title", "offered_by[0] as provider")
     substitutes = titles.selectExpr(
@@ -63,7 +50,7 @@ def recommend_similar_titles(
     )
 
 
-def _offered_titles(listings: DataFrame, providers: DataFrame) -> DataFrame:
+def offered_titles(listings: DataFrame, providers: DataFrame) -> DataFrame:
     """The newest listing of each url, and the slugs it is `offered_by`, cheapest first."""
     credited = resolve_provider_ids(listings, providers).where("resolution != 'unknown'")
     by_fee = "sort_array(collect_set(struct(monthly_fee is null, monthly_fee, provider))).provider"
@@ -78,26 +65,26 @@ def _offered_titles(listings: DataFrame, providers: DataFrame) -> DataFrame:
     return titles.join(offers, "url")
 
 
-def title_points(titles: DataFrame, n_topics: int = 5, vocabulary_size: int = 256) -> DataFrame:
-    """Add `point`: year, runtime, rating and the topics of the `words`, each standardised.
+def title_vectors(titles: DataFrame) -> DataFrame:
+    """The offered titles as items for the neighbour search, grouped by their only provider.
 
-    Topics come from latent semantic analysis: they are the main directions in which the synopses
-    differ in their use of the commonest telling words. A missing value counts as average.
+    `point` has year, runtime and rating, standardised; a missing value counts as average. `terms`
+    has the TF-IDF weight of every word of the synopsis, by the word's hash. The rarer a word is in
+    the catalog, the more it weighs.
     """
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=vocabulary_size, maxDF=_STOP_WORD_SHARE
+    mentions = titles.selectExpr("url", "explode(transform(words, w -> xxhash64(w))) as term")
+    rarity = mentions.groupBy("term").agg(F.expr(f"ln(1 + {titles.count()} / count(*)) as weight"))
+    scale = f"{_SYNOPSIS_WEIGHT}D / sqrt(sum(weight * weight)) as scale"
+    weights = (
+        salted_join(mentions, rarity, ["term"])
+        .groupBy("url")
+        .agg(F.expr("map_from_entries(collect_list(struct(term, weight))) as terms"), F.expr(scale))
+        .selectExpr("url", "transform_values(terms, (term, weight) -> weight * scale) as terms")
     )
-    has_enough_titles = titles.count() * _STOP_WORD_SHARE >= 1
-    vocabulary = vectorizer.fit(titles) if has_enough_titles else None
-    if vocabulary is None or len(vocabulary.vocabulary) < n_topics:
-        return titles.withColumn("point", standardised(titles, _MEASURES))
-
-    counted = vocabulary.transform(titles)
-    weighted = Normalizer(inputCol="counts", outputCol="weights").transform(counted)
-    topics = PCA(k=n_topics, inputCol="weights", outputCol="topics").fit(weighted)
-    described = topics.transform(weighted).select(
-        *titles.columns, vector_to_array(F.col("topics")).alias("topics")
+    # A title without words gets one of its own, which makes it unrelated to all others.
+    return titles.join(weights, "url", "left").select(
+        F.expr("url as id"),
+        F.expr("if(size(offered_by) = 1, offered_by[0], null) as group"),
+        standardised(titles, _MEASURES).alias("point"),
+        F.expr(f"coalesce(terms, map(xxhash64(url, 0), {_SYNOPSIS_WEIGHT}D)) as terms"),
     )
-    weight = _SYNOPSIS_WEIGHT / n_topics**0.5
-    measures = _MEASURES | {f"topics[{topic}]": weight for topic in range(n_topics)}
-    return described.withColumn("point", standardised(described, measures)).drop("topics")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from reelmeter.models import age_ratings, ratings
 from reelmeter.models.age_ratings import AGE_RATINGS
-from reelmeter.models.neighbours import JITTER, nearest_in_other_groups
+from reelmeter.models.neighbours import nearest_in_other_groups
+from reelmeter.models.substitutes import offered_titles, recommend_similar_titles, title_vectors
 from reelmeter.operators import skew
 from reelmeter.queries import estimates
-from reelmeter.sources.tables import read_table
+from reelmeter.sources.folders import materialize
+from reelmeter.sources.tables import load_providers, read_table
 from reelmeter.sources.versions import SnapshotTable
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, listings, records
 
 
 def titles_of(data_dir):
@@ -117,29 +119,55 @@ def test_segments_are_compact_and_described(spark, data_dir, tmp_path):
     assert {round(total, 6) for _, total in shares.collect()} == {100}
 
 
-@pytest.mark.parametrize("cell_size", [12, 10_000])
-def test_neighbours_are_exact(spark, monkeypatch, cell_size):
+def test_most_of_the_very_nearest_titles_are_found(spark, data_dir):
+    catalog = (read_table(spark, data_dir, name) for name in ("listings", "providers"))
+    items = materialize(title_vectors(materialize(offered_titles(*catalog))))
+    rows = items.collect()
+    columns = {term: n for n, term in enumerate({term for row in rows for term in row.terms})}
+    vectors = np.zeros((len(rows), len(columns)))
+    for vector, row in zip(vectors, rows):
+        vector[[columns[term] for term in row.terms]] = list(row.terms.values())
+    vectors = np.hstack([vectors, [row.point for row in rows]])
+    squares, groups = (vectors**2).sum(axis=1), np.array([str(row.group) for row in rows])
+    distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * vectors @ vectors.T, 0))
+    distances[groups[:, None] == groups] = np.inf
+
+    found = nearest_in_other_groups(items, 3).collect()
+    place = {row.id: n for n, row in enumerate(rows)}
+    askers, neighbours = ([place[row[name]] for row in found] for name in ("id", "neighbour"))
+    assert [row.distance for row in found] == pytest.approx(distances[askers, neighbours], abs=1e-6)
+    assert np.mean(distances[askers, neighbours] <= np.sort(distances)[askers, 2] + 1e-9) >= 0.9
+
+
+def test_an_item_amid_its_own_group_still_gets_neighbours(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 150)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
-    rng = np.random.default_rng(5)
-    points = np.round(rng.normal(size=(600, 3)), 1)
-    groups = rng.choice(["a", "b", "c", ""], size=600)
-    # A third of the points are copies of one another, nearly all in one group.
-    points[:200], groups[:198] = 0.5, "a"
-    rows = [(str(n), str(groups[n]) or None, points[n].tolist()) for n in range(600)]
-    located = frame(spark, "id string, group string, point array<double>", rows)
-
-    found = defaultdict(list)
-    for row in nearest_in_other_groups(located, 3, cell_size).orderBy("rank").collect():
-        found[int(row.id)].append((int(row.neighbour), row.distance))
-    assert sorted(found) == np.flatnonzero(groups != "").tolist()
-    for asker, results in found.items():
-        distances = np.linalg.norm(points - points[asker], axis=1)
-        distances[groups == groups[asker]] = np.inf
-        neighbours, reported = map(list, zip(*results))
-        assert len(set(neighbours)) == 3
-        assert distances[neighbours] == pytest.approx(np.sort(distances)[:3], abs=4 * JITTER)
-        assert distances[neighbours] == pytest.approx(reported, abs=2 * JITTER)
+    rows = [(f"copy {n}", "a", [0.5], {7: 1.0}) for n in range(600)]
+    rows += [("far", "b", [6.0], {8: 1.0}), ("shared", None, [-6.0], {})]
+    schema = "id string, group string, point array<double>, terms map<bigint, double>"
+    items = frame(spark, schema, rows)
+    found = nearest_in_other_groups(items, 3).where("id != 'far'").select("rank", "neighbour")
+    assert_same_rows(found, [(1, "far"), (2, "shared")] * 600)
+
+
+@pytest.mark.parametrize("n_others", [3, 900])
+def test_one_rare_shared_word_decides_the_substitute(spark, n_others):
+    def title(url, provider_id, *words):
+        synopsis = " ".join(["a story about", *words])
+        return {"url": url, "provider_id": provider_id, "synopsis": synopsis}
+
+    rows = [title(f"other {n}", "prv", f"word{n % 300}") for n in range(n_others)]
+    rows += [title("asked", "nfx", "zeppelins"), title("wanted", "prv", "Zeppelins!")]
+    found = recommend_similar_titles(listings(spark, rows), load_providers(spark), top=1)
+    assert found.where("url = 'asked'").first().substitute_url == "wanted"
+
+
+def test_a_word_seen_once_among_very_many_decides_an_age_rating(spark):
+    common = " ".join(f"word{n}" for n in range(70_000))
+    synopses = [("L", common), ("18", common), ("L", "picnic"), ("18", "chainsaw")]
+    synopses += [(None, "a picnic"), (None, "a chainsaw")]
+    rows = [{"url": str(n), "age_rating": a, "synopsis": s} for n, (a, s) in enumerate(synopses)]
+    found = age_ratings.predict_age_ratings(listings(spark, rows)).titles.where("label is null")
+    assert_same_rows(found.select("url", "predicted_label"), [("4", "L"), ("5", "18")])
 
 
 def test_every_exclusive_title_gets_substitutes_elsewhere(spark, any_dir):
