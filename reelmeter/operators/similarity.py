@@ -1,33 +1,35 @@
 """Nearly equal spellings of a title, found exactly and without comparing all titles.
 
-Titles are compared only if they share a signature, and two kinds of signature each catch every
-pair within two edits:
-
-* Segments (Li, Deng, Wang and Feng, "Pass-Join", 2011). Two edits leave one of a title's three
-  segments intact. That takes a dozen signatures per title, but stock phrases crowd them.
-* Deletions (Bocek, Hunt and Stiller, "FastSS", 2007). Such titles are equal after deleting up to
-  two characters from each. That takes some 200 signatures, which only near-equal titles share.
-
-Segments are used first. Titles in a crowded segment are matched by deletions instead.
+Two edits leave one of a title's three segments intact (Li, Deng, Wang and Feng, "Pass-Join", 2011),
+so titles are compared only within the *bucket* of a shared segment. Stock phrases crowd some
+buckets. There the edits must lie in what the titles don't have in common, so that *rest* is
+segmented again, until the buckets are small.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelmeter.operators.skew import join_summary
+from reelmeter.operators import skew
 from reelmeter.session import shuffle_width
 from reelmeter.sources.folders import materialize
 
 MAX_DISTANCE = 2
-_TITLE = ("category", "release_year", "title", "folded", "width", "parity")
+_N_SEGMENTS = MAX_DISTANCE + 1
+_ENTRY = ("id", "parity", "extra")
+_PROBES_PER_SLICE = 1000
 
 # Where a segment of the shorter title can stand in one that is `extra` characters longer: every
 # edit before the segment may shift it by one, and at most `segment` edits come before it.
 _PLACEMENTS = [
-    (extra, segment, shift)
+    [
+        (segment, shift)
+        for segment in range(_N_SEGMENTS)
+        for shift in range(-segment, segment + 1)
+        if abs(extra - shift) <= MAX_DISTANCE - segment
+    ]
     for extra in range(MAX_DISTANCE + 1)
-    for segment in range(MAX_DISTANCE + 1)
-    for shift in range(-segment, segment + 1)
-    if abs(extra - shift) <= MAX_DISTANCE - segment
 ]
 
 # Each character flips one of 64 bits, so an edit changes at most two. Comparing these bits rules
@@ -41,70 +43,114 @@ _PARITY = (
 def similar_title_pairs(listings: DataFrame, min_length: int = 8, crowded: int = 500) -> DataFrame:
     """All pairs of titles of one category and year that are at most two edits apart in lower case.
 
-    `crowded` is the number of titles above which a segment is left to deletions. It trades
-    comparisons against signatures and never changes the result.
+    `crowded` is the number of titles above which a bucket is divided again. It trades comparisons
+    against passes and never changes the result.
     """
     titles = materialize(
         listings.where(f"release_year is not null and length(title) >= {min_length:d}")
         .select("category", "release_year", "title")
         .distinct()
-        .selectExpr("*", "lower(title) as folded")
-        .selectExpr("*", "length(folded) as width", f"{_PARITY} as parity")
+        .selectExpr("*", "lower(title) as folded", "monotonically_increasing_id() as id")
+        .selectExpr("*", f"{_PARITY} as parity")
     )
-    segments = _segment_signatures(titles)
-    crowds = segments.groupBy("signature").count().where(f"count > {crowded:d}")
-    segments = join_summary(segments, crowds, ["signature"], "left")
-
-    sparse = segments.where("count is null")
-    in_crowds = segments.where("count > 0").select(*_TITLE).distinct()
-    # Spark would gather these few rows in one task, not knowing how they are about to multiply.
-    deletions = _deletion_signatures(
-        in_crowds.repartition(shuffle_width(titles.sparkSession), "title")
+    # A title owns the bucket of its length, and probes those of the lengths just below.
+    entries = titles.selectExpr("*", f"explode(sequence(0, {MAX_DISTANCE})) as extra").selectExpr(
+        *_ENTRY,
+        "extra = 0 as is_owner",
+        "folded as rest",
+        "xxhash64(category, release_year, length(folded) - extra) as bucket",
     )
-    pairs = _close_pairs(sparse.where("is_own"), sparse).union(_close_pairs(deletions, deletions))
-    return pairs.distinct()
-
-
-def _segment_signatures(titles: DataFrame) -> DataFrame:
-    """A title's own three segments, and each piece of it that may be a segment of another."""
-    placements = f"inline(array({', '.join(map(str, _PLACEMENTS))})) as (extra, segment, shift)"
-    start = "int(segment * (width - extra) div 3)"
-    end = "int((segment + 1) * (width - extra) div 3)"
-    piece = f"substr(folded, {start} + shift + 1, {end} - {start})"
-    return titles.selectExpr("*", placements).selectExpr(
-        *_TITLE,
-        "extra = 0 and shift = 0 as is_own",
-        f"xxhash64(category, release_year, width - extra, segment, {piece}) as signature",
+    settled = []
+    while entries is not None:
+        small, entries = _split_off_crowds(_by_segment(entries), crowded)
+        settled.append(small)
+
+    one, other = (titles.selectExpr(f"id as {name}_id", f"struct(*) as {name}") for name in "ab")
+    return (
+        _candidates(reduce(DataFrame.union, settled))
+        .join(one, "a_id")
+        .join(other, "b_id")
+        .where("a.category = b.category and a.release_year = b.release_year")
+        .selectExpr(
+            "a.category",
+            "a.release_year",
+            "least(a.title, b.title) as title_a",
+            "greatest(a.title, b.title) as title_b",
+            f"levenshtein(a.folded, b.folded, {MAX_DISTANCE}) as distance",
+        )
+        .where("distance >= 0")
     )
 
 
-def _deletion_signatures(titles: DataFrame) -> DataFrame:
-    """Each distinct text that remains of a title when up to two characters are deleted."""
-    remainder = "overlay(overlay(folded, '', i, 1), '', j, 1)"
-    signatures = (
-        "flatten(transform(sequence(1, width + 1), i -> transform(sequence(i, width + 1),"
-        f" j -> xxhash64(category, release_year, {remainder}))))"
+def _by_segment(entries: DataFrame) -> DataFrame:
+    """Move each entry to the bucket of every piece of its `rest` that may be an owner's segment."""
+    placements = ", ".join(f"array({', '.join(map(str, pairs))})" for pairs in _PLACEMENTS)
+    start = f"int(segment * (length(rest) - extra) div {_N_SEGMENTS})"
+    end = f"int((segment + 1) * (length(rest) - extra) div {_N_SEGMENTS})"
+    place = f"{start} + shift + 1, {end} - {start}"
+    return (
+        entries.selectExpr("*", f"inline(array({placements})[extra]) as (segment, shift)")
+        .where(f"extra <= length(rest) and {start} + shift >= 0 and {end} + shift <= length(rest)")
+        .selectExpr(
+            *_ENTRY,
+            "is_owner and shift = 0 as is_owner",
+            f"overlay(rest, '', {place}) as rest",
+            f"xxhash64(bucket, segment, substr(rest, {place})) as bucket",
+        )
     )
-    return titles.selectExpr(*_TITLE, f"explode(array_distinct({signatures})) as signature")
 
 
-def _close_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    """The titles that share a signature and are close enough, once per shared signature."""
-    worth_measuring = (
-        f"bit_count(a.parity ^ b.parity) <= {2 * MAX_DISTANCE}"
-        " and (a.width < b.width or a.width = b.width and a.title < b.title)"
+def _split_off_crowds(entries: DataFrame, crowded: int) -> tuple[DataFrame, DataFrame | None]:
+    """The entries that are ready to be compared, and those to be divided again, if any.
+
+    The latter lose the beginning and the ending that their whole bucket shares.
+    """
+    crowds = materialize(
+        entries.groupBy("bucket")
+        .agg(
+            F.expr("count(*) as size"),
+            F.expr("bool_or(is_owner) and min(id) < max(id) as has_pairs"),
+            F.expr(f"min(length(rest)) >= {_N_SEGMENTS} as is_divisible"),
+        )
+        .where(f"size > {crowded:d} and (is_divisible or not has_pairs)")
+        .select("bucket", "has_pairs")
+    )
+    n_crowds, n_open = crowds.selectExpr("count(*)", "count_if(has_pairs)").first()
+    marked = skew.salted_join(entries, crowds, ["bucket"], "left", lookup_rows=n_crowds)
+    small = marked.where("has_pairs is null").select("bucket", "id", "parity", "is_owner")
+    if not n_open:
+        return small, None
+
+    # Spark would gather these few rows in one task, not knowing how they are about to multiply.
+    in_crowds = marked.where("has_pairs").drop("has_pairs")
+    in_crowds = in_crowds.repartition(shuffle_width(entries.sparkSession), "id")
+    in_crowds = materialize(in_crowds.distinct())
+    shared = in_crowds.groupBy("bucket").agg(
+        F.expr(f"{_shared_length('rest')} as head"),
+        F.expr(f"{_shared_length('reverse(rest)')} as tail"),
+        F.expr("min(length(rest)) as shortest"),
     )
-    distance = f"if({worth_measuring}, levenshtein(a.folded, b.folded, {MAX_DISTANCE}), -1)"
-    # Spark sizes these sides by their titles, not their signatures, and might broadcast one.
+    middle = "substr(rest, head + 1, length(rest) - least(head + tail, shortest))"
+    trimmed = skew.salted_join(in_crowds, shared, ["bucket"], lookup_rows=n_open)
+    return small, trimmed.selectExpr(*_ENTRY, "is_owner", f"{middle} as rest", "bucket")
+
+
+def _shared_length(text: str) -> str:
+    """How many leading characters all texts of a group share, as its least and greatest do."""
+    least, greatest = (f"regexp_extract_all({end}({text}), '(?s).', 0)" for end in ("min", "max"))
+    agreements = f"array_append(zip_with({least}, {greatest}, (a, b) -> a <=> b), false)"
+    return f"int(array_position({agreements}, false)) - 1"
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """The distinct pairs of ids that meet in a bucket. One that stayed large is dealt out."""
+    owners = entries.where("is_owner").selectExpr("bucket", "id as owner", "parity as owner_parity")
+    probes, owners = skew.salt_hot_keys(entries, owners, ["bucket"], _PROBES_PER_SLICE)
+    # Spark sizes these sides by their titles, not their entries, and might broadcast one.
     return (
-        shorter.alias("a")
-        .join(longer.alias("b").hint("merge"), ["signature", "category", "release_year"])
-        .selectExpr(
-            "category",
-            "release_year",
-            "least(a.title, b.title) as title_a",
-            "greatest(a.title, b.title) as title_b",
-            f"{distance} as distance",
-        )
-        .where("distance >= 0")
+        probes.join(owners.hint("merge"), ["bucket", skew.SLICE])
+        .where("if(is_owner, id < owner, id != owner)")
+        .where(f"bit_count(parity ^ owner_parity) <= {2 * MAX_DISTANCE}")
+        .selectExpr("least(id, owner) as a_id", "greatest(id, owner) as b_id")
+        .distinct()
     )

@@ -1,6 +1,8 @@
 """Works, near-equal titles and subscription order, against brute force."""
 
 import random
+import string
+import time
 import unicodedata
 from collections import defaultdict
 from itertools import combinations
@@ -51,7 +53,7 @@ def test_similar_titles_of_a_whole_catalog(spark, any_dir):
 
 
 @pytest.mark.parametrize("crowded", [0, 12, 10_000])
-def test_segments_and_deletions_each_find_every_pair(spark, crowded):
+def test_every_pair_is_found_however_often_buckets_are_divided(spark, crowded):
     rng, letters = random.Random(3), "aAbç\N{CLAPPER BOARD}İ "
     names = ["".join(rng.choices(letters, k=length)) for length in (8, 9, 10, 14)]
     while len(names) < 250:
@@ -64,6 +66,28 @@ def test_segments_and_deletions_each_find_every_pair(spark, crowded):
     assert_same_rows(similar_title_pairs(listings(spark, rows), crowded=crowded), expected)
 
 
+@pytest.mark.parametrize("template", ["{stock}{code}", "{code[0]}{code[1]}{stock}{code}"])
+def test_thousands_of_long_titles_with_a_stock_phrase_stay_cheap(spark, template):
+    rng = random.Random(4)
+    stock = "".join(rng.choices("abcdefgh ", k=192))
+    codes = sorted({"".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(5000)})
+    names = [template.format(stock=stock, code=code) for code in codes]
+    start = time.monotonic()
+    rows = listings(spark, [{"title": name, "release_year": 2020} for name in names])
+    found = similar_title_pairs(rows).select("title_a", "title_b", "distance").collect()
+    assert time.monotonic() - start < 120
+
+    # Codes within two edits are equal after two deletions from each.
+    by_remainder = defaultdict(set)
+    for code, name in zip(codes, names):
+        for remainder in combinations(code, 4):
+            by_remainder[remainder].add(name)
+    pairs = {pair for group in by_remainder.values() for pair in combinations(sorted(group), 2)}
+    measured = frame(spark, "a string, b string", pairs).selectExpr("*", "levenshtein(a, b) as d")
+    assert found
+    assert_same_rows(found, measured.where("d <= 2"))
+
+
 def test_works_of_a_whole_catalog(spark, any_dir):
     providers, named = defaultdict(set), defaultdict(set)
     for row in records(any_dir, "listings"):
