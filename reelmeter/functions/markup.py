@@ -6,8 +6,10 @@ regular expression splits a page into tags and texts. That is several times fast
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from html.entities import html5
 
 from reelmeter.functions.urls import resolve
 
@@ -45,28 +47,38 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In attributes a named entity needs its semicolon, so that `?a=1&copy=2` stays a query.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+_CLASS_NAME = re.compile(r"[^\t\n\f\r ]+")
+
+
+def _decode_entity(found: re.Match) -> str:
+    entity = found[0]
+    return unescape(entity) if entity[1] == "#" or entity[1:] in html5 else entity
 
 
 class _Element:
-    __slots__ = ("tag", "attributes", "parent", "paragraph")
+    __slots__ = ("tag", "attributes", "parent")
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None"):
         self.tag = tag
         self.attributes = attributes
         self.parent = parent
-        self.paragraph = parent and (parent if parent.tag == "p" else parent.paragraph)
 
     def get(self, name: str) -> str:
         for key, *spellings in _ATTRIBUTE.findall(self.attributes):
             if key.lower() == name:
-                return _ATTRIBUTE_ENTITY.sub(lambda found: unescape(found[0]), "".join(spellings))
+                return _ATTRIBUTE_ENTITY.sub(_decode_entity, "".join(spellings))
         return ""
 
     def has(self, name: str, value: str) -> bool:
-        return value in self.attributes and self.get(name) == value
+        return self._may_hold(value) and self.get(name) == value
 
     def is_a(self, tag: str, name: str) -> bool:
-        return self.tag == tag and name in self.attributes and name in self.get("class").split()
+        if self.tag != tag or not self._may_hold(name):
+            return False
+        return name in _CLASS_NAME.findall(self.get("class"))
+
+    def _may_hold(self, value: str) -> bool:
+        return value in self.attributes or "&" in self.attributes
 
     def ancestors(self) -> "Iterator[_Element]":
         element = self.parent
@@ -77,7 +89,7 @@ class _Element:
 
 def _scan(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     """A page's elements, and its undecoded texts with their parents, in document order."""
-    elements, texts = [], []
+    elements, texts, n_open = [], [], defaultdict(int)
     current = _Element("", "", None)
     for text, _, slash, tag, attributes, complete in _TOKEN.findall(html):
         if text:
@@ -86,20 +98,27 @@ def _scan(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
             continue
         tag = tag.lower()
         if slash:
-            closed = current
-            while closed is not None and closed.tag != tag:
-                closed = closed.parent
-            current = closed.parent if closed else current
+            current = _close(tag, current, n_open) if n_open[tag] else current
             continue
-        if tag in _BLOCKS and (paragraph := current if current.tag == "p" else current.paragraph):
-            current = paragraph.parent
+        if tag in _BLOCKS and n_open["p"]:
+            current = _close("p", current, n_open)
         element = _Element(tag, attributes, current)
         elements.append(element)
         if tag not in _VOID and attributes[-2:] not in ("/", " /", '"/', "'/"):
             current = element
+            n_open[tag] += 1
     return elements, texts
 
 
+def _close(tag: str, current: _Element, n_open: dict[str, int]) -> _Element:
+    """Close the innermost open `tag` and all that is open inside it, and return its parent."""
+    while current.tag != tag:
+        n_open[current.tag] -= 1
+        current = current.parent
+    n_open[tag] -= 1
+    return current.parent
+
+
 def grid_links(html: str | None, page_url: str) -> Iterator[tuple[int, str]]:
     """The position and absolute address of each grid item whose first link leads somewhere."""
     elements, _ = _scan(html or "")
@@ -124,7 +143,7 @@ def title_fields(html: str | None) -> list[str | None]:
     age_boxes = {
         box
         for element in elements
-        if AGE_RATING_ID in element.attributes and element.has("id", AGE_RATING_ID)
+        if element.has("id", AGE_RATING_ID)
         for box in element.ancestors()
         if box.tag == "div" and box.has("class", DETAIL_CLASS)
     }
