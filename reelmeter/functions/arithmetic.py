@@ -5,25 +5,55 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A sum in two parts. `huge` holds the values from `_HUGE` on, in units of 2 ** 64.
+SUM_TYPE = "struct<exact:decimal(38,16),huge:double>"
+_HUGE = "1e8D"
+_HUGE_UNIT = f"{2**64}D"
+# Up to this size, the ten-thousandths of ninety trillion values fit a bigint.
+_USUAL = "10D"
+
 
 def exact_sum(number: str) -> Column:
-    """The decimal sum of a double SQL expression, each value taken as the decimal it prints as.
+    """The sum of a double SQL expression, as a `SUM_TYPE`. No value is skipped and none overflows.
 
-    Unlike a sum of doubles, it doesn't depend on the order of the rows. Decimals are slow, so the
-    values are added up as whole ten-thousandths, and only the rare one with more digits than that
-    goes through a decimal for its remainder.
+    Values below `_HUGE` are taken as the decimals they print as, so that their `exact` sum doesn't
+    depend on the order of the rows. Decimals are slow, so they are added up as ten-thousandths, and
+    only the rare value with more digits goes through a decimal for its remainder. Those beyond the
+    usual range are added as doubles, which hold whole numbers exactly and can't overflow.
     """
-    units = f"try_cast(rint({number} * 1e4D) as bigint)"
-    remainder = f"double(try_cast({number} as decimal(31,16)) - {units} * 0.0001)"
-    return F.expr(
-        f"sum({units}) * 0.0001"
-        f" + cast(sum(if({units} / 1e4D = {number}, 0D, {remainder})) as decimal(31,16))"
-    )
+    is_usual, is_huge = f"abs({number}) <= {_USUAL}", f"abs({number}) >= {_HUGE}"
+    units = f"rint({number} * 1e4D)"
+    remainder = f"double(cast({number} as decimal(31,16)) - bigint({units}) * 0.0001)"
+    usual = f"sum(if(not {is_usual}, 0L, bigint({units})))"
+    unusual = f"cast(sum(if({is_usual} or {is_huge}, 0D, {units})) as decimal(25,0))"
+    rest = f"sum(if({units} / 1e4D = {number} or {is_huge}, 0D, {remainder}))"
+    whole = f"cast(({usual} + {unusual}) * 0.0001 as decimal(25,4))"
+    exact = f"{whole} + cast({rest} as decimal(31,16))"
+    huge = f"sum(if({is_huge}, {number} / {_HUGE_UNIT}, 0D))"
+    return F.expr(f"cast(struct({exact}, {huge}) as {SUM_TYPE})")
+
+
+def add_sums(sums: str) -> Column:
+    """The sum of a column of `exact_sum` results."""
+    return F.expr(f"cast(struct(sum({sums}.exact), sum({sums}.huge)) as {SUM_TYPE})")
+
+
+def mean_of(total: Column, count: Column) -> Column:
+    """An `exact_sum` over a count, unrounded; null if the count is 0."""
+    exact, huge = (F.try_divide(total[part].cast("double"), count) for part in ("exact", "huge"))
+    return exact + huge * F.expr(_HUGE_UNIT)
 
 
 def exact_mean(number: str) -> Column:
     """The unrounded mean of the non-null values, from their `exact_sum`; null if there are none."""
-    return F.try_divide(exact_sum(number).cast("double"), F.expr(f"count({number})"))
+    return mean_of(exact_sum(number), F.expr(f"count({number})"))
+
+
+def rounded_mean(total: str, count: str, digits: int) -> Column:
+    """The columns of an `exact_sum` and a count as their mean, rounded half away from zero."""
+    exact = rounded_ratio(f"{total}.exact", count, digits)
+    huge = F.round(mean_of(F.col(total), F.col(count)), digits)
+    return F.when(F.col(total)["huge"] == 0, exact).otherwise(huge)
 
 
 def rounded_ratio(numerator: str, denominator: str, digits: int) -> Column:

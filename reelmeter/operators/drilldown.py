@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import exact_mean, exact_sum
+from reelmeter.functions.arithmetic import add_sums, exact_mean, exact_sum, mean_of
 from reelmeter.functions.times import week_of
 from reelmeter.operators.long_form import with_shares
 from reelmeter.operators.newest import LISTING_ORDER, OFFER_KEY, newest
@@ -42,7 +42,7 @@ def catalog_cube(listings: DataFrame, providers: DataFrame, rules: Rules = Rules
         .cube(dimensions)
         .agg(
             F.expr("sum(n_listings) as n_listings"),
-            F.expr("try_divide(double(sum(rating_sum)), sum(n_rated)) as avg_rating"),
+            mean_of(add_sums("rating_sum"), F.sum("n_rated")).alias("avg_rating"),
         )
         .withColumn("cell", F.struct(dimensions))
     )

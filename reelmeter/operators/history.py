@@ -156,9 +156,14 @@ def crawl_sessions(listings: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     continues = f"first_at <= lag(last_at) {in_order} + interval {gap:d} seconds"
     slots = (
         sightings.groupBy(slot_keys)
-        .agg(F.min("extracted_at").alias("first_at"), F.max("extracted_at").alias("last_at"))
-        .selectExpr(*slot_keys, f"if({continues}, null, first_at) as start")
-        .selectExpr(*slot_keys, f"max(start) {in_order} as started_at")
+        .agg(
+            F.expr("min(extracted_at) as first_at"),
+            F.expr("max(extracted_at) as last_at"),
+            F.expr("count(distinct extracted_at) as n_batches"),
+        )
+        .selectExpr(*slot_keys, "n_batches", f"if({continues}, null, first_at) as start")
+        .selectExpr(*slot_keys, "n_batches", f"max(start) {in_order} as started_at")
+        .withColumn("n_batches", F.expr(f"sum(n_batches) over ({_BY_CATALOG}, started_at)"))
     )
     return (
         join_summary(sightings, slots, slot_keys)
@@ -166,7 +171,7 @@ def crawl_sessions(listings: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
         .agg(
             F.expr("max(extracted_at) as ended_at"),
             F.expr("count(*) as n_listings"),
-            F.expr("count(distinct extracted_at) as n_batches"),
+            F.expr("max(n_batches) as n_batches"),
             F.expr("count(distinct url) as n_urls"),
         )
     )

@@ -10,10 +10,10 @@ listings through `latest_listings` first.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import exact_sum, rounded_ratio
+from reelmeter.functions.arithmetic import add_sums, exact_sum, rounded_mean, rounded_ratio
 from reelmeter.operators.exclusivity import exclusive_counts
 from reelmeter.operators.providers import join_providers
 from reelmeter.schemas import MOVIES, SERIES
@@ -65,8 +65,8 @@ class Rules:
         return f"release_year >= {year} - {years:d}"
 
 
-def tally_listings(listings: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The tallies per `provider_id` of a table or a stream of listings."""
+def tally_listings(listings: DataFrame, rules: Rules = Rules(), *by: Column) -> DataFrame:
+    """The tallies of a table or a stream of listings per `provider_id`, and per any other keys."""
     movie, series = f"category = '{MOVIES}'", f"category = '{SERIES}'"
     conditions = {
         "n_movies": movie,
@@ -92,16 +92,18 @@ def tally_listings(listings: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "n_timed_series": f"count(runtime_min) filter (where {series})",
         "episode_minutes": f"sum(runtime_min) filter (where {series})",
     }
-    return listings.groupBy("provider_id").agg(
+    return listings.groupBy("provider_id", *by).agg(
         *(F.expr(f"{sql} as {name}") for name, sql in tallies.items()),
         exact_sum(rules.voted_rating).alias("rating_sum"),
     )
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up any number of tallies per `provider_id`."""
-    measures = [name for name in tallies.columns if name != "provider_id"]
-    return tallies.groupBy("provider_id").agg(*(F.expr(f"sum({m}) as {m}") for m in measures))
+def add_tallies(tallies: DataFrame, *by: str) -> DataFrame:
+    """Add up any number of tallies per `provider_id`, and per further columns if given."""
+    keys = ["provider_id", *by]
+    counts = (name for name in tallies.columns if name not in (*keys, "rating_sum"))
+    sums = (F.expr(f"sum({name}) as {name}") for name in counts)
+    return tallies.groupBy(keys).agg(*sums, add_sums("rating_sum").alias("rating_sum"))
 
 
 def figures_from_tallies(
@@ -111,7 +113,6 @@ def figures_from_tallies(
     ratios = {
         "pct_movies": ("100 * n_movies", "total_titles", 1),
         "pct_series": ("100 * n_series", "total_titles", 1),
-        "avg_rating": ("rating_sum", "n_rated", 2),
         "pct_7plus": ("100 * n_7plus", "n_voted", 1),
         "pct_8plus": ("100 * n_8plus", "n_voted", 1),
         "avg_release_year": ("year_sum", "n_dated", 1),
@@ -129,6 +130,7 @@ def figures_from_tallies(
         for name, (numerator, denominator, digits) in ratios.items()
         if denominator in tallies.columns
     }
+    derived["avg_rating"] = rounded_mean("rating_sum", "n_rated", 2)
     return join_providers(tallies, providers).withColumns(derived)
 
 

@@ -69,6 +69,13 @@ def select_providers(report: DataFrame, chosen: Choice = None) -> DataFrame:
     return report.where(F.col("provider").isin(slugs))
 
 
+def named(names: Iterable[str] | None) -> Choice:
+    """The choice of the providers that are shown under exactly one of these names; None is all."""
+    if names is None:
+        return None
+    return F.expr(DISPLAY_NAME).isin([names] if isinstance(names, str) else list(names))
+
+
 def distinct_providers(report: DataFrame) -> DataFrame:
     """The providers that a report covers, for a selector to offer."""
     return report.select("provider").distinct()

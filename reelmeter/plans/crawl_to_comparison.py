@@ -38,7 +38,7 @@ def crawl_to_comparison(
     new_counts = (
         store.listings_by_load()
         .where(F.col("load") != HISTORY_LOAD)
-        .where(F.col("extract_week") == F.trunc(stamp.cast("date"), "week"))
+        .where(F.col("extract_date") == stamp.cast("date"))
         .where(F.col("extracted_at") == stamp)
         .groupBy("provider_id")
         .count()

@@ -1,77 +1,80 @@
-"""Size and quality figures that grow with each weekly crawl, without rereading earlier ones."""
-
-from datetime import date
+"""Size and quality figures that grow with each delivery of listings, without rereading old ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmeter import schemas
+from reelmeter.functions.arithmetic import SUM_TYPE
 from reelmeter.functions.times import week_of
 from reelmeter.operators.profile import Rules, add_tallies, figures_from_tallies, tally_listings
-from reelmeter.sources.folders import Folder
-from reelmeter.sources.tables import conform, read_listings
+from reelmeter.sources.folders import DataFile, Folder
+from reelmeter.sources.tables import conform, literal_table
+from reelmeter.sources.versions import SnapshotTable
 
-# The tallies behind the size and quality reports, and the listing columns that they count.
-_SCHEMA = (
-    "provider_id string, n_added bigint, total_titles bigint, n_movies bigint, n_series bigint, "
-    "n_voted bigint, n_7plus bigint, n_8plus bigint, n_rated bigint, rating_sum decimal(38,16)"
-)
-_COUNTED = ("provider_id", "category", "rating", "votes")
+_TABLES = {
+    # What each week adds to the tallies behind the size and quality reports.
+    "tallies": (
+        "provider_id string, week date, total_titles bigint, n_movies bigint, n_series bigint, "
+        f"n_voted bigint, n_7plus bigint, n_8plus bigint, n_rated bigint, rating_sum {SUM_TYPE}"
+    ),
+    "merged_files": "path string, size bigint, modified bigint",
+}
 
 
 class RunningFigures:
-    """The cumulative tallies under `path`, in one `through_week` partition per increment.
+    """The tallies under `path`, and the list of the files that they cover.
 
-    A partition appears at once, so writing it both merges the increment and records it as done.
+    Both are published together, so merging an increment and recording it as done are one step.
+    Tallies are kept per week, which lets a late listing join the week it belongs to.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = Rules()):
         self.spark = spark
         self.rules = rules
-        self._folder = Folder(spark, path)
-
-    def weeks(self) -> list[date]:
-        """The weeks whose increments are merged, oldest first."""
-        return _weeks_in(self._folder)
-
-    def add(self, week: date, increment: DataFrame) -> None:
-        """Merge a week's listings into the latest tallies. A week that is done is skipped."""
-        done = self.weeks()
-        if week in done:
+        self._versions = SnapshotTable(spark, path)
+
+    def catch_up(self, listings_path: str) -> None:
+        """Merge the Parquet files at `listings_path` that aren't merged yet, and read no others.
+
+        If a merged file was changed or removed, its share of the tallies is unknown, and they are
+        rebuilt from the files that are there now.
+        """
+        present = set(Folder(self.spark, listings_path).files())
+        if not present:
+            raise FileNotFoundError(f"no listing files at {listings_path}")
+        merged = {DataFile(*row) for row in self._stored("merged_files").collect()}
+        if merged == present:
             return
-        added = tally_listings(increment, self.rules).selectExpr("*", "total_titles as n_added")
-        tallies = conform(added, _SCHEMA)
-        if done:
-            if week < done[-1]:
-                raise ValueError(f"the figures are past {week}; add its listings to the next week")
-            latest = self._folder / f"through_week={done[-1]}"
-            so_far = self.spark.read.schema(_SCHEMA).parquet(latest.path)
-            tallies = add_tallies(tallies.unionByName(so_far.withColumn("n_added", F.lit(0))))
-        with self._folder.publishing(f"through_week={week}") as path:
-            tallies.write.parquet(path)
-
-    def catch_up(self, increments_path: str) -> None:
-        """Merge, in order, the `week=<monday>` folders of listings that aren't merged yet."""
-        increments = Folder(self.spark, increments_path)
-        for week in sorted(set(_weeks_in(increments)) - set(self.weeks())):
-            self.add(week, read_listings(self.spark, f"{increments.path}/week={week}"))
+        is_intact = merged <= present
+        paths = sorted(file.path for file in (present - merged if is_intact else present))
+        increment = self.spark.read.schema(schemas.LISTINGS).parquet(*paths)
+        added = tally_listings(increment, self.rules, week_of("extracted_at").alias("week"))
+        tallies = conform(added, _TABLES["tallies"])
+        if is_intact:
+            tallies = add_tallies(tallies.union(self._stored("tallies")), "week")
+        files = literal_table(self.spark, _TABLES["merged_files"], sorted(present))
+        with self._versions.replacing() as folder:
+            tallies.write.parquet(f"{folder}/tallies")
+            files.write.parquet(f"{folder}/merged_files")
 
     def read(self, providers: DataFrame) -> DataFrame:
-        """Each provider's figures as they stood after each week, and `n_added` in that week."""
-        self._folder.create()
-        reader = self.spark.read.schema(f"{_SCHEMA}, through_week date")
-        return figures_from_tallies(reader.parquet(self._folder.path), providers, self.rules)
-
-
-def write_weekly_increments(history: DataFrame, path: str) -> None:
-    """Split a history into increments, in one pass, to backfill the figures of its weeks.
-
-    Listings without a time join the earliest week.
-    """
-    first_week = history.select(F.min(week_of("extracted_at"))).scalar()
-    week = F.coalesce(week_of("extracted_at"), first_week).alias("week")
-    increments = history.select(*_COUNTED, week).where("week is not null")
-    increments.write.partitionBy("week").parquet(path)
-
-
-def _weeks_in(folder: Folder) -> list[date]:
-    return [date.fromisoformat(name.partition("=")[2]) for name in folder.names()]
+        """Each provider's figures as they stood `through_week`, and `n_added` in that week.
+
+        Listings without a time count in the earliest week.
+        """
+        tallies = self._stored("tallies")
+        weeks = tallies.select(F.collect_set("week")).scalar()
+        carried = (
+            tallies.withColumn("weeks", weeks)
+            .withColumn("week", F.expr("coalesce(week, array_min(weeks))"))
+            .withColumn("through_week", F.expr("explode(filter(weeks, later -> later >= week))"))
+            .withColumn("n_added", F.expr("if(through_week = week, total_titles, 0)"))
+            .drop("week", "weeks")
+        )
+        return figures_from_tallies(add_tallies(carried, "through_week"), providers, self.rules)
+
+    def _stored(self, name: str) -> DataFrame:
+        if self._versions.version() < 0:
+            return literal_table(self.spark, _TABLES[name])
+        path = f"{self._versions.current_path()}/{name}"
+        return self.spark.read.schema(_TABLES[name]).parquet(path)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeter.operators import drilldown, history, title_versions
-from reelmeter.plans.running_figures import RunningFigures, write_weekly_increments
+from reelmeter.plans.running_figures import RunningFigures
 from reelmeter.queries.inputs import RULES, catalog, output_path
-from reelmeter.sources.folders import scratch_path
-from reelmeter.sources.tables import read_table
+from reelmeter.sources.tables import read_table, table_path
 
 
 def weekly_provider_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +48,9 @@ def weekly_cost_at_fee_in_force(spark: SparkSession, data_dir: str) -> DataFrame
 def incremental_report_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the history week by week into stored figures. Returns their state after each week."""
-    listings, providers = catalog(spark, data_dir)
-    increments = scratch_path(spark, "increments")
-    write_weekly_increments(listings, increments)
+    """Merge new listing files into stored figures. Returns their state after each week."""
     figures = RunningFigures(spark, output_path(spark, output), RULES)
-    figures.catch_up(increments)
-    return figures.read(providers).select(
+    figures.catch_up(table_path(data_dir, "listings"))
+    return figures.read(read_table(spark, data_dir, "providers")).select(
         "through_week", "provider", "n_added", "total_titles", "n_7plus", "avg_rating"
     )

@@ -1,6 +1,6 @@
 """What the queries share: their default parameters, their main tables and their output folder."""
 
-import math
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmeter import schemas
 from reelmeter.operators.profile import Rules
-from reelmeter.sources.folders import scratch_path
-from reelmeter.sources.landing import LandingFolder, replay
+from reelmeter.sources.folders import Folder, scratch_path
+from reelmeter.sources.landing import LandingFolder, backfill
 from reelmeter.sources.store import CatalogStore
-from reelmeter.sources.tables import read_landed, read_table, table_path
+from reelmeter.sources.tables import read_table, table_path
 
 # A data folder is an archive, so the queries run on a fixed clock and give repeatable results.
 LOADED_AT = datetime(2025, 5, 1)
@@ -37,16 +37,23 @@ def landing_of(
 ) -> LandingFolder:
     """A table as a landing folder that a stream takes in about `batches` batches.
 
-    A table of many files is read where it lies. Otherwise it is first split into files under
-    `output`, with only the `columns` that the stream needs if those are given.
+    A folder is streamed where it lies, however many files it has. A plain file is an archive, which
+    a stream can't follow, so it is backfilled under `output`. A stream that began that way stays
+    with the backfill, because its progress is tied to the path. Only `columns` are read, if given.
     """
-    table = read_table(spark, data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files > batches:
-        path, per_batch = table_path(data_dir, name), math.ceil(n_files / batches)
-        return LandingFolder(path, schemas.TABLES[name], files_per_batch=per_batch)
-    archive = table.select(*columns) if columns else read_landed(spark, data_dir, name)
-    return replay(archive, f"{output}/landing", name, batches=batches)
+    types = schemas.column_types(schemas.TABLES[name])
+    schema = ", ".join(f"{column} {types[column]}" for column in columns or types)
+    table = LandingFolder(table_path(data_dir, name), schema)
+    backfilled = Folder(spark, f"{output}/landing/{name}")
+    if backfilled.exists() or Folder(spark, table.path).is_file():
+        return backfill(spark, table, backfilled.path, batches)
+    return table.in_batches(spark, batches)
+
+
+def delivery_name(spark: SparkSession, feed: str, *paths: str, at: datetime | None = None) -> str:
+    """A name that stays the same as long as the files under `paths` and the load time do."""
+    files = [tuple(file) for path in paths for file in Folder(spark, path).files()]
+    return f"{feed}-{hashlib.sha256(f'{at} {files}'.encode()).hexdigest()[:16]}"
 
 
 def new_store(spark: SparkSession, data_dir: str, output: str | None) -> CatalogStore:

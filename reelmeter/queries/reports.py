@@ -1,6 +1,8 @@
 """The seven provider reports, their dashboard, and the comparisons and charts drawn from them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmeter.operators import long_form, profile, providers, reports, scores
@@ -10,8 +12,10 @@ from reelmeter.plans.dashboard import PAGE_VIEWS, Dashboard
 from reelmeter.queries.inputs import RULES, catalog, output_path
 from reelmeter.sources.tables import read_table
 
-# Comparisons for a choice of providers take those whose monthly fee is within this budget.
+# Comparisons take the providers with the given `names`, or else those with a fee within `budget`.
 BUDGET = 25
+# The providers on the comparison page unless others are named.
+SHORTLIST = ("Cinevaru", "Serãnoite", "Brejax+", "vagalira", "farolume", "Curtazul", "Aurovela")
 
 
 def _figures(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
@@ -22,8 +26,10 @@ def _profile(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     return profile.provider_profile(*catalog(spark, data_dir), rules)
 
 
-def _within(budget: float | None) -> Column | None:
-    return None if budget is None else F.col("monthly_fee") <= budget
+def _choice(names: Sequence[str] | None, budget: float | None) -> providers.Choice:
+    if names is None and budget is not None:
+        return F.col("monthly_fee") <= budget
+    return providers.named(names)
 
 
 def catalog_size(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
@@ -115,29 +121,55 @@ def overview_scorecard(spark: SparkSession, data_dir: str, rules: Rules = RULES)
 
 
 def full_scorecard(
-    spark: SparkSession, data_dir: str, rules: Rules = RULES, budget: float | None = BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES,
+    budget: float | None = BUDGET,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Those scores and diversity for the providers within a budget, measured against all."""
-    return scores.full_scorecard(_profile(spark, data_dir, rules), _within(budget))
+    """Those scores and diversity for the chosen providers, measured against all."""
+    return scores.full_scorecard(_profile(spark, data_dir, rules), _choice(names, budget))
 
 
-def comparison_table(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
-    """Fee, size, mix, quality, recency, runtime, exclusivity and cost of all providers."""
-    return scores.comparison_table(_profile(spark, data_dir, rules))
+def comparison_table(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Fee, size, mix, quality, recency, runtime, exclusivity and cost of the providers."""
+    return scores.comparison_table(_profile(spark, data_dir, rules), providers.named(names))
 
 
 def best_in_class(
-    spark: SparkSession, data_dir: str, rules: Rules = RULES, budget: float | None = BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES,
+    budget: float | None = BUDGET,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Which of the providers within a budget is best on each of seven measures."""
-    return scores.best_in_class(_profile(spark, data_dir, rules), _within(budget))
+    """Which of the chosen providers is best on each of seven measures."""
+    return scores.best_in_class(_profile(spark, data_dir, rules), _choice(names, budget))
 
 
 def value_index(
-    spark: SparkSession, data_dir: str, rules: Rules = RULES, budget: float | None = BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES,
+    budget: float | None = BUDGET,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """A weighted index of each chosen catalog, and that index per unit of fee."""
+    return scores.value_index(_profile(spark, data_dir, rules), _choice(names, budget))
+
+
+def compare_named_providers(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES,
+    output: str | None = None,
+    names: Sequence[str] | None = SHORTLIST,
 ) -> DataFrame:
-    """A weighted index of each catalog within a budget, and that index per unit of fee."""
-    return scores.value_index(_profile(spark, data_dir, rules), _within(budget))
+    """Publish the comparison page for providers chosen by name. Returns its main figures."""
+    page = Dashboard(spark, output_path(spark, output))
+    return page.compare(*catalog(spark, data_dir), names, rules)
 
 
 def price_vs_quality(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:

@@ -1,8 +1,9 @@
 """The results of the queries in `reports`, stated in DuckDB's SQL."""
 
+from reelmeter.queries.reports import SHORTLIST
 from reelmeter.queries.shared_sql import rounded
 
-_PROFILE = f"""
+WITH_PROFILE = f"""
 with counted as (
     select provider, coalesce(display_name, provider) as display_name, monthly_fee,
         (monthly_fee * 100)::bigint as cents,
@@ -59,43 +60,43 @@ with counted as (
 )
 """
 
-CATALOG_SIZE = f"""{_PROFILE}
+CATALOG_SIZE = f"""{WITH_PROFILE}
 select provider, monthly_fee, total_titles, n_movies, n_series, pct_movies, pct_series
 from profile order by total_titles desc, provider
 """
 
-CATALOG_QUALITY = f"""{_PROFILE}
+CATALOG_QUALITY = f"""{WITH_PROFILE}
 select provider, avg_rating, n_7plus, n_8plus, pct_7plus, pct_8plus
 from profile order by avg_rating desc nulls first, provider
 """
 
-CATALOG_RECENCY = f"""{_PROFILE}
+CATALOG_RECENCY = f"""{WITH_PROFILE}
 select provider, avg_release_year, n_last_5y, n_last_2y, pct_last_5y, pct_last_2y
 from profile order by avg_release_year desc nulls first, provider
 """
 
-DECADE_DISTRIBUTION = f"""{_PROFILE}
+DECADE_DISTRIBUTION = f"""{WITH_PROFILE}
 select provider, n_pre_1980, n_1980s, n_1990s, n_2000s, n_2010s, n_2020s
 from profile order by provider
 """
 
-COST_EFFECTIVENESS = f"""{_PROFILE}
+COST_EFFECTIVENESS = f"""{WITH_PROFILE}
 select provider, monthly_fee, total_titles, cost_per_title, n_7plus, cost_per_7plus,
     cost_per_movie, cost_per_series
 from profile order by cost_per_title nulls last, provider
 """
 
-RUNTIME_PROFILE = f"""{_PROFILE}
+RUNTIME_PROFILE = f"""{WITH_PROFILE}
 select provider, avg_movie_min, avg_episode_min, n_short, n_medium, n_long
 from profile order by provider
 """
 
-EXCLUSIVITY = f"""{_PROFILE}
+EXCLUSIVITY = f"""{WITH_PROFILE}
 select provider, n_exclusive, n_titled, pct_exclusive
 from profile where n_titled > 0 order by pct_exclusive desc, provider
 """
 
-PROVIDER_PROFILE = f"""{_PROFILE}
+PROVIDER_PROFILE = f"""{WITH_PROFILE}
 select provider, monthly_fee, total_titles, n_movies, n_series, n_voted, n_7plus, n_8plus,
     n_last_5y, n_last_2y, n_pre_1980, n_1980s, n_1990s, n_2000s, n_2010s, n_2020s,
     n_short, n_medium, n_long, n_titled, n_exclusive,
@@ -103,7 +104,7 @@ select provider, monthly_fee, total_titles, n_movies, n_series, n_voted, n_7plus
 from profile
 """
 
-REFRESH_DASHBOARD = f"""{_PROFILE}
+REFRESH_DASHBOARD = f"""{WITH_PROFILE}
 select report,
     row_number() over (
         partition by report order by direction * coalesce(value, 1e300), profile.provider
@@ -124,17 +125,17 @@ where report != 'exclusivity' or n_titled > 0
 _COMPARED = """monthly_fee, total_titles, pct_movies, pct_series, avg_rating, pct_7plus,
     pct_last_5y, avg_movie_min, pct_exclusive, cost_per_title"""
 
-COMPARISON_TABLE = f"{_PROFILE} select provider, {_COMPARED} from profile"
+COMPARISON_TABLE = f"{WITH_PROFILE} select provider, {_COMPARED} from profile"
 
-PUBLISH_DASHBOARD_PAGES = f"{_PROFILE} select display_name as provider, {_COMPARED} from profile"
+PUBLISH_DASHBOARD_PAGES = f"{WITH_PROFILE} select display_name as provider, {_COMPARED} from profile"
 
-DISTINCT_PROVIDERS = f"{_PROFILE} select display_name as provider from profile"
+DISTINCT_PROVIDERS = f"{WITH_PROFILE} select display_name as provider from profile"
 
-CATALOG_LEADERBOARD = f"""{_PROFILE}
+CATALOG_LEADERBOARD = f"""{WITH_PROFILE}
 select provider, total_titles from profile order by total_titles desc, provider
 """
 
-HEADLINE_LEADERS = f"""{_PROFILE}
+HEADLINE_LEADERS = f"""{WITH_PROFILE}
 select metric, provider, value
 from profile, (values
     ('total_titles', total_titles::double, -1),
@@ -152,14 +153,14 @@ _SCORES = """total_titles / (select max(total_titles) from profile) * 10 as quan
     pct_last_5y / 10 as recency,
     pct_exclusive / 10 as exclusivity"""
 
-OVERVIEW_SCORECARD = f"{_PROFILE} select provider, {_SCORES} from profile"
+OVERVIEW_SCORECARD = f"{WITH_PROFILE} select provider, {_SCORES} from profile"
 
-FULL_SCORECARD = f"""{_PROFILE}
+FULL_SCORECARD = f"""{WITH_PROFILE}
 select provider, {_SCORES}, 5 + (pct_series - 50) / 10 as diversity
 from profile where monthly_fee <= 25
 """
 
-BEST_IN_CLASS = f"""{_PROFILE}
+BEST_IN_CLASS = f"""{WITH_PROFILE}
 select provider,
     (total_titles = max(total_titles) over ()) is true as best_total_titles,
     (avg_rating = max(avg_rating) over ()) is true as best_avg_rating,
@@ -171,7 +172,7 @@ select provider,
 from profile where monthly_fee <= 25
 """
 
-VALUE_INDEX = f"""{_PROFILE}
+VALUE_INDEX = f"""{WITH_PROFILE}
 select provider, monthly_fee, value_index, value_index / nullif(monthly_fee, 0) as value_per_fee
 from (
     select *, 3 * total_titles / max(total_titles) over () + 3 * (avg_rating - 6) / 2
@@ -181,7 +182,18 @@ from (
 where monthly_fee <= 25
 """
 
-PRICE_VS_QUALITY = f"""{_PROFILE}
+COMPARE_NAMED_PROVIDERS = f"""{WITH_PROFILE}
+select provider_id, scored.display_name as provider, total_titles, avg_rating, pct_last_5y,
+    pct_exclusive, total_titles / most * 10 as quantity,
+    3 * total_titles / most + 3 * (avg_rating - 6) / 2
+        + 2 * pct_last_5y / 100 + 2 * pct_exclusive / 100 as value_index,
+    (avg_rating = max(avg_rating) over ()) is true as best_avg_rating
+from (select *, max(total_titles) over () as most from profile) as scored
+    join providers using (provider)
+where scored.display_name in {SHORTLIST}
+"""
+
+PRICE_VS_QUALITY = f"""{WITH_PROFILE}
 select provider, display_name, monthly_fee, total_titles, avg_rating from profile
 """
 
@@ -200,26 +212,26 @@ select listing_id,
 from listings
 """
 
-CATEGORY_MIX_LONG = f"""{_PROFILE}
+CATEGORY_MIX_LONG = f"""{WITH_PROFILE}
 select provider, label, value, 100 * value / nullif(n_movies + n_series, 0) as share_pct
 from profile, (values ('Movies', n_movies), ('Series', n_series)) as series(label, value)
 """
 
-QUALITY_BANDS_LONG = f"""{_PROFILE}
+QUALITY_BANDS_LONG = f"""{WITH_PROFILE}
 select provider, series.*
 from profile, (values
     ('Rating >= 7', n_7plus, pct_7plus), ('Rating >= 8', n_8plus, pct_8plus)
 ) as series(label, n_titles, pct_titles)
 """
 
-RECENCY_SHARE_LONG = f"""{_PROFILE}
+RECENCY_SHARE_LONG = f"""{WITH_PROFILE}
 select provider, series.*
 from profile, (values
     ('Last 5 years', pct_last_5y), ('Last 2 years', pct_last_2y)
 ) as series(label, value)
 """
 
-DECADES_LONG = f"""{_PROFILE}
+DECADES_LONG = f"""{WITH_PROFILE}
 select provider, series.*
 from profile, (values
     ('Pre-1980', n_pre_1980), ('1980s', n_1980s), ('1990s', n_1990s),
@@ -227,7 +239,7 @@ from profile, (values
 ) as series(label, value)
 """
 
-COST_BREAKDOWN_LONG = f"""{_PROFILE}
+COST_BREAKDOWN_LONG = f"""{WITH_PROFILE}
 select provider, series.*
 from profile, (values
     ('All titles', cost_per_title), ('Rating >= 7', cost_per_7plus),
@@ -235,7 +247,7 @@ from profile, (values
 ) as series(label, value)
 """
 
-RUNTIME_BANDS_LONG = f"""{_PROFILE}
+RUNTIME_BANDS_LONG = f"""{WITH_PROFILE}
 select provider, label, value, 100 * value / nullif(n_short + n_medium + n_long, 0) as share_pct
 from profile, (values
     ('Short', n_short), ('Medium', n_medium), ('Long', n_long)

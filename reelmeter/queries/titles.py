@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeter.operators import drilldown, exclusivity, identity, newest, similarity, subscriptions
-from reelmeter.queries.inputs import catalog
+from reelmeter.operators.title_table import title_table
+from reelmeter.queries.inputs import catalog, output_path
 from reelmeter.sources.tables import read_table
+from reelmeter.sources.versions import SnapshotTable
 
 
 def age_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,12 @@ def latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.latest_listings(read_table(spark, data_dir, "listings"))
 
 
+def build_title_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write one record per title, each field from the newest sighting that has it."""
+    titles = title_table(*catalog(spark, data_dir))
+    return SnapshotTable(spark, output_path(spark, output)).replace(titles)
+
+
 def title_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of providers that offer each title."""
     return exclusivity.title_provider_counts(read_table(spark, data_dir, "listings"))

@@ -1,6 +1,6 @@
 """The results of the queries in `titles`, stated in DuckDB's SQL."""
 
-from reelmeter.queries.shared_sql import NEWEST_FIRST, VOTED_MEAN
+from reelmeter.queries.shared_sql import NEWEST_FIRST, VOTED_MEAN, stripped
 
 AGE_RATING_DISTRIBUTION = """
 select provider, age_rating, count(*) as n_listings,
@@ -139,3 +139,25 @@ select *, not exists (
 ) as is_efficient
 from bundles
 """
+
+
+def _newest(column: str, is_filled: str) -> str:
+    return f"first({column} order by {NEWEST_FIRST}) filter ({is_filled}) as {column}"
+
+
+def _newest_text(column: str) -> str:
+    return _newest(column, f"{stripped(column)} != ''")
+
+
+BUILD_TITLE_TABLE = f"""
+select url, {_newest_text("category")}, {_newest_text("title")},
+    {_newest("release_year", "release_year is not null")},
+    {_newest("runtime_min", "runtime_min is not null")},
+    {_newest("rating", "rating is not null")}, {_newest("votes", "rating is not null")},
+    {_newest_text("age_rating")}, {_newest_text("synopsis")},
+    list_sort(list_distinct(list(coalesce(by_code.provider, by_slug.provider)))) as listed_by
+from listings
+    left join providers as by_code on listings.provider_id = by_code.provider_id
+    left join providers as by_slug on listings.provider_id = by_slug.provider
+where url is not null group by url
+"""

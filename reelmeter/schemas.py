@@ -71,6 +71,29 @@ LISTING_MAX_LENGTHS = {
 }
 PROVIDER_MAX_LENGTHS = {"provider_id": 3, "provider": 50}
 
+# What a relational database calls our columns.
+LISTING_NAMES = {
+    "listing_id": "id",
+    "provider_id": "provedor",
+    "category": "categoria",
+    "title": "titulo",
+    "release_year": "ano",
+    "runtime_text": "duracao",
+    "runtime_min": "duracao_minutos",
+    "rating": "imdb_score",
+    "votes": "imdb_count",
+    "age_rating": "classificacao",
+    "synopsis": "sinopse",
+    "url": "url",
+    "extracted_at": "extract_timestamp",
+}
+PROVIDER_NAMES = {
+    "provider_id": "provedor_id",
+    "provider": "provedor",
+    "monthly_fee": "mensalidade",
+    "display_name": "nome_exibicao",
+}
+
 # The crawled site: its two categories, its origin, and the titles per page of its list API.
 MOVIES = "filmes"
 SERIES = "series"

@@ -1,11 +1,15 @@
 """The listing and provider tables in a relational database, reached through JDBC.
 
-The database's JDBC jar must be on Spark's class path. Appends commit once per task, so a task that
-is lost just after its commit writes its rows twice; `latest_listings` merges such repeats.
+The database's JDBC jar must be on Spark's class path. Reading needs no other rights than to read.
+
+An append goes to a staging table first, where a task that runs twice leaves rows with equal keys.
+One transaction then moves each key's row over and notes the load's name in `<table>_loads`. So a
+load arrives whole and once, however often its tasks or the job itself are repeated.
 """
 
 import math
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -13,36 +17,17 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmeter import schemas
-from reelmeter.sources.folders import Folder, runs_in_one_process, scratch_path
+from reelmeter.schemas import LISTING_NAMES, PROVIDER_NAMES
+from reelmeter.sources.folders import Folder, materialize, runs_in_one_process, scratch_path
+from reelmeter.sources.tables import under_our_names
 
 URL_SETTING = "spark.reelmeter.database.url"
 
-# The database's names for our columns.
-LISTING_NAMES = {
-    "listing_id": "id",
-    "provider_id": "provedor",
-    "category": "categoria",
-    "title": "titulo",
-    "release_year": "ano",
-    "runtime_text": "duracao",
-    "runtime_min": "duracao_minutos",
-    "rating": "imdb_score",
-    "votes": "imdb_count",
-    "age_rating": "classificacao",
-    "synopsis": "sinopse",
-    "url": "url",
-    "extracted_at": "extract_timestamp",
-}
-PROVIDER_NAMES = {
-    "provider_id": "provedor_id",
-    "provider": "provedor",
-    "monthly_fee": "mensalidade",
-    "display_name": "nome_exibicao",
-}
-
 _SQL_TYPES = {"double": "double precision", "timestamp_ntz": "timestamp"}
+_IDENTITY = "generated by default as identity primary key"
 _IDS_PER_TASK = 25_000
 
 
@@ -54,21 +39,12 @@ class _Layout(NamedTuple):
     max_lengths: Mapping[str, int]
     constraints: Mapping[str, str]
 
-    def under_our_names(self, stored: DataFrame) -> DataFrame:
-        columns = schemas.column_types(self.schema).items()
-        return stored.selectExpr(
-            *(f"cast({self.names[c]} as {kind}) as {c}" for c, kind in columns)
-        )
-
 
 _LISTINGS = _Layout(
     schemas.LISTINGS,
     LISTING_NAMES,
     schemas.LISTING_MAX_LENGTHS,
-    constraints={
-        "listing_id": "generated by default as identity primary key",
-        **dict.fromkeys(schemas.LISTING_REQUIRED, "not null"),
-    },
+    constraints={"listing_id": _IDENTITY, **dict.fromkeys(schemas.LISTING_REQUIRED, "not null")},
 )
 _PROVIDERS = _Layout(
     schemas.PROVIDERS,
@@ -83,9 +59,10 @@ class DatabaseError(RuntimeError):
 
 
 class Database:
-    """A JDBC `url` with `properties` such as `user` and `password`, none of which is ever shown.
+    """Two tables behind a JDBC `url`, in `schema` or else the connection's default one.
 
-    Reads and writes use at most `max_connections` tasks at once.
+    `properties` are those of the connection, such as `user` and `password`. Neither they nor the
+    url are ever shown. Reads and writes use at most `max_connections` tasks at once.
     """
 
     def __init__(
@@ -93,24 +70,37 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
+        schema: str | None = None,
+        listings_table: str = "listings",
+        providers_table: str = "providers",
         max_connections: int = 32,
     ):
+        for name in filter(None, (schema, listings_table, providers_table)):
+            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+                raise ValueError(f"a database name has only letters, digits and '_': {name!r}")
         self.spark = spark
         self.max_connections = max_connections
         self._url = url
         self._properties = dict(properties or {})
+        self._schema = schema
+        self._prefix = f"{schema}." if schema else ""
+        self.listings_table = self._prefix + listings_table
+        self.providers_table = self._prefix + providers_table
         self._is_derby = url.startswith("jdbc:derby:")
 
     @classmethod
-    def configured(cls, spark: SparkSession, url: str | None = None) -> "Database":
+    def configured(
+        cls, spark: SparkSession, url: str | None = None, embed_in: str | None = None, **options
+    ) -> "Database":
         """The database at `url`, or else the one that the setting `URL_SETTING` names.
 
-        Without either, a session on a single machine gets a new embedded Derby database. Only its
-        own process can open that, so a cluster has to name a server.
+        Without either, a session on a single machine gets an embedded Derby database, in the folder
+        `embed_in` or a new one. Only its own process can open that, so a cluster has to name a
+        server.
         """
         url = url or spark.conf.get(URL_SETTING, None)
         if url is None:
-            folder = Folder(spark, scratch_path(spark, "database"))
+            folder = Folder(spark, embed_in or scratch_path(spark, "database"))
             if not runs_in_one_process(spark) or not folder.is_mounted():
                 raise DatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
             folder.create()
@@ -119,79 +109,164 @@ class Database:
             # Derby would otherwise write its log into the working directory.
             settings = spark._jvm.java.lang.System.getProperties()
             settings.putIfAbsent("derby.stream.error.file", f"{directory}/derby.log")
-        return cls(spark, url)
-
-    def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows. With the integer column `split_by`, its ranges are read in parallel."""
-        if split_by is None:
-            return self._read(dbtable=table)
-        bounds = f'select min("{split_by}") as low, max("{split_by}") as high from {table}'
-        low, high = self.read_query(bounds).first()
-        if low is None:
-            return self._read(dbtable=table)
-        tasks = min(self.max_connections, math.ceil((high - low + 1) / _IDS_PER_TASK))
-        return self._read(
-            dbtable=table,
-            partitionColumn=split_by,
-            lowerBound=low,
-            upperBound=high + 1,
-            numPartitions=tasks,
-        )
+        return cls(spark, url, **options)
+
+    def read_table(self, table: str) -> DataFrame:
+        """A small table's rows, through one connection."""
+        return self._read(dbtable=table)
 
     def read_query(self, query: str) -> DataFrame:
         """The result of a query that the database runs."""
         return self._read(query=query)
 
-    def read_listings(self, table: str = "listings") -> DataFrame:
-        stored = self.read_table(table, split_by=LISTING_NAMES["listing_id"])
-        return _LISTINGS.under_our_names(stored)
+    def listing_ids(self, after: int | None = None) -> range:
+        """The range from the least id above `after` to the greatest; empty if there is none."""
+        column = self._id_column()
+        newer = "" if after is None else f' where "{column}" > {after:d}'
+        bounds = f'select min("{column}") as low, max("{column}") as high'
+        with self.hiding_secrets():
+            low, high = self.read_query(f"{bounds} from {self.listings_table}{newer}").first()
+        return range(0) if low is None else range(int(low), int(high) + 1)
 
-    def read_providers(self, table: str = "providers") -> DataFrame:
+    def read_listings(self, ids: range | None = None) -> DataFrame:
+        """The listings with these ids, by default all that are there now, read in parallel.
+
+        The table only grows, so every task sees the same state however long the read takes.
+        """
+        ids = self.listing_ids() if ids is None else ids
+        column, n_ids = self._id_column(), ids.stop - ids.start
+        in_range = f'"{column}" between {ids.start:d} and {ids.stop - 1:d}'
+        stored = self._read(
+            dbtable=f"(select * from {self.listings_table} where {in_range}) stored",
+            partitionColumn=column,
+            lowerBound=ids.start,
+            upperBound=max(ids.start, ids.stop - 1),
+            numPartitions=min(self.max_connections, math.ceil((n_ids + 1) / _IDS_PER_TASK)),
+        )
+        return under_our_names(stored, schemas.LISTINGS, LISTING_NAMES)
+
+    def read_providers(self) -> DataFrame:
         """The price list. A table without display names gives null ones."""
-        stored = self.read_table(table)
+        stored = self.read_table(self.providers_table)
         if PROVIDER_NAMES["display_name"] not in map(str.lower, stored.columns):
             stored = stored.selectExpr("*", f"null as {PROVIDER_NAMES['display_name']}")
-        return _PROVIDERS.under_our_names(stored)
+        return under_our_names(stored, schemas.PROVIDERS, PROVIDER_NAMES)
+
+    def create_listings_table(self) -> None:
+        """Create the schema and the listing table if absent."""
+        self._create_if_absent(self.listings_table, self._columns(_LISTINGS, LISTING_NAMES))
 
     def append_listings(
-        self, listings: DataFrame, table: str = "listings", batch_size: int = 100
+        self,
+        listings: DataFrame,
+        load: str | None = None,
+        batch_size: int = 100,
+        keep_ids: bool = False,
     ) -> None:
-        """Insert listings, `batch_size` at a time, creating the table if absent. It assigns ids."""
-        self._create_if_absent(table, _LISTINGS)
-        sent = {ours: theirs for ours, theirs in LISTING_NAMES.items() if ours != "listing_id"}
-        self._append(listings, table, sent, batch_size)
+        """Insert listings, `batch_size` at a time, creating the table if absent.
 
-    def append_providers(self, providers: DataFrame, table: str = "providers") -> None:
-        """Insert providers, creating the table if absent. It refuses repeated codes and slugs."""
-        self._create_if_absent(table, _PROVIDERS)
-        self._append(providers, table, PROVIDER_NAMES, batch_size=100)
+        The database assigns the ids, unless `keep_ids`. A `load` that it has already is skipped.
+        """
+        self.create_listings_table()
+        rows = listings.select(*schemas.LISTING_COLUMNS[0 if keep_ids else 1 :])
+        self._append(rows, self.listings_table, _LISTINGS, load, batch_size)
+
+    def append_providers(self, providers: DataFrame, load: str | None = None) -> None:
+        """Insert providers, with display names if they have them, creating the table if absent.
+
+        It refuses repeated codes and slugs. A `load` that it has already is skipped.
+        """
+        rows = providers.select(*(name for name in PROVIDER_NAMES if name in providers.columns))
+        self._create_if_absent(self.providers_table, self._columns(_PROVIDERS, rows.columns))
+        self._append(rows, self.providers_table, _PROVIDERS, load, batch_size=100)
+
+    @contextmanager
+    def hiding_secrets(self) -> Iterator[None]:
+        """Raise Spark's errors as `DatabaseError`. JDBC often quotes the url and its password."""
+        try:
+            yield
+        except (Py4JJavaError, PySparkException) as error:
+            message = str(error).replace(self._url, "<database>")
+            passwords = re.findall(r"password=([^;&]+)", self._url, re.IGNORECASE)
+            for password in filter(None, [*passwords, self._properties.get("password")]):
+                message = message.replace(password, "<password>")
+            raise DatabaseError(message) from None
+
+    def _id_column(self) -> str:
+        """The id column as the database spells it. A table that lacks any column is an error."""
+        stored = self.read_table(self.listings_table)
+        spellings = {name.lower(): name for name in stored.columns}
+        if missing := [name for name in LISTING_NAMES.values() if name not in spellings]:
+            raise DatabaseError(f"{self.listings_table} lacks the columns {', '.join(missing)}")
+        return spellings[LISTING_NAMES["listing_id"]]
 
     def _read(self, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self._url, **self._properties)
         # Derby can't compare CLOBs, and ignores trailing spaces when it compares other text.
         reader = reader.options(pushDownPredicate=not self._is_derby, preferTimestampNTZ=True)
-        with self._hiding_secrets():
+        with self.hiding_secrets():
             return reader.options(fetchsize=10_000, **options).load()
 
     def _append(
-        self, rows: DataFrame, table: str, names: Mapping[str, str], batch_size: int
+        self, rows: DataFrame, table: str, layout: _Layout, load: str | None, batch_size: int
     ) -> None:
-        writer = rows.select(*names).toDF(*names.values()).write.format("jdbc").mode("append")
-        writer = writer.options(url=self._url, dbtable=table, **self._properties)
-        with self._hiding_secrets():
-            writer.options(batchsize=batch_size, numPartitions=self.max_connections).save()
-
-    def _create_if_absent(self, table: str, layout: _Layout) -> None:
-        columns = []
-        for name, kind in schemas.column_types(layout.schema).items():
-            constraint = layout.constraints.get(name, "")
+        load = load or uuid.uuid4().hex
+        if not re.fullmatch(r"[\w.-]{1,200}", load, re.ASCII):
+            raise ValueError(f"a load name has only letters, digits, '_', '.' and '-': {load!r}")
+        ledger, staging = f"{table}_loads", f"{self._prefix}staging_{uuid.uuid4().hex}"
+        self._create_if_absent(ledger, ["name varchar(200) primary key"])
+        with self._statement() as statement:
+            if statement.executeQuery(f"select 1 from {ledger} where name = '{load}'").next():
+                return
+
+        names = [layout.names[name] for name in rows.columns]
+        keys = [f'"attempt" bigint {_IDENTITY}', '"row_key" bigint not null']
+        self._create_if_absent(staging, keys + self._columns(layout, rows.columns, checked=False))
+        try:
+            with self.hiding_secrets():
+                # The keys are stored first, so that a repeated task sends the same ones.
+                keyed = rows.toDF(*names).withColumn("row_key", F.monotonically_increasing_id())
+                writer = materialize(keyed).write.format("jdbc").mode("append")
+                writer = writer.options(url=self._url, dbtable=staging, **self._properties)
+                writer.options(batchsize=batch_size, numPartitions=self.max_connections).save()
+            self._move(staging, table, names, f"insert into {ledger} values ('{load}')")
+        finally:
+            with self._statement() as statement:
+                statement.execute(f"drop table {staging}")
+
+    def _move(self, staging: str, table: str, names: list[str], receipt: str) -> None:
+        """Insert one staged row per key and run the statement `receipt`, both or neither."""
+        columns = ", ".join(f'"{name}"' for name in names)
+        firsts = f'select min("attempt") as "first" from {staging} group by "row_key"'
+        staged = f'({firsts}) firsts join {staging} on "attempt" = "first"'
+        with self._statement() as statement:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                statement.execute(receipt)
+                statement.execute(f"insert into {table} ({columns}) select {columns} from {staged}")
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _columns(self, layout: _Layout, names, checked: bool = True) -> list[str]:
+        """The definitions of these columns of ours, with their constraints if `checked`."""
+        types, columns = schemas.column_types(layout.schema), []
+        for name in names:
+            kind, constraint = types[name], layout.constraints.get(name, "")
             if kind == "string":
                 kind = self._text_type(layout.max_lengths.get(name), required=bool(constraint))
-            columns.append(f'"{layout.names[name]}" {_SQL_TYPES.get(kind, kind)} {constraint}')
+            definition = f'"{layout.names[name]}" {_SQL_TYPES.get(kind, kind)}'
+            columns.append(f"{definition} {constraint}" if checked else definition)
+        return columns
+
+    def _create_if_absent(self, table: str, columns: list[str]) -> None:
         with self._statement() as statement:
             try:
                 statement.execute(f"select 1 from {table} where 1 = 0")
             except Py4JJavaError:
+                if self._schema and self._schema.lower() not in _schemas(statement):
+                    statement.execute(f"create schema {self._schema}")
                 statement.execute(f"create table {table} ({', '.join(columns)})")
 
     def _text_type(self, max_length: int | None, required: bool) -> str:
@@ -206,21 +281,16 @@ class Database:
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
-        with self._hiding_secrets():
+        with self.hiding_secrets():
             connection = java.sql.DriverManager.getConnection(self._url, properties)
             try:
                 yield connection.createStatement()
             finally:
                 connection.close()
 
-    @contextmanager
-    def _hiding_secrets(self) -> Iterator[None]:
-        """JDBC errors often quote the url, and with it the password, into whatever logs them."""
-        try:
-            yield
-        except (Py4JJavaError, PySparkException) as error:
-            message = str(error).replace(self._url, "<database>")
-            passwords = re.findall(r"password=([^;&]+)", self._url, re.IGNORECASE)
-            for password in filter(None, [*passwords, self._properties.get("password")]):
-                message = message.replace(password, "<password>")
-            raise DatabaseError(message) from None
+
+def _schemas(statement) -> list[str]:
+    found, names = statement.getConnection().getMetaData().getSchemas(), []
+    while found.next():
+        names.append(found.getString(1).lower())
+    return names

@@ -3,10 +3,21 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SKIPPED = ("_", ".")
+
+
+class DataFile(NamedTuple):
+    """A file with its size in bytes and the millisecond of its last change."""
+
+    path: str
+    size: int
+    modified: int
+
 
 class Folder:
     """A path on any file system that Spark can read. `path` is its absolute form."""
@@ -24,6 +35,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._location).isFile()
+
     def is_mounted(self) -> bool:
         """Whether this is an ordinary path of the operating system."""
         return self._files.getScheme() == "file"
@@ -40,7 +54,27 @@ class Folder:
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_SKIPPED))
+
+    def files(self) -> list[DataFile]:
+        """The files that Spark would read at this path or at any depth under it, sorted."""
+        found, pending = [], [self._location] if self.exists() else []
+        while pending:
+            for entry in self._files.listStatus(pending.pop()):
+                location = entry.getPath()
+                if (path := location.toString()).rpartition("/")[2].startswith(_SKIPPED):
+                    continue
+                if entry.isDirectory():
+                    pending.append(location)
+                else:
+                    found.append(DataFile(path, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def tail(self, n_bytes: int) -> bytes:
+        """The last bytes of the file at this path."""
+        with closing(self._files.open(self._location)) as stream:
+            stream.seek(max(0, self.size() - n_bytes))
+            return bytes(stream.readAllBytes())
 
     def publish_as(self, target: "Folder") -> None:
         """Rename this folder. Readers see all of it under the new name, or nothing."""

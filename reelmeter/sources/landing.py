@@ -1,6 +1,8 @@
 """Landing folders: where the crawler drops responses and pages, read as a batch or a stream."""
 
+import hashlib
 import math
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from reelmeter.sources.folders import Folder
 _UNSPLIT_BYTES = 128 << 20
 # Compressed pages or responses that are worth a parsing task of their own.
 _BYTES_PER_TASK = 64 << 10
+_FOOTER_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,11 @@ class LandingFolder:
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         return self._load(reader.option("maxFileAge", "36500d"))
 
+    def in_batches(self, spark: SparkSession, batches: int) -> "LandingFolder":
+        """This folder, set so that a stream takes its present files in about that many batches."""
+        n_files = len(self._load(spark.read).inputFiles())
+        return replace(self, files_per_batch=max(1, math.ceil(n_files / batches)))
+
     def _load(self, reader) -> DataFrame:
         reader = reader.format(self.file_format).schema(self.schema)
         return reader.option("recursiveFileLookup", True).load(self.path)
@@ -63,8 +71,8 @@ def replay(
 ) -> LandingFolder:
     """Land an archived table again, unchanged, to backfill a job that reads a landing folder.
 
-    The files go to the subfolder `name`, unless an earlier call has put them there. A stream takes
-    them in about `batches` batches.
+    `name` identifies the archive: its files go to that subfolder, unless an earlier call has put
+    them there. A stream takes them in about `batches` batches.
     """
     spark = archive.sparkSession
     parent = Folder(spark, folder)
@@ -74,5 +82,22 @@ def replay(
         with parent.publishing(name) as path:
             archive.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(path)
     landing = LandingFolder(target.path, archive.schema.toDDL(), file_format)
-    n_files = len(target.names())
-    return replace(landing, files_per_batch=max(1, math.ceil(n_files / batches)))
+    return landing.in_batches(spark, batches)
+
+
+def backfill(
+    spark: SparkSession, archive: LandingFolder, folder: str, batches: int = 3
+) -> LandingFolder:
+    """Split each Parquet file of `archive` into smaller ones under `folder`, once.
+
+    A file is known by its size and footer, so it may be moved or renamed between calls. Several
+    files with the same content all count.
+    """
+    seen = Counter()
+    for file in Folder(spark, archive.path).files():
+        footer = Folder(spark, file.path).tail(_FOOTER_BYTES)
+        identity = f"{file.size}-{hashlib.sha256(footer).hexdigest()[:32]}"
+        seen[identity] += 1
+        records = replace(archive, path=file.path).read(spark)
+        replay(records, folder, f"{identity}-{seen[identity]}", batches=batches)
+    return replace(archive, path=folder).in_batches(spark, batches)

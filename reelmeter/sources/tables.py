@@ -1,6 +1,6 @@
 """Plain Parquet tables, and data folders that hold one `<name>.parquet` per table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 import pyarrow as pa
@@ -38,8 +38,18 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
-    """Listings from Parquet files, without any partition columns."""
-    return spark.read.schema(schemas.LISTINGS).parquet(path).select(*schemas.LISTING_COLUMNS)
+    """Listings from Parquet files that have our column names or a database's."""
+    return under_our_names(spark.read.parquet(path), schemas.LISTINGS, schemas.LISTING_NAMES)
+
+
+def under_our_names(rows: DataFrame, schema: str, other_names: Mapping[str, str]) -> DataFrame:
+    """The columns of `schema`, each found under its own name or its other one, in any case."""
+    present = {name.lower() for name in rows.columns}
+    renamed = {theirs: ours for ours, theirs in other_names.items() if ours not in present}
+    missing = [f"{ours} ({theirs})" for theirs, ours in renamed.items() if theirs not in present]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return conform(rows.withColumnsRenamed(renamed), schema)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from reelmeter.functions.json_values import is_object
 from reelmeter.functions.times import hour_of, seconds_of
 from reelmeter.operators import api_extraction as api
 from reelmeter.operators.skew import drop_nearby_copies, salted_join
+from reelmeter.sources.folders import materialize
 from reelmeter.streaming.runtime import LiveTable, start_stream
 
 
@@ -86,7 +87,7 @@ class DetailLatency:
     def read(self) -> DataFrame:
         """One row per list response and path. `timed_out` holds until an answer in time lands."""
         reader = self._requests.sparkSession.read.schema(self._requests.schema)
-        requests = reader.parquet(f"{self._folder}/requests/table").distinct()
+        requests = materialize(reader.parquet(f"{self._folder}/requests/table").distinct())
         return salted_join(requests, self._waits.read(), self._KEYS, "left").selectExpr(
             "response_id", "path", "listed_at", "wait_seconds", "wait_seconds is null as timed_out"
         )

@@ -42,6 +42,21 @@ def write_data_folder(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: str, folder: Path, parts: range, n_parts: int, tables) -> str:
+    """Make `folder` a data folder whose `tables` gain some of `n_parts` files of `data_dir`."""
+    folder.mkdir(exist_ok=True)
+    for name in schemas.TABLES:
+        source, target = Path(data_dir, f"{name}.parquet"), folder / f"{name}.parquet"
+        if name in tables:
+            target.mkdir(exist_ok=True)
+            rows = pq.read_table(source)
+            for part in parts:
+                pq.write_table(rows[part::n_parts], target / f"{part}.parquet")
+        elif not target.exists():
+            target.symlink_to(source)
+    return str(folder)
+
+
 def records(data_dir: str, name: str) -> list[dict]:
     """The rows of a data folder's table, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

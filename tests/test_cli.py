@@ -5,6 +5,7 @@ import pytest
 from reelmeter.cli import available_queries, main
 from reelmeter.plans.dashboard import Dashboard
 from reelmeter.queries import reports
+from reelmeter.sources.database import Database
 from reelmeter.sources.landing import replay
 from reelmeter.sources.store import CatalogStore
 from reelmeter.sources.tables import read_table
@@ -22,6 +23,7 @@ def test_a_store_is_created_loaded_and_published(spark, odd_dir, tmp_path, capsy
     main(["load", root, "api", api.path, "--format=json", "--origin=https://other.example"])
     main(["load", root, "html", html.path, "--at=2025-05-01T06:00:00"])
     main(["fees", root, f"{odd_dir}/price_sheets.parquet"])
+    main(["compact", root])
     main(["publish", root, "--year=2025"])
 
     store = CatalogStore(spark, root)
@@ -32,6 +34,33 @@ def test_a_store_is_created_loaded_and_published(spark, odd_dir, tmp_path, capsy
     counted = store.listings().join(store.providers(), "provider_id").count()
     assert sum(row.total_titles for row in sizes) == counted
     assert "pct_exclusive" in capsys.readouterr().out
+    name = sizes[0].provider
+    main(["compare", root, name, "nobody"])
+    compared = Dashboard(spark, f"{root}/comparison").read("value_index").select("provider")
+    assert_same_rows(compared, [(name,) for row in sizes if row.provider == name])
+
+
+def test_a_database_is_filled_copied_and_reported_on(spark, odd_dir, tmp_path, monkeypatch):
+    # The credentials are made up for this test.
+    monkeypatch.setenv("REELMETER_DB_USER", "loader")
+    monkeypatch.setenv("REELMETER_DB_PASSWORD", "made-up")
+    database = Database.configured(spark, embed_in=str(tmp_path), schema="loader")
+    database.append_providers(read_table(spark, odd_dir, "providers"))
+    url = f"jdbc:derby:{tmp_path}/catalog"
+    landing = replay(read_table(spark, odd_dir, "api_items"), tmp_path)
+    main(["insert", url, landing.path, str(tmp_path / "progress")])
+    main(["sync", str(tmp_path / "store"), url])
+    main(["report", url, str(tmp_path / "reports")])
+    assert_same_rows(CatalogStore(spark, tmp_path / "store").listings(), database.read_listings())
+    assert not Dashboard(spark, tmp_path / "reports").read("catalog_size").isEmpty()
+
+
+def test_a_query_takes_providers_by_name(spark, odd_dir, tmp_path):
+    name, *others = (row.provider for row in reports.distinct_providers(spark, odd_dir).collect())
+    main(["query", "comparison_table", odd_dir, "--to", str(tmp_path / "some"), "--names", name])
+    assert spark.read.parquet(str(tmp_path / "some")).count() == 1 + others.count(name)
+    with pytest.raises(SystemExit, match="takes no --names"):
+        main(["query", "catalog_size", odd_dir, "--names", name])
 
 
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):

@@ -3,11 +3,22 @@
 import traceback
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from reelmeter.queries import loads
-from reelmeter.sources.database import LISTING_NAMES, URL_SETTING, Database, DatabaseError
+from reelmeter.operators.reports import REPORTS
+from reelmeter.plans.dashboard import Dashboard
+from reelmeter.plans.database_jobs import publish_reports, sync_store, synced_listings
+from reelmeter.queries import loads, streams
+from reelmeter.queries.inputs import RULES, catalog
+from reelmeter.schemas import LISTING_NAMES
+from reelmeter.sources.database import URL_SETTING, Database, DatabaseError
+from reelmeter.sources.store import CatalogStore
 from reelmeter.sources.tables import DEFAULT_PROVIDERS, load_providers, read_table
-from tests.support import assert_same_rows, listings, records
+from tests import by_hand
+from tests.support import assert_same_rows, deliver, listings, records
+from tests.test_storage import Stopped, files_under, items, stop_before_publishing
+from tests.test_streaming import stop_after_second_call
 
 
 def test_every_value_survives_the_trip(spark, any_dir):
@@ -56,3 +67,102 @@ def test_errors_do_not_show_the_connection(spark, odd_dir, settings):
             attempt()
         shown = "".join(traceback.format_exception(failure.value))
         assert "db.invalid" not in shown and "made-up" not in shown
+
+
+def table_names(database) -> set[str]:
+    found = database.read_query(
+        "select schemaname, tablename from sys.systables natural join sys.sysschemas"
+        " where tabletype = 'T'"
+    )
+    return {".".join(row).lower() for row in found.collect()}
+
+
+def test_tasks_that_commit_twice_add_no_row_twice(spark, monkeypatch):
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: [save(writer), save(writer)])
+    database = Database.configured(spark, schema="films", listings_table="seen")
+    for _ in range(2):
+        database.append_listings(listings(spark, [{"title": "same"}] * 3).repartition(2), "load-1")
+    assert database.read_listings().count() == 3
+    assert table_names(database) == {"films.seen", "films.seen_loads"}
+
+
+def test_a_refused_load_leaves_nothing_and_can_be_tried_again(spark):
+    database = Database.configured(spark)
+    with pytest.raises(DatabaseError, match="duplicate key"):
+        database.append_listings(listings(spark, [{}, {"listing_id": 1}]), "load-1", keep_ids=True)
+    database.append_listings(listings(spark, [{}]), "load-1")
+    assert database.read_listings().count() == 1
+
+
+def test_a_report_after_an_export_counts_each_listing_once(spark, odd_dir):
+    database = Database.configured(spark)
+    loads.export_listings_to_database(spark, odd_dir, database)
+    expected = loads.report_from_database(spark, odd_dir).collect()
+    for _ in range(2):
+        assert_same_rows(loads.report_from_database(spark, odd_dir, database), expected)
+
+
+def test_reports_are_published_with_the_right_to_read_alone(spark, odd_dir, tmp_path):
+    stored, providers = catalog(spark, odd_dir)
+    names = {"schema": "films", "listings_table": "seen", "providers_table": "fees"}
+    owner = Database.configured(spark, embed_in=str(tmp_path), **names)
+    owner.append_providers(providers.drop("display_name"))
+    owner.append_listings(stored)
+    with owner._statement() as statement:
+        setting = "'derby.database.readOnlyAccessUsers', 'guest'"
+        statement.execute(f"call syscs_util.syscs_set_database_property({setting})")
+
+    guest = Database(spark, f"jdbc:derby:{tmp_path}/catalog", {"user": "guest"}, **names)
+    with pytest.raises(DatabaseError, match="read-only"):
+        guest.append_listings(stored)
+    published, expected = (Dashboard(spark, tmp_path / name) for name in ("published", "expected"))
+    publish_reports(guest, published, RULES, providers)
+    expected.refresh(stored, providers, RULES)
+    for report in REPORTS:
+        assert published.read(report.name).collect() == expected.read(report.name).collect()
+
+
+def test_a_sync_fetches_each_row_once_across_stops(spark, odd_dir, tmp_path, monkeypatch):
+    database, store = Database.configured(spark), CatalogStore(spark, tmp_path)
+    rows = sorted(records(odd_dir, "listings"), key=lambda row: row["listing_id"])
+    rows[0]["listing_id"], rows[-1]["listing_id"] = -5, 2**40
+    for delivery in (rows[:100], rows[100:]):
+        database.append_listings(listings(spark, delivery), keep_ids=True)
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_before_publishing(patch, "/listings/")
+            sync_store(database, store)
+        sync_store(database, store)
+    before = files_under(tmp_path)
+    sync_store(database, store)
+    assert files_under(tmp_path) == before
+    expected = [(*row.values(), 1 + (n >= 100)) for n, row in enumerate(rows)]
+    assert_same_rows(synced_listings(store), expected)
+
+    store.append(items(spark, "foreign"), "other")
+    with pytest.raises(ValueError, match="other loads"):
+        sync_store(database, store)
+
+
+def test_a_missing_column_is_an_error_and_names_are_checked(spark):
+    database = Database.configured(spark, listings_table="providers")
+    database.append_providers(load_providers(spark))
+    with pytest.raises(DatabaseError, match="lacks the columns id, categoria"):
+        database.read_listings()
+    with pytest.raises(ValueError, match="database name"):
+        Database.configured(spark, schema="a; drop table b")
+
+
+def test_streamed_items_reach_the_database_once(spark, odd_dir, tmp_path, monkeypatch):
+    def run(parts):
+        grown = deliver(odd_dir, tmp_path / "data", parts, 4, ["api_items"])
+        return streams.stream_items_to_database(spark, grown, output=str(tmp_path / "output"))
+
+    stop_after_second_call(monkeypatch, Database, "append_listings")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run(range(3))
+    stored = run(range(3, 4)).collect()
+    expected = [by_hand.api_listing(item) for item in records(odd_dir, "api_items")]
+    assert_same_rows([row[1:] for row in stored], filter(None, expected))
+    rejects = spark.read.parquet(str(tmp_path / "output" / "rejects"))
+    assert rejects.where("size(violations) > 0").count() == expected.count(None)

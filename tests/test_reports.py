@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from reelmeter.functions.arithmetic import exact_sum, rounded_ratio
+from reelmeter.functions.arithmetic import exact_mean, exact_sum, rounded_ratio
 from reelmeter.operators import long_form, reports, scores
 from reelmeter.operators.exclusivity import exclusive_counts
 from reelmeter.operators.profile import Rules, provider_figures, provider_profile
 from reelmeter.operators.providers import select_providers, with_display_names
-from reelmeter.plans.dashboard import PAGE_VIEWS, Dashboard
+from reelmeter.plans.dashboard import COMPARISON_VIEWS, PAGE_VIEWS, Dashboard
+from reelmeter.sources.folders import materialize
 from reelmeter.sources.tables import load_providers
 from tests.support import assert_same_rows, frame, listings, tuples
 
@@ -156,7 +157,27 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark, numerator, denominato
 def test_doubles_add_up_as_the_decimals_they_print_as(spark):
     values = [0.1, 0.2, 7.12345, 6.933333333333334, -1e-7, 123456.5]
     rows = frame(spark, "x double", zip([*values, None]))
-    assert rows.select(exact_sum("x")).first()[0] == sum(Decimal(repr(x)) for x in values)
+    assert rows.select(exact_sum("x")).first()[0] == (sum(Decimal(repr(x)) for x in values), 0)
+
+
+def test_extreme_ratings_count_in_full(spark):
+    ratings = {
+        "nfx": [1e15, 8.0],
+        "prv": [5e14, 5e14],
+        "mxx": [1e300, 3e300],
+        "dnp": [1.5e308, 1.5e308],
+        "pmp": [1e15, -1e15, 7.125 * 4, 0.0],
+        "atp": [99_999_999.99, 0.02],
+        "gop": [float("inf"), 1.0],
+    }
+    rows = [{"provider_id": p, "rating": r, "votes": 2000} for p in ratings for r in ratings[p]]
+    catalog = listings(spark, rows)
+    means = [500_000_000_000_004, 5e14, 2e300, 1.5e308, 7.125, 50_000_000.005, float("inf")]
+    unrounded = catalog.groupBy("provider_id").agg(exact_mean("rating"))
+    assert dict(unrounded.collect()) == pytest.approx(dict(zip(ratings, means)), rel=1e-15)
+    figures = provider_figures(catalog, load_providers(spark)).select("provider_id", "avg_rating")
+    rounded = {"pmp": 7.13, "atp": 50_000_000.01}
+    assert dict(figures.collect()) == dict(zip(ratings, means)) | rounded
 
 
 def test_a_refresh_publishes_whole_reports_and_replaces_the_earlier_ones(spark, catalog, tmp_path):
@@ -168,9 +189,27 @@ def test_a_refresh_publishes_whole_reports_and_replaces_the_earlier_ones(spark,
     for name, rows in EXPECTED.items():
         assert tuples(dashboard.read(name)) == [(shown[slug], *rest) for slug, *rest in rows]
     assert_same_rows(dashboard.read("providers"), zip(shown.values()))
-    for name in PAGE_VIEWS:
-        named = {row.provider for row in dashboard.read(name).collect()}
-        assert named and named <= set(shown.values())
+    profile = materialize(provider_profile(everything, providers, Rules(2025)))
+    for name, view in PAGE_VIEWS.items():
+        rows = [row.asDict() | {"provider": shown[row.provider]} for row in view(profile).collect()]
+        assert rows
+        assert_same_rows(dashboard.read(name), map(dict.values, rows))
+
+
+@pytest.mark.parametrize(
+    ("names", "slugs"),
+    [
+        (None, [NFX, PRV, MXX]),
+        ([], []),
+        (["MAX", "MAX", "netflix", "Amazon Prime Video"], [PRV, MXX]),
+    ],
+)
+def test_the_comparison_page_is_published_for_the_named(spark, catalog, tmp_path, names, slugs):
+    page = Dashboard(spark, tmp_path)
+    assert page.compare(*catalog, names, Rules(2025)).count() == len(slugs)
+    profile = materialize(provider_profile(*catalog, Rules(2025)))
+    for name, view in COMPARISON_VIEWS.items():
+        assert_same_rows(page.read(name), with_display_names(view(profile, slugs), catalog[1]))
 
 
 def test_a_failed_refresh_leaves_the_earlier_reports(spark, catalog, tmp_path):

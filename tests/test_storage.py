@@ -1,5 +1,6 @@
 """Stored tables stay whole when a job stops, and don't change when it runs again."""
 
+import math
 import os
 from datetime import date, datetime
 from pathlib import Path
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 from reelmeter import schemas
 from reelmeter.operators import candidates
 from reelmeter.plans import price_list
+from reelmeter.plans.compaction import compact_listings
 from reelmeter.plans.current_listings import CurrentListings
-from reelmeter.plans.running_figures import RunningFigures
-from reelmeter.queries import loads
+from reelmeter.queries import crawls, history, history_sql, loads, quality
 from reelmeter.sources.folders import Folder, shared_folder
 from reelmeter.sources.landing import LandingFolder, replay
 from reelmeter.sources.store import CatalogStore
-from reelmeter.sources.tables import DEFAULT_PROVIDERS, load_providers, read_table
+from reelmeter.sources.tables import DEFAULT_PROVIDERS, load_providers, read_listings, read_table
 from reelmeter.sources.versions import SnapshotTable, UpsertTable
-from tests.support import assert_same_rows, frame, listings, records
+from tests.support import assert_same_rows, deliver, duck, frame, listings, records
 
 
 class Stopped(Exception):
@@ -172,23 +173,103 @@ def test_merging_the_same_sheets_again_changes_nothing(spark, tmp_path):
     )
 
 
-def test_running_figures_take_each_week_once_and_in_order(spark, tmp_path, monkeypatch):
-    weeks = [date(2025, 3, day) for day in (3, 10, 17)]
-    increment = listings(spark, [{"provider_id": "nfx"}] * 2)
-    RunningFigures(spark, tmp_path).add(weeks[1], increment)
+def test_running_figures_take_each_file_once_and_fold_in_late_rows(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    def refresh(parts):
+        grown = deliver(odd_dir, tmp_path / "data", parts, 3, ["listings"])
+        return history.incremental_report_refresh(spark, grown, str(tmp_path / "figures"))
+
+    refresh(range(1))
+    # A merged file is garbled on purpose, keeping its size and time: reading it again would fail.
+    merged = tmp_path / "data" / "listings.parquet" / "0.parquet"
+    before = merged.stat()
+    merged.write_bytes(bytes(before.st_size))
+    os.utime(merged, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_publishing(patch, "through_week")
-        RunningFigures(spark, tmp_path).add(weeks[2], increment)
-
-    restarted = RunningFigures(spark, tmp_path)
-    for week in weeks[1:] * 2:
-        restarted.add(week, increment)
-    with pytest.raises(ValueError, match="next week"):
-        restarted.add(weeks[0], increment)
-    figures = restarted.read(load_providers(spark)).select(
-        "through_week", "n_added", "total_titles"
-    )
-    assert_same_rows(figures, [(weeks[1], 2, 2), (weeks[2], 2, 4)])
+        stop_before_publishing(patch, "/figures/")
+        refresh(range(1, 2))
+    expected = duck(odd_dir).sql(history_sql.INCREMENTAL_REPORT_REFRESH).fetchall()
+    assert_same_rows(refresh(range(2, 3)), expected)
+    stored = files_under(tmp_path / "figures")
+    assert_same_rows(refresh(range(0)), expected)
+    assert files_under(tmp_path / "figures") == stored
+    assert_same_rows(refresh(range(3)), expected)
+
+
+def test_listings_are_read_under_a_databases_names_too(spark, odd_dir, tmp_path):
+    stored = read_table(spark, odd_dir, "listings")
+    exported = stored.toDF(*map(str.upper, schemas.LISTING_NAMES.values()))
+    exported.write.parquet(str(tmp_path / "whole"))
+    exported.drop("titulo").write.parquet(str(tmp_path / "partial"))
+    assert_same_rows(read_listings(spark, str(tmp_path / "whole")), stored)
+    with pytest.raises(ValueError, match="titulo"):
+        read_listings(spark, str(tmp_path / "partial"))
+
+
+def test_compaction_changes_no_row_and_leaves_compact_days_alone(spark, tmp_path, monkeypatch):
+    store = CatalogStore(spark, tmp_path, database="compacted_store")
+    times = [None, datetime(2025, 3, 3, 23, 59)] * 10 + [datetime(2025, 3, 4)]
+    store.bootstrap(history=listings(spark, [{"extracted_at": at} for at in times]).repartition(3))
+    for load in ("first", "second"):
+        store.append(items(spark, load), load)
+    rows = store.listings().collect()
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_publishing(patch, "/compacted/")
+        compact_listings(store)
+    assert_same_rows(store.listings(), rows)
+
+    days = compact_listings(store).select("extract_date", "n_listings", "n_files_after")
+    counts = {None: 10, date(2025, 3, 3): 10, date(2025, 3, 4): 1, date(2025, 5, 1): 2}
+    assert_same_rows(days, [(day, count, 1) for day, count in counts.items()])
+    assert len(store.superseded()) == 4 and "2025-03-04" not in str(store.superseded())
+    for table in (store.listings(), spark.table("compacted_store.listings")):
+        assert_same_rows(table.select(*schemas.LISTING_COLUMNS), rows)
+        assert len(table.inputFiles()) == 4
+
+    before = files_under(tmp_path)
+    compact_listings(store)
+    store.append(items(spark, "again"), "second")
+    assert files_under(tmp_path) == before
+    store.append(items(spark, "third"), "third")
+    compact_listings(store)
+    newest = store.listings().orderBy(F.desc("listing_id")).limit(4).collect()
+    assert [row.title for row in newest] == ["third", "second", "first", None]
+    assert store.listings("second").collect() == newest[1:2]
+    assert spark.table("compacted_store.listings").count() == len(rows) + 1
+
+
+def test_a_large_day_is_compacted_into_files_of_the_target_size(spark, data_dir, tmp_path):
+    rows = read_table(spark, data_dir, "listings").withColumn("extracted_at", F.lit(None))
+    store = CatalogStore(spark, tmp_path)
+    store.bootstrap(history=rows.repartition(40))
+    (day,) = compact_listings(store, target_bytes=200_000).collect()
+    assert 1 < day.n_files_after <= math.ceil(day.n_bytes / 100_000) < day.n_files_before
+    assert_same_rows(store.listings(), rows)
+
+
+def test_stored_faults_keep_the_whole_record(spark, odd_dir, tmp_path):
+    jobs = {
+        crawls.rejected_responses: ("list_responses", "detail_responses"),
+        quality.validate_api_items: ("api_items",),
+        quality.validate_html_items: ("html_items",),
+    }
+    for job, tables in jobs.items():
+        returned = job(spark, odd_dir, output=str(tmp_path / job.__name__))
+        stored = SnapshotTable(spark, tmp_path / job.__name__).read()
+        sources = [read_table(spark, odd_dir, table) for table in tables]
+        found = [stored.select(source.columns).intersect(source).count() for source in sources]
+        assert all(found) and sum(found) == returned.count()
+
+
+def test_resolving_providers_changes_no_other_column(spark, odd_dir, tmp_path):
+    resolved = quality.resolve_provider_ids(spark, odd_dir, output=str(tmp_path)).collect()
+    codes = {row.listing_id: row.provider_id for row in resolved}
+    expected = [r | {"provider_id": codes[r["listing_id"]]} for r in records(odd_dir, "listings")]
+    stored = SnapshotTable(spark, tmp_path).read().select(*schemas.LISTING_COLUMNS)
+    assert_same_rows(stored, map(dict.values, expected))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
