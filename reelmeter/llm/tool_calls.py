@@ -34,7 +34,8 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     followed by its results. Rows with a null `conv_id` are one conversation. In `json`, keys are
     sorted at every depth and absent values are null.
 
-    Nothing is dropped, repeated rows included. Faults are listed in `problems`:
+    Other columns are ignored, and no rows give no rows. Nothing is dropped or shortened, repeated
+    rows included. Faults are listed in `problems`:
 
     - of a call: `missing_id`, `repeated_id` (the first call owns an id), `no_result`,
       `unknown_tool`, `invalid_json` (the arguments are then kept as a string), the broken rules
@@ -44,32 +45,42 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     """
     events = materialize(_events(messages, tools))
     links = materialize(_links(events))
-    linked = salted_join(events.where("link is not null"), links, ["link"]).unionByName(
-        events.where("link is null"), allowMissingColumns=True
+    # Events are linked and ordered without their texts, which are shuffled only once, at the end.
+    slim = events.select("conv_id", "number", "kind", "link", "place")
+    linked = salted_join(slim.where("link is not null"), links, ["link"]).unionByName(
+        slim.where("link is null"), allowMissingColumns=True
     )
     is_call, is_result = "kind = 'tool_call'", "kind = 'tool_result'"
     faults = {
         "missing_id": f"{is_call} and link is null",
         "repeated_id": f"{is_call} and number != call.number",
         "no_result": f"{is_call} and (first_result is null or number != call.number)",
-        "unmet_dependency": "is_unmet",
         "no_call": f"{is_result} and call is null",
         "repeated_result": f"{is_result} and number != first_result.number",
         "before_call": f"{is_result} and place.turn < call.place.turn",
     }
     found = ", ".join(f"if({test}, '{name}', null)" for name, test in faults.items())
-    result = _json(content="text", name="call.name", role="'tool'", tool_call_id="link.call_id")
-    formatted = linked.join(_unmet_dependencies(events, links), "number", "left").selectExpr(
+    anchored = linked.selectExpr(
         "conv_id",
+        "number",
         f"if({is_result} and call is not null, call.place, place) as anchor",
-        f"{is_result} as is_result",
-        "place",
-        "kind",
-        f"if({is_result}, {result}, text) as json",
-        f"sort_array(concat(problems, array_compact(array({found})))) as problems",
+        f"if({is_result}, place, null) as arrival",
+        "call.name as tool",
+        f"array_compact(array({found})) as faults",
+    )
+    ordered = numbered(anchored, "conv_id", ["anchor", "arrival"], "position")
+    result = _json(content="text", name="tool", role="'tool'", tool_call_id="link.call_id")
+    return (
+        events.join(ordered.select("number", "position", "tool", "faults"), "number")
+        .join(_unmet_dependencies(events, links), "number", "left")
+        .selectExpr(
+            "conv_id",
+            "position",
+            "kind",
+            f"if({is_result}, {result}, text) as json",
+            "sort_array(concat(problems, faults, coalesce(unmet, array()))) as problems",
+        )
     )
-    ordered = numbered(formatted, "conv_id", ["anchor", "is_result", "place"], "position")
-    return ordered.select("conv_id", "position", "kind", "json", "problems")
 
 
 def _json(**fields: str) -> str:
@@ -190,6 +201,6 @@ def _unmet_dependencies(events: DataFrame, links: DataFrame) -> DataFrame:
     return (
         salted_join(needs, links, ["link"], "left")
         .where(f"call is null or {message.format('call.place')} > {message.format('place')}")
-        .selectExpr("number", "true as is_unmet")
+        .selectExpr("number", "array('unmet_dependency') as unmet")
         .distinct()
     )
