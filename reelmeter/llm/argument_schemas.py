@@ -81,7 +81,9 @@ def _tests(schema: Mapping) -> dict[str, str]:
         "minItems": "array_size(node.items) <",
         "maxItems": "array_size(node.items) >",
     }
-    tests |= {k: f"{test} double('{float(schema[k])}')" for k, test in bounds.items() if k in schema}
+    for keyword, comparison in bounds.items():
+        if keyword in schema:
+            tests[keyword] = f"{comparison} double('{float(schema[keyword])}')"
     if schema.get("additionalProperties", True) is not True:
         if schema["additionalProperties"] is not False:
             raise ValueError("additionalProperties must be true or false")

@@ -35,6 +35,8 @@ def encode_documents(
 
     Each match of `pattern`, which has no capturing group, is encoded by itself. There are no
     special tokens. The time is about linear in the length of a match, however long that is.
+
+    Each input row, repeated or without an id, gives one row; other columns are ignored.
     """
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")

@@ -67,8 +67,10 @@ def fingerprint_documents(
     """The `keep` columns of every document, and its `fingerprint` as a bigint.
 
     Terms are lower-cased shingles, weighted by their length and by how often they occur. Nothing
-    else of the corpus counts, so equal texts have equal fingerprints in every run. A null or blank
-    text has the fingerprint 0, and a tied bit is 0.
+    else of the corpus counts, so equal texts have equal fingerprints in every run.
+
+    All of a long text votes. A null or blank text has the fingerprint 0, and a tied bit is 0.
+    Repeated rows and nulls in `keep` stay, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(*keep, F.expr("lower(coalesce(text, '')) as text"))
     return simhash(texts, shingle_words, _WEIGHT_BY_LENGTH)

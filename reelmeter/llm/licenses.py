@@ -79,7 +79,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = DEFAULT_NOTICES)
     text, and its number of `edits`.
 
     Every exact occurrence is reported. An inexact one yields to a closer or earlier match of the
-    same notice that it overlaps. A null or empty text has no words and no matches.
+    same notice that it overlaps. A null or empty text has no words and no matches, and a long one
+    is scanned whole. Each input row, repeated or without an id, gives one row; other columns are
+    ignored.
     """
     scanner = _Scanner(notices)
     schema = to_arrow_schema(StructType.fromDDL(_RESULT))

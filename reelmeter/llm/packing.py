@@ -49,8 +49,9 @@ def pack_pieces(
     packed by a branch-and-bound search of at most `steps_per_piece` steps for each of its pieces,
     and never worse than by best fit. Only lengths reach the search.
 
-    Columns named like the two new ones are replaced. A null length, or one out of range, is an
-    error. Drop `ids` first if only the layout is wanted.
+    Repeated rows each get a place, and rows of equal length are interchangeable. Other columns pass
+    through, nulls included, but those named like the two new ones are replaced; drop `ids` first if
+    only the layout is wanted. A null length, or one out of range, is an error. No rows give none.
     """
     fits = f"assert_true(length between 1 and {capacity}, 'a piece must fit a sequence') is null"
     # The row numbers are stored, so they stay the same when a later task is run again.

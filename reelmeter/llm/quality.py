@@ -83,7 +83,8 @@ def judge_documents(
     """Every document's `doc_id`, its counts, the measures of its `broken_rules`, and `kept`.
 
     Words are separated by ASCII white space, and only lines with a word count. A null or blank
-    text has counts of 0 and breaks only rules on `n_words`.
+    text has counts of 0 and breaks only rules on `n_words`; no text is too long. Each row is judged
+    by its text alone, so null ids, repeats and other columns don't matter. No rows give no rows.
     """
     return docs.select("doc_id", F.inline(F.array(verdict("text", rules, stop_words))))
 
@@ -93,7 +94,7 @@ def keep_good_documents(
     rules: Sequence[Rule] = DEFAULT_RULES,
     stop_words: Iterable[str] = ALL_STOP_WORDS,
 ) -> DataFrame:
-    """The rows that break no rule, unchanged."""
+    """The rows that `judge_documents` keeps, with all their columns and repeats."""
     return docs.where(verdict("text", rules, stop_words)["kept"])
 
 

@@ -18,7 +18,7 @@ windows as (
         partition by number order by place rows between current row and {size} - 1 following
     )
 ),
-flagged as (select *, phrase is not null and coalesce({is_repeat}, false) as is_repeat from windows),
+flagged as (select *, (phrase is not null and {is_repeat}) is true as is_repeat from windows),
 covered as (
     select number, place, word, bool_or(is_repeat) over (
         partition by number order by place rows {size} - 1 preceding

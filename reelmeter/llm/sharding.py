@@ -45,6 +45,9 @@ def assign_shards(
     bytes than a whole shard is split, since no balance could be kept otherwise. Where large groups
     keep the three sizes from all being even, bytes come first.
 
+    Repeated rows each get a slot, and a text longer than a shard stays whole. Columns that
+    aren't carried are ignored, and no rows give no rows.
+
     To store the shards, carry the text and write the result with `partitionBy("shard")`.
     """
     if n_shards < 1:

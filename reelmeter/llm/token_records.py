@@ -56,8 +56,11 @@ def write_token_records(
 ) -> None:
     """Tokenize the documents and write them to a new data set in ascending `doc_id`.
 
-    Null ids come last, and ties go by a hash of the text. A file is closed once it has `file_bytes`. `folder`
-    must be on a file system that both Spark and PyArrow can reach from every executor.
+    A file is closed once it has `file_bytes`. `folder` must be on a file system that both Spark and
+    PyArrow can reach from every executor.
+
+    Every row is one record, however long, also a repeated row or a null text. Null ids come last,
+    and ties go by a hash of the text. Other columns are ignored; an empty table gives no files.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)

@@ -67,12 +67,14 @@ def test_a_very_long_pre_token_takes_about_linear_time(ranks):
     found = encode_strings(table, GPT2_PATTERN, pa.array(texts)).to_pylist()
     assert time.process_time() - start < 20
     tokens = list(ranks)
-    assert [b"".join(tokens[i] for i in memoryview(ids).cast("I")).decode() for ids in found] == texts
+    for ids, text in zip(found, texts, strict=True):
+        assert b"".join(tokens[i] for i in memoryview(ids).cast("I")).decode() == text
 
 
 def test_decoding_takes_null_ids_and_refuses_unknown_ones(spark, ranks):
     def decode(ids):
-        return decode_documents(frame(spark, "doc_id bigint, ids binary", [(1, ids)]), ranks).first()
+        encoded = frame(spark, "doc_id bigint, ids binary", [(1, ids)])
+        return decode_documents(encoded, ranks).first()
 
     assert decode(None).decoded == b""
     with pytest.raises(Exception, match="not in the vocabulary"):

@@ -8,7 +8,11 @@ from reelmeter.llm.licenses import Notice, scan_licenses
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    ("under", "the", "mit", "license"): "mit",
+    ("apache", "license", "version", "2"): "apache-2",
+    ("cc", "by", "nc"): "cc-by-nc",
+}
 
 
 def folded_words(text: str | None) -> list[str]:
@@ -32,7 +36,7 @@ def test_the_report_has_every_exact_base_phrase(spark, corpus_dir, corpus):
             (start, label)
             for phrase, label in BASE.items()
             for start, word in enumerate(words)
-            if phrase.startswith(word) and words[start : start + phrase.count(" ") + 1] == phrase.split()
+            if word == phrase[0] and tuple(words[start : start + len(phrase)]) == phrase
         ]
         starts, labels = [start for start, _ in found], sorted({label for _, label in found})
         ends = min(starts, default=None), max(starts, default=None)
@@ -50,13 +54,17 @@ def test_spans_point_into_the_original_text(spark):
         "é😀 (Under the\nM1T  Licence)!": [("mit", "Under the\nM1T  Licence", 1, 2)],
         "CC-BY-NC cc_by_nc": [("cc-by-nc", "CC-BY-NC", 0, 0), ("cc-by-nc", "cc_by_nc", 3, 0)],
         "Allrights réserved": [("all-rights-reserved", "Allrights réserved", 0, 2)],
-        "GNU Genral Public License, version 3": [("gpl-3", "GNU Genral Public License, version 3", 0, 1)],
-        "Apache License, Version 1.1; Apache License version 20; under the ISC license; acc by nc": [],
+        "GNU Genral Public License, version 3": [
+            ("gpl-3", "GNU Genral Public License, version 3", 0, 1)
+        ],
+        "Apache License, Version 1.1; Apache License version 20": [],
+        "under the ISC license; acc by nc": [],
     }
     texts = list(cases)
     for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect():
         text = texts[row.doc_id]
-        assert [(m.label, text[m.start : m.end], m.word, m.edits) for m in row.matches] == cases[text]
+        found = [(m.label, text[m.start : m.end], m.word, m.edits) for m in row.matches]
+        assert found == cases[text]
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 3])

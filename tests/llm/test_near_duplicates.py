@@ -26,7 +26,8 @@ def test_the_walk_finds_every_close_pair_once(budget):
     batches = trie.close_keys(np.flatnonzero(trie.size > 1), budget)
     found = [sorted(pair) for left, right in batches for pair in zip(left.tolist(), right.tolist())]
     pairs = ([i, j] for j in range(len(keys)) for i in range(j))
-    assert sorted(found) == sorted(p for p in pairs if (keys[p[0]] ^ keys[p[1]]).bit_count() <= budget)
+    close = ([i, j] for i, j in pairs if (keys[i] ^ keys[j]).bit_count() <= budget)
+    assert sorted(found) == sorted(close)
 
 
 @pytest.mark.parametrize("subtree_size", [25, 10_000])

@@ -19,7 +19,8 @@ def fewest_bins(lengths, capacity: int) -> int:
         for index, length in enumerate(lengths):
             if placed >> index & 1:
                 n_bins, used = best(placed ^ 1 << index)
-                options.append((n_bins, used + length) if used + length <= capacity else (n_bins + 1, length))
+                fits = used + length <= capacity
+                options.append((n_bins, used + length) if fits else (n_bins + 1, length))
         return min(options, default=(0, capacity))
 
     return best((1 << len(lengths)) - 1)[0]
@@ -77,7 +78,8 @@ def test_a_search_that_is_cut_short_keeps_every_item(max_steps):
 
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     draw = random.Random(3)
-    docs = [(n, plain.packed([70_000 + n] * draw.choice([7, draw.randint(1, 40)]))) for n in range(300)]
+    sizes = [draw.choice([7, draw.randint(1, 40)]) for _ in range(300)]
+    docs = [(n, plain.packed([70_000 + n] * size)) for n, size in enumerate(sizes)]
     tokenized = frame(spark, "doc_id bigint, ids binary", [*docs, (-1, None), (-2, b"")])
     pieces = cut_pieces(tokenized, 16).selectExpr("*", "0 as offset", "1 as number", "2 as row")
     packed = pack_pieces(pieces, 16, group_size=50)

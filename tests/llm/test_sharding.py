@@ -50,7 +50,11 @@ def test_bytes_tokens_and_rows_are_all_balanced(spark, lot_size):
         assert spread(shards, measure) < 1.02, measure
 
 
-@pytest.mark.parametrize(("text", "n_copies"), [("hot " * 60, 10_000), (None, 10_000), ("hot " * 40, 1100)])
+@pytest.mark.parametrize(
+    ("text", "n_copies"),
+    [("hot " * 60, 10_000), (None, 10_000), ("hot " * 40, 1100)],
+    ids=["beyond a shard", "many rows but few bytes", "most of a shard"],
+)
 def test_a_large_group_of_copies_leaves_the_bytes_balanced(spark, text, n_copies):
     rows = varied_documents(20_000) + [(-1, text)] * n_copies
     shards = assign_shards(documents(spark, rows), 16)

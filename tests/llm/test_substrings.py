@@ -48,7 +48,7 @@ def test_texts_of_few_distinct_words_match_brute_force(spark, settings):
 
 
 def test_only_the_passage_is_cut_and_other_columns_stay(spark):
-    rows = [(1, " a b\nc  d "), (2, "\tx\n\na  b c\ny é\n"), (3, None), (4, "b c d"), (5, "z a b c")]
+    rows = list(enumerate([" a b\nc  d ", "\tx\n\na  b c\ny é\n", None, "b c d", "z a b c"], 1))
     docs = documents(spark, rows)
     cut = without_repeated_passages(docs, window=3)
     assert cut.dtypes == docs.dtypes

@@ -117,8 +117,8 @@ def test_calls_follow_what_they_depend_on_in_a_long_conversation(spark):
 
 def test_nulls_repeats_and_long_texts_have_a_place(spark):
     long = (None, 1, "user", "x" * 300_000, [], None)
-    rows = [(None,) * 6, long, long, asks(2, call("a"), None, conv_id=None), answers(None, "a", None)]
-    found = formatted(spark, rows)
+    rows = [(None,) * 6, long, long, asks(2, call("a"), None, conv_id=None)]
+    found = formatted(spark, [*rows, answers(None, "a", conv_id=None)])
     assert [(row.conv_id, row.position) for row in found] == [(None, n) for n in range(7)]
     assert found[0].json == '{"content":null,"role":null}'
     assert outline(found)[4:] == [
