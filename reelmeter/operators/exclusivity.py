@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmeter.functions.arithmetic import percent
 from reelmeter.operators.skew import salted_join
 from reelmeter.schemas import CATEGORIES
+from reelmeter.sources.folders import materialize
 
 
 def title_provider_counts(listings: DataFrame, key: str = "title") -> DataFrame:
@@ -20,7 +21,12 @@ def title_provider_counts(listings: DataFrame, key: str = "title") -> DataFrame:
 def with_provider_count(listings: DataFrame, key: str = "title") -> DataFrame:
     """The listings that have a title, with its `n_providers` and whether it `is_exclusive`."""
     titled = listings.where(F.isnotnull(key))
-    tagged = salted_join(titled, title_provider_counts(titled, key), [key])
+    counts = materialize(
+        titled.groupBy(key).agg(
+            F.countDistinct("provider_id").alias("n_providers"), F.count("*").alias("_rows")
+        )
+    )
+    tagged = salted_join(titled, counts, [key], lookup_rows=counts.count(), counted_in="_rows")
     return tagged.selectExpr(*listings.columns, "n_providers", "n_providers = 1 as is_exclusive")
 
 

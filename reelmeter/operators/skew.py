@@ -20,16 +20,14 @@ ROWS_PER_SLICE = 50_000
 MAX_BROADCAST_ROWS = 100_000
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+def _hot_keys(counts: DataFrame, rows_per_slice: int) -> DataFrame:
     """The hashes of the keys that need more than one slice, each with its number of `_slices`.
 
     A key beyond the limit holds less than one row in `MAX_BROADCAST_ROWS` and is joined like all
     others, unsalted. Slices grow when there would be more than that many in all.
     """
     hottest = (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .count()
-        .where(f"count > {rows_per_slice}")
+        counts.where(f"count > {rows_per_slice}")
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_BROADCAST_ROWS)
     )
@@ -42,15 +40,26 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> Data
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_slice: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    rows_per_slice: int | None = None,
+    counted_in: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `SLICE` column to both sides, to be matched along with `keys`.
 
     The `rows` of a hot key are dealt into slices, and its `lookup` rows are copied to each slice.
     Other keys have the single slice 0. The salt depends only on a row's values and its input
     partition, so a task that is run again sends every row to the same place.
+
+    The rows of each key are counted, unless they are already `counted_in` a column of the lookup.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, keys, rows_per_slice or ROWS_PER_SLICE))
+    key = F.xxhash64(*keys).alias("_key")
+    if counted_in is None:
+        counts = rows.groupBy(key).count()
+    else:
+        counts = lookup.select(key, F.col(counted_in).alias("count"))
+    hot_keys = F.broadcast(_hot_keys(counts, rows_per_slice or ROWS_PER_SLICE))
 
     def with_slice(side: DataFrame, slice_sql: str) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
@@ -68,6 +77,7 @@ def salted_join(
     how: str = "inner",
     *,
     lookup_rows: int | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
 
@@ -79,7 +89,7 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
     if lookup_rows is not None and lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    rows, lookup = salt_hot_keys(rows, lookup, keys)
+    rows, lookup = salt_hot_keys(rows, lookup, keys, counted_in=counted_in)
     return rows.join(lookup, [*keys, SLICE], how).drop(SLICE)
 
 

@@ -127,7 +127,9 @@ _COMPARED = """monthly_fee, total_titles, pct_movies, pct_series, avg_rating, pc
 
 COMPARISON_TABLE = f"{WITH_PROFILE} select provider, {_COMPARED} from profile"
 
-PUBLISH_DASHBOARD_PAGES = f"{WITH_PROFILE} select display_name as provider, {_COMPARED} from profile"
+PUBLISH_DASHBOARD_PAGES = f"""{WITH_PROFILE}
+select display_name as provider, {_COMPARED} from profile
+"""
 
 DISTINCT_PROVIDERS = f"{WITH_PROFILE} select display_name as provider from profile"
 
