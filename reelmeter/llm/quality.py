@@ -32,6 +32,7 @@ MEASURES = {
     "alphabetic_word_share": "try_divide(counts.n_alphabetic_words, counts.n_words)",
     "stop_word_share": "try_divide(counts.n_stop_words, counts.n_words)",
     "repeated_word_share": "try_divide(counts.n_repeat_words, counts.n_words)",
+    "doubled_word_share": "try_divide(counts.n_doubled_words, counts.n_words)",
     "duplicate_line_share": "try_divide(counts.n_dup_lines, counts.n_lines)",
     "bullet_line_share": "try_divide(counts.n_bullet_lines, counts.n_lines)",
     "ellipsis_line_share": "try_divide(counts.n_ellipsis_lines, counts.n_lines)",
@@ -69,6 +70,7 @@ DEFAULT_RULES = (
     Rule("capital_share", at_most=0.5),
     Rule("alphabetic_word_share", at_least=0.7),
     Rule("stop_word_share", at_least=0.02),
+    Rule("doubled_word_share", at_most=0.3),
     Rule("duplicate_line_share", at_most=0.5),
     Rule("bullet_line_share", at_most=0.9),
     Rule("ellipsis_line_share", at_most=0.3),
@@ -130,6 +132,7 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
         "n_capitals": r"regexp_count(body, r'\p{Lu}')",
         "n_alphabetic_words": r"size(filter(words, word -> word rlike r'\p{L}'))",
         "n_stop_words": f"size(filter(words, word -> {is_stop_word}))",
+        "n_doubled_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_lines": "size(lines)",
         "n_bullet_lines": r"size(filter(lines, line -> line rlike r'^\s*[-*•‣◦]'))",
         "n_ellipsis_lines": f"size(filter(lines, line -> {trails_off}))",

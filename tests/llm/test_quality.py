@@ -44,6 +44,7 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         "capital_share": " ".join(words).upper(),
         "alphabetic_word_share": " ".join(f"{w} {n + 1000}" for n, w in enumerate(words)),
         "stop_word_share": " ".join(f"x{w}" for w in words),
+        "doubled_word_share": " ".join(f"{w} {w}" for w in words),
         "duplicate_line_share": "\nmenu\nmenu\n".join(lines),
         "bullet_line_share": "\n".join(f" • {line}" for line in lines),
         "ellipsis_line_share": "\r\n".join(f"{line}…" for line in lines),
