@@ -12,11 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from reelmeter.llm.blocks import as_list, binary_array, in_blocks, offsets_of
+from reelmeter.llm.blocks import as_list, binary_array, flat_bytes, in_blocks
 from reelmeter.llm.columns import texts_of
 from reelmeter.llm.fragments import ID_TYPE, FragmentEncoder
 
-_STRINGS_PER_CALL = 256
+_WORDS_PER_CALL = 256
+# A fragment of letters, punctuation and white space that doesn't end in white space.
+_WORD = r"^[\pL\pP\s]*[\pL\pP]$"
 
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 # The normalizers and pre-tokenizers of GPT-2 and CLIP, which `FragmentEncoder` is exact for.
@@ -57,6 +59,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
     travels with the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    is_wordwise = _is_wordwise(json.loads(definition))
     ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +69,6 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
             ids = pc.binary_join_element_wise(ids, ending, b"")
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
-    is_wordwise = _is_wordwise(json.loads(definition))
     return texts_of(docs).mapInArrow(encode_all, "doc_id bigint, ids binary")
 
 
@@ -83,16 +85,39 @@ def _encoder(definition: str, is_wordwise: bool) -> Callable[[pa.Array], pa.Arra
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = partial(_encode_each, tokenizer)
-    return FragmentEncoder(encode) if is_wordwise else encode
+    if is_wordwise:
+        return FragmentEncoder(partial(_encode_fragments, tokenizer))
+    return partial(_encode_each, tokenizer)
 
 
 def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
-    """Encode strings independently. As the words of one input they cost least."""
-    ids, sizes = [], []
-    for start in range(0, len(strings), _STRINGS_PER_CALL):
-        some = as_list(strings.slice(start, _STRINGS_PER_CALL))
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return binary_array(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
+    """The `ids` of each string. The library's batch call is the one that computes no offsets."""
+    encodings = (
+        tokenizer.encode_batch_fast([string], add_special_tokens=False)[0]
+        for string in as_list(strings)
+    )
+    return pa.array([np.array(e.ids, ID_TYPE).tobytes() for e in encodings], pa.large_binary())
+
+
+def _encode_fragments(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
+    is_word = pc.match_substring_regex(fragments, _WORD).to_numpy(zero_copy_only=False)
+    words = _encode_words(tokenizer, fragments.filter(is_word))
+    others = _encode_each(tokenizer, fragments.filter(~is_word))
+    places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+    return pa.concat_arrays([words, others]).take(places)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """`_encode_each` at half the cost: many words share a call, with a digit after each.
+
+    Between words a digit is a token of its own, so its id shows where each word ends.
+    """
+    listed = as_list(words)
+    starts = range(0, len(listed), _WORDS_PER_CALL)
+    joined = ["0", *("0".join(listed[start : start + _WORDS_PER_CALL]) + "0" for start in starts)]
+    ids = flat_bytes(_encode_each(tokenizer, pa.array(joined)))[0].view(ID_TYPE)
+    marks = np.flatnonzero(ids == ids[:1])
+    if len(marks) != len(words) + 1:
+        # The vocabulary has no id for the digit alone.
+        return _encode_each(tokenizer, words)
+    return binary_array(np.delete(ids, marks), marks - np.arange(len(marks)))
