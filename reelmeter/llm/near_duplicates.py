@@ -126,9 +126,11 @@ def _walk_top(prints: DataFrame, budget: int, subtree_size: int) -> tuple[DataFr
 
     A node is a `prefix` and the `mask` of its bits.
     """
-    root = "struct(0L as prefix, 0L as mask)"
-    pairs = prints.sparkSession.sql(f"select {root} as one, {root} as other")
-    crowded, settled = prints.selectExpr("fingerprint", f"{root} as node"), []
+    # As constants, Spark would fold the root into a filter and lose the key of the first joins.
+    root = "struct(id as prefix, id as mask)"
+    pairs = prints.sparkSession.range(0, 1, 1, 1).selectExpr(f"{root} as one", f"{root} as other")
+    crowded = prints.selectExpr("fingerprint", "struct(0L as prefix, 0L as mask) as node")
+    settled = []
     for depth in range(_STRIDE, BITS + 1, _STRIDE):
         mask = f"shiftleft(-1L, {BITS - depth})"
         placed = crowded.selectExpr(
