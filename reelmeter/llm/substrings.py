@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelmeter.llm.blocks import in_blocks, run_starts
 from reelmeter.llm.word_block import WordBlock
+from reelmeter.sources.folders import materialize
 
 # Perfect difference covers by period (Singer, 1938).
 DIFFERENCE_COVERS = {
@@ -91,7 +92,7 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     anchoring = Anchoring(window)
     # Rows without an id match nothing; a stand-in only spreads them over the tasks of the joins.
     rows = docs.selectExpr("coalesce(bigint(doc_id), xxhash64(text)) as doc_id", "struct(*) as row")
-    texts = ("bigint(row.doc_id) as doc_id", "row.text")
+    texts = ("bigint(row.doc_id) as doc_id", "string(row.text) as text")
 
     def anchor_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "text"):
@@ -116,15 +117,24 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
         return pa.concat_arrays([_cut_block(block, window) for block in blocks])
 
     anchors = rows.selectExpr(*texts).dropna().mapInArrow(anchor_sightings, _SIGHTINGS)
-    nominated = rows.join(_hashes_by_document(anchors, "n_peers > 1"), "doc_id", "left")
+    shared_anchors = _store_and_release(_hashes_by_document(anchors, "n_peers > 1"))
+    nominated = rows.join(shared_anchors.hint("merge"), "doc_id", "left")
     windows = nominated.selectExpr(*texts, "hashes").mapInArrow(window_sightings, _SIGHTINGS)
     return (
         rows.join(_hashes_by_document(windows, "doc_id > first_peer"), "doc_id", "left")
-        .select("row", cut("row.text", F.expr("if(row.doc_id is null, null, hashes)")).alias("cut"))
+        .selectExpr("row", *texts, "if(row.doc_id is null, null, hashes) as hashes")
+        .select("row", cut("text", "hashes").alias("cut"))
         .select(F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.*")
     )
 
 
+def _store_and_release(rows: DataFrame) -> DataFrame:
+    """Store `rows`, and free the shuffles behind them now instead of at a garbage collection."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def _sightings(
     hashes: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray, settle_first: bool
 ) -> pa.RecordBatch:
@@ -152,7 +162,8 @@ def _hashes_by_document(sightings: DataFrame, condition: str) -> DataFrame:
     peers = Window.partitionBy("hash", "check", "salt")
     return (
         sightings.withColumn("salt", F.expr("if(is_settled, doc_id, null)"))
-        .withColumns({"n_peers": F.count("*").over(peers), "first_peer": F.min("doc_id").over(peers)})
+        .withColumn("n_peers", F.count("*").over(peers))
+        .withColumn("first_peer", F.min("doc_id").over(peers))
         .where(f"salt is not null or {condition}")
         .groupBy("doc_id")
         .agg(F.collect_set("hash").alias("hashes"))
