@@ -23,7 +23,7 @@ _SIZES = ("size", "n_tokens", "n_rows")
 # A group is heavy beyond this share of a shard in any size, which bounds how many there are.
 _HEAVY_SHARE = 1 / 256
 # Light groups are placed in rounds of about this many per shard.
-_GROUPS_PER_ROUND = 64
+_GROUPS_PER_ROUND = 8
 _PLACES = "key bigint, slice bigint, shard int, size bigint, n_tokens bigint, n_rows bigint"
 
 
