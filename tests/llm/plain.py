@@ -5,6 +5,7 @@ import os
 import struct
 from functools import cache
 
+import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
@@ -38,8 +39,9 @@ def simhash(text: str, size: int, weight=lambda term: 1) -> int:
     words = words_of(text)
     starts = range(max(len(words) - size + 1, 1) if words else 0)
     terms = [" ".join(words[start : start + size]).encode() for start in starts]
-    votes = [(xxhash.xxh64_intdigest(term, 42), weight(term)) for term in terms]
-    return sum(1 << b for b in range(64) if sum(w if h >> b & 1 else -w for h, w in votes) > 0)
+    hashes = np.array([xxhash.xxh64_intdigest(term, 42) for term in terms], np.uint64)
+    votes = np.array([weight(term) for term in terms])
+    return sum(1 << b for b in range(64) if np.where(hashes >> b & 1, votes, -votes).sum() > 0)
 
 
 def components(keys, distance: int) -> list[set[int]]:

@@ -2,8 +2,9 @@ import struct
 import zlib
 
 import pytest
+from pyspark import TaskContext
 
-from reelmeter.llm import queries
+from reelmeter.llm import queries, token_records
 from reelmeter.llm.token_records import read_token_records, write_token_records
 from tests.llm import plain
 from tests.llm.corpora import awkward_documents, documents
@@ -67,10 +68,22 @@ def test_damage_is_detected(spark, tmp_path, place):
         read_token_records(spark, folder).collect()
 
 
-def test_files_of_a_lost_attempt_are_ignored_and_a_data_set_is_never_replaced(spark, tmp_path):
-    folder = write(spark, [(1, "some words")], tmp_path)
-    (file,) = tmp_path.glob("records/*.rec")
-    file.with_name("tokens-00000-000-lost.rec").write_bytes(file.read_bytes())
-    assert read_token_records(spark, folder).count() == 1
+def test_files_of_a_lost_attempt_are_ignored(spark, tmp_path, monkeypatch):
+    write_file = token_records._write_file
+
+    def write_then_die_once(*args):
+        counts = write_file(*args)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+        return counts
+
+    monkeypatch.setattr(token_records, "_write_file", write_then_die_once)
+    folder = write(spark, [(1, "some words"), (2, "other words")], tmp_path, file_bytes=1)
+    assert len(list(tmp_path.glob("records/*.rec"))) > 2
+    assert_same_rows(read_token_records(spark, folder).select("doc_id", "start"), [(1, 0), (2, 2)])
+
+
+def test_a_data_set_is_never_replaced(spark, tmp_path):
+    write(spark, [], tmp_path)
     with pytest.raises(FileExistsError):
         write(spark, [(2, "other words")], tmp_path)
