@@ -18,10 +18,10 @@ _COMMON_LINES = 2
 _CURVE_BITS = 10
 _CURVE_UNITS = 32
 # For each neighbour that is asked for, this many of the items met are measured exactly.
-_SHORTLIST = 3
+_SHORTLIST = 10
 
 
-def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 8) -> DataFrame:
+def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFrame:
     """For each item that has a group, `k` near items outside that group, or all there are.
 
     `items` has a unique `id`, a `group` (null if the item belongs to none), a `point` (an array of
