@@ -98,6 +98,9 @@ def test_a_history_cannot_follow_loads_whose_ids_it_may_share(spark, tmp_path):
     store.append(items(spark, "A"), "first")
     with pytest.raises(ValueError, match="before any other load"):
         store.bootstrap(history=listings(spark, [{}]))
+    with pytest.raises(ValueError, match="already given out"):
+        store.take_over(listings(spark, [{}]), "copied")
+    assert store.loads() == ["first"]
 
 
 def test_names_cannot_reach_outside_the_store(spark, tmp_path):
