@@ -34,7 +34,8 @@ def near_duplicate_groups(
     Fingerprints are taken over all shingles of the text, with A-Z lower-cased. Documents link if
     these differ in at most `max_distance` bits, and `component_id` is the least `doc_id` that links
     lead to. Texts without words have the fingerprint 0 and link like any other. A null `doc_id`
-    links too, but is the `component_id` only where a group has no other.
+    links too, but is the `component_id` only where a group has no other. Each input row gives one
+    row, also a repeated one; all of a long text counts, and other columns are ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance, subtree_size)
     return grouped.select("doc_id", "fingerprint", F.col("head.doc_id").alias("component_id"))

@@ -74,8 +74,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     that also stand in a document with a smaller `doc_id`, as judged on the input. The white space
     after it goes too; everything else stays as it was, and a null text stays null.
 
-    Rows with the same `doc_id` take nothing from each other. A row with a null `doc_id` is neither
-    earlier nor later than any other, so it loses nothing and causes no loss.
+    Rows with the same `doc_id` are parts of one document: they take nothing from each other, and
+    one task cuts them all. A row with a null `doc_id` is neither earlier nor later than any other,
+    so it loses nothing and causes no loss. Each input row gives one row, however long or empty its
+    text; other columns are ignored.
     """
     return _cut(docs.select("doc_id", "text"), window).select("row.*", "n_words", "n_removed")
 
