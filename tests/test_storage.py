@@ -18,7 +18,7 @@ from reelmeter.queries import crawls, history, history_sql, loads, quality
 from reelmeter.sources.folders import Folder, shared_folder
 from reelmeter.sources.landing import LandingFolder, replay
 from reelmeter.sources.store import CatalogStore
-from reelmeter.sources.tables import DEFAULT_PROVIDERS, load_providers, read_listings, read_table
+from reelmeter.sources.tables import DEFAULT_PROVIDERS, read_listings, read_table
 from reelmeter.sources.versions import SnapshotTable, UpsertTable
 from tests.support import assert_same_rows, deliver, duck, frame, listings, records
 
