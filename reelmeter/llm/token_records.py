@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from reelmeter.llm.blocks import BLOCK_BYTES, as_list
 from reelmeter.llm.columns import texts_of
 from reelmeter.llm.fragments import ID_TYPE
-from reelmeter.llm.tokenizing import tokenize
+from reelmeter.llm.tokenizing import batch_tokenizer
 from reelmeter.session import shuffle_width
 from reelmeter.sources.folders import Folder
 
@@ -68,9 +68,11 @@ def write_token_records(
         raise FileExistsError(f"{target.path} already holds a data set")
     (target / "records").create()
     records_path = (target / "records").path
+    # Tokenizing and writing share one Python worker per task.
+    tokenize = batch_tokenizer(tokenizer_file, end_id)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+    def write_files(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, batches = TaskContext.get().partitionId(), tokenize(texts)
         pending = (row for b in batches for row in zip(b["doc_id"].to_pylist(), as_list(b["ids"])))
         for number, first in enumerate(pending):
             name = f"tokens-{part:05d}-{number:03d}-{uuid.uuid4().hex}"
@@ -87,11 +89,8 @@ def write_token_records(
     )
     # This window sees one row per file.
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    manifest = (
-        tokenize(ordered, tokenizer_file, end_id)
-        .mapInArrow(write_files, _FILES)
-        .withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
-    )
+    start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
+    manifest = ordered.mapInArrow(write_files, _FILES).withColumn("start", start)
     with target.publishing("manifest") as path:
         manifest.write.parquet(path)
 

@@ -58,6 +58,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
     is appended if given, also to a null or empty text. The file is read where this is called and
     travels with the tasks.
     """
+    encode_all = batch_tokenizer(tokenizer_file, end_id)
+    return texts_of(docs).mapInArrow(encode_all, "doc_id bigint, ids binary")
+
+
+def batch_tokenizer(tokenizer_file: str, end_id: int | None) -> Callable[[Iterator], Iterator]:
+    """What `tokenize` does to the batches of one task."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     is_wordwise = _is_wordwise(json.loads(definition))
     ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
@@ -69,7 +75,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
             ids = pc.binary_join_element_wise(ids, ending, b"")
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
-    return texts_of(docs).mapInArrow(encode_all, "doc_id bigint, ids binary")
+    return encode_all
 
 
 def _is_wordwise(setup: dict) -> bool:
