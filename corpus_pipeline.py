@@ -11,7 +11,9 @@ from reelmeter.llm import queries
 from reelmeter.llm.near_duplicates import drop_near_duplicates
 from reelmeter.llm.quality import keep_good_documents
 from reelmeter.llm.substrings import without_repeated_passages
+from reelmeter.queries.inputs import delivery_name
 from reelmeter.sources.folders import Folder, scratch_path
+from reelmeter.sources.tables import table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +55,26 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage is written as Parquet to `output/<stage>` and read from there by the next, so a lost
     executor repeats no earlier stage. `output` is by default a new path in `spark.checkpoint.dir`.
+
+    A run that was stopped goes on after its last finished stage when it is given the same `output`
+    again. If the documents' files have changed since, that is an error.
     """
     folder = Folder(spark, output or scratch_path(spark, "corpus"))
     docs = queries.read_documents(spark, sf_dir)
+    if output:
+        _reserve(folder, delivery_name(spark, "documents", table_path(sf_dir, "documents")))
     for name, stage in STAGES:
-        with folder.publishing(name) as path:
-            stage(spark, docs, sf_dir).write.parquet(path)
+        if not (folder / name).exists():
+            with folder.publishing(name) as path:
+                stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+def _reserve(folder: Folder, source: str) -> None:
+    """Note that the stages in `folder` come from `source`, unless it has some from another."""
+    sources = folder / "source"
+    is_used = sources.names() or any((folder / name).exists() for name, _ in STAGES)
+    if is_used and sources.names() != [source]:
+        raise FileExistsError(f"{folder.path} holds the stages of other documents")
+    (sources / source).create()
