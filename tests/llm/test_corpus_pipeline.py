@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from reelmeter.llm import queries
 from tests.llm import plain
@@ -30,3 +32,26 @@ def test_every_stage_takes_awkward_rows_and_extra_columns(spark):
         result = stage(spark, docs, "")
         assert result.collect()
         assert name == "packing" or result.dtypes == docs.dtypes
+
+
+def test_a_stopped_run_resumes_but_never_on_other_documents(spark, tmp_path, monkeypatch):
+    data_dir, output, calls = str(tmp_path), str(tmp_path / "prepared"), []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.first().text)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return docs.selectExpr("doc_id", "concat(text, '+') as text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", stage), ("two", stage)])
+    delivery = documents(spark, [(1, "a")]).write.mode("append")
+    delivery.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, output)
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, data_dir, output)) == [(1, "a++")]
+        assert calls == ["a", "a+", "a+"]
+
+    delivery.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run(spark, data_dir, output)
