@@ -7,6 +7,7 @@ their own share of the room that is left.
 """
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,6 @@ def assign_shards(
 
     Repeated rows each get a slot, and a text longer than a shard stays whole. Columns that
     aren't carried are ignored, and no rows give no rows.
-
-    To store the shards, carry the text and write the result with `partitionBy("shard")`.
     """
     if n_shards < 1:
         raise ValueError("there is at least one shard")
@@ -75,6 +74,34 @@ def assign_shards(
     )
 
 
+def write_shards(
+    docs: DataFrame,
+    folder: str,
+    n_shards: int,
+    group: Column | None = None,
+    n_tokens: Column | None = None,
+) -> None:
+    """Write every row as Parquet to `shard=<n>` in a new `folder`, as `assign_shards` places it.
+
+    Many tasks write each shard. Its files, in the order of their names, hold the rows by `slot`.
+    All columns and repeats are kept, but columns named `shard` or `slot` are replaced. A shard
+    without rows has no subfolder.
+    """
+    # Only row numbers go through the packing. They are stored, so a repeated task sees the same.
+    number = f"number_{uuid.uuid4().hex}"
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    places = assign_shards(rows, n_shards, group, n_tokens, carry=(F.col(number),))
+    (
+        rows.drop("shard", "slot")
+        .join(places.select(number, "shard", "slot"), number)
+        .drop(number)
+        .repartitionByRange(shuffle_width(docs.sparkSession), "shard", "slot")
+        .sortWithinPartitions("shard", "slot")
+        .write.partitionBy("shard")
+        .parquet(folder)
+    )
+
+
 def _sums() -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in _SIZES]
 

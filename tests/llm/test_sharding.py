@@ -2,13 +2,14 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelmeter.llm import queries
 from reelmeter.llm.numbering import numbered
-from reelmeter.llm.sharding import assign_shards
-from tests.llm.corpora import documents
+from reelmeter.llm.sharding import assign_shards, write_shards
+from tests.llm.corpora import awkward_documents, documents
 from tests.support import assert_same_rows, frame
 
 
@@ -70,6 +71,20 @@ def test_groups_and_token_counts_are_parameters(spark):
     assert shards.agg(F.sum("n_tokens")).first()[0] == 1200
 
 
+@pytest.mark.parametrize("rows", [awkward_documents(), []], ids=["awkward", "empty"])
+def test_the_files_of_a_shard_hold_whole_rows_in_the_order_of_their_slots(spark, tmp_path, rows):
+    docs = documents(spark, rows).selectExpr("*", "'old' as shard", "'old' as slot")
+    write_shards(docs, str(tmp_path / "shards"), 3)
+    shards = [
+        [row for file in sorted(shard.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+        for shard in (tmp_path / "shards").glob("shard=*")
+    ]
+    assert len(shards) == (3 if rows else 0)
+    assert all([row["slot"] for row in shard] == list(range(len(shard))) for shard in shards)
+    stored = [(row["doc_id"], row["text"], row["number"]) for shard in shards for row in shard]
+    assert_same_rows(stored, [(*row, "number") for row in rows])
+
+
 def test_numbers_run_through_a_group_that_spans_chunks(spark, settings):
     settings("spark.sql.shuffle.partitions", 13)
     draw = random.Random(1)
