@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmeter.functions.markup import TITLE_FIELDS
-from reelmeter.operators.api_extraction import detail_items
+from reelmeter.operators.api_extraction import DETAIL_FIELDS, detail_items
 from reelmeter.operators.cleaning import clean_api_items, clean_html_items
 from reelmeter.operators.filters import select_where
 from reelmeter.operators.html_extraction import extract_detail_fields
@@ -81,11 +81,19 @@ def attach_details(
 ) -> DataFrame:
     """Give each listed `path` the raw item of its newest answer, from whichever run.
 
-    `detail_id` is that answer's id, null without one. Only the newest answers are parsed.
+    `detail_id` is that answer's id, null without one. Answers are parsed before they are shuffled,
+    and only one that a load would reject keeps its `body`.
     """
-    answers = detail_responses.select(F.col("response_id").alias("detail_id"), *RESPONSE_RECORD)
-    items = detail_items(newest(answers, ["path"], ["fetched_at", "detail_id"]), origin)
-    return salted_join(materialize(listed), items, ["path"], "left")
+    items = detail_items(detail_responses.withColumnRenamed("response_id", "detail_id"), origin)
+    raw = ("detail_id", *RESPONSE_RECORD, *DETAIL_FIELDS, "url", "fault")
+    answers = (
+        from_api_items(items, source_id="detail_id", record=raw)
+        .select("record.*", "violations")
+        .withColumn("body", F.expr("if(violations is null, null, body)"))
+        .drop("violations")
+    )
+    latest = newest(answers, ["path"], ["fetched_at", "detail_id"])
+    return salted_join(materialize(listed), latest, ["path"], "left")
 
 
 def attach_pages(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
