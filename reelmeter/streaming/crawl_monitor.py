@@ -8,7 +8,7 @@ from reelmeter.functions.json_values import is_object
 from reelmeter.functions.times import hour_of, seconds_of
 from reelmeter.operators import api_extraction as api
 from reelmeter.operators.skew import drop_nearby_copies, salted_join
-from reelmeter.sources.folders import materialize
+from reelmeter.sources.folders import Folder, materialize
 from reelmeter.streaming.runtime import LiveTable, start_stream
 
 
@@ -36,7 +36,8 @@ class DetailLatency:
     A join of the two streams would pair every request for a promoted title with every answer.
     Instead, time is cut into slots of `timeout` seconds, and one aggregation keeps the distinct
     seconds at which a path was listed and answered: at most three timeouts' worth per slot. The
-    requests themselves go to a plain log and look up their second when the result is read.
+    requests themselves go to a plain log and look up their second when the result is read. The
+    aggregation follows that log, so each list is parsed once.
     """
 
     _KEYS = ["crawl_id", "path", "listed"]
@@ -48,7 +49,9 @@ class DetailLatency:
         folder: str,
         timeout: int = 600,
     ):
-        self._folder = folder
+        self._spark = list_responses.sparkSession
+        self._log = Folder(self._spark, f"{folder}/requests/table")
+        self._log_checkpoint = f"{folder}/requests/checkpoint"
         self._requests = api.explode_title_list(list_responses).select(
             "response_id",
             "crawl_id",
@@ -56,7 +59,10 @@ class DetailLatency:
             F.col("fetched_at").alias("listed_at"),
             seconds_of("fetched_at").alias("listed"),
         )
-        asked = self._requests.selectExpr(*self._KEYS, f"floor(listed / {timeout:d}) as slot")
+        self._log.create()
+        reader = self._spark.readStream.options(maxFilesPerTrigger=1000, maxFileAge="36500d")
+        logged = reader.schema(self._requests.schema).parquet(self._log.path)
+        asked = logged.selectExpr(*self._KEYS, f"floor(listed / {timeout:d}) as slot")
         slot = f"floor(answered / {timeout:d})"
         answered = detail_responses.withColumn("answered", seconds_of("fetched_at")).selectExpr(
             "crawl_id", "path", "answered", f"explode(array({slot} - 1, {slot})) as slot"
@@ -72,11 +78,12 @@ class DetailLatency:
         self._waits = LiveTable(waits, f"{folder}/waits", self._KEYS)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        log = self._requests.writeStream.format("parquet")
-        log = log.option("path", f"{self._folder}/requests/table")
-        checkpoint = f"{self._folder}/requests/checkpoint"
-        spark = self._requests.sparkSession
-        return [start_stream(spark, log, checkpoint, interval), self._waits.start(interval)]
+        """Start both streams. Without an `interval`, the log is completed first."""
+        writer = self._requests.writeStream.format("parquet").option("path", self._log.path)
+        log = start_stream(self._spark, writer, self._log_checkpoint, interval)
+        if not interval:
+            log.awaitTermination()
+        return [log, self._waits.start(interval)]
 
     def catch_up(self) -> DataFrame:
         """Process what has landed so far, and return the result."""
@@ -86,8 +93,8 @@ class DetailLatency:
 
     def read(self) -> DataFrame:
         """One row per list response and path. `timed_out` holds until an answer in time lands."""
-        reader = self._requests.sparkSession.read.schema(self._requests.schema)
-        requests = materialize(reader.parquet(f"{self._folder}/requests/table").distinct())
+        reader = self._spark.read.schema(self._requests.schema)
+        requests = materialize(reader.parquet(self._log.path).distinct())
         return salted_join(requests, self._waits.read(), self._KEYS, "left").selectExpr(
             "response_id", "path", "listed_at", "wait_seconds", "wait_seconds is null as timed_out"
         )

@@ -130,6 +130,32 @@ def test_a_late_answer_corrects_a_timeout(spark, tmp_path):
     assert tuples(latency.catch_up()) == [(1, "/a", noon, None, True)]
     details.land(answers(600))
     assert tuples(latency.catch_up()) == [(1, "/a", noon, 600, False)]
+    later = noon + timedelta(seconds=590)
+    lists.land([(2, 7, "aaa", "filmes", 0, body, later)])
+    assert_same_rows(latency.catch_up(), [(1, "/a", noon, 600, False), (2, "/a", later, 10, False)])
+
+
+def test_running_streams_match_a_list_that_lands_after_their_start(spark, tmp_path):
+    lists = Crawler(tmp_path / "lists", schemas.LIST_RESPONSES)
+    details = Crawler(tmp_path / "details", schemas.DETAIL_RESPONSES)
+    latency = crawl_monitor.DetailLatency(
+        lists.landing.stream(spark), details.landing.stream(spark), str(tmp_path / "latency")
+    )
+    noon = datetime(2025, 4, 28, 12)
+    body = '{"data":{"popularTitles":{"edges":[{"node":{"content":{"fullPath":"/a"}}}]}}}'
+    running = latency.start("200 milliseconds")
+    try:
+        running[-1].processAllAvailable()
+        details.land([(1, 7, "aaa", "filmes", "/a", None, noon + timedelta(seconds=5))])
+        lists.land([(1, 7, "aaa", "filmes", 0, body, noon)])
+        # A stream's first answer may be about a look at its folder from before the file landed.
+        for query in running:
+            query.processAllAvailable()
+            query.processAllAvailable()
+        assert tuples(latency.read()) == [(1, "/a", noon, 5, False)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
