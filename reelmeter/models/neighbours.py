@@ -29,6 +29,7 @@ def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFr
     has `id`, `rank`, `neighbour` and the Euclidean `distance` over point and terms together.
 
     The search is approximate; a longer `reach` along the lines finds more of the very nearest.
+    Lines are cut into tasks at sampled places, so a few neighbours may differ between two runs.
     """
     items = materialize(
         items.selectExpr(
@@ -61,7 +62,7 @@ def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFr
 def meetings(items: DataFrame, n_axes: int, reach: int) -> DataFrame:
     """Each `other` item that an item's `number` meets, and an `estimate` that orders them.
 
-    It is their squared distance less a constant, counting only the words on whose lines they met.
+    It is their squared distance, counting only the words on whose lines they met.
     """
     common = (f"struct(xxhash64({line}) as key, 0D as value)" for line in range(_COMMON_LINES))
     lines = f"concat(map_entries(terms), array({', '.join(common)}))"
@@ -71,15 +72,25 @@ def meetings(items: DataFrame, n_axes: int, reach: int) -> DataFrame:
         "xxhash64(id, line) as tie",
         "struct(number, side, point, square, weight) as a",
     )
-    nearby = Window.partitionBy("chunk", "line").orderBy("place", "tie").rowsBetween(-reach, reach)
+    along = Window.partitionBy("chunk", "line").orderBy("place", "tie")
+    ahead = F.array(*(F.lead("a", step).over(along) for step in range(1, reach + 1)))
+    # Items look only ahead, and each meeting then counts for both of them.
     return (
         in_ordered_chunks(entries, ["line"], ["place", "tie"])
-        .select("a", F.collect_list("a").over(nearby).alias("nearby"))
-        .where("a.side is not null")
-        .selectExpr("a", "explode(nearby) as b")
-        .where("a.side is distinct from b.side")
-        .groupBy(F.col("a.number").alias("number"), F.col("b.number").alias("other"))
-        .agg(F.expr(f"min({_gap(n_axes)} + b.square) - 2 * sum(a.weight * b.weight) as estimate"))
+        .select("a", ahead.alias("ahead"))
+        .selectExpr("a", "explode(ahead) as b")
+        .where("b is not null and a.side is distinct from b.side")
+        .selectExpr(
+            "stack(2, a.number, b.number, a.side, b.number, a.number, b.side)"
+            " as (number, other, side)",
+            f"{_gap(n_axes)} + a.square + b.square as apart",
+            "a.weight * b.weight as shared",
+        )
+        .where("side is not null")
+        # Few pairs meet twice in one task. This shuffle serves both their sums and their ranking.
+        .repartition("number")
+        .groupBy("number", "other")
+        .agg(F.expr("min(apart) - 2 * sum(shared) as estimate"))
     )
 
 
