@@ -190,9 +190,11 @@ def _fetch(path: str, numbers: np.ndarray) -> Iterator[tuple]:
     if len(offsets) != len(numbers) + 1 or (offsets[1:] <= offsets[:-1]).any():
         raise OSError(f"{path}.idx is damaged or incomplete")
     with files.open_input_file(f"{path}.rec") as stream:
-        for offset in offsets[numbers].tolist():
-            stream.seek(offset)
-            doc_id, ids = _read_record(stream, path)
+        if offsets[0] != 0 or offsets[-1] != stream.size():
+            raise OSError(f"{path}.rec or its index is damaged or incomplete")
+        # One read fetches a whole record, which on an object store is one request.
+        for start, end in zip(offsets[numbers].tolist(), offsets[numbers + 1].tolist()):
+            doc_id, ids = _read_record(pa.BufferReader(stream.read_at(end - start, start)), path)
             yield doc_id, None, ids
 
 

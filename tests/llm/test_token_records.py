@@ -64,8 +64,9 @@ def test_damage_is_detected(spark, tmp_path, place):
     else:
         data[place] ^= 1
     file.write_bytes(data)
-    with pytest.raises(Exception, match="damaged or incomplete"):
-        read_token_records(spark, folder).collect()
+    for seed in (None, 1):
+        with pytest.raises(Exception, match="damaged or incomplete"):
+            read_token_records(spark, folder, seed).collect()
 
 
 def test_files_of_a_lost_attempt_are_ignored(spark, tmp_path, monkeypatch):
