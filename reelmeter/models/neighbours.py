@@ -1,15 +1,22 @@
-"""Near neighbours by words and a few numbers, with a fixed amount of work per word of an item.
+"""Near neighbours by words and a few numbers, without comparing all pairs.
 
-Items that share a word are lined up along a Z-order curve through their points, which is shifted
-differently for every word (Liao, Lopez and Leutenegger, 2001). An item meets only those just before
-and after it. A rare word thus brings all its items together, and a common one those that are also
-close in their numbers. The most promising of the items met are then measured exactly.
+Equal items are searched as one. Items that share a word are lined up along a Z-order curve through
+their points, which is shifted differently for every word (Liao, Lopez and Leutenegger, 2001). An
+item meets the items of other groups just before and after it. A rare word thus brings all its items
+together, and a common one those that are also close in their numbers. Every pair that meets is
+measured exactly, and an item that meets too few is measured against all items of other groups.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.operators.skew import in_ordered_chunks, salted_join
+from reelmeter.operators.skew import SLICE, in_ordered_chunks, salt_hot_keys, salted_join
+from reelmeter.session import shuffle_width
 from reelmeter.sources.folders import materialize
 
 # Lines that hold every item, for those whose nearest neighbours share no word with them.
@@ -17,8 +24,12 @@ _COMMON_LINES = 2
 # The curve takes this many bits of each coordinate, and runs through this many units on each axis.
 _CURVE_BITS = 10
 _CURVE_UNITS = 32
-# For each neighbour that is asked for, this many of the items met are measured exactly.
-_SHORTLIST = 10
+# An item is searched exactly unless it meets this many for each neighbour that is asked for.
+_ENOUGH = 10
+# The exact search compares blocks of about this many items with each other.
+_BLOCK = 500
+
+_VECTOR = "struct(content, ids, side, point, terms, square)"
 
 
 def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFrame:
@@ -29,71 +40,153 @@ def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFr
     has `id`, `rank`, `neighbour` and the Euclidean `distance` over point and terms together.
 
     The search is approximate; a longer `reach` along the lines finds more of the very nearest.
+    Neither copies nor the items of one's own group use up the reach.
     Lines are cut into tasks at sampled places, so a few neighbours may differ between two runs.
     """
-    items = materialize(
-        items.selectExpr(
+    in_order = F.expr("map_from_entries(sort_array(map_entries(terms)))")
+    content = F.expr("unhex(sha2(to_json(struct(group, point, terms)), 256))")
+    items = materialize(items.withColumn("terms", in_order).withColumn("content", content))
+    merged = materialize(_merge_copies(items, k))
+    n_merged, n_axes = merged.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
+
+    met = materialize(meetings(merged, n_axes, reach))
+    nearest = _best(_measure_pairs(met, merged, n_axes), k)
+
+    n_met = met.selectExpr("explode(array(shorter, longer)) as number").groupBy("number").count()
+    served = n_met.where(f"count >= {_ENOUGH * k:d}")
+    lonely = materialize(merged.where("side is not null").join(served, "number", "left_anti"))
+    if not lonely.isEmpty():
+        exact = _best(_measure_all(lonely, merged, n_merged, n_axes), k)
+        nearest = nearest.join(lonely, "content", "left_anti").unionByName(exact)
+
+    asking = items.where("group is not null").select("id", "content")
+    answered = salted_join(asking, nearest, ["content"], lookup_rows=n_merged * k)
+    return answered.select("id", "rank", "neighbour", "distance")
+
+
+def _merge_copies(items: DataFrame, k: int) -> DataFrame:
+    """One numbered item for each `content`, with the `ids` of the `k` copies that win its ties."""
+    turn = F.expr("row_number() over (partition by content order by id)")
+    shared = (F.first(name).alias(name) for name in ("group", "point", "terms"))
+    return (
+        items.withColumn("turn", turn)
+        .where(f"turn <= {k:d}")
+        .groupBy("content")
+        .agg(F.expr("sort_array(collect_list(id)) as ids"), *shared)
+        .selectExpr(
             "*",
             "monotonically_increasing_id() as number",
             "if(group is null, null, xxhash64(group)) as side",
             "aggregate(map_values(terms), 0D, (sum, weight) -> sum + weight * weight) as square",
         )
     )
-    (n_axes,) = items.selectExpr("coalesce(max(size(point)), 1)").first()
-    met = meetings(items, n_axes, reach)
-    shortlist = _best(met, "estimate", _SHORTLIST * k).select("number", "other")
-    candidates = materialize(shortlist.union(_stand_ins(items, k)).distinct())
-
-    own, others = (
-        items.selectExpr(f"number as {key}", f"struct(id, point, terms, square) as {name}")
-        for key, name in (("number", "a"), ("other", "b"))
-    )
-    products = "map_values(map_zip_with(a.terms, b.terms, (term, x, y) -> coalesce(x * y, 0D)))"
-    dot = f"aggregate({products}, 0D, (sum, product) -> sum + product)"
-    distance = f"sqrt(greatest({_gap(n_axes)} + a.square + b.square - 2 * {dot}, 0D))"
-    measured = (
-        salted_join(candidates, others, ["other"])
-        .join(own, "number")
-        .selectExpr("number", "a.id", "b.id as other", f"{distance} as distance")
-    )
-    return _best(measured, "distance", k).selectExpr("id", "rank", "other as neighbour", "distance")
 
 
 def meetings(items: DataFrame, n_axes: int, reach: int) -> DataFrame:
-    """Each `other` item that an item's `number` meets, and an `estimate` that orders them.
+    """Each pair that meets on some line, as the numbers of the `shorter` and the `longer` item.
 
-    It is their squared distance, counting only the words on whose lines they met.
+    On each of its lines, an item with a group meets the next `reach` outsiders in both directions.
     """
-    common = (f"struct(xxhash64({line}) as key, 0D as value)" for line in range(_COMMON_LINES))
-    lines = f"concat(map_entries(terms), array({', '.join(common)}))"
-    entries = items.selectExpr("*", f"inline({lines}) as (line, weight)").selectExpr(
+    common = (f"xxhash64({line})" for line in range(_COMMON_LINES))
+    lines = f"concat(map_keys(terms), array({', '.join(common)}))"
+    sized = items.withColumn("length", F.size("terms"))
+    entries = sized.selectExpr("*", f"explode({lines}) as line").selectExpr(
         "line",
         f"{_curve(n_axes)} as place",
-        "xxhash64(id, line) as tie",
-        "struct(number, side, point, square, weight) as a",
+        "xxhash64(ids[0], line) as tie",
+        "number",
+        "length",
+        "xxhash64(side) as side",
+        "side is not null as asks",
     )
-    along = Window.partitionBy("chunk", "line").orderBy("place", "tie")
-    ahead = F.array(*(F.lead("a", step).over(along) for step in range(1, reach + 1)))
-    # Items look only ahead, and each meeting then counts for both of them.
     return (
         in_ordered_chunks(entries, ["line"], ["place", "tie"])
-        .select("a", ahead.alias("ahead"))
-        .selectExpr("a", "explode(ahead) as b")
-        .where("b is not null and a.side is distinct from b.side")
-        .selectExpr(
-            "stack(2, a.number, b.number, a.side, b.number, a.number, b.side)"
-            " as (number, other, side)",
-            f"{_gap(n_axes)} + a.square + b.square as apart",
-            "a.weight * b.weight as shared",
-        )
+        .sortWithinPartitions("line", "place", "tie")
+        .select("line", "number", "length", "side", "asks")
+        .mapInArrow(partial(_walk, reach=reach), "shorter bigint, longer bigint")
+        .distinct()
+    )
+
+
+def _walk(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """The meetings of the entries that ask in one sorted chunk."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+    for direction in (1, -1):
+        line, number, length, side, asks = (column[::direction] for column in columns)
+        last = len(line) - 1
+        starts = np.r_[True, side[1:] != side[:-1]]
+        past_run = np.r_[np.flatnonzero(starts), last + 1][np.cumsum(starts)]
+        own = other = np.flatnonzero(asks)
+        for _ in range(reach):
+            # A run of one's own group is passed in one step, however long it is.
+            ahead = np.minimum(other + 1, last)
+            other = np.where(side[ahead] == side[own], past_run[ahead], other + 1)
+            on_line = (other <= last) & (line[np.minimum(other, last)] == line[own])
+            own, other = own[on_line], other[on_line]
+            if not len(own):
+                break
+            a, b = number[own], number[other]
+            a_first = np.where(length[own] == length[other], a < b, length[own] < length[other])
+            pair = {"shorter": np.where(a_first, a, b), "longer": np.where(a_first, b, a)}
+            yield pa.record_batch(pair)
+
+
+def _measure_pairs(pairs: DataFrame, items: DataFrame, n_axes: int) -> DataFrame:
+    """The `distance` from the `content` of each item with a group to the `ids` of its partners."""
+    lookups = {}
+    for key, name in (("shorter", "a"), ("longer", "b")):
+        vectors = items.selectExpr(f"number as {key}", f"{_VECTOR} as {name}")
+        salted = salt_hot_keys(pairs, vectors, [key])
+        pairs, lookups[key] = (rows.withColumnRenamed(SLICE, f"{key}_slice") for rows in salted)
+    # The terms that are joined first are shuffled with every pair, so they are the shorter ones.
+    for key, vectors in lookups.items():
+        pairs = pairs.join(vectors.hint("shuffle_hash"), [key, f"{key}_slice"])
+    both_ways = "stack(2, a.content, a.side, b.ids, b.content, b.side, a.ids)"
+    return (
+        pairs.withColumn("distance", F.expr(_distance(n_axes)))
+        .selectExpr(f"{both_ways} as (content, side, ids)", "distance")
         .where("side is not null")
-        # Few pairs meet twice in one task. This shuffle serves both their sums and their ranking.
-        .repartition("number")
-        .groupBy("number", "other")
-        .agg(F.expr("min(apart) - 2 * sum(shared) as estimate"))
     )
 
 
+def _measure_all(asking: DataFrame, items: DataFrame, n_items: int, n_axes: int) -> DataFrame:
+    """The `distance` from the `content` of each asking item to the `ids` of every outsider.
+
+    A group's asking items and its outsiders are dealt into blocks, the rows and columns of a grid
+    whose cells are spread over the tasks.
+    """
+    heights = asking.groupBy("side").agg(F.expr(f"ceil(count(*) / {_BLOCK}) as height"))
+    widths = items.groupBy("side").agg(F.expr(f"ceil(({n_items} - count(*)) / {_BLOCK}) as width"))
+    grids = materialize(heights.join(widths, "side").where("width > 0"))
+    listed = grids.select(F.collect_list(F.struct("side", "height", "width"))).scalar()
+
+    def dealt(rows: DataFrame, name: str, condition: str, row: str, column: str) -> DataFrame:
+        return (
+            rows.select(F.expr(f"{_VECTOR} as {name}"), listed.alias("grids"))
+            .selectExpr(name, "inline(grids)")
+            .where(condition)
+            .selectExpr(name, "side", f"{row} as y", f"{column} as x")
+            .repartition(shuffle_width(items.sparkSession), "side", "y", "x")
+        )
+
+    one, every = "pmod(xxhash64({}.content), {})".format, "explode(sequence(0L, {} - 1))".format
+    own = dealt(asking, "a", "a.side = side", one("a", "height"), every("width"))
+    others = dealt(items, "b", "b.side is distinct from side", every("height"), one("b", "width"))
+    return own.join(others, ["side", "y", "x"]).selectExpr(
+        "a.content", "b.ids", f"{_distance(n_axes)} as distance"
+    )
+
+
+def _distance(n_axes: int) -> str:
+    """The distance between `a` and `b`, over point and terms together."""
+    products = "map_values(map_zip_with(a.terms, b.terms, (term, x, y) -> coalesce(x * y, 0D)))"
+    dot = f"aggregate({products}, 0D, (sum, product) -> sum + product)"
+    return f"sqrt(greatest({_gap(n_axes)} + (a.square + b.square - 2 * {dot}), 0D))"
+
+
 def _gap(n_axes: int) -> str:
     """The squared distance between the points of `a` and `b`."""
     return " + ".join(f"power(a.point[{axis}] - b.point[{axis}], 2)" for axis in range(n_axes))
@@ -112,23 +205,11 @@ def _curve(n_axes: int) -> str:
     return " | ".join(f"shiftleft({bits}, {axis})" for axis, bits in enumerate(spread))
 
 
-def _stand_ins(items: DataFrame, k: int) -> DataFrame:
-    """Some `other` items for every item, in case it meets too few outside its group.
-
-    Of any `2 * k` items with at most `k` from each group, `k` lie outside a given group.
-    """
-    turn = F.expr("row_number() over (partition by side order by id)")
-    few = items.withColumn("turn", turn).where(f"turn <= {k:d}").orderBy("turn", "id").limit(2 * k)
-    listed = few.select(F.collect_list(F.struct("number", "side"))).scalar()
+def _best(measured: DataFrame, k: int) -> DataFrame:
+    """For each `content`, the `k` nearest of the `ids` that it was measured against."""
+    rank = "row_number() over (partition by content order by distance, neighbour) as rank"
     return (
-        items.where("side is not null")
-        .select("number", "side", listed.alias("few"))
-        .selectExpr("number", "side", "explode(few) as other")
-        .where("side is distinct from other.side")
-        .selectExpr("number", "other.number as other")
+        measured.selectExpr("content", "explode(ids) as neighbour", "distance")
+        .selectExpr("*", rank)
+        .where(f"rank <= {k:d}")
     )
-
-
-def _best(pairs: DataFrame, measure: str, k: int) -> DataFrame:
-    rank = f"row_number() over (partition by number order by {measure}, other) as rank"
-    return pairs.selectExpr("*", rank).where(f"rank <= {k:d}")

@@ -74,12 +74,15 @@ def title_vectors(titles: DataFrame) -> DataFrame:
     """
     mentions = titles.selectExpr("url", "explode(transform(words, w -> xxhash64(w))) as term")
     rarity = mentions.groupBy("term").agg(F.expr(f"ln(1 + {titles.count()} / count(*)) as weight"))
-    scale = f"{_SYNOPSIS_WEIGHT}D / sqrt(sum(weight * weight)) as scale"
+    # Summed in a fixed order, the weights of equal synopses are equal to the last bit.
+    in_order = "map_from_entries(sort_array(collect_list(struct(term, weight)))) as terms"
+    add_square = "(sum, weight) -> sum + weight * weight"
+    scale = f"sum -> transform_values(terms, (term, w) -> w * ({_SYNOPSIS_WEIGHT}D / sqrt(sum)))"
     weights = (
         salted_join(mentions, rarity, ["term"])
         .groupBy("url")
-        .agg(F.expr("map_from_entries(collect_list(struct(term, weight))) as terms"), F.expr(scale))
-        .selectExpr("url", "transform_values(terms, (term, weight) -> weight * scale) as terms")
+        .agg(F.expr(in_order))
+        .selectExpr("url", f"aggregate(map_values(terms), 0D, {add_square}, {scale}) as terms")
     )
     # A title without words gets one of its own, which makes it unrelated to all others.
     return titles.join(weights, "url", "left").select(

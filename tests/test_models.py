@@ -149,6 +149,59 @@ def test_an_item_amid_its_own_group_still_gets_neighbours(spark, monkeypatch):
     assert_same_rows(found, [(1, "far"), (2, "shared")] * 600)
 
 
+ITEMS = "id string, group string, point array<double>, terms map<bigint, double>"
+
+
+def random_items(n_items, groups, n_words=60):
+    random = np.random.default_rng(0)
+    rows = []
+    for n in range(n_items):
+        terms = dict.fromkeys(random.choice(n_words, 6, replace=False).tolist(), 0.5**0.5)
+        rows.append((f"item {n}", groups[n % len(groups)], random.normal(size=3).tolist(), terms))
+    return rows
+
+
+def is_among_nearest(rows, found, k):
+    """For each item, which of the neighbours found are among its `k` nearest by brute force."""
+    ids, groups, points, terms = zip(*rows)
+    words = sorted({word for weights in terms for word in weights})
+    vectors = np.hstack([points, [[weights.get(word, 0) for word in words] for weights in terms]])
+    squares, sides = (vectors**2).sum(axis=1), np.array([str(group) for group in groups])
+    distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * vectors @ vectors.T, 0))
+    distances[sides[:, None] == sides] = np.inf
+    bounds, place = np.sort(distances)[:, k - 1], {name: n for n, name in enumerate(ids)}
+
+    asked = [(name, n + 1) for name, group in zip(ids, groups) if group for n in range(k)]
+    assert_same_rows([(row.id, row.rank) for row in found], asked)
+    assert len({(row.id, row.neighbour) for row in found}) == len(found)
+    hits = defaultdict(list)
+    for row in found:
+        distance = distances[place[row.id], place[row.neighbour]]
+        assert row.distance == pytest.approx(distance, abs=1e-6)
+        hits[row.id].append(distance <= bounds[place[row.id]] + 1e-6)
+    return hits
+
+
+def test_a_third_of_the_items_as_copies_all_find_their_twin(spark):
+    rows = random_items(2000, ["b", "c", "d", None])
+    twin, _, point, terms = rows[0]
+    copies = [(f"copy {n}", "a", point, terms) for n in range(1000)]
+    found = nearest_in_other_groups(frame(spark, ITEMS, rows + copies), 3).collect()
+    firsts = {row.id: row.neighbour for row in found if row.rank == 1}
+    assert sum(firsts[name] == twin for name, *_ in copies) == len(copies)
+    hits = is_among_nearest(rows + copies, found, 3)
+    for part in (copies, rows):
+        assert np.mean([hits[name] for name, group, *_ in part if group]) >= 0.9
+
+
+def test_items_that_meet_too_few_get_the_very_nearest(spark, monkeypatch):
+    monkeypatch.setattr("reelmeter.models.neighbours._BLOCK", 40, raising=False)
+    rows = [(*row[:3], {}) for row in random_items(300, ["a", "a", "b", None])]
+    rows += [(f"copy {n}", *rows[2][1:]) for n in range(5)]
+    found = nearest_in_other_groups(frame(spark, ITEMS, rows), 3, reach=1).collect()
+    assert all(all(hits) for hits in is_among_nearest(rows, found, 3).values())
+
+
 @pytest.mark.parametrize("n_others", [3, 900])
 def test_one_rare_shared_word_decides_the_substitute(spark, n_others):
     def title(url, provider_id, *words):
