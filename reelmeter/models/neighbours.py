@@ -40,8 +40,8 @@ def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFr
     has `id`, `rank`, `neighbour` and the Euclidean `distance` over point and terms together.
 
     The search is approximate; a longer `reach` along the lines finds more of the very nearest.
-    Neither copies nor the items of one's own group use up the reach.
-    Lines are cut into tasks at sampled places, so a few neighbours may differ between two runs.
+    Neither copies nor the items of one's own group use up the reach. Ties go to the smaller id, and
+    the result doesn't depend on where the lines are cut into tasks.
     """
     in_order = F.expr("map_from_entries(sort_array(map_entries(terms)))")
     content = F.expr("unhex(sha2(to_json(struct(group, point, terms)), 256))")
@@ -99,8 +99,9 @@ def meetings(items: DataFrame, n_axes: int, reach: int) -> DataFrame:
         "xxhash64(side) as side",
         "side is not null as asks",
     )
+    chunks = materialize(in_ordered_chunks(entries, ["line"], ["place", "tie"]))
     return (
-        in_ordered_chunks(entries, ["line"], ["place", "tie"])
+        _with_guests(chunks, reach)
         .sortWithinPartitions("line", "place", "tie")
         .select("line", "number", "length", "side", "asks")
         .mapInArrow(partial(_walk, reach=reach), "shorter bigint, longer bigint")
@@ -108,6 +109,32 @@ def meetings(items: DataFrame, n_axes: int, reach: int) -> DataFrame:
     )
 
 
+def _with_guests(chunks: DataFrame, reach: int) -> DataFrame:
+    """Each chunk in one partition, with copies of the entries that it may meet beyond its ends.
+
+    Of the first `2 * reach` entries with at most `reach` from each group, `reach` are the first
+    outside any given group. They visit all chunks of their line on that side, since one group may
+    fill whole chunks. Guests don't ask; they do that at home.
+    """
+    n_chunks = shuffle_width(chunks.sparkSession)
+    spans = chunks.groupBy("line").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+    cut = salted_join(chunks, spans.where("low < high"), ["line"], lookup_rows=n_chunks)
+    hosted = chunks
+    for order, end in (("place, tie", "low"), ("place desc, tie desc", "high")):
+        in_group = f"row_number() over (partition by chunk, line, side order by {order})"
+        in_chunk = f"row_number() over (partition by chunk, line order by {order})"
+        guests = (
+            cut.withColumn("turn", F.expr(in_group))
+            .where(f"turn <= {reach:d}")
+            .withColumn("turn", F.expr(in_chunk))
+            .where(f"turn <= {2 * reach:d}")
+            .withColumn("chunk", F.expr(f"explode(array_remove(sequence(chunk, {end}), chunk))"))
+            .withColumn("asks", F.lit(False))
+        )
+        hosted = hosted.union(guests.select(chunks.columns))
+    return hosted.repartitionById(n_chunks, "chunk")
+
+
 def _walk(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """The meetings of the entries that ask in one sorted chunk."""
     batches = [batch for batch in batches if batch.num_rows]
@@ -207,7 +234,9 @@ def _curve(n_axes: int) -> str:
 
 def _best(measured: DataFrame, k: int) -> DataFrame:
     """For each `content`, the `k` nearest of the `ids` that it was measured against."""
-    rank = "row_number() over (partition by content order by distance, neighbour) as rank"
+    # Rounding keeps the last bits of a sum from deciding between equally near items.
+    order = "round(distance, 9), neighbour"
+    rank = f"row_number() over (partition by content order by {order}) as rank"
     return (
         measured.selectExpr("content", "explode(ids) as neighbour", "distance")
         .selectExpr("*", rank)

@@ -182,10 +182,11 @@ def is_among_nearest(rows, found, k):
     return hits
 
 
-def test_a_third_of_the_items_as_copies_all_find_their_twin(spark):
+@pytest.mark.parametrize("drift", [0, 1e-7], ids=["equal", "nearly equal"])
+def test_a_third_of_the_items_as_copies_all_find_their_twin(spark, drift):
     rows = random_items(2000, ["b", "c", "d", None])
     twin, _, point, terms = rows[0]
-    copies = [(f"copy {n}", "a", point, terms) for n in range(1000)]
+    copies = [(f"copy {n}", "a", [x + n * drift for x in point], terms) for n in range(1000)]
     found = nearest_in_other_groups(frame(spark, ITEMS, rows + copies), 3).collect()
     firsts = {row.id: row.neighbour for row in found if row.rank == 1}
     assert sum(firsts[name] == twin for name, *_ in copies) == len(copies)
@@ -202,6 +203,15 @@ def test_items_that_meet_too_few_get_the_very_nearest(spark, monkeypatch):
     assert all(all(hits) for hits in is_among_nearest(rows, found, 3).values())
 
 
+def test_neighbours_do_not_depend_on_where_lines_are_cut(spark, settings):
+    items = frame(spark, ITEMS, random_items(900, ["a"] * 7 + ["b", "c", None], n_words=30))
+    found = []
+    for n_chunks in (1, 61):
+        settings("spark.sql.shuffle.partitions", str(n_chunks))
+        found.append(nearest_in_other_groups(items, 1, reach=2).collect())
+    assert_same_rows(*found)
+
+
 @pytest.mark.parametrize("n_others", [3, 900])
 def test_one_rare_shared_word_decides_the_substitute(spark, n_others):
     def title(url, provider_id, *words):
