@@ -5,17 +5,21 @@ their points, which is shifted differently for every word (Liao, Lopez and Leute
 item meets the items of other groups just before and after it. A rare word thus brings all its items
 together, and a common one those that are also close in their numbers. Every pair that meets is
 measured exactly, and an item that meets too few is measured against all items of other groups.
+The more items there are, the more of them lie between two near ones. So an item also scouts a span
+of each line that grows with their number, and meets the nearest there.
+
+There are many times more pairs than items, so pairs are measured in the task where they meet, and
+only each item's nearest leave it. The lines are searched in passes, each freeing the disk it used.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmeter.operators.skew import SLICE, in_ordered_chunks, salt_hot_keys, salted_join
+from reelmeter.models.line_chunk import MEETINGS, search_chunk
+from reelmeter.operators.skew import in_ordered_chunks, salted_join
 from reelmeter.session import shuffle_width
 from reelmeter.sources.folders import materialize
 
@@ -28,9 +32,19 @@ _CURVE_UNITS = 32
 _ENOUGH = 10
 # The exact search compares blocks of about this many items with each other.
 _BLOCK = 500
+# A pass takes about this many lines of each item, or more until it has this many entries.
+_PASS_LINES = 3
+_PASS_ENTRIES = 300_000
+# A task holds about this many entries at most.
+_CHUNK_ENTRIES = 50_000
+# The span is the reach up to this many items, and then grows with this power of their number.
+_SPAN_ITEMS = 10_000
+_SPAN_POWER = 2 / 3
 
 _VECTOR = "struct(content, ids, side, point, terms, square)"
 
+_store = partial(materialize, free_shuffles=True)
+
 
 def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFrame:
     """For each item that has a group, `k` near items outside that group, or all there are.
@@ -45,19 +59,22 @@ def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFr
     """
     in_order = F.expr("map_from_entries(sort_array(map_entries(terms)))")
     content = F.expr("unhex(sha2(to_json(struct(group, point, terms)), 256))")
-    items = materialize(items.withColumn("terms", in_order).withColumn("content", content))
-    merged = materialize(_merge_copies(items, k))
+    items = _store(items.withColumn("terms", in_order).withColumn("content", content))
+    merged = _store(_merge_copies(items, k))
     n_merged, n_axes = merged.selectExpr("count(*)", "coalesce(max(size(point)), 1)").first()
 
-    met = materialize(meetings(merged, n_axes, reach))
-    nearest = _best(_measure_pairs(met, merged, n_axes), k)
-
-    n_met = met.selectExpr("explode(array(shorter, longer)) as number").groupBy("number").count()
-    served = n_met.where(f"count >= {_ENOUGH * k:d}")
-    lonely = materialize(merged.where("side is not null").join(served, "number", "left_anti"))
+    served = meetings(merged, n_axes, reach, k).where("served")
+    pairs = served.selectExpr("number", "inline(nearest)")
+    partners = merged.selectExpr("number as partner", "ids")
+    measured = (
+        salted_join(pairs, partners, ["partner"], lookup_rows=n_merged)
+        .join(merged.select("number", "content"), "number")
+        .select("content", "ids", "distance")
+    )
+    lonely = _store(merged.where("side is not null").join(served, "number", "left_anti"))
     if not lonely.isEmpty():
-        exact = _best(_measure_all(lonely, merged, n_merged, n_axes), k)
-        nearest = nearest.join(lonely, "content", "left_anti").unionByName(exact)
+        measured = measured.unionByName(_measure_all(lonely, merged, n_merged, n_axes))
+    nearest = _store(_best(measured, k))
 
     asking = items.where("group is not null").select("id", "content")
     answered = salted_join(asking, nearest, ["content"], lookup_rows=n_merged * k)
@@ -65,7 +82,10 @@ def nearest_in_other_groups(items: DataFrame, k: int, reach: int = 16) -> DataFr
 
 
 def _merge_copies(items: DataFrame, k: int) -> DataFrame:
-    """One numbered item for each `content`, with the `ids` of the `k` copies that win its ties."""
+    """One item for each `content`, with the `ids` of the `k` copies that win its ties.
+
+    Items are numbered in the order of their least ids, so a `number` can settle a tie as well.
+    """
     turn = F.expr("row_number() over (partition by content order by id)")
     shared = (F.first(name).alias(name) for name in ("group", "point", "terms"))
     return (
@@ -73,6 +93,7 @@ def _merge_copies(items: DataFrame, k: int) -> DataFrame:
         .where(f"turn <= {k:d}")
         .groupBy("content")
         .agg(F.expr("sort_array(collect_list(id)) as ids"), *shared)
+        .orderBy(F.expr("ids[0]"))
         .selectExpr(
             "*",
             "monotonically_increasing_id() as number",
@@ -82,101 +103,106 @@ def _merge_copies(items: DataFrame, k: int) -> DataFrame:
     )
 
 
-def meetings(items: DataFrame, n_axes: int, reach: int) -> DataFrame:
-    """Each pair that meets on some line, as the numbers of the `shorter` and the `longer` item.
+def meetings(items: DataFrame, n_axes: int, reach: int, k: int) -> DataFrame:
+    """For the `number` of each item with a group, the `k` `nearest` of all that it meets.
 
     On each of its lines, an item with a group meets the next `reach` outsiders in both directions.
+    A meeting counts for both. An item is `served` if it meets enough; else all `partners` are kept.
     """
     common = (f"xxhash64({line})" for line in range(_COMMON_LINES))
     lines = f"concat(map_keys(terms), array({', '.join(common)}))"
-    sized = items.withColumn("length", F.size("terms"))
-    entries = sized.selectExpr("*", f"explode({lines}) as line").selectExpr(
+    entries = items.selectExpr("*", f"explode({lines}) as line").selectExpr(
         "line",
         f"{_curve(n_axes)} as place",
         "xxhash64(ids[0], line) as tie",
         "number",
-        "length",
-        "xxhash64(side) as side",
+        "side",
         "side is not null as asks",
     )
-    chunks = materialize(in_ordered_chunks(entries, ["line"], ["place", "tie"]))
+    n_items = items.count()
+    span = math.ceil(reach * max(1, n_items / _SPAN_ITEMS) ** _SPAN_POWER)
+    n_passes = max(1, math.ceil(entries.count() / max(_PASS_LINES * n_items, _PASS_ENTRIES)))
+    its_pass = F.pmod("line", F.lit(n_passes))
+    sizes, found = dict(entries.groupBy(its_pass).count().collect()), []
+    for turn in range(n_passes):
+        in_pass = entries.where(its_pass == turn)
+        found.append(_pool(_search_lines(in_pass, sizes.get(turn, 0), items, reach, span, k), k))
+    return _pool(reduce(DataFrame.union, found), k)
+
+
+def _search_lines(
+    entries: DataFrame, n_entries: int, items: DataFrame, reach: int, span: int, k: int
+) -> DataFrame:
+    """The meetings in each chunk of some lines. An item goes to a chunk once, with all `stops`."""
+    n_chunks = max(shuffle_width(items.sparkSession), math.ceil(n_entries / _CHUNK_ENTRIES))
+    chunks = _store(in_ordered_chunks(entries, ["line"], ["place", "tie"], n_chunks))
+    vectors = items.selectExpr(
+        "number",
+        "xxhash64(side) as side",
+        "side is not null as has_group",
+        "point",
+        "map_keys(terms) as terms",
+        "map_values(terms) as weights",
+        "square",
+    )
+    search = partial(search_chunk, reach=reach, span=span, k=k, enough=_ENOUGH * k)
     return (
-        _with_guests(chunks, reach)
-        .sortWithinPartitions("line", "place", "tie")
-        .select("line", "number", "length", "side", "asks")
-        .mapInArrow(partial(_walk, reach=reach), "shorter bigint, longer bigint")
-        .distinct()
+        _with_guests(chunks, n_chunks, span)
+        .repartition(n_chunks, "number")
+        .groupBy("number", "chunk")
+        .agg(F.expr("collect_list(struct(line, place, tie, asks)) as stops"))
+        .join(vectors.hint("shuffle_hash"), "number")
+        .repartitionById(n_chunks, "chunk")
+        .mapInArrow(search, MEETINGS)
+    )
+
+
+def _pool(met: DataFrame, k: int) -> DataFrame:
+    """The meetings of several chunks or passes, stored as one row for each item."""
+    ranked = "transform(nearest, x -> struct(rint(x.distance * 1e9), x as pair))"
+    pooled = met.groupBy("number").agg(
+        F.expr("flatten(collect_list(nearest)) as nearest"),
+        F.expr("bool_or(served) as served"),
+        F.expr("array_distinct(flatten(collect_list(partners))) as partners"),
+    )
+    served = f"served or size(partners) >= {_ENOUGH * k:d}"
+    return _store(
+        pooled.selectExpr(
+            "number",
+            f"slice(array_distinct(sort_array({ranked}).pair), 1, {k:d}) as nearest",
+            f"{served} as served",
+            f"if({served}, array(), partners) as partners",
+        )
     )
 
 
-def _with_guests(chunks: DataFrame, reach: int) -> DataFrame:
-    """Each chunk in one partition, with copies of the entries that it may meet beyond its ends.
+def _with_guests(chunks: DataFrame, n_chunks: int, reach: int) -> DataFrame:
+    """Each chunk with copies of the entries that it may meet beyond its ends.
 
     Of the first `2 * reach` entries with at most `reach` from each group, `reach` are the first
-    outside any given group. They visit all chunks of their line on that side, since one group may
-    fill whole chunks. Guests don't ask; they do that at home.
+    outside any given group. Since one group may fill whole chunks, they visit the chunks of their
+    line on that side up to the next that has as many to send. Guests don't ask; they do at home.
     """
-    n_chunks = shuffle_width(chunks.sparkSession)
     spans = chunks.groupBy("line").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
     cut = salted_join(chunks, spans.where("low < high"), ["line"], lookup_rows=n_chunks)
     hosted = chunks
-    for order, end in (("place, tie", "low"), ("place desc, tie desc", "high")):
+    for way, end in (("asc", "low"), ("desc", "high")):
+        order = f"place {way}, tie {way}"
         in_group = f"row_number() over (partition by chunk, line, side order by {order})"
         in_chunk = f"row_number() over (partition by chunk, line order by {order})"
+        beyond = f"order by chunk {way} range between unbounded preceding and 1 preceding"
+        full = f"last(if(turn = {2 * reach}, chunk, null), true) over (partition by line {beyond})"
         guests = (
             cut.withColumn("turn", F.expr(in_group))
             .where(f"turn <= {reach:d}")
             .withColumn("turn", F.expr(in_chunk))
             .where(f"turn <= {2 * reach:d}")
-            .withColumn("chunk", F.expr(f"explode(array_remove(sequence(chunk, {end}), chunk))"))
+            .withColumn("goal", F.expr(f"coalesce({full}, {end})"))
+            .withColumn("chunk", F.expr("explode(array_remove(sequence(chunk, goal), chunk))"))
             .withColumn("asks", F.lit(False))
         )
         hosted = hosted.union(guests.select(chunks.columns))
-    return hosted.repartitionById(n_chunks, "chunk")
-
-
-def _walk(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """The meetings of the entries that ask in one sorted chunk."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
-    for direction in (1, -1):
-        line, number, length, side, asks = (column[::direction] for column in columns)
-        last = len(line) - 1
-        starts = np.r_[True, side[1:] != side[:-1]]
-        past_run = np.r_[np.flatnonzero(starts), last + 1][np.cumsum(starts)]
-        own = other = np.flatnonzero(asks)
-        for _ in range(reach):
-            # A run of one's own group is passed in one step, however long it is.
-            ahead = np.minimum(other + 1, last)
-            other = np.where(side[ahead] == side[own], past_run[ahead], other + 1)
-            on_line = (other <= last) & (line[np.minimum(other, last)] == line[own])
-            own, other = own[on_line], other[on_line]
-            if not len(own):
-                break
-            a, b = number[own], number[other]
-            a_first = np.where(length[own] == length[other], a < b, length[own] < length[other])
-            pair = {"shorter": np.where(a_first, a, b), "longer": np.where(a_first, b, a)}
-            yield pa.record_batch(pair)
-
-
-def _measure_pairs(pairs: DataFrame, items: DataFrame, n_axes: int) -> DataFrame:
-    """The `distance` from the `content` of each item with a group to the `ids` of its partners."""
-    lookups = {}
-    for key, name in (("shorter", "a"), ("longer", "b")):
-        vectors = items.selectExpr(f"number as {key}", f"{_VECTOR} as {name}")
-        salted = salt_hot_keys(pairs, vectors, [key])
-        pairs, lookups[key] = (rows.withColumnRenamed(SLICE, f"{key}_slice") for rows in salted)
-    # The terms that are joined first are shuffled with every pair, so they are the shorter ones.
-    for key, vectors in lookups.items():
-        pairs = pairs.join(vectors.hint("shuffle_hash"), [key, f"{key}_slice"])
-    both_ways = "stack(2, a.content, a.side, b.ids, b.content, b.side, a.ids)"
-    return (
-        pairs.withColumn("distance", F.expr(_distance(n_axes)))
-        .selectExpr(f"{both_ways} as (content, side, ids)", "distance")
-        .where("side is not null")
-    )
+    return hosted
 
 
 def _measure_all(asking: DataFrame, items: DataFrame, n_items: int, n_axes: int) -> DataFrame:

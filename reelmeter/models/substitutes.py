@@ -26,7 +26,7 @@ def recommend_similar_titles(listings: DataFrame, providers: DataFrame, top: int
     Nearness goes by `title_vectors`. `substitute_provider` is the cheapest other provider of the
     substitute. Rows stored under a provider's slug count for it.
     """
-    titles = materialize(offered_titles(listings, providers))
+    titles = materialize(offered_titles(listings, providers), free_shuffles=True)
     neighbours = nearest_in_other_groups(title_vectors(titles), top)
     nearest = neighbours.toDF("url", "position", "substitute_url", "distance")
     exclusives = titles.selectExpr("url", "title", "offered_by[0] as provider")

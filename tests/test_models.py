@@ -1,7 +1,9 @@
 """The models, by held-out accuracy, and the neighbour search, against brute force."""
 
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -212,6 +214,61 @@ def test_neighbours_do_not_depend_on_where_lines_are_cut(spark, settings):
     assert_same_rows(*found)
 
 
+def test_passes_change_no_neighbour_and_ties_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr("reelmeter.models.neighbours._SPAN_ITEMS", 20)
+    rows = random_items(400, ["a", "b", "c", None], n_words=30)
+    rows += [(f"tied {n:02}", "a", [5.0] * 3, {100: 1.0, 101 + n: 1.0}) for n in range(60)]
+    items = frame(spark, ITEMS, [*rows, ("hub", "b", [5.0] * 3, {100: 1.0})])
+    at_once = nearest_in_other_groups(items, 2, reach=2).collect()
+    monkeypatch.setattr("reelmeter.models.neighbours._PASS_ENTRIES", 1)
+    monkeypatch.setattr("reelmeter.models.neighbours._CHUNK_ENTRIES", 50)
+    found = nearest_in_other_groups(items, 2, reach=2).collect()
+    assert_same_rows(found, at_once)
+    of_hub = [(row.rank, row.neighbour) for row in found if row.id == "hub"]
+    assert_same_rows(of_hub, [(1, "tied 00"), (2, "tied 01")])
+
+
+def test_the_nearest_are_found_on_lines_far_longer_than_the_reach(spark, monkeypatch):
+    monkeypatch.setattr("reelmeter.models.neighbours._SPAN_ITEMS", 20, raising=False)
+    rows = random_items(3000, ["a", "b", "c", None])
+    found = nearest_in_other_groups(frame(spark, ITEMS, rows), 2, reach=2).collect()
+    assert np.mean(list(is_among_nearest(rows, found, 2).values())) >= 0.9
+
+
+def shuffle_files(spark):
+    """The size of each shuffle file that the session has on disk."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def test_the_search_keeps_only_a_few_copies_of_the_items_on_disk(spark, monkeypatch):
+    random, rows = np.random.default_rng(0), []
+    words = random.integers(2**62, size=200)
+    for row in random_items(2000, ["a", "b", "c"]):
+        terms = zip(random.choice(words, 20, replace=False).tolist(), random.random(20).tolist())
+        rows.append((*row[:3], dict(terms)))
+    items, earlier, in_use = frame(spark, ITEMS, rows), shuffle_files(spark), []
+
+    def watched(action):
+        def run(*args):
+            result = action(*args)
+            in_use.append(sum(n for file, n in shuffle_files(spark).items() if file not in earlier))
+            return result
+
+        return run
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(type(items), name, watched(getattr(type(items), name)))
+    assert len(nearest_in_other_groups(items, 3).collect()) == 3 * len(rows)
+    term_bytes = 16 * 20 * len(rows)
+    assert 0 < max(in_use) < 12 * term_bytes
+    assert in_use[-1] < term_bytes
+
+
 @pytest.mark.parametrize("n_others", [3, 900])
 def test_one_rare_shared_word_decides_the_substitute(spark, n_others):
     def title(url, provider_id, *words):
