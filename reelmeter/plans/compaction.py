@@ -1,18 +1,30 @@
 """Merging the many small files that loads leave in the listing table."""
 
 import math
+import operator
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmeter.operators.skew import salted_join
 from reelmeter.sources.folders import Folder
-from reelmeter.sources.store import CatalogStore
+from reelmeter.sources.store import CatalogStore, day_folder
 from reelmeter.sources.tables import literal_table
 
 TARGET_FILE_BYTES = 128 << 20
 
+# A task sorts about this many uncompressed bytes at most. A file's size doesn't bound them, since
+# the listings that every crawl repeats take next to no room there.
+_SORT_BYTES = 256 << 20
+# What a row takes in a sort besides its texts.
+_ROW_BYTES = 180
+
 # Inside a struct, the day of the listings without a time matches itself.
 _DAY_KEY = "struct(extract_date) as day"
 
@@ -62,19 +74,83 @@ def _by_day(store: CatalogStore, schema: str, rows: list[tuple]) -> DataFrame:
     return dated.selectExpr(_DAY_KEY, "* except (extract_date)")
 
 
+def _on_days(rows: DataFrame, days: list[str | None]) -> DataFrame:
+    is_named = F.col("extract_date").cast("string").isin(list(filter(None, days)))
+    return rows.where(is_named | (F.isnull("extract_date") & F.lit(None in days)))
+
+
+def _sorts_by_day(rows: DataFrame) -> dict[str | None, int]:
+    """How many tasks it takes to sort each day."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    size = _ROW_BYTES + sum(F.zeroifnull(F.octet_length(name)) for name in texts)
+    days = rows.groupBy(F.col("extract_date").cast("string"))
+    return dict(days.agg(F.ceil(F.sum(size) / _SORT_BYTES)).collect())
+
+
 def _rewrite(store: CatalogStore, n_files: dict[str | None, int]) -> None:
-    """Write each of these days anew, with one task for each of its files."""
+    """Write each of these days anew, into so many files with their rows in the order of the ids."""
+    rows = store.listings_by_load()
+    n_sorts = _sorts_by_day(_on_days(rows, list(n_files)))
+    large = {day: count for day, count in n_files.items() if n_sorts.get(day, 0) > count}
+    with store.replacing_days() as target:
+        if small := {day: count for day, count in n_files.items() if day not in large}:
+            _sorted_files(store, rows, small).write.partitionBy("extract_date").parquet(target.path)
+        _write_in_pieces(rows, large, n_sorts, target)
+
+
+def _sorted_files(
+    store: CatalogStore, rows: DataFrame, n_files: dict[str | None, int]
+) -> DataFrame:
+    """The rows of these days, with one sorted partition for each of their files."""
     plan, n_tasks = [], 0
     for day, count in n_files.items():
         plan.append((day, n_tasks, count))
         n_tasks += count
-    is_loose = F.col("extract_date").cast("string").isin(list(filter(None, n_files)))
-    is_loose |= F.isnull("extract_date") & F.lit(None in n_files)
-    rows = store.listings_by_load().where(is_loose)
+    keyed = _on_days(rows, list(n_files)).selectExpr("*", _DAY_KEY)
     tasks = _by_day(store, "first_task int, n_tasks int", plan)
-    store.replace_days(
-        salted_join(rows.selectExpr("*", _DAY_KEY), tasks, ["day"], lookup_rows=len(plan))
+    return (
+        salted_join(keyed, tasks, ["day"], lookup_rows=len(plan))
         .repartitionById(n_tasks, F.expr("first_task + pmod(hash(listing_id), n_tasks)"))
         .select(rows.columns)
         .sortWithinPartitions("extract_date", "listing_id")
     )
+
+
+def _write_in_pieces(
+    rows: DataFrame, n_files: dict[str | None, int], n_sorts: dict[str | None, int], target: Folder
+) -> None:
+    """Write days whose files are too large to sort whole: ranges of ids are sorted, then joined.
+
+    Each day and each file is a job of its own. They run side by side to keep all cores busy.
+    """
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+
+    def run_each(pool: ThreadPoolExecutor, job: Callable, items: Iterable) -> None:
+        jobs = [inheritable_thread_target(spark)(partial(job, item)) for item in items]
+        list(pool.map(operator.call, jobs))
+
+    def write_day(day: str | None) -> None:
+        of_day, folder = _on_days(rows, [day]).drop("extract_date"), day_folder(target, day)
+        pieces = (
+            of_day.withColumn("file", F.pmod(F.hash("listing_id"), F.lit(n_files[day])))
+            .repartitionByRange(n_sorts[day], "file", "listing_id")
+            .sortWithinPartitions("file", "listing_id")
+        )
+        with folder.draft() as draft:
+            pieces.write.partitionBy("file").parquet(draft.path)
+            join = partial(_join_pieces, schema=of_day.schema, target=folder)
+            run_each(files, join, (draft / name for name in draft.names()))
+
+    with ThreadPoolExecutor(n_cores) as files, ThreadPoolExecutor(n_cores) as days:
+        run_each(days, write_day, n_files)
+
+
+def _join_pieces(pieces: Folder, schema: StructType, target: Folder) -> None:
+    """Stream the files of `pieces`, in the order of their names, into one new file in `target`."""
+    # A single read of the folder would take them in the order of their sizes.
+    parts = [pieces.spark.read.schema(schema).parquet(file.path) for file in pieces.files()]
+    with target.draft() as draft:
+        reduce(DataFrame.union, parts).coalesce(1).write.parquet(draft.path)
+        (name,) = draft.names()
+        (draft / name).publish_as(target / name)

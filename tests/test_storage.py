@@ -6,12 +6,13 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelmeter import schemas
 from reelmeter.operators import candidates
-from reelmeter.plans import price_list
+from reelmeter.plans import compaction, price_list
 from reelmeter.plans.compaction import compact_listings
 from reelmeter.plans.current_listings import CurrentListings
 from reelmeter.queries import crawls, history, history_sql, loads, quality
@@ -253,6 +254,51 @@ def test_a_large_day_is_compacted_into_files_of_the_target_size(spark, data_dir,
     assert_same_rows(store.listings(), rows)
 
 
+@pytest.mark.parametrize("target_bytes", [25_000, compaction.TARGET_FILE_BYTES])
+def test_no_task_sorts_a_whole_file_of_listings_that_compress_well(
+    spark, tmp_path, monkeypatch, target_bytes
+):
+    times = [None, datetime(2025, 3, 3)] * 2000 + [datetime(2025, 3, 4)] * 20
+    rows = listings(spark, [{"extracted_at": at, "synopsis": "x" * 1000} for at in times])
+    store = CatalogStore(spark, tmp_path)
+    store.bootstrap(history=rows.repartition(8))
+    sort, sorted_bytes = type(rows).sortWithinPartitions, []
+
+    def measured_sort(table, *columns):
+        tasks = table.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("synopsis")))
+        sorted_bytes.extend(size for _, size in tasks.collect())
+        return sort(table, *columns)
+
+    monkeypatch.setattr(compaction, "_SORT_BYTES", 300_000, raising=False)
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", measured_sort)
+    days = compact_listings(store, target_bytes).collect()
+
+    assert max(sorted_bytes) <= 400_000
+    assert {day.extract_date for day in days} == {None, date(2025, 3, 3), date(2025, 3, 4)}
+    assert all(day.n_files_after <= math.ceil(2 * day.n_bytes / target_bytes) for day in days)
+    assert_same_rows(store.listings("history"), rows)
+    for path in (tmp_path / "compacted").rglob("*.parquet"):
+        ids = pq.ParquetFile(path).read()["listing_id"].to_pylist()
+        assert ids == sorted(ids)
+    assert not list(tmp_path.rglob("_draft-*"))
+    before = files_under(tmp_path)
+    compact_listings(store, target_bytes)
+    assert files_under(tmp_path) == before
+
+
+def test_a_stop_between_the_files_of_a_compaction_leaves_the_old_ones(spark, tmp_path, monkeypatch):
+    rows = listings(spark, [{"extracted_at": datetime(2025, 3, day)} for day in (3, 4)] * 20)
+    store = CatalogStore(spark, tmp_path)
+    store.bootstrap(history=rows.repartition(3))
+    before = files_under(tmp_path)
+    monkeypatch.setattr(compaction, "_SORT_BYTES", 2000)
+    stop_before_publishing(monkeypatch, "extract_date=2025-03-04")
+    with pytest.raises(Stopped):
+        compact_listings(store)
+    assert files_under(tmp_path) == before
+    assert_same_rows(store.listings(), rows)
+
+
 def test_stored_faults_keep_the_whole_record(spark, odd_dir, tmp_path):
     jobs = {
         crawls.rejected_responses: ("list_responses", "detail_responses"),
