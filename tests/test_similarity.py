@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from reelmeter.operators import similarity, skew
 from reelmeter.operators.similarity import similar_title_pairs
 from tests.support import assert_same_rows, frame, listing_rows, listings, physical_plan
+from tests.test_matching import all_similar_pairs
 
 
 def catalog(names):
@@ -38,3 +40,24 @@ def test_nulls_pair_with_nothing_and_repeats_count_once(spark, crowded):
 
 def test_pairs_are_made_distinct_without_a_shuffle_of_their_own(spark):
     assert not re.search(r"Exchange hashpartitioning\(a_id#\w+, b_id#", final_plan(spark))
+
+
+def test_small_buckets_are_not_counted_again(spark):
+    pairs = similar_title_pairs(listings(spark, catalog(["The Long Road", "The Lone Road"])))
+    assert "partial_count" not in physical_plan(pairs)
+
+
+def test_a_crowd_that_cannot_be_divided_is_sliced_and_loses_no_pair(spark, monkeypatch):
+    salt_hot_keys, sliced = skew.salt_hot_keys, []
+
+    def recorded(*args):
+        sliced.append(salt_hot_keys(*args))
+        return sliced[-1]
+
+    monkeypatch.setattr(skew, "salt_hot_keys", recorded)
+    monkeypatch.setattr(similarity, "_PROBES_PER_SLICE", 10)
+    rows = catalog(f"Episode {n}" for n in [*range(120), *range(1000, 1040), *range(10000, 10020)])
+    pairs = similar_title_pairs(listings(spark, rows), crowded=8)
+    assert_same_rows(pairs, all_similar_pairs(rows))
+    probes, _ = sliced[-1]
+    assert not probes.where(f"{skew.SLICE} > 0").isEmpty()
