@@ -1,6 +1,8 @@
 """Near-equal titles: what the search shuffles, and its results on odd and crowded catalogs."""
 
 import re
+import string
+from itertools import product
 
 import pytest
 
@@ -20,6 +22,19 @@ def final_plan(spark):
     return physical_plan(pairs).partition("== Initial Plan ==")[0]
 
 
+def entries_and_candidates(spark, monkeypatch, names, **options):
+    """What the search for pairs among `names` puts into buckets, and the ids that meet there."""
+    candidates, seen = similarity._candidates, []
+
+    def recorded(entries):
+        seen.extend([entries, candidates(entries)])
+        return seen[-1]
+
+    monkeypatch.setattr(similarity, "_candidates", recorded)
+    similar_title_pairs(listings(spark, catalog(names)), **options)
+    return seen
+
+
 @pytest.mark.parametrize("crowded", [1, 500])
 def test_nulls_pair_with_nothing_and_repeats_count_once(spark, crowded):
     # The titles are made up for the test.
@@ -61,3 +76,16 @@ def test_a_crowd_that_cannot_be_divided_is_sliced_and_loses_no_pair(spark, monke
     assert_same_rows(pairs, all_similar_pairs(rows))
     probes, _ = sliced[-1]
     assert not probes.where(f"{skew.SLICE} > 0").isEmpty()
+
+
+def test_a_piece_of_a_title_is_sent_once_for_all_lengths(spark, monkeypatch):
+    names = [string.ascii_lowercase[:length] for length in range(8, 26)]
+    entries, _ = entries_and_candidates(spark, monkeypatch, names)
+    assert entries.count() == entries.select("id", "bucket").distinct().count() < 8 * len(names)
+
+
+def test_a_short_title_does_not_keep_a_crowd_from_being_divided(spark, monkeypatch):
+    codes = ["".join(letters) for letters in product("abc", repeat=5)]
+    names = [f"Episode {code}" for code in [*codes, "aaa"]]
+    entries, _ = entries_and_candidates(spark, monkeypatch, names, crowded=30)
+    assert entries.where("is_owner").groupBy("bucket").count().where("count > 30").isEmpty()
