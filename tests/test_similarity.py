@@ -89,3 +89,9 @@ def test_a_short_title_does_not_keep_a_crowd_from_being_divided(spark, monkeypat
     names = [f"Episode {code}" for code in [*codes, "aaa"]]
     entries, _ = entries_and_candidates(spark, monkeypatch, names, crowded=30)
     assert entries.where("is_owner").groupBy("bucket").count().where("count > 30").isEmpty()
+
+
+def test_titles_are_shuffled_once_for_both_sides_of_a_pair(spark):
+    plan = final_plan(spark)
+    by_id = [line for line in plan.splitlines() if "Exchange hashpartitioning(id#" in line]
+    assert sorted("ReusedExchange" in line for line in by_id) == [False, True]
