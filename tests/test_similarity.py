@@ -2,7 +2,7 @@
 
 import re
 import string
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -95,3 +95,10 @@ def test_titles_are_shuffled_once_for_both_sides_of_a_pair(spark):
     plan = final_plan(spark)
     by_id = [line for line in plan.splitlines() if "Exchange hashpartitioning(id#" in line]
     assert sorted("ReusedExchange" in line for line in by_id) == [False, True]
+
+
+def test_titles_with_three_other_letters_are_not_looked_up(spark, monkeypatch):
+    endings = ["".join(letters) for letters in combinations(string.ascii_lowercase, 3)][::13]
+    names = [f"The Long Road {ending}" for ending in endings]
+    _, candidates = entries_and_candidates(spark, monkeypatch, names)
+    assert candidates.count() == sum(bool(set(a) & set(b)) for a, b in combinations(endings, 2))
